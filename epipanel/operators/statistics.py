@@ -1,0 +1,47 @@
+"""Statistics that Spark's own functions fail on or compute in a single task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from epipanel.operators.ranking import with_running_total
+
+MIN_OBSERVATIONS = 3
+
+
+def _varies(column: Column | str) -> Column:
+    return (F.count(column) >= MIN_OBSERVATIONS) & (F.min(column) < F.max(column))
+
+
+def pearson(x: Column | str, y: Column | str) -> Column:
+    """Aggregate: Pearson's coefficient of non-null pairs; null if too few or a side is constant.
+
+    ``corr`` raises an error on a constant side under ANSI mode.
+    """
+    coefficient = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    bounded = F.when(coefficient > 1, 1.0).when(coefficient < -1, -1.0).otherwise(coefficient)
+    return F.when(_varies(x) & _varies(y), bounded)
+
+
+def slope(x: Column | str, y: Column | str) -> Column:
+    """Aggregate: the least-squares slope of non-null pairs; null if too few or x is constant."""
+    return F.when(_varies(x), F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+
+
+def exact_medians(rows: DataFrame, group: Sequence[str], value: str, size: int) -> DataFrame:
+    """The ``median`` of the non-null values in each of a few non-null groups.
+
+    Spark's ``median`` gathers a group's distinct values in one task. Here they are counted and
+    the middle is found from running totals of the counts. ``size`` bounds the number of rows.
+    """
+    counts = rows.where(F.isnotnull(value)).groupBy(*group, value).agg(F.count("*").alias("_ties"))
+    totals = counts.groupBy(*group).agg(F.sum("_ties").alias("_total"))
+    running = with_running_total(counts, "_through", F.col("_ties"), [value], size, within=group)
+    through, total = F.col("_through"), F.col("_total")
+    # With an even total, the lower middle value ends at half of it and the upper one starts there.
+    is_middle = (2 * through >= total) & (2 * (through - F.col("_ties")) <= total)
+    middles = running.join(totals, list(group)).where(is_middle)
+    return middles.groupBy(*group).agg(F.avg(value).alias("median"))
