@@ -1,0 +1,116 @@
+"""What went with better or worse outcomes: wealth, age, vaccination and the early spread."""
+
+from __future__ import annotations
+
+from itertools import product
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epipanel.functions.numbers import if_positive, per_million, zero_if_null
+from epipanel.functions.statistics import pearson, slope
+from epipanel.models.dimensions import country_dimension, read_countries
+from epipanel.models.staging import read_country_days, read_staged_countries
+from epipanel.models.waves import early_warning_signals, wave_milestones, wave_response_speed
+from epipanel.operators.frames import local_frame, union_all
+from epipanel.operators.ranking import Rank, with_ranks
+from epipanel.scratch import materialize_all
+
+FACTORS = ("gdp_per_capita", "median_age", "peak_vaccinated_pct")
+
+
+def vaccination_and_deaths(days: DataFrame) -> DataFrame:
+    """The days that state both vaccination coverage, as ``x``, and deaths per million, as ``y``."""
+    pairs = days.selectExpr(
+        "country_name", "report_date", "vaccinated_pct AS x", "new_deaths_per_million AS y"
+    )
+    return pairs.where("x IS NOT NULL AND y IS NOT NULL")
+
+
+def mortality_by_coverage(days: DataFrame) -> DataFrame:
+    """Per country, the correlation and slope of daily deaths per million on coverage."""
+    by_country = vaccination_and_deaths(days).groupBy("country_name")
+    return by_country.agg(
+        F.count("*").alias("days"),
+        pearson("x", "y").alias("correlation"),
+        slope("x", "y").alias("slope"),
+    )
+
+
+def factor_correlations(countries: DataFrame) -> DataFrame:
+    """Pearson's and Spearman's coefficient of each factor with each outcome, over countries."""
+    deaths = F.col("peak_total_deaths")
+    outcomes = {
+        "deaths_per_million": per_million(deaths, "population"),
+        "case_fatality_rate_pct": 100.0 * deaths / if_positive("peak_total_cases"),
+    }
+    questions = list(product(FACTORS, outcomes))
+    question = ["factor", "outcome"]
+    points = [
+        F.struct(
+            F.lit(factor).alias("factor"),
+            F.lit(outcome).alias("outcome"),
+            F.col(factor).alias("x"),
+            outcomes[outcome].alias("y"),
+        )
+        for factor, outcome in questions
+    ]
+    known = countries.select("country_name", F.inline(F.array(*points))).where(
+        "x IS NOT NULL AND y IS NOT NULL"
+    )
+    measures = {"x_rank": F.col("x"), "y_rank": F.col("y")}
+    answers = (
+        with_ranks(known, ["country_name"], measures, within=question)
+        .groupBy(*question)
+        .agg(
+            F.count("*").alias("countries"),
+            pearson("x", "y").alias("pearson"),
+            pearson(Rank("x_rank").mean, Rank("y_rank").mean).alias("spearman"),
+        )
+    )
+    asked = local_frame(countries.sparkSession, questions, "factor string, outcome string")
+    answered = asked.join(F.broadcast(answers), question, "left")
+    return answered.withColumn("countries", zero_if_null("countries"))
+
+
+def outcomes_by_signal(signals: DataFrame, speed: DataFrame) -> DataFrame:
+    """The height of the peak and the fatality rate, by tier of early growth and of time to peak."""
+    labelled = union_all(
+        mart.select(
+            "country_name",
+            F.lit(signal).alias("signal"),
+            F.col(signal).alias("label"),
+            "peak_cases_per_million",
+            "case_fatality_rate_pct",
+        )
+        for mart, signal in [(signals, "initial_spread_tier"), (speed, "response_speed_bucket")]
+    )
+    peak, group = F.col("peak_cases_per_million"), ["signal", "label"]
+    ranked = with_ranks(labelled, ["country_name"], {"peak_rank": peak}, within=group)
+    return ranked.groupBy(*group).agg(
+        F.count("*").alias("countries"),
+        F.avg(peak).alias("avg_peak_cases_per_million"),
+        Rank("peak_rank").median(peak).alias("median_peak_cases_per_million"),
+        F.avg("case_fatality_rate_pct").alias("avg_cfr_pct"),
+    )
+
+
+def vaccination_mortality_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measure per country how daily deaths per million moved with vaccination coverage."""
+    return mortality_by_coverage(read_country_days(spark, source_dir))
+
+
+def outcome_correlations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Correlate the countries' income, age and vaccination with mortality and fatality rate."""
+    return factor_correlations(read_countries(spark, source_dir))
+
+
+def early_signal_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show whether fast early growth or a quick peak went with worse outcomes."""
+    staged = read_staged_countries(spark, source_dir)
+    milestones, countries = materialize_all(
+        milestones=wave_milestones(staged), countries=country_dimension(staged)
+    )
+    return outcomes_by_signal(
+        early_warning_signals(milestones, countries), wave_response_speed(milestones, countries)
+    )

@@ -1,0 +1,148 @@
+"""When the waves came: per country, per continent, between continents and in the states."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from epipanel.functions.dates import week_start
+from epipanel.functions.numbers import floor_at_zero, per_million
+from epipanel.functions.statistics import pearson
+from epipanel.models.staging import read_country_days, read_staged_states
+from epipanel.operators.versions import latest_per_day
+from epipanel.scratch import materialize
+
+# A wave is at least this many weeks in a row with at least this many daily cases per million.
+WAVE_WEEKS = 3
+WAVE_LEVEL = 50
+
+MAX_LAG_WEEKS = 8
+MIN_MATCHED_WEEKS = 10
+
+
+def _weekly_cases(days: DataFrame, *group: str) -> DataFrame:
+    """Cases and person-days per week, over the days that have both a count and a population."""
+    counted = days.where("new_cases IS NOT NULL AND population > 0")
+    return counted.groupBy(*group, week_start("report_date").alias("week_start")).agg(
+        F.count("*").alias("reports"),
+        F.sum(floor_at_zero("new_cases")).alias("new_cases"),
+        F.sum("population").alias("person_days"),
+    )
+
+
+def country_waves(days: DataFrame, level: int = WAVE_LEVEL, weeks: int = WAVE_WEEKS) -> DataFrame:
+    """Each country's unbroken runs of high weeks, numbered in time order."""
+    in_time = Window.partitionBy("country_name").orderBy("week_start")
+    # Within a run, week and row number advance together, so their difference names the run.
+    run = F.date_sub("week_start", 7 * F.row_number().over(in_time))
+    highest = F.min(F.struct((-F.col("level")).alias("depth"), "week_start"))
+    runs = (
+        _weekly_cases(days, "country_name")
+        .withColumn("level", per_million("new_cases", "person_days"))
+        .where(F.col("level") >= level)
+        .withColumn("run", run)
+        .groupBy("country_name", "run")
+        .agg(
+            F.min("week_start").alias("first_week"),
+            F.max("week_start").alias("last_week"),
+            F.count("*").alias("weeks"),
+            F.sum("new_cases").alias("new_cases"),
+            highest["week_start"].alias("peak_week"),
+            F.max("level").alias("peak_level"),
+        )
+        .where(F.col("weeks") >= weeks)
+    )
+    number = F.row_number().over(Window.partitionBy("country_name").orderBy("run"))
+    return runs.withColumn("run", number).withColumnRenamed("run", "wave")
+
+
+def continent_curves(days: DataFrame) -> DataFrame:
+    """Each continent's weekly case rate, weighted by population, with its first highest week."""
+    cases = F.sum("new_cases")
+    weeks = (
+        _weekly_cases(days, "country_name", "continent")
+        .groupBy("continent", "week_start")
+        .agg(
+            F.count("*").alias("countries"),
+            F.sum("reports").alias("reports"),
+            cases.alias("new_cases"),
+            per_million(cases, F.sum(F.col("person_days").cast("double"))).alias(
+                "daily_cases_per_million"
+            ),
+        )
+    )
+    by_rate = Window.partitionBy("continent").orderBy(F.desc("daily_cases_per_million"), "week_start")
+    return weeks.withColumn("is_peak", F.row_number().over(by_rate) == 1)
+
+
+def curve_lags(curves: DataFrame, max_lag: int = MAX_LAG_WEEKS) -> DataFrame:
+    """How well each continent's weekly curve matches another's some weeks earlier or later.
+
+    The curves have one row per continent and week, however many reports they sum up.
+    """
+    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag)))
+    leading = curves.withColumn("lag_weeks", lags).selectExpr(
+        "continent AS continent_a",
+        "lag_weeks",
+        "date_add(week_start, 7 * lag_weeks) AS week_start",
+        "daily_cases_per_million AS a",
+    )
+    following = curves.selectExpr(
+        "continent AS continent_b", "week_start", "daily_cases_per_million AS b"
+    )
+    pair = ("continent_a", "continent_b")
+    fits = (
+        leading.join(following, "week_start")
+        .where("continent_a < continent_b")
+        .groupBy(*pair, "lag_weeks")
+        .agg(F.count("*").alias("weeks"), pearson("a", "b").alias("correlation"))
+        .where(F.col("weeks") >= MIN_MATCHED_WEEKS)
+    )
+    best_first = Window.partitionBy(*pair).orderBy(F.desc_nulls_last("correlation"), "lag_weeks")
+    is_best = F.isnotnull("correlation") & (F.row_number().over(best_first) == 1)
+    return fits.withColumn("is_best", is_best)
+
+
+def hospital_surges(staged: DataFrame) -> DataFrame:
+    """Each state's days with at least half its peak of patients, against the national peak."""
+    patients, day = F.col("currently_hospitalized"), F.col("report_date")
+    days = latest_per_day(staged, "state_code", "report_date").where(patients.isNotNull())
+    national = days.groupBy(day).agg(F.sum(patients).alias("patients"))
+    national_peak = national.orderBy(F.desc("patients"), day).limit(1).select(day).scalar()
+
+    peak = F.col("peak")
+    surge_day = F.when(2 * patients >= peak, day)
+    surges = (
+        days.withColumn("peak", F.max(patients).over(Window.partitionBy("state_code")))
+        .groupBy("state_code")
+        .agg(
+            F.max(patients).alias("peak_hospitalized"),
+            F.min(F.when(patients == peak, day)).alias("peak_date"),
+            F.min(surge_day).alias("surge_start"),
+            F.max(surge_day).alias("surge_end"),
+            F.count(surge_day).alias("surge_days"),
+        )
+    )
+    return surges.withColumn("days_after_national_peak", F.date_diff("peak_date", national_peak))
+
+
+def wave_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Split each country's history into waves, with their start, end, size and peak week."""
+    return country_waves(read_country_days(spark, source_dir))
+
+
+def continent_wave_curves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trace each continent's weekly case rate and mark its peak week."""
+    return continent_curves(read_country_days(spark, source_dir))
+
+
+def continent_wave_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimate by how many weeks one continent's waves follow another's."""
+    curves = continent_wave_curves(spark, source_dir)
+    rates = curves.select("continent", "week_start", "daily_cases_per_million")
+    return curve_lags(materialize(rates, "curves"))
+
+
+def state_surge_timing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Date each state's hospital surge and compare its peak with the national one."""
+    return hospital_surges(read_staged_states(spark, source_dir))

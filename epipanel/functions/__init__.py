@@ -1 +1 @@
-"""Column expressions: exact rounding, labels, dates and the parsing of downloaded text."""
+"""Column expressions: exact rounding, labels, dates, statistics and the parsing of downloads."""

@@ -1,7 +1,9 @@
-"""Calendar periods of a date."""
+"""Calendar periods of a date, and instants without a time zone."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,3 +26,8 @@ def week_start(day: Column | str) -> Column:
 def month_start(day: Column | str) -> Column:
     """The first day of the day's month."""
     return F.trunc(day, "month")
+
+
+def wall_clock(instant: datetime) -> Column:
+    """An instant without a time zone, like the tables' own; ``lit`` would apply the machine's."""
+    return F.lit(instant.isoformat()).cast("timestamp_ntz")

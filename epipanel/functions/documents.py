@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "﻿"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _FIELD_AND_COMMA = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_ENCLOSED = r'(?s)^"(.*)"\z'
 
 
 def csv_lines(content: Column | str) -> Column:
     """The non-empty lines of a file, without byte-order mark and line ends."""
-    text = F.regexp_replace(content, f"^{_BYTE_ORDER_MARK}", "")
-    return F.array_remove(F.split(text, "\r?\n"), "")
+    return F.array_remove(F.split(content, f"\r?\n|^{_BYTE_ORDER_MARK}"), "")
 
 
 def csv_first_line(content: Column | str) -> Column:
@@ -26,28 +26,28 @@ def csv_fields(line: Column) -> Column:
     """The fields of a line, unquoted. ``from_csv`` would need their number in advance."""
 
     def unquote(field: Column) -> Column:
-        inner = F.replace(F.regexp_extract(field, _ENCLOSED, 1), F.lit('""'), F.lit('"'))
-        return F.when(field.rlike(_ENCLOSED), inner).otherwise(field)
+        is_enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(is_enclosed, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
 
 
-def json_object_array(body: Column | str) -> Column:
-    """The body as a variant if it is wholly one valid JSON array of objects, else null.
+def is_json_object_array(body: Column | str) -> Column:
+    """Whether the body is wholly one valid JSON array of objects.
 
     Spark stops reading after the first JSON value and would miss trailing junk. So the body is
     parsed inside an outer array that ends in the body's own hash, which is found in second place
     only if the body was exactly one value.
     """
-    seal = F.xxhash64(body)
-    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(body).cast("string")
+    sealed = F.concat(F.lit("["), body, F.lit(',[{"seal":"'), seal, F.lit('"}]]'))
+    parsed = F.from_json(sealed, "array<array<struct<seal: string>>>", STRICT_JSON)
 
-    def checked(document: Column) -> Column:
-        is_one_value = F.try_variant_get(document, "$[1]", "bigint") == seal
-        objects = F.try_variant_get(document, "$[0]", "array<struct<>>")
-        is_valid = is_one_value & F.forall(objects, F.isnotnull)
-        return F.when(is_valid, F.try_variant_get(document, "$[0]", "variant"))
+    def is_valid(outer: Column) -> Column:
+        is_one_value = F.get(F.get(outer, 1), 0)["seal"].eqNullSafe(seal)
+        return is_one_value & F.forall(F.get(outer, 0), F.isnotnull).eqNullSafe(True)
 
-    # The one-element array lets the checks share a single parse.
-    return F.transform(F.array(sealed), checked)[0]
+    # The one-element array lets both conditions share a single parse.
+    return F.exists(F.array(parsed), is_valid)

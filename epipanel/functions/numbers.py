@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MILLION = 1_000_000
+
 _LARGEST_EXACT_DOUBLE = float(2**53)
-_FLOAT_NOISE = 5e-10
+_SAFE_BIGINT = float(2**62)
+_FLOAT_NOISE = 1e-10
 
 
 def as_column(value: Column | str | int | float) -> Column:
@@ -22,7 +25,7 @@ def as_column(value: Column | str | int | float) -> Column:
 
 def wide(value: Column | str | int) -> Column:
     """A whole number with room for products that overflow a bigint."""
-    return as_column(value).try_cast("decimal(38,0)")
+    return as_column(value).cast("decimal(38,0)")
 
 
 def in_units(value: Column | str, units_per_one: int) -> Column:
@@ -37,16 +40,23 @@ def round_ratio(
     numerator, denominator = as_column(numerator), as_column(denominator)
     # Cutting the quotient off one digit later keeps all that decides the rounding.
     shift = 10 ** (digits + 1)
-    estimate = F.try_divide(numerator * float(scale * shift), denominator)
-    truncated = F.call_function("div", wide(numerator) * (scale * shift), denominator)
+    factor = scale * shift
+    dividend = numerator * float(factor)
+    # Decimals are far slower than bigints, so only the rows that need them use them.
+    truncated = F.when(
+        F.abs(dividend) < _SAFE_BIGINT,
+        F.call_function("div", numerator.cast("bigint") * factor, denominator),
+    ).otherwise(F.call_function("div", wide(numerator) * factor, denominator))
+    estimate = F.try_divide(dividend, denominator)
     exact = F.when(F.abs(estimate) < _LARGEST_EXACT_DOUBLE, F.round(truncated, -1))
     return exact.otherwise(estimate) / float(shift)
 
 
 def round_mean(mean: Column | str, digits: int) -> Column:
     """Round a mean of decimal fractions, taking one within summation noise of a half as a half."""
-    mean = as_column(mean)
-    return F.round(mean + F.signum(mean) * _FLOAT_NOISE, digits)
+    mean, shift = as_column(mean), float(10**digits)
+    # Adding zero turns the -0.0 of a small negative mean into 0.0.
+    return F.rint((mean + F.signum(mean) * _FLOAT_NOISE) * shift) / shift + 0.0
 
 
 def mean_of_rounded(value: Column | str, value_digits: int, digits: int) -> Column:
@@ -57,6 +67,16 @@ def mean_of_rounded(value: Column | str, value_digits: int, digits: int) -> Colu
     return F.round(shifted) / float(10**digits)
 
 
+def fatality_rate(deaths: Column | str, cases: Column | str) -> Column:
+    """Deaths per hundred cases to four decimals; null unless there are cases."""
+    return F.when(as_column(cases) > 0, round_ratio(deaths, cases, 4, scale=100))
+
+
+def per_million(count: Column | str, people: Column | str) -> Column:
+    """The count per million people, unrounded; null unless there are people."""
+    return as_column(count) * float(MILLION) / if_positive(people)
+
+
 def zero_if_null(value: Column | str) -> Column:
     """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))

@@ -9,17 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Groups: sign, digits before the point, digits after it, exponent.
-_NUMBER = r"^ *+([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]++))? *+\z"
-_PLAIN_WHOLE = r"^ *+([+-]?[0-9]++)(?:\.0*+)? *+\z"
+_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+_PLAIN_WHOLE = r"^ *+[+-]?+[0-9]{1,18}+(?:\.0*+)?+ *+\z"
 _ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _COMPACT_DATE = r"^(?!0000)[0-9]{8}\z"
-_BIGINT_DIGITS = 19
 
 
 def parse_double(column: str) -> Column:
     """A decimal number with optional sign, exponent and surrounding spaces, if it is finite."""
-    value = f"try_cast(regexp_extract(`{column}`, r'{_NUMBER}', 0) AS double)"
+    value = f"if(`{column}` RLIKE r'{_NUMBER}', double(`{column}`), NULL)"
     # Infinity times zero is NaN, which nanvl turns into null.
     return F.expr(f"nanvl({value} + {value} * 0, NULL)")
 
@@ -27,33 +25,34 @@ def parse_double(column: str) -> Column:
 def parse_whole(column: str) -> Column:
     """A decimal number that is whole and fits a bigint, such as ``12``, ``12.0`` or ``2.1e1``.
 
-    The rare forms with an exponent are rewritten digit by digit. Going through a double would
-    lose the last digits of large counts and take nearly whole numbers for whole ones.
+    A number is whole if rounding it loses no digit other than zeros. Testing a double instead
+    would lose the last digits of large counts and take nearly whole numbers for whole ones.
     """
-    sign, integer, fraction, exponent = (
-        f"regexp_extract(`{column}`, r'{_NUMBER}', {group})" for group in (1, 2, 3, 4)
-    )
-    digits = f"rtrim('0', concat({integer}, {fraction}))"
-    power = f"try_cast(if({exponent} = '', '0', {exponent}) AS int)"
-    zeros = f"(bigint(length({integer}) - length({digits})) + {power})"
+    text = f"`{column}`"
+    nearest = f"try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)"
+    digits = f"regexp_replace({text}, '[eE].*|[^1-9]', '')"
     return F.expr(f"""
-        coalesce(
-            try_cast(regexp_extract(`{column}`, r'{_PLAIN_WHOLE}', 1) AS bigint),
-            CASE
-                WHEN `{column}` IS NULL OR NOT `{column}` RLIKE r'{_NUMBER}' THEN NULL
-                WHEN {digits} = '' THEN 0
-                WHEN {zeros} BETWEEN 0 AND {_BIGINT_DIGITS}
-                    THEN try_cast(concat({sign}, {digits}, repeat('0', int({zeros}))) AS bigint)
-            END
-        )
+        CASE
+            WHEN {text} RLIKE r'{_PLAIN_WHOLE}' THEN bigint(substring_index({text}, '.', 1))
+            WHEN {text} IS NULL OR NOT {text} RLIKE r'{_NUMBER}' THEN NULL
+            WHEN {digits} = '' THEN 0
+            WHEN abs(double({text})) < 1 THEN NULL
+            WHEN {digits} = translate(string({nearest}), '-0', '') THEN {nearest}
+        END
     """)
 
 
-def parse_iso_date(column: str) -> Column:
+def parse_measure(column: str, kind: str) -> Column:
+    """A number for a column of the SQL type ``bigint`` or ``double``."""
+    return {"bigint": parse_whole, "double": parse_double}[kind](column)
+
+
+def parse_iso_date(text: Column) -> Column:
     """A real day written exactly as ``yyyy-MM-dd``."""
-    return F.regexp_extract(column, _ISO_DATE, 0).try_cast("date")
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def parse_compact_date(column: str) -> Column:
+def parse_compact_date(text: Column) -> Column:
     """A real day written exactly as ``yyyyMMdd``."""
-    return F.try_to_date(F.regexp_extract(column, _COMPACT_DATE, 0), "yyyyMMdd")
+    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
+    return F.when(text.rlike(_COMPACT_DATE), dashed.try_cast("date"))

@@ -1,0 +1,83 @@
+"""Refresh the daily country fact by writing only the rows that new reports add or change."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epipanel.functions.dates import wall_clock
+from epipanel.functions.labels import surrogate_key
+from epipanel.models.daily import COUNTRY_FACT_COLUMNS, MEAN_ROWS, enrich_country_reports
+from epipanel.models.staging import REPORT_ORDER, floor_daily_counts, trusted_reports
+from epipanel.operators.frames import union_all
+from epipanel.operators.versions import last_rows
+from epipanel.sources.schemas import ddl
+from epipanel.sources.tables import read_country_reports
+from epipanel.sources.versioned import Table
+from epipanel.sources.warehouse import Warehouse
+
+DEFAULT_FIRST_BUILD = datetime(2022, 7, 1)
+
+_MEANS = ("new_cases_7d_avg", "new_deaths_7d_avg")
+_DERIVED = ("country_sk", "year_month", "running_cfr_pct", *_MEANS)
+_STORED_COLUMNS = {**COUNTRY_FACT_COLUMNS, "created_at": "timestamp_ntz"}
+_REPORTED = [name for name in _STORED_COLUMNS if name not in _DERIVED]
+
+
+def daily_fact_table(warehouse: Warehouse) -> Table:
+    """The incrementally kept fact. ``created_at`` tells a refresh where the last one ended."""
+    return warehouse.table("incremental.fct_country_daily", ddl(_STORED_COLUMNS), key=["id"])
+
+
+def _fact_rows(staged: DataFrame) -> DataFrame:
+    return enrich_country_reports(staged).withColumn("country_sk", surrogate_key("country_name"))
+
+
+def arrivals_since(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The staged reports that were created after, or together with, the last stored ones."""
+    last_seen = stored.agg(F.max("created_at").cast("string")).collect()[0][0]
+    if last_seen is None:
+        return staged
+    created, mark = F.col("created_at"), F.lit(last_seen).cast("timestamp_ntz")
+    tied = staged.where(created == mark).join(stored.where(created == mark), "id", "left_anti")
+    return staged.where(created > mark).unionByName(tied)
+
+
+def fact_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The fact rows to ``insert`` for ``arrivals``, and the stored ones whose means they ``update``.
+
+    Nothing before the earliest arrival can change. Of that history, only each country's last few
+    rows are shuffled, as the lead-in to its means.
+    """
+    earliest = arrivals.agg(F.min(F.unix_date("report_date"))).collect()[0][0]
+    is_open = F.col("report_date") >= F.date_from_unix_date(F.lit(earliest))
+    known = stored.select(*_REPORTED, F.struct(*_MEANS).alias("stored_means"))
+    lead_in = last_rows(known.where(~is_open), ["country_name"], REPORT_ORDER, MEAN_ROWS - 1)
+    new = arrivals.select(*_REPORTED, F.lit(None).alias("stored_means"))
+    rebuilt = _fact_rows(union_all([lead_in, known.where(is_open), new]))
+    changed = rebuilt.where(is_open & ~F.struct(*_MEANS).eqNullSafe(F.col("stored_means")))
+    action = F.when(F.isnull("stored_means"), "insert").otherwise("update")
+    return changed.select(*_STORED_COLUMNS, action.alias("action"))
+
+
+def incremental_country_daily(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse: Warehouse | None = None,
+    first_build: datetime = DEFAULT_FIRST_BUILD,
+) -> DataFrame:
+    """Merge new and late reports into the stored daily fact, and return the rows written.
+
+    If the table does not exist yet, it is first built from the reports created before
+    ``first_build``.
+    """
+    table = daily_fact_table(warehouse or Warehouse.scratch(spark))
+    staged = floor_daily_counts(trusted_reports(read_country_reports(spark, source_dir)))
+    if not table.exists():
+        table.replace(_fact_rows(staged.where(F.col("created_at") < wall_clock(first_build))))
+    stored = table.read()
+    written = table.upsert(fact_changes(stored, arrivals_since(stored, staged)), notes=["action"])
+    table.compact_if_due()
+    return written.select("id", "country_name", "report_date", "action", *_MEANS)

@@ -1,0 +1,86 @@
+"""Bring a newer download into the stored country table, by appending or by merging.
+
+Both jobs work on a copy in the warehouse, which starts as the source table on their first run.
+"""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epipanel.ingest.country_feed import (
+    LOADED_COLUMNS,
+    accepted_lines,
+    country_quarantine,
+    country_table,
+    rejected_lines,
+)
+from epipanel.operators.ranking import with_row_numbers
+from epipanel.operators.versions import last_rows
+from epipanel.session import in_parallel
+from epipanel.sources.schemas import COUNTRY_COLUMNS
+from epipanel.sources.tables import read_country_reports, read_source
+from epipanel.sources.warehouse import Warehouse
+
+REPORT_KEY = ["location", "date"]
+
+
+def rows_after_cutoff(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The loaded rows dated after all stored ones, with ids that follow the stored ids."""
+    cutoff, last_id = stored.agg(F.max(F.unix_date("date")), F.max("id")).collect()[0]
+    newer = loaded if cutoff is None else loaded.where(F.unix_date("date") > cutoff)
+    stamps = {"id": F.col("id") + (last_id or 0), "created_at": F.localtimestamp()}
+    return with_row_numbers(newer, "id", ["line_id"]).withColumns(stamps)
+
+
+def merge_revisions(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row per location and day, from the feed where it has one, and the ``action`` taken."""
+    values = [name for name in COUNTRY_COLUMNS if name not in REPORT_KEY]
+
+    def latest(rows: DataFrame, version: str, side: str) -> DataFrame:
+        newest = last_rows(rows, REPORT_KEY, [version])
+        return newest.select(*REPORT_KEY, F.struct(*values).alias(side))
+
+    # Both sides are already partitioned and sorted by the key, so the join adds no shuffle.
+    paired = latest(stored, "id", "old").join(latest(loaded, "line_id", "new"), REPORT_KEY, "full")
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("updated")
+    merged = paired.select(*REPORT_KEY, F.coalesce("new", "old").alias("row"), action.alias("action"))
+    return merged.select("*", "row.*").select(*COUNTRY_COLUMNS, "action")
+
+
+def incremental_append_by_date(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Append the feed's rows that are dated after the newest stored date, and return them.
+
+    They appear all at once and move the cut-off with them, so a rerun appends nothing.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table, lines = country_table(warehouse), read_source(spark, source_dir, "global_feed")
+
+    def append() -> DataFrame:
+        if not table.exists():
+            table.replace(read_country_reports(spark, source_dir).withColumn("line_id", F.lit(None)))
+        return table.append(rows_after_cutoff(table.read(), accepted_lines(lines)))
+
+    quarantine = partial(country_quarantine(warehouse).replace, rejected_lines(lines))
+    appended, _ = in_parallel(spark, append, quarantine)
+    return appended.select(*LOADED_COLUMNS)
+
+
+def upsert_feed_revisions(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Merge the feed into the stored table: revised days are replaced and new days added."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = warehouse.table("operational.global_epidemiology_merged")
+    stored = table.read() if table.exists() else read_country_reports(spark, source_dir)
+    lines = read_source(spark, source_dir, "global_feed")
+    merged, _ = in_parallel(
+        spark,
+        partial(table.replace, merge_revisions(stored, accepted_lines(lines))),
+        partial(country_quarantine(warehouse).replace, rejected_lines(lines)),
+    )
+    return merged

@@ -1 +1 @@
-"""Windows, ranks, joins and statistics that stay exact when one key holds much of the data."""
+"""Windows, ranks and merges that stay exact when one key holds much of the data."""

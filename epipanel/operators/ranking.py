@@ -1,156 +1,148 @@
-"""Exact running totals and ranks over a whole table.
+"""Exact ranks, row numbers and medians over a whole table.
 
 ``Window.orderBy`` without a fine partition key sorts everything in one task. These operators use
-it only after checking that the rows fit one, and otherwise work on ordered slices.
+it only after checking that the rows fit one. Otherwise they rank within ranges of values and add
+the number of rows in the lower ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.operators.skew import MAX_CROWDED_KEYS, SLICE, ordered_slices
-from epipanel.session import materialize, task_rows
+from epipanel.operators.ranges import MAX_RANGES, holds_one_value, sample_bounds
+from epipanel.operators.sizing import broadcast_if_small, is_small
+from epipanel.scratch import materialize
 
 
-def with_running_total(
-    rows: DataFrame,
-    name: str,
-    weight: Column,
-    order: Sequence[str],
-    size: int,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Add the sum of ``weight`` up to and including each row, in ascending ``order``.
+@dataclass(frozen=True)
+class Rank:
+    """A row's standing by one measure, read from the column that :func:`with_ranks` added."""
 
-    ``size`` is an upper bound on the number of rows. The total restarts for each of the few
-    groups ``within``, whose columns must not be null.
-    """
+    name: str
 
-    def running(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    @property
+    def below(self) -> Column:
+        """The number of rows with a smaller value."""
+        return F.col(f"{self.name}.below")
 
-    if size <= task_rows(rows.sparkSession):
-        return rows.withColumn(name, running(*within))
+    @property
+    def ties(self) -> Column:
+        """The number of rows with the same value, this one included."""
+        return F.col(f"{self.name}.ties")
 
-    slices = ordered_slices(rows, [*within, *order], size)
-    earlier = Window.partitionBy(*within).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per slice and group, so this window and the joined table are small.
-    offsets = (
-        slices.groupBy(*within, SLICE)
-        .agg(F.sum(weight).alias("_total"))
-        .select(*within, SLICE, F.sum("_total").over(earlier).alias("_offset"))
-    )
-    return (
-        slices.join(offsets, [*within, SLICE])
-        .withColumn(name, running(*within, SLICE) + F.coalesce("_offset", F.lit(0)))
-        .drop(SLICE, "_offset")
-    )
+    @property
+    def others(self) -> Column:
+        """The number of other rows, but at least 1: the divisor of a percent rank."""
+        return F.greatest(F.col(f"{self.name}.total") - 1, F.lit(1))
+
+    @property
+    def percent(self) -> Column:
+        """The share of the other rows with a smaller value, as in SQL's ``percent_rank``."""
+        return self.below / self.others
+
+    @property
+    def mean(self) -> Column:
+        """The rank counted from 1, with ties sharing the mean of their places."""
+        return self.below + (self.ties + 1) / 2
+
+    def median(self, value: Column) -> Column:
+        """Aggregate: the exact median of the ranked value, ignoring nulls.
+
+        Spark's ``median`` would gather all of a group's distinct values in one task.
+        """
+        known = F.col(f"{self.name}.known")
+        is_middle = (2 * self.below <= known) & (known <= 2 * (self.below + self.ties))
+        middle = F.when(is_middle, value)
+        return (F.min(middle) + F.max(middle)) / 2
 
 
 def with_ranks(
-    rows: DataFrame,
-    key: Sequence[str],
-    measures: Mapping[str, Column],
-    size: int,
-    within: Sequence[str] = (),
+    rows: DataFrame, key: Sequence[str], measures: Mapping[str, Column], within: Sequence[str] = ()
 ) -> DataFrame:
-    """Rank every row by each numeric measure, ascending, with nulls tying in last place.
+    """Rank every row by each measure, ascending, with nulls tying in last place.
 
-    Each name in ``measures`` becomes a struct of ``below``, the number of rows with a smaller
-    value, and ``ties``, the number with the same value. Negate a measure to rank it descending.
-    ``key`` identifies a row, ``size`` bounds the number of rows, and ranks start again in each
-    of the few non-null groups ``within``.
+    Each name in ``measures`` becomes a column that :class:`Rank` reads. Negate a measure to rank
+    it descending. ``key`` identifies a row, and ranks start again in each group ``within``.
     """
-    values = {name: measure.cast("double") for name, measure in measures.items()}
-    if size <= task_rows(rows.sparkSession):
-        return rows.withColumns(
-            {name: _window_rank(value, within) for name, value in values.items()}
-        )
+    if not is_small(rows):
+        rows = materialize(rows, "unranked")
+    if not is_small(rows):
+        return with_ranks_by_range(rows, key, measures, within)
 
-    ranks = _ranks_of_values(rows, values, size, within)
-    for name, value in values.items():
-        of_measure = ranks.where(F.col("_measure") == name).drop("_measure")
-        rows = _attach_rank(rows, key, name, value, of_measure, within)
-    return rows
+    def standing(value: Column) -> Column:
+        ordered = Window.partitionBy(*within).orderBy(value.asc_nulls_last())
+        group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        below = F.rank().over(ordered).cast("bigint") - 1
+        ties = F.count("*").over(ordered) - below
+        return _standing(below, ties, F.count("*").over(group), F.count(value).over(group))
 
+    ranked = rows.withColumns(dict(measures))
+    return ranked.withColumns({name: standing(F.col(name)) for name in measures})
 
-def percent_rank(name: str, size: int) -> Column:
-    """The share of the other rows that rank below, from a struct added by :func:`with_ranks`."""
-    return F.col(f"{name}.below") / max(size - 1, 1)
 
+def with_ranks_by_range(
+    rows: DataFrame, key: Sequence[str], measures: Mapping[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`with_ranks` for any number of rows, with one shuffle of them per measure.
 
-def mean_rank(name: str) -> Column:
-    """The rank from 1 with ties sharing their mean, from a struct added by :func:`with_ranks`."""
-    return F.col(f"{name}.below") + (F.col(f"{name}.ties") + 1) / 2
+    ``rows`` are read more than once, so they should come straight from storage.
+    """
+    bounds = sample_bounds(rows, measures, rows.count())
+    ranked = rows
+    for name, value in measures.items():
+        cell = F.struct(*within, bounds[name].range_of(value).alias("_range"))
+        offsets = _range_offsets(rows, cell, value, within)
+        # A frequent value's rows all rank alike, so they need not meet in one task.
+        all_tie = holds_one_value(F.col("_cell._range"))
+        salt = F.when(all_tie, F.pmod(F.xxhash64(*key), F.lit(MAX_RANGES))).otherwise(0)
+        ordered = Window.partitionBy("_cell._range", *within, "_salt").orderBy("_value")
+        smaller = F.rank().over(ordered) - 1
+        ties = F.when(all_tie, F.col("_size")).otherwise(F.count("*").over(ordered) - smaller)
+        standing = _standing(F.col("_offset") + smaller, ties, F.col("_total"), F.col("_known"))
+        ranked = (
+            ranked.withColumns({"_cell": cell, "_value": value})
+            .join(offsets, "_cell", "left")
+            .withColumn("_salt", salt)
+            .withColumn(name, standing)
+            .drop("_value", "_salt", *offsets.columns)
+        )
+    return ranked
 
 
-def _window_rank(value: Column, within: Sequence[str]) -> Column:
-    window = Window.partitionBy(*within).orderBy(value.asc_nulls_last())
-    below = F.rank().over(window).cast("bigint") - 1
-    return F.struct(below.alias("below"), (F.count("*").over(window) - below).alias("ties"))
+def _standing(below: Column, ties: Column, total: Column, known: Column) -> Column:
+    return F.struct(
+        below.alias("below"), ties.alias("ties"), total.alias("total"), known.alias("known")
+    )
 
 
-def _ranks_of_values(
-    rows: DataFrame, values: Mapping[str, Column], size: int, within: Sequence[str]
-) -> DataFrame:
-    """One row per measure and distinct value. Counting first makes a frequent value one row."""
-    pairs = [
-        F.struct(F.lit(name).alias("_measure"), value.alias("_value"))
-        for name, value in values.items()
-    ]
-    counts = (
-        rows.select(*within, F.inline(F.array(*pairs)))
-        .groupBy("_measure", *within, "_value")
-        .agg(F.count("*").alias("ties"))
-        .withColumn("_missing", F.isnull("_value"))
+def _range_offsets(rows: DataFrame, cell: Column, value: Column, within: Sequence[str]) -> DataFrame:
+    """Per group and range: its rows, those in lower ranges and those in the whole group."""
+    counts = rows.groupBy(cell.alias("_cell")).agg(
+        F.count("*").alias("_size"), F.count(value).alias("_known")
     )
-    totals = with_running_total(
-        counts,
-        "_through",
-        F.col("ties"),
-        order=["_missing", "_value"],
-        size=size * len(values),
-        within=["_measure", *within],
+    # A group has at most two ranges per bound, whatever the number of rows.
+    ordered = Window.partitionBy(*(f"_cell.{name}" for name in within)).orderBy("_cell._range")
+    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = counts.withColumns(
+        {
+            "_offset": F.sum("_size").over(ordered) - F.col("_size"),
+            "_total": F.sum("_size").over(group),
+            "_known": F.sum("_known").over(group),
+        }
     )
-    rank = F.struct((F.col("_through") - F.col("ties")).alias("below"), "ties")
-    return materialize(totals.select("_measure", *within, "_value", rank.alias("_rank")), "ranks")
-
+    return broadcast_if_small(materialize(offsets, "offsets")) if within else F.broadcast(offsets)
 
-def _attach_rank(
-    rows: DataFrame,
-    key: Sequence[str],
-    name: str,
-    value: Column,
-    ranks: DataFrame,
-    within: Sequence[str],
-) -> DataFrame:
-    """Join each row to the rank of its value without sending a frequent value to one task.
 
-    The most frequent values are answered from a small broadcast table. Their rows then pass the
-    join with all other values under a scattered key that matches nothing.
-    """
-    lookup = ranks.select(
-        F.struct(*within, F.col("_value")).alias("_ranked"), F.col("_rank").alias("_any")
-    )
-    frequent = (
-        lookup.where(F.col("_any.ties") > task_rows(rows.sparkSession))
-        .orderBy(F.desc("_any.ties"), "_any.below", "_ranked")
-        .limit(MAX_CROWDED_KEYS)
-        .withColumnRenamed("_any", "_frequent")
-    )
-    scatter = F.when(F.isnull("_frequent"), 0).otherwise(F.xxhash64(*key).bitwiseOR(1))
-    return (
-        rows.withColumn("_ranked", F.struct(*within, value.alias("_value")))
-        .join(F.broadcast(frequent), "_ranked", "left")
-        .withColumn("_scatter", scatter)
-        .join(lookup.withColumn("_scatter", F.lit(0).cast("bigint")), ["_ranked", "_scatter"], "left")
-        .withColumn(name, F.coalesce("_frequent", "_any"))
-        .drop("_ranked", "_scatter", "_frequent", "_any")
-    )
+def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number stored rows from 1 without gaps, by columns that together identify a row."""
+    if is_small(rows):
+        return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    ranked = with_ranks_by_range(rows, order, {name: F.struct(*order)})
+    return ranked.withColumn(name, Rank(name).below + 1)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:

@@ -6,28 +6,27 @@ Ordinary keys take the ordinary Spark plan. Only the crowded ones pay for being
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epipanel.session import materialize, task_rows
-
-SLICE = "_slice"
+from epipanel.operators.sizing import is_small, task_rows
 
 # A key that is not among this many largest holds less than 1 / MAX_CROWDED_KEYS of the rows.
 MAX_CROWDED_KEYS = 10_000
-MAX_SLICES = 20_000
+
 _SAMPLED_PER_TASK = 200
 
 
 def crowded_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The values of ``key`` with more rows than one task should take, and their rough sizes.
 
-    The sizes come from a thin sample of this one column. They decide how work is spread, never
-    what it computes.
+    The sizes come from a thin sample of this one column.
     """
+    if is_small(rows):
+        return {}
     limit = task_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
     largest = (
@@ -42,47 +41,25 @@ def crowded_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     return {value: math.ceil(sampled / fraction) for value, sampled in largest.collect()}
 
 
-def split_rows(rows: DataFrame, key: str, values: Collection[Any]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is not among ``values``, and those whose key is."""
+def is_among(key: str, values: Collection[Any]) -> Column:
+    """Whether the key is one of ``values``, which may include null. The answer is never null."""
     column = F.col(key)
     listed = column.isin([value for value in values if value is not None])
-    if None in values:
-        return rows.where(column.isNotNull() & ~listed), rows.where(column.isNull() | listed)
-    return rows.where(column.isNull() | ~listed), rows.where(listed)
+    return column.isNull() | listed if None in values else column.isNotNull() & listed
 
 
-def cluster_by(rows: DataFrame, key: str, shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Partition by ``key``, after ``shrink`` has reduced the crowded keys where they lie.
+def reduce_within(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``reduce`` and leave the result partitioned by ``key``.
 
-    Windows and aggregations within the key then need no further shuffle. ``shrink`` must keep
-    the columns and leave a bounded number of rows per key, such as one per day.
+    ``reduce`` must keep the columns, leave a bounded number of rows per key, such as one per day,
+    and change nothing when applied twice. Crowded keys are reduced before they are brought
+    together. All other rows are shuffled once, for ``reduce`` and for every later window or
+    aggregation within the key.
     """
     crowded = crowded_keys(rows, key)
     if crowded:
-        ordinary, heavy = split_rows(rows, key, crowded)
-        rows = ordinary.unionByName(shrink(heavy))
-    return rows.repartition(key)
-
-
-def ordered_slices(rows: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
-    """Cut about ``size`` rows into consecutive ranges of ``order``, numbered in ``SLICE``.
-
-    Spark picks the range bounds by sampling, anew in every evaluation. Storing the numbered rows
-    fixes the bounds for all later readers and retries.
-    """
-    slices = min(max(math.ceil(size / task_rows(rows.sparkSession)), 1), MAX_SLICES)
-    ranged = rows.repartitionByRange(slices, *order)
-    return materialize(ranged.withColumn(SLICE, F.spark_partition_id()), "slices")
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Inner join to a table that has one row per ``key``, without shuffling crowded keys.
-
-    Their lookup rows, at most ``MAX_CROWDED_KEYS``, are broadcast instead.
-    """
-    crowded = crowded_keys(rows, key)
-    if not crowded:
-        return rows.join(lookup, key)
-    ordinary, heavy = split_rows(rows, key, crowded)
-    _, heavy_lookup = split_rows(lookup, key, crowded)
-    return ordinary.join(lookup, key).unionByName(heavy.join(F.broadcast(heavy_lookup), key))
+        is_crowded = is_among(key, crowded)
+        rows = rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+    return reduce(rows.repartition(key))

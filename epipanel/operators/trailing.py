@@ -3,91 +3,91 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epipanel.operators.skew import SLICE, crowded_keys, ordered_slices, split_rows
+from epipanel.operators.ranges import sample_bounds
+from epipanel.operators.skew import crowded_keys, is_among
 from epipanel.operators.versions import last_rows
 
-WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
+_SLICE, _BORROWED = "_slice", "_borrowed"
 
-_BORROWED = "_borrowed"
+
+@dataclass(frozen=True)
+class Trailing:
+    """A value computed from the column ``source`` of a row and up to ``reach`` rows before it."""
+
+    source: str
+    reach: int
+    over: Callable[[WindowSpec], Column]
+
+
+def trailing_mean(source: str, length: int) -> Trailing:
+    """The mean of the last ``length`` rows, or of as many as there are."""
+    reach = length - 1
+    return Trailing(source, reach, lambda rows: F.avg(source).over(rows.rowsBetween(-reach, 0)))
+
+
+def row_difference(source: str) -> Trailing:
+    """The change from the row before; null on the first row."""
+    return Trailing(source, 1, lambda rows: F.col(source) - F.lag(source).over(rows))
 
 
 def with_trailing(
     rows: DataFrame,
     key: str,
     order: Sequence[str],
-    reach: int,
-    columns: WindowColumns,
-    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    columns: Mapping[str, Trailing],
+    then: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Add ``columns(window)``, which may read up to ``reach`` preceding rows of the same key.
+    """Add ``columns``, computed along each key's rows in ``order``, which must be unique.
 
-    ``order`` must be unique within a key. A crowded key is cut into slices, and each slice
-    borrows the ``reach`` rows before it, so the values equal those of one window over the key.
+    A crowded key is cut into slices, and each slice borrows the few rows before it, so the values
+    equal those of one window over the key.
 
     ``then`` is further work within each key. Passing it here, instead of applying it to the
-    result, lets it run in the partitions that the window has already made.
+    result, lets it run for all ordinary keys in the partitions that the window has made.
     """
 
-    def whole_keys(part: DataFrame) -> DataFrame:
-        return then(part.withColumns(dict(columns(Window.partitionBy(key).orderBy(*order)))))
+    def windowed(part: DataFrame, *partition: str) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return part.withColumns({name: column.over(window) for name, column in columns.items()})
 
     crowded = crowded_keys(rows, key)
     if not crowded:
-        return whole_keys(rows)
-
-    ordinary, heavy = split_rows(rows, key, crowded)
-    slices = ordered_slices(heavy, [key, *order], sum(crowded.values()))
-    sliced = (
-        slices.withColumn(_BORROWED, F.lit(False))
-        .unionByName(_lead_ins(slices, key, order, reach).withColumn(_BORROWED, F.lit(True)))
-        .withColumns(dict(columns(Window.partitionBy(key, SLICE).orderBy(*order))))
-        .where(~F.col(_BORROWED))
-        .drop(SLICE, _BORROWED)
-    )
-    return whole_keys(ordinary).unionByName(then(sliced))
-
-
-def _lead_ins(slices: DataFrame, key: str, order: Sequence[str], reach: int) -> DataFrame:
-    """Copies of each slice's last rows, addressed to the later slices that look back to them."""
-    tails = last_rows(slices, [key, SLICE], order, reach)
-    # A slice can be shorter than the reach, so a row may be needed more than one slice ahead.
-    ahead = Window.partitionBy(key).orderBy(*order).rowsBetween(1, reach)
-    readers = F.array_remove(F.collect_set(SLICE).over(ahead), F.col(SLICE))
-    return tails.withColumn("_readers", readers).withColumn(SLICE, F.explode("_readers")).drop(
-        "_readers"
-    )
-
+        whole_keys = windowed(rows, key)
+        return then(whole_keys) if then else whole_keys
 
-def with_trailing_means(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    length: int,
-    means: Mapping[str, str],
-    then: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> DataFrame:
-    """Add means over the last ``length`` rows; ``means`` maps new names to averaged columns."""
+    is_crowded, place = is_among(key, crowded), F.struct(key, *order)
+    heavy = rows.where(is_crowded)
+    bounds = sample_bounds(heavy, {"place": place}, sum(crowded.values()))["place"]
+    slice_number = F.when(is_crowded, bounds.below(place)).otherwise(0)
+    lead_ins = _lead_ins(heavy.withColumn(_SLICE, slice_number), key, order, columns)
 
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        frame = window.rowsBetween(1 - length, 0)
-        return {name: F.avg(source).over(frame) for name, source in means.items()}
+    def by_slice(part: DataFrame) -> DataFrame:
+        own = part.withColumns({_SLICE: slice_number, _BORROWED: F.lit(False)})
+        slices = windowed(own.unionByName(lead_ins, allowMissingColumns=True), key, _SLICE)
+        return slices.where(~F.col(_BORROWED)).drop(_SLICE, _BORROWED)
 
-    return with_trailing(rows, key, order, length - 1, columns, then)
+    if not then:
+        return by_slice(rows)
+    return then(windowed(rows.where(~is_crowded), key)).unionByName(then(by_slice(heavy)))
 
 
-def with_differences(
-    rows: DataFrame, key: str, order: Sequence[str], differences: Mapping[str, str]
+def _lead_ins(
+    slices: DataFrame, key: str, order: Sequence[str], columns: Mapping[str, Trailing]
 ) -> DataFrame:
-    """Add each row's change from the row before; ``differences`` maps new names to counters."""
-
-    def columns(window: WindowSpec) -> dict[str, Column]:
-        return {
-            name: F.col(counter) - F.lag(counter).over(window)
-            for name, counter in differences.items()
-        }
-
-    return with_trailing(rows, key, order, 1, columns)
+    """Copies of each slice's last rows, addressed to the later slices that look back to them."""
+    reach = max(column.reach for column in columns.values())
+    read = dict.fromkeys([key, _SLICE, *order, *(column.source for column in columns.values())])
+    tails = last_rows(slices.select(*read), [key, _SLICE], order, reach)
+    # A slice can be shorter than the reach, so a row may be needed more than one slice ahead.
+    ahead = Window.partitionBy(key).orderBy(*order).rowsBetween(1, reach)
+    readers = F.array_remove(F.collect_set(_SLICE).over(ahead), F.col(_SLICE))
+    return (
+        tails.withColumn("_readers", readers)
+        .withColumns({_SLICE: F.explode("_readers"), _BORROWED: F.lit(True)})
+        .drop("_readers")
+    )

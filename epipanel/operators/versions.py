@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.operators.skew import cluster_by
+from epipanel.operators.skew import reduce_within
 
 
 def last_rows(
@@ -34,8 +34,4 @@ def latest_per_day(rows: DataFrame, entity: str, day: str, version: str = "id")
     An entity then has at most one row per calendar day, so windows over it are safe and they
     reuse this partitioning.
     """
-
-    def latest(part: DataFrame) -> DataFrame:
-        return last_rows(part, [entity, day], [version])
-
-    return latest(cluster_by(rows, entity, latest))
+    return reduce_within(rows, entity, lambda part: last_rows(part, [entity, day], [version]))

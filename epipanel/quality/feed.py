@@ -1,0 +1,102 @@
+"""Checks of new downloads, to run before they are loaded."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from epipanel.functions.parsing import parse_double, parse_measure
+from epipanel.ingest.country_feed import accepted_lines, broken_constraints, country_lines
+from epipanel.ingest.extract import HEADER_FALLBACKS, with_header
+from epipanel.models.dimensions import FIRST_CALENDAR_DAY, LAST_CALENDAR_DAY
+from epipanel.models.staging import read_staged_countries
+from epipanel.sources.schemas import COUNTRY_COLUMNS, COUNTRY_MEASURES, DAILY_COUNTS
+from epipanel.sources.tables import read_source
+
+
+def _broken_measure_rule() -> Column:
+    """The rule that the non-blank ``value`` of the measure ``column_name`` breaks, else null."""
+    name = F.col("column_name")
+    is_count = name.isin([measure for measure, kind in COUNTRY_MEASURES.items() if kind == "bigint"])
+    return (
+        F.when(parse_double("value").isNull(), "not_a_number")
+        .when(is_count & parse_measure("value", "bigint").isNull(), "not_whole")
+        .when(name.isin(*DAILY_COUNTS) & (F.col("value").try_cast("double") < 0), "negative")
+    )
+
+
+def rule_violations(lines: DataFrame) -> DataFrame:
+    """One row per field that keeps its line from loading, or that the load would change."""
+    constraints = broken_constraints()
+    cells = [(F.lit(name), F.col(name), rule, F.lit(True)) for name, rule in constraints.items()]
+    no_rule = F.lit(None).cast("string")
+    cells += [(F.lit(name), F.col(name), no_rule, F.lit(False)) for name in COUNTRY_MEASURES]
+    stacked = F.stack(F.lit(len(cells)), *(part for cell in cells for part in cell))
+    fields = country_lines(lines).select(
+        "line_id", stacked.alias("column_name", "value", "rule", "blocks_load")
+    )
+    rule = F.when(F.col("blocks_load"), F.col("rule")).when(
+        F.trim("value") != "", _broken_measure_rule()
+    )
+    judged = fields.select("line_id", "column_name", rule.alias("rule"), "value", "blocks_load")
+    return judged.where(F.isnotnull("rule"))
+
+
+def orphan_keys(children: DataFrame, countries: DataFrame) -> DataFrame:
+    """The locations of typed lines that ``countries`` lacks, and their dates off the calendar."""
+    off_calendar = ~F.col("date").between(FIRST_CALENDAR_DAY, LAST_CALENDAR_DAY)
+    suspects = F.create_map(
+        F.lit("country"),
+        F.col("location"),
+        F.lit("date"),
+        F.when(off_calendar, F.col("date").cast("string")),
+    )
+    # Counting first leaves one row per value, so a frequent location cannot skew the join.
+    counted = (
+        children.select("line_id", F.explode(suspects).alias("relationship", "value"))
+        .where(F.isnotnull("value"))
+        .groupBy("relationship", "value")
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line_id"))
+    )
+    known = countries.selectExpr("'country' AS relationship", "country_name AS value").distinct()
+    return counted.join(known, ["relationship", "value"], "left_anti")
+
+
+def header_drift(files: DataFrame) -> DataFrame:
+    """One row per CSV file and column that is ``renamed``, ``missing`` or ``extra``."""
+    header, expected = F.col("header"), F.lit(list(COUNTRY_COLUMNS))
+    replaced, substitutes = [], []
+    for name, fallback in HEADER_FALLBACKS.items():
+        is_renamed = F.array_contains(header, fallback) & ~F.array_contains(header, name)
+        replaced.append(F.when(is_renamed, name))
+        substitutes.append(F.when(is_renamed, fallback))
+    renamed = F.array_compact(F.array(*substitutes))
+    findings = F.create_map(
+        F.lit("renamed"),
+        renamed,
+        F.lit("missing"),
+        F.array_except(expected, F.concat(header, F.array(*replaced))),
+        F.lit("extra"),
+        F.array_except(F.array_remove(header, ""), F.concat(expected, renamed)),
+    )
+    return (
+        with_header(files)
+        .select("file_id", F.explode(findings).alias("finding", "names"))
+        .select("file_id", F.explode("names").alias("column_name"), "finding")
+    )
+
+
+def feed_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the fields of the country feed that would be rejected, emptied or clipped."""
+    return rule_violations(read_source(spark, source_dir, "global_feed"))
+
+
+def feed_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the feed's countries and dates that the dimensions don't know."""
+    children = accepted_lines(read_source(spark, source_dir, "global_feed"))
+    return orphan_keys(children, read_staged_countries(spark, source_dir))
+
+
+def csv_header_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List how the header of each downloaded CSV file deviates from the expected columns."""
+    return header_drift(read_source(spark, source_dir, "global_files"))

@@ -1,106 +1,38 @@
-"""The Spark session, its shared scratch folder and a few helpers that every job uses."""
+"""Start a Spark session and run independent actions on it side by side."""
 
 from __future__ import annotations
 
-import atexit
-import shutil
-import tempfile
-import threading
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from typing import Any
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-TASK_ROWS_SETTING = "spark.epipanel.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_folder_lock = threading.Lock()
-
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. Any other Spark 4 session works as well."""
+    """Start a session with the recommended settings. Any classic Spark 4 session works as well."""
     builder = SparkSession.builder.appName("epipanel")
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def task_rows(spark: SparkSession) -> int:
-    """The number of rows above which a group is split instead of being left to one task."""
-    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach, as named in ``spark.checkpoint.dir``.
-
-    A local session without the setting gets a temporary folder that lasts as long as the
-    process. On a cluster such a folder would vanish with its machine, so there it is an error.
-    """
-    context = spark.sparkContext
-    with _folder_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="epipanel-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(f"file://{folder}")
-        return context.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and continue from a Parquet copy in the shared folder.
-
-    The copy outlives lost executors, can be read column by column and tells the planner its
-    true size.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def local_frame(
-    spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
-) -> DataFrame:
-    """A DataFrame of a few literal rows, whose size the planner knows."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack DataFrames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
-
-
 def in_caller_context(spark: SparkSession, action: Callable[..., Any]) -> Callable[..., Any]:
     """Wrap ``action`` so that on another thread it keeps the caller's job group and tags."""
     return inheritable_thread_target(spark)(action)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.functions.documents import STRICT_JSON, is_json_object_array
+
 # RFC 4180 quoting, with values kept exactly as they are.
 _CSV_DIALECT = {
     "header": "true",
@@ -16,57 +18,69 @@ _CSV_DIALECT = {
 }
 
 
-def quoted(name: str) -> str:
-    """A column name from the data, made safe to use in a select."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header line."""
     rows.write.options(**_CSV_DIALECT).csv(path)
 
 
 def read_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    fallbacks: Mapping[str, str] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read the named columns of CSV files as text; those that the header lacks are null.
+    """Read the named columns of CSV files as text. Empty fields and absent columns are null.
 
     Columns are found by name, because a schema given to Spark's reader would bind by position.
-    All files must have the same header, else the read fails. Turn ``multiline`` off if no field
-    holds a line break, so that Spark can split a large file among tasks.
+    ``fallbacks`` gives another name to try for a column that the header lacks. All files must
+    have the same header, else the read fails. Turn ``multiline`` off if no field holds a line
+    break, so that Spark can split a large file among tasks.
     """
-    reader = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False)
-    table = reader.csv(path)
-    present = set(table.columns)
-    return table.selectExpr(
-        *(quoted(name) if name in present else f"string(NULL) AS {quoted(name)}" for name in columns)
-    )
+    table = spark.read.options(**_CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    header = set(table.columns)
 
+    def source(name: str) -> str:
+        found = name if name in header else (fallbacks or {}).get(name)
+        return f"`{found}`" if found in header else "string(NULL)"
 
-def read_downloads(spark: SparkSession, path: str, id_column: str, text_column: str) -> DataFrame:
-    """One row per downloaded file, shaped like the tables of CSV files and API responses.
+    return table.selectExpr(*(f"{source(name)} AS `{name}`" for name in columns))
 
-    The id is the hash of the file's path, and ``fetched_at`` the time it was last modified.
-    """
-    return spark.read.format("binaryFile").load(path).select(
-        F.xxhash64("path").alias(id_column),
+
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: its ``path``, the time ``fetched_at`` of its last change and its ``text``."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(
+        "path",
         F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("content").cast("string").alias(text_column),
+        F.col("content").cast("string").alias("text"),
     )
 
 
 def write_json_responses(responses: DataFrame, path: str) -> None:
-    """Write valid JSON bodies as JSON Lines, each unparsed beside its id and time of arrival."""
+    """Write API responses as JSON Lines, which unlike one large array Spark can split.
+
+    A body that is an array of objects goes to ``readable=true/`` as it came, as the value of
+    ``records``. Any other is set aside in ``readable=false/``, as the text ``body``.
+    """
     # In valid JSON a line break can only be white space between tokens.
-    line = F.format_string(
-        '{"response_id": %d, "fetched_at": "%s", "records": %s}',
-        "response_id",
-        F.col("fetched_at").cast("string"),
-        F.regexp_replace("body", "[\r\n]", " "),
+    as_array = F.format_string(
+        '{"response_id":%s,"records":%s}', "response_id", F.regexp_replace("body", "[\r\n]", " ")
     )
-    responses.select(line).write.text(path)
+    as_text = F.to_json(F.struct("response_id", "body"))
+    judged = responses.withColumn("readable", is_json_object_array("body"))
+    lines = judged.select("readable", F.when(F.col("readable"), as_array).otherwise(as_text))
+    lines.write.partitionBy("readable").text(path)
+
 
+def read_json_responses(spark: SparkSession, path: str, record: str) -> tuple[DataFrame, DataFrame]:
+    """Read what :func:`write_json_responses` wrote, with records of the declared SQL type.
 
-def read_json_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Read what :func:`write_json_responses` wrote: ``response_id`` and the array ``records``."""
-    return spark.read.schema("response_id bigint, records variant").json(path, mode="FAILFAST")
+    Gives the readable responses with their ``records`` and the others with their ``body``.
+    """
+    schema = f"response_id bigint, records array<{record}>, body string, readable boolean"
+    responses = spark.read.schema(schema).options(**STRICT_JSON).json(path)
+    return (
+        responses.where("readable").select("response_id", "records"),
+        responses.where("NOT readable").select("response_id", "body"),
+    )

@@ -18,6 +18,7 @@ COUNTRY_MEASURES = {
     "median_age": "double",
 }
 COUNTRY_COLUMNS = {"location": "string", "continent": "string", "date": "date", **COUNTRY_MEASURES}
+DAILY_COUNTS = ("new_cases", "new_deaths")
 
 STATE_MEASURES = {
     "positive": "bigint",

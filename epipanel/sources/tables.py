@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.sources.schemas import SOURCE_TABLES, ddl
 
-MAX_BATCH_BYTES = "64g"
+MAX_BATCH_BYTES = 2**40
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

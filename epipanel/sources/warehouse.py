@@ -1,193 +1,23 @@
-"""Parquet tables that change all at once or not at all.
-
-Overwriting a folder in place loses the table if the job stops halfway. So every write goes to a
-new numbered folder, which counts once Spark has put its ``_SUCCESS`` marker there::
-
-    marts/dim_country/0000000003-full-9f1c.../      the whole table
-    bronze/replica/0000000017-delta-52ab.../        rows added to it or replacing rows in it
-
-Readers take the newest complete ``full`` folder and the ``delta`` folders after it. Nothing is
-ever deleted, so running queries keep their files; :meth:`Versions.superseded` lists what a
-retention job may remove. Each table has one writer at a time.
-"""
+"""The folder that holds what jobs write, and its entries in Spark's catalog."""
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
-from operator import and_
+import threading
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from epipanel.operators.versions import last_rows
-from epipanel.session import local_frame, scratch_path
-
-FULL, DELTA = "full", "delta"
-
-_VERSION = "_version"
-_COMPACT_FROM_DELTAS = 16
-_COMPACT_FROM_SHARE = 0.1
-
-
-@dataclass(frozen=True, order=True)
-class Commit:
-    """One completely written folder."""
-
-    version: int
-    kind: str
-    path: str
-
-
-class Versions:
-    """The numbered folders under one path."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def _complete(self) -> list[Commit]:
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/*/_SUCCESS")) or []
-        names = [marker.getPath().getParent().getName() for marker in markers]
-        return sorted(
-            Commit(int(name.split("-")[0]), name.split("-")[1], f"{self.path}/{name}")
-            for name in names
-        )
+from epipanel.scratch import scratch_path
+from epipanel.sources.versioned import Table, Versions
 
-    def current(self, before: int | None = None) -> list[Commit]:
-        """The folders that make up the content now, or as it was ``before`` a version."""
-        # A version that was written again after a restart counts once.
-        commits = {
-            commit.version: commit
-            for commit in self._complete()
-            if before is None or commit.version < before
-        }
-        start = max((commit.version for commit in commits.values() if commit.kind == FULL), default=0)
-        return [commit for commit in commits.values() if commit.version >= start]
-
-    def superseded(self) -> list[str]:
-        """Complete folders that no new reader will open."""
-        return [commit.path for commit in sorted(set(self._complete()) - set(self.current()))]
-
-    def next_version(self) -> int:
-        """The number of the next write; 0 for the first."""
-        return max((commit.version for commit in self._complete()), default=-1) + 1
-
-    def commit(self, write: Callable[[str], None], kind: str = FULL, version: int | None = None) -> str:
-        """Let ``write`` fill a new folder through a Spark writer, and return its path."""
-        version = self.next_version() if version is None else version
-        path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        write(path)
-        if not self._files.exists(self._hadoop_path(f"{path}/_SUCCESS")):
-            raise RuntimeError(f"No _SUCCESS marker in {path}: the output committer must write one.")
-        return path
-
-    def size(self, commit: Commit) -> int:
-        """The bytes in a folder."""
-        return self._files.getContentSummary(self._hadoop_path(commit.path)).getLength()
-
-
-class Table:
-    """A Parquet table that can be replaced, appended to or, if it has a ``key``, upserted into.
-
-    Rows are cast to ``schema`` if one is declared. Without one the table has the columns of all
-    its writes. Writing an explicit ``version`` again replaces the first attempt, which makes a
-    replayed stream batch harmless.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, key: Sequence[str] = ()
-    ):
-        self.spark = spark
-        self.versions = Versions(spark, path)
-        self.schema = StructType.fromDDL(schema) if schema else None
-        self.key = list(key)
-
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self.versions.current())
-
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
-        return self._write(self._conform(rows), FULL, version)
-
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows`` without touching stored ones, and return them as stored."""
-        if self.key:
-            raise ValueError("A table with a key takes upserts, not appends.")
-        return self._write(self._conform(rows), DELTA, version)
-
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add ``rows``, one per key, in place of stored rows of their keys; return them as stored.
-
-        Only these rows are written, whatever the size of the table.
-        """
-        if not self.key:
-            raise ValueError("Upserts need a table with a key.")
-        version = self.versions.next_version() if version is None else version
-        numbered = self._conform(rows).withColumn(_VERSION, F.lit(version).cast("bigint"))
-        return self._write(numbered, DELTA, version).drop(_VERSION)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a version."""
-        commits = self.versions.current(before)
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"Nothing has been written to {self.versions.path}.")
-            return local_frame(self.spark, [], self.schema)
-        if not self.key or len(commits) == 1:
-            return self._scan(commits, self.schema).drop(_VERSION)
-
-        base, deltas = commits[0], commits[1:]
-        numbered = self.schema and StructType(list(self.schema)).add(_VERSION, "bigint")
-        changes = self._scan(deltas, numbered)
-        newest = changes if len(deltas) == 1 else last_rows(changes, self.key, [_VERSION])
-        older = self._scan([base], self.schema).drop(_VERSION)
-        untouched = older.join(changes, same_key(older, changes, self.key), "left_anti")
-        return untouched.unionByName(newest.drop(_VERSION))
-
-    def compact(self) -> None:
-        """Fold the deltas into one full folder. The content and its version stay the same."""
-        commits = self.versions.current()
-        if len(commits) > 1:
-            self.replace(self.read(), commits[-1].version)
-
-    def compact_if_due(self) -> None:
-        """Compact once deltas are many and large enough to be worth rewriting the table."""
-        commits = self.versions.current()
-        if len(commits) > _COMPACT_FROM_DELTAS:
-            base, *deltas = map(self.versions.size, commits)
-            if sum(deltas) >= _COMPACT_FROM_SHARE * base:
-                self.compact()
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        if self.schema is None:
-            return rows
-        return rows.select(*self.schema.names).to(self.schema)
-
-    def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
-        path = self.versions.commit(rows.write.parquet, kind, version)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _scan(self, commits: Sequence[Commit], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read
-        reader = reader.schema(schema) if schema else reader.option("mergeSchema", len(commits) > 1)
-        return reader.parquet(*(commit.path for commit in commits))
-
-
-def same_key(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
-    """The join condition of equal keys, with null equal to null."""
-    return reduce(and_, (left[name].eqNullSafe(right[name]) for name in key))
+_catalog_lock = threading.Lock()
 
 
 class Warehouse:
-    """The folder that holds the tables, raw files, fitted models and stream checkpoints.
+    """Tables, raw files, fitted models and stream checkpoints under one root.
 
-    Names have the form ``layer.name``. Published tables appear in Spark's catalog under
+    Names have the form ``layer.name``. Published tables appear in Spark's catalog in the schema
     ``catalog_prefix + layer``.
     """
 
@@ -217,7 +47,8 @@ class Warehouse:
         """Replace a table and point the catalog at it, so that SQL users see the new rows."""
         table = self.table(name)
         stored = table.replace(rows)
-        self._register(name, table.versions.current()[0].path, stored.schema)
+        with _catalog_lock:
+            self._register(name, table.versions.latest(), stored.schema)
         return stored
 
     def _register(self, name: str, location: str, schema: StructType) -> None:
@@ -240,5 +71,10 @@ class Warehouse:
         catalog.createTable(entry, path=location, source="parquet", schema=schema)
 
 
+def publish(name: str, rows: DataFrame, warehouse: Warehouse | None) -> DataFrame:
+    """Publish ``rows`` in the warehouse, or in a scratch one if none is given."""
+    return (warehouse or Warehouse.scratch(rows.sparkSession)).publish(name, rows)
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
