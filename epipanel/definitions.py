@@ -1,13 +1,12 @@
 """What the jobs return, stated in plain DuckDB SQL that makes no attempt to scale.
 
 The statements lie in the ``sql`` folder beside each job's code, and the tests hold the jobs to
-them. A line ``-- uses: a, b`` names the other statements that one reads as tables.
+them. A line ``-- uses: a, b as c`` names the other statements that one reads as tables.
 """
 
 from __future__ import annotations
 
 from functools import cache
-from graphlib import TopologicalSorter
 from pathlib import Path
 
 _USES = "-- uses: "
@@ -26,11 +25,16 @@ def sql_defined() -> set[str]:
 
 def sql_definition(name: str) -> str:
     """The statement of a name as one query over the source tables."""
-    uses, pending = {}, [name]
-    while pending:
-        current = pending.pop()
-        lines = [line for line in _statements()[current].splitlines() if line.startswith(_USES)]
-        uses[current] = [used for line in lines for used in line.removeprefix(_USES).split(", ")]
-        pending += [used for used in uses[current] if used not in uses]
-    steps = [f"{step} AS (\n{_statements()[step]})" for step in TopologicalSorter(uses).static_order()]
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    steps: dict[str, str] = {}
+
+    def include(entry: str) -> None:
+        source, _, alias = entry.partition(" as ")
+        for line in _statements()[source].splitlines():
+            if line.startswith(_USES):
+                for used in line.removeprefix(_USES).split(", "):
+                    include(used)
+        steps.setdefault(alias or source, _statements()[source])
+
+    include(name)
+    tables = ",\n".join(f"{table} AS (\n{statement})" for table, statement in steps.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

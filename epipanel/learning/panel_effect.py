@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.analysis.outcomes import vaccination_and_deaths
+from epipanel.analysis.correlations import vaccination_and_deaths
 from epipanel.models.staging import read_country_days
 from epipanel.operators.frames import local_frame
 from epipanel.scratch import materialize
