@@ -4,5 +4,5 @@ SELECT country_name, continent, strftime(report_date, '%Y-%m') AS month,
         AS avg_cases_per_million,
     sum(new_cases_per_million) AS total_cases_per_million
 FROM fct_map_spread
-GROUP BY ALL
-HAVING month >= '2020-03'
+WHERE report_date >= DATE '2020-03-01'
+GROUP BY country_name, continent, month

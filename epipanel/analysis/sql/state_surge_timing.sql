@@ -10,7 +10,8 @@ SELECT state_code, max(patients) AS peak_hospitalized,
     min(report_date) FILTER (in_surge) AS surge_start, max(report_date) FILTER (in_surge) AS surge_end,
     count(*) FILTER (in_surge) AS surge_days,
     (peak_date - (
-        SELECT report_date FROM days GROUP BY ALL ORDER BY sum(patients) DESC, report_date LIMIT 1
+        SELECT report_date FROM days
+        GROUP BY report_date ORDER BY sum(patients) DESC, report_date LIMIT 1
     ))::INT AS days_after_national_peak
 FROM days
 GROUP BY state_code
