@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import if_positive, per_million, zero_if_null
 from epipanel.functions.statistics import pearson, slope
-from epipanel.models.dimensions import country_dimension, read_countries
+from epipanel.models.dimensions import country_profiles, read_countries
 from epipanel.models.staging import read_country_days, read_staged_countries
 from epipanel.models.waves import early_warning_signals, wave_milestones, wave_response_speed
 from epipanel.operators.frames import local_frame, union_all
@@ -109,7 +109,7 @@ def early_signal_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show whether fast early growth or a quick peak went with worse outcomes."""
     staged = read_staged_countries(spark, source_dir)
     milestones, countries = materialize_all(
-        milestones=wave_milestones(staged), countries=country_dimension(staged)
+        milestones=wave_milestones(staged), countries=country_profiles(staged)
     )
     return outcomes_by_signal(
         early_warning_signals(milestones, countries), wave_response_speed(milestones, countries)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import month_start, year_month, year_quarter
 from epipanel.functions.numbers import mean_of_rounded
 from epipanel.models.daily import map_spread
-from epipanel.models.dimensions import country_dimension
+from epipanel.models.dimensions import country_profiles
 from epipanel.models.staging import read_staged_countries
 from epipanel.models.vaccination import vaccination_impact
 from epipanel.models.waves import wave_milestones, wave_peaks
@@ -106,5 +106,5 @@ def dashboard_rollup(
 ) -> DataFrame:
     """Publish cases and deaths by continent, income bucket and quarter, with all subtotals."""
     staged = read_staged_countries(spark, source_dir)
-    cube = quarterly_cube(staged, country_dimension(staged))
+    cube = quarterly_cube(staged, country_profiles(staged))
     return publish("dashboards.quarterly_rollup", cube, warehouse)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import mean_of_rounded
 from epipanel.ingest.summary import SUMMARY_KEY, SUMMARY_PEAKS, with_fatality_rate
+from epipanel.operators.peaks import peaks_by_key
 from epipanel.operators.ranking import top_rows
 from epipanel.sources.tables import read_country_reports, read_state_reports
 
 
 def location_peaks(reports: DataFrame) -> DataFrame:
     """The operational summary without its reporting span, which would cost a second shuffle."""
-    peaks = [F.max(source).alias(name) for name, source in SUMMARY_PEAKS.items()]
-    return with_fatality_rate(reports.groupBy(*SUMMARY_KEY).agg(*peaks))
+    return with_fatality_rate(peaks_by_key(reports, SUMMARY_KEY, SUMMARY_PEAKS))
 
 
 def most_deaths(summary: DataFrame, count: int = 5) -> DataFrame:

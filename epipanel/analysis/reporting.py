@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import month_start, year_month
 from epipanel.functions.numbers import floor_at_zero
-from epipanel.models.dimensions import LAST_CALENDAR_DAY, country_dimension, date_dimension
+from epipanel.models.dimensions import LAST_CALENDAR_DAY, country_profiles, date_dimension
 from epipanel.models.staging import read_country_days, read_staged_countries, trusted_reports
 from epipanel.operators.skew import reduce_within
 from epipanel.sources.tables import read_country_reports
@@ -122,7 +122,7 @@ def reporting_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekday_reporting_pattern(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the weekend dip in reported cases, by income bucket and year."""
     staged = read_staged_countries(spark, source_dir)
-    return weekday_pattern(staged, country_dimension(staged))
+    return weekday_pattern(staged, country_profiles(staged))
 
 
 def approx_reporting_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.models.dimensions import read_countries
@@ -27,16 +27,15 @@ def estimated_vulnerability(countries: DataFrame) -> DataFrame:
         for risk in RISK_WEIGHTS
     }
     size, quantiles = in_parallel(
-        countries.sparkSession, risks.count, lambda: fix_bounds(risks, sketches)
+        countries.sparkSession, risks.count, lambda: fix_bounds(risks, sketches, _QUANTILE_STEPS)
     )
     points_per_step = 100 / _QUANTILE_STEPS * size / max(size - 1, 1)
-
-    def score(risk: str) -> Column:
-        return F.least(quantiles[risk].below(F.col(risk)) * points_per_step, F.lit(100.0))
-
+    for risk, bounds in quantiles.items():
+        risks = bounds.with_count_below(risks, risk, F.col(risk))
+    scores = {risk: F.least(F.col(risk) * points_per_step, F.lit(100.0)) for risk in RISK_WEIGHTS}
     weighted = sum(F.col(risk) * weight for risk, weight in RISK_WEIGHTS.items()) / 100
     return (
-        risks.withColumns({risk: score(risk) for risk in RISK_WEIGHTS})
+        risks.withColumns(scores)
         .withColumn("vulnerability_score", weighted)
         .withColumn("vulnerability_tier", VULNERABILITY_TIERS.label("vulnerability_score"))
     )

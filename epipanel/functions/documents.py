@@ -13,7 +13,9 @@ _FIELD_AND_COMMA = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 def csv_lines(content: Column | str) -> Column:
     """The non-empty lines of a file, without byte-order mark and line ends."""
-    return F.array_remove(F.split(content, f"\r?\n|^{_BYTE_ORDER_MARK}"), "")
+    start = F.when(F.startswith(content, F.lit(_BYTE_ORDER_MARK)), 2).otherwise(1)
+    text = F.replace(F.substr(content, start), F.lit("\r\n"), F.lit("\n"))
+    return F.array_remove(F.split(text, "\n"), "")
 
 
 def csv_first_line(content: Column | str) -> Column:

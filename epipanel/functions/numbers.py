@@ -33,6 +33,17 @@ def in_units(value: Column | str, units_per_one: int) -> Column:
     return wide(F.rint(as_column(value) * units_per_one))
 
 
+def round_count_ratio(
+    numerator: Column | str, denominator: Column | int, digits: int, scale: int = 1
+) -> Column:
+    """:func:`round_ratio` for numbers as small as counts of rows, at a fraction of its cost.
+
+    Below 2**52, one division of doubles gives a half exactly when the true quotient is one.
+    """
+    shift = float(10**digits)
+    return F.round(F.try_divide(as_column(numerator) * (scale * shift), F.lit(denominator))) / shift
+
+
 def round_ratio(
     numerator: Column | str, denominator: Column | str | int, digits: int, scale: int = 1
 ) -> Column:
@@ -63,8 +74,8 @@ def mean_of_rounded(value: Column | str, value_digits: int, digits: int) -> Colu
     """Aggregate: the exactly rounded mean of values that have ``value_digits`` decimals."""
     units_per_one = 10**value_digits
     total = F.sum(F.rint(as_column(value) * units_per_one))
-    shifted = F.try_divide(total * float(10**digits), F.count(value) * float(units_per_one))
-    return F.round(shifted) / float(10**digits)
+    units_per_step = 10 ** (value_digits - digits)
+    return round_count_ratio(total, F.count(value) * units_per_step, 0) / float(10**digits)
 
 
 def fatality_rate(deaths: Column | str, cases: Column | str) -> Column:

@@ -28,16 +28,18 @@ def parse_whole(column: str) -> Column:
     A number is whole if rounding it loses no digit other than zeros. Testing a double instead
     would lose the last digits of large counts and take nearly whole numbers for whole ones.
     """
-    text = f"`{column}`"
-    nearest = f"try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)"
-    digits = f"regexp_replace({text}, '[eE].*|[^1-9]', '')"
+    nearest = "try_cast(try_cast(numeral AS decimal(38, 0)) AS bigint)"
+    digits = "regexp_replace(numeral, '[eE].*|[^1-9]', '')"
+    # Rare spellings go through a lambda, which keeps them out of the generated code. With them,
+    # the code for a whole line would be too long for the JVM to optimise.
     return F.expr(f"""
         CASE
-            WHEN {text} RLIKE r'{_PLAIN_WHOLE}' THEN bigint(substring_index({text}, '.', 1))
-            WHEN {text} IS NULL OR NOT {text} RLIKE r'{_NUMBER}' THEN NULL
-            WHEN {digits} = '' THEN 0
-            WHEN abs(double({text})) < 1 THEN NULL
-            WHEN {digits} = translate(string({nearest}), '-0', '') THEN {nearest}
+            WHEN `{column}` RLIKE r'{_PLAIN_WHOLE}' THEN bigint(substring_index(`{column}`, '.', 1))
+            WHEN `{column}` RLIKE r'{_NUMBER}' THEN transform(array(`{column}`), numeral -> CASE
+                WHEN {digits} = '' THEN 0
+                WHEN abs(double(numeral)) < 1 THEN NULL
+                WHEN {digits} = translate(string({nearest}), '-0', '') THEN {nearest}
+            END)[0]
         END
     """)
 

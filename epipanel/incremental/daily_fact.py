@@ -13,6 +13,7 @@ from epipanel.models.daily import COUNTRY_FACT_COLUMNS, MEAN_ROWS, enrich_countr
 from epipanel.models.staging import REPORT_ORDER, floor_daily_counts, trusted_reports
 from epipanel.operators.frames import union_all
 from epipanel.operators.versions import last_rows
+from epipanel.scratch import materialize_if_large
 from epipanel.sources.schemas import ddl
 from epipanel.sources.tables import read_country_reports
 from epipanel.sources.versioned import Table
@@ -42,7 +43,7 @@ def arrivals_since(stored: DataFrame, staged: DataFrame) -> DataFrame:
         return staged
     created, mark = F.col("created_at"), F.lit(last_seen).cast("timestamp_ntz")
     tied = staged.where(created == mark).join(stored.where(created == mark), "id", "left_anti")
-    return staged.where(created > mark).unionByName(tied)
+    return staged.where(created > mark).unionByName(materialize_if_large(tied, "tied"))
 
 
 def fact_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ def fact_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     is_open = F.col("report_date") >= F.date_from_unix_date(F.lit(earliest))
     known = stored.select(*_REPORTED, F.struct(*_MEANS).alias("stored_means"))
     lead_in = last_rows(known.where(~is_open), ["country_name"], REPORT_ORDER, MEAN_ROWS - 1)
+    lead_in = materialize_if_large(lead_in, "lead-in")
     new = arrivals.select(*_REPORTED, F.lit(None).alias("stored_means"))
     rebuilt = _fact_rows(union_all([lead_in, known.where(is_open), new]))
     changed = rebuilt.where(is_open & ~F.struct(*_MEANS).eqNullSafe(F.col("stored_means")))

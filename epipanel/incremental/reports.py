@@ -18,6 +18,7 @@ from epipanel.ingest.country_feed import (
     rejected_lines,
 )
 from epipanel.operators.ranking import with_row_numbers
+from epipanel.operators.sizing import on_all_cores
 from epipanel.operators.versions import last_rows
 from epipanel.session import in_parallel
 from epipanel.sources.schemas import COUNTRY_COLUMNS
@@ -78,9 +79,10 @@ def upsert_feed_revisions(
     table = warehouse.table("operational.global_epidemiology_merged")
     stored = table.read() if table.exists() else read_country_reports(spark, source_dir)
     lines = read_source(spark, source_dir, "global_feed")
+    loaded = accepted_lines(on_all_cores(lines, "line_id"))
     merged, _ = in_parallel(
         spark,
-        partial(table.replace, merge_revisions(stored, accepted_lines(lines))),
+        partial(table.replace, merge_revisions(stored, loaded)),
         partial(country_quarantine(warehouse).replace, rejected_lines(lines)),
     )
     return merged

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import clip_negative
 from epipanel.functions.parsing import parse_iso_date, parse_measure
+from epipanel.operators.sizing import on_all_cores
 from epipanel.quality.profiles import log_extent
 from epipanel.session import in_parallel
 from epipanel.sources.files import read_csv, write_csv
@@ -97,7 +98,7 @@ def country_quarantine(warehouse: Warehouse) -> Table:
 
 def land_country_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep the lines as raw CSV files, and return them as read from those."""
-    fields = lines.select("line_id", *FEED_FIELDS)
+    fields = on_all_cores(lines.select("line_id", *FEED_FIELDS), "line_id")
     path = warehouse.files("raw.country_feed").commit(partial(write_csv, fields))
     landed = read_csv(lines.sparkSession, path, fields.columns)
     return landed.withColumn("line_id", F.col("line_id").cast("bigint"))

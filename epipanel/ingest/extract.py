@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.documents import csv_fields, csv_first_line, csv_lines
 from epipanel.operators.frames import with_column_once
+from epipanel.operators.sizing import on_all_cores
 from epipanel.quality.profiles import log_extent
 from epipanel.scratch import materialize
 from epipanel.sources.files import read_csv, read_json_responses, write_csv, write_json_responses
@@ -61,7 +62,7 @@ def normalize_country_files(files: DataFrame) -> DataFrame:
 
     names = list(COUNTRY_COLUMNS)
     continent = names.index("continent")
-    records = csv_records(with_header(files), F.array(*map(place, names)))
+    records = csv_records(with_header(on_all_cores(files, "file_id")), F.array(*map(place, names)))
     is_country = (F.col("places")[continent] == 0) | record_field(continent).isNotNull()
     columns = [record_field(index).alias(name) for index, name in enumerate(names)]
     return records.where(is_country).select("file_id", *columns)
@@ -81,7 +82,8 @@ def extract_global_files(
 
 def land_state_responses(responses: DataFrame, warehouse: Warehouse) -> str:
     """Replace the raw copy of the state responses, and return its folder."""
-    return warehouse.files("raw.state_responses").commit(partial(write_json_responses, responses))
+    write = partial(write_json_responses, on_all_cores(responses, "response_id"))
+    return warehouse.files("raw.state_responses").commit(write)
 
 
 def field_inventory(responses: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.numbers import if_positive, per_million
 from epipanel.learning.features import monthly_features
 from epipanel.learning.training import TEST, TRAIN, Classifier, Regression, split_by_name
-from epipanel.models.dimensions import country_dimension, read_countries
+from epipanel.models.dimensions import country_profiles, read_countries
 from epipanel.models.staging import CONTINENTS, read_country_days, read_staged_countries
 from epipanel.models.waves import early_warning_signals, wave_milestones
 from epipanel.scratch import materialize_all
@@ -119,7 +119,7 @@ def learn_severe_peak_warning(
     """Learn from a country's first two weeks of spread how likely its peak is to be severe."""
     staged = read_staged_countries(spark, source_dir)
     milestones, countries = materialize_all(
-        milestones=wave_milestones(staged), countries=country_dimension(staged)
+        milestones=wave_milestones(staged), countries=country_profiles(staged)
     )
     examples = severe_peak_examples(early_warning_signals(milestones, countries), countries)
     scored = SEVERE_PEAK.train(examples, warehouse or Warehouse.scratch(spark))

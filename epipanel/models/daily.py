@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.functions.dates import year_month
@@ -37,27 +35,17 @@ COUNTRY_FACT_COLUMNS = {
 _RATES = ("new_cases_per_million", "new_deaths_per_million")
 
 
-def enrich_country_reports(
-    staged: DataFrame, then: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """Add the month, trailing means of the daily counts and the fatality rate so far.
-
-    A mart that condenses each country's enriched rows passes that step as ``then``, so that it
-    shares the shuffle of the means.
-    """
+def enrich_country_reports(staged: DataFrame) -> DataFrame:
+    """Add the month, trailing means of the daily counts and the fatality rate so far."""
     means = {
         "new_cases_7d_avg": trailing_mean("new_cases", MEAN_ROWS),
         "new_deaths_7d_avg": trailing_mean("new_deaths", MEAN_ROWS),
     }
-    derived = {
-        "year_month": year_month("report_date"),
-        "running_cfr_pct": fatality_rate("total_deaths", "total_cases"),
-    }
-    reports = staged.drop(*_RATES)
-    if then is None:
-        return with_trailing(reports, "country_name", REPORT_ORDER, means).withColumns(derived)
-    return with_trailing(
-        reports, "country_name", REPORT_ORDER, means, lambda rows: then(rows.withColumns(derived))
+    return with_trailing(staged.drop(*_RATES), "country_name", REPORT_ORDER, means).withColumns(
+        {
+            "year_month": year_month("report_date"),
+            "running_cfr_pct": fatality_rate("total_deaths", "total_cases"),
+        }
     )
 
 

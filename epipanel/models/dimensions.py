@@ -11,7 +11,7 @@ from epipanel.functions.dates import year_month
 from epipanel.functions.labels import Bands, surrogate_key
 from epipanel.functions.numbers import fatality_rate
 from epipanel.models.staging import FIRST_TRUSTED_DATE, read_staged_countries
-from epipanel.operators.peaks import peaks_and_span
+from epipanel.operators.peaks import peaks_and_span, peaks_by_key
 from epipanel.sources.warehouse import Warehouse, publish
 
 FIRST_CALENDAR_DAY = FIRST_TRUSTED_DATE
@@ -35,9 +35,7 @@ _COUNTRY_PEAKS = {
 _SATURDAY = 5
 
 
-def country_dimension(staged: DataFrame) -> DataFrame:
-    """One row per country. Where its attributes changed over time, the greatest value counts."""
-    peaks = peaks_and_span(staged, ["country_name"], "report_date", _COUNTRY_PEAKS, ["continent"])
+def _described(peaks: DataFrame, *span: str) -> DataFrame:
     return peaks.select(
         surrogate_key("country_name").alias("country_sk"),
         "country_name",
@@ -46,9 +44,7 @@ def country_dimension(staged: DataFrame) -> DataFrame:
         "population",
         "gdp_per_capita",
         "median_age",
-        "first_reported_date",
-        "last_reported_date",
-        "days_with_data",
+        *span,
         "peak_total_cases",
         "peak_total_deaths",
         "peak_vaccinated_pct",
@@ -56,6 +52,17 @@ def country_dimension(staged: DataFrame) -> DataFrame:
     )
 
 
+def country_dimension(staged: DataFrame) -> DataFrame:
+    """One row per country. Where its attributes changed over time, the greatest value counts."""
+    peaks = peaks_and_span(staged, ["country_name"], "report_date", _COUNTRY_PEAKS, ["continent"])
+    return _described(peaks, "first_reported_date", "last_reported_date", "days_with_data")
+
+
+def country_profiles(staged: DataFrame) -> DataFrame:
+    """:func:`country_dimension` without the reporting span, which is half of its cost."""
+    return _described(peaks_by_key(staged, ["country_name"], _COUNTRY_PEAKS, ["continent"]))
+
+
 def date_dimension(
     spark: SparkSession, first: date = FIRST_CALENDAR_DAY, last: date = LAST_CALENDAR_DAY
 ) -> DataFrame:
@@ -75,12 +82,13 @@ def date_dimension(
 
 
 def read_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    """:func:`country_dimension` of the source table."""
-    return country_dimension(read_staged_countries(spark, source_dir))
+    """:func:`country_profiles` of the source table."""
+    return country_profiles(read_staged_countries(spark, source_dir))
 
 
 def dim_country(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Publish the country dimension: key, attributes, reporting span, peaks and fatality rate."""
-    return publish("marts.dim_country", read_countries(spark, source_dir), warehouse)
+    countries = country_dimension(read_staged_countries(spark, source_dir))
+    return publish("marts.dim_country", countries, warehouse)

@@ -7,15 +7,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import year_month
 from epipanel.functions.labels import Bands, surrogate_key
 from epipanel.functions.numbers import MILLION, in_units, round_ratio, wide
-from epipanel.models.daily import MEAN_ROWS, enrich_country_reports
-from epipanel.models.dimensions import country_dimension
-from epipanel.models.staging import read_staged_countries
+from epipanel.models.daily import MEAN_ROWS
+from epipanel.models.dimensions import country_profiles
+from epipanel.models.staging import REPORT_ORDER, read_staged_countries
+from epipanel.operators.trailing import trailing_mean, with_trailing
 from epipanel.sources.warehouse import Warehouse, publish
 
 # Spread counts as sustained once the mean of daily cases is above this.
@@ -46,33 +47,37 @@ def wave_milestones(staged: DataFrame, sustained_cases: float = SUSTAINED_CASES)
 
     The means are exact, in whole ``_MEAN_UNITS``. Of equal peaks the first counts.
     """
-
-    def milestones(daily: DataFrame) -> DataFrame:
-        highest_first = F.struct(
-            (-F.col("new_cases_7d_avg")).alias("depth"), "report_date", "id", "continent"
-        )
-        days = daily.groupBy("country_name", "report_date").agg(F.min(highest_first).alias("top"))
-        level, peak = -F.col("top.depth"), F.min("top")
-        onset = F.min(F.when(level > sustained_cases, F.col("report_date")))
-
-        def level_after(offset: int) -> Column:
-            is_the_day = F.date_diff("report_date", "first_spread_date") == offset
-            return in_units(F.max(F.when(is_the_day, level)), _MEAN_UNITS)
-
-        return (
-            days.withColumn("first_spread_date", onset.over(Window.partitionBy("country_name")))
-            .groupBy("country_name")
-            .agg(
-                F.min("first_spread_date").alias("first_spread_date"),
-                level_after(0).alias("onset_level"),
-                level_after(EARLY_SPAN_DAYS).alias("day_14_level"),
-                in_units(-peak["depth"], _MEAN_UNITS).alias("peak_level"),
-                peak["report_date"].alias("peak_date"),
-                peak["continent"].alias("peak_continent"),
-            )
+    level, day = F.col("level"), F.col("report_date")
+    onset = F.min(F.when(level > sustained_cases, day))
+
+    def may_be_milestone(stretch: WindowSpec) -> Column:
+        # If the onset lies in an earlier stretch, day 14 is among this one's first days.
+        is_early = F.date_diff(day, F.min(day).over(stretch)) <= EARLY_SPAN_DAYS
+        is_marked = F.date_diff(day, onset.over(stretch)).isin(0, EARLY_SPAN_DAYS)
+        return is_early | is_marked | ((level > 0) & (level == F.max(level).over(stretch)))
+
+    def level_after(offset: int) -> Column:
+        is_the_day = F.date_diff(day, "first_spread_date") == offset
+        return in_units(F.max(F.when(is_the_day, level)), _MEAN_UNITS)
+
+    mean = {"level": trailing_mean("new_cases", MEAN_ROWS)}
+    highest_first = F.struct((-level).alias("depth"), day, "id", "continent")
+    peak = F.min("top")
+    return (
+        with_trailing(staged, "country_name", REPORT_ORDER, mean, may_be_milestone)
+        .groupBy("country_name", day)
+        .agg(F.max(level).alias("level"), F.min(highest_first).alias("top"))
+        .withColumn("first_spread_date", onset.over(Window.partitionBy("country_name")))
+        .groupBy("country_name")
+        .agg(
+            F.min("first_spread_date").alias("first_spread_date"),
+            level_after(0).alias("onset_level"),
+            level_after(EARLY_SPAN_DAYS).alias("day_14_level"),
+            in_units(F.max(level), _MEAN_UNITS).alias("peak_level"),
+            peak["report_date"].alias("peak_date"),
+            peak["continent"].alias("peak_continent"),
         )
-
-    return enrich_country_reports(staged, then=milestones)
+    )
 
 
 def _peak_per_million() -> Column:
@@ -148,7 +153,7 @@ def fct_wave_response_speed(
 ) -> DataFrame:
     """Publish how long each country took from sustained spread to its highest peak."""
     staged = read_staged_countries(spark, source_dir)
-    speed = wave_response_speed(wave_milestones(staged), country_dimension(staged))
+    speed = wave_response_speed(wave_milestones(staged), country_profiles(staged))
     return publish("marts.fct_wave_response_speed", speed, warehouse)
 
 
@@ -157,5 +162,5 @@ def fct_early_warning_signals(
 ) -> DataFrame:
     """Publish how fast cases multiplied in each country's first two weeks of spread."""
     staged = read_staged_countries(spark, source_dir)
-    signals = early_warning_signals(wave_milestones(staged), country_dimension(staged))
+    signals = early_warning_signals(wave_milestones(staged), country_profiles(staged))
     return publish("marts.fct_early_warning_signals", signals, warehouse)

@@ -4,10 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _maxima(sources: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"max({source}) AS {name}") for name, source in sources.items()]
+
+
+def _merged_maxima(*names: str) -> list[Column]:
+    return _maxima({name: name for name in names})
+
+
+def peaks_by_key(
+    rows: DataFrame, key: Sequence[str], peaks: Mapping[str, str], labels: Sequence[str] = ()
+) -> DataFrame:
+    """One row per key with maxima.
+
+    ``peaks`` maps new names to numeric columns. ``labels`` are text columns with few values per
+    key, whose maxima keep their names. They are grouped by at first, because the maximum of a text
+    would make Spark sort all rows instead of hashing them.
+    """
+    maxima = rows.groupBy(*key, *labels).agg(*_maxima(peaks))
+    return maxima.groupBy(*key).agg(*_merged_maxima(*labels, *peaks)) if labels else maxima
+
+
 def peaks_and_span(
     rows: DataFrame,
     key: Sequence[str],
@@ -15,25 +36,20 @@ def peaks_and_span(
     peaks: Mapping[str, str],
     labels: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per key with maxima, its first and last date and its number of distinct dates.
-
-    ``peaks`` maps new names to numeric columns; ``labels`` are text columns with few values per
-    key, whose maxima keep their names.
+    """:func:`peaks_by_key`, with each key's first and last date and its number of distinct dates.
 
     ``count_distinct`` would shuffle a row for every key and day. Here 64 days share a row, as the
-    bits of one number. The labels are grouped by at first, because the maximum of a text would
-    make Spark sort all rows instead of hashing them.
+    bits of one number.
     """
     blocks = rows.groupBy(*key, *labels, F.shiftright(F.unix_date(day), 6).alias("_block")).agg(
-        *(F.expr(f"max({source}) AS {name}") for name, source in peaks.items()),
+        *_maxima(peaks),
         F.min(day).alias("first_reported_date"),
         F.max(day).alias("last_reported_date"),
         F.expr(f"bit_or(shiftleft(1L, unix_date({day}) & 63)) AS _days"),
     )
     merged = [
-        *(F.expr(f"max({name}) AS {name}") for name in [*labels, *peaks]),
+        *_merged_maxima(*labels, *peaks, "last_reported_date"),
         F.min("first_reported_date").alias("first_reported_date"),
-        F.max("last_reported_date").alias("last_reported_date"),
     ]
     if labels:
         by_block = blocks.repartition(*key).groupBy(*key, "_block")

@@ -1,7 +1,7 @@
 """Cut the values of a column into consecutive ranges of similar size.
 
-``repartitionByRange`` picks new bounds each time it runs. Here they are picked once and become
-constants of the plan, so a row falls in the same range in every pass and after every retry.
+``repartitionByRange`` picks new bounds each time it runs. Here they are picked once and stored, so
+a row falls in the same range in every pass and after every retry.
 """
 
 from __future__ import annotations
@@ -13,72 +13,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.operators.sizing import task_rows
+from epipanel.scratch import materialize
 
-MAX_RANGES = 50_000
+# These limit how finely work is divided and how many values decide where, never which rows count.
+MAX_RANGES = 25_000
+_MAX_SAMPLED = 1_000_000
 
 _RANGES_PER_CORE = 4
-_SAMPLED_PER_RANGE = 16
+_SAMPLED_PER_RANGE = 256
 
 
 @dataclass(frozen=True)
 class Bounds:
-    """A constant, ascending array of values."""
+    """An ascending array of at most ``capacity`` values, the same for every row."""
 
     values: Column
-    count: int
+    capacity: int
 
-    def below(self, value: Column) -> Column:
-        """The number of bounds that are smaller than the value."""
-        return F.shiftright(self.range_of(value), 1)
+    def with_count_below(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the number of bounds that are smaller than the value; 0 for null.
 
-    def range_of(self, value: Column) -> Column:
-        """A number that grows with the value, found by binary search.
+        Each step of the binary search is a projection of its own. A loop in a lambda would be
+        interpreted, and take many times as long.
+        """
+        search = rows.withColumns({"_sought": value, name: F.lit(0)})
+        passed, sought = F.col(name), F.col("_sought")
+        for power in reversed(range(self.capacity.bit_length())):
+            step = 2**power
+            is_smaller = F.get(self.values, passed + (step - 1)) < sought
+            search = search.withColumn(name, F.when(is_smaller, passed + step).otherwise(passed))
+        return search.drop("_sought")
+
+    def with_range(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the number of the value's range, which grows with the value.
 
         Even numbers lie between bounds. An odd one stands for a single value: a bound, or null,
         which comes last. So a very frequent value, being sure to be a bound, is on its own.
         """
-        steps = [F.lit(2**power) for power in reversed(range(max(self.count.bit_length(), 1)))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            is_smaller = F.get(self.values, passed + step - 1) < value
-            return F.when(is_smaller, passed + step).otherwise(passed)
-
-        def number(passed: Column) -> Column:
-            return 2 * passed + F.get(self.values, passed).eqNullSafe(value).cast("int")
-
-        found = F.aggregate(F.array(*steps), F.lit(0), advance, number)
-        return F.when(value.isNull(), 2 * self.count + 1).otherwise(found)
+        below = F.col(name)
+        is_bound = F.get(self.values, below).eqNullSafe(value).cast("int")
+        number = F.when(value.isNull(), 2 * self.capacity + 1).otherwise(2 * below + is_bound)
+        return self.with_count_below(rows, name, value).withColumn(name, number)
 
 
 def holds_one_value(range_number: Column) -> Column:
-    """Whether all rows in a range from :meth:`Bounds.range_of` have the same value."""
+    """Whether all rows in a range from :meth:`Bounds.with_range` have the same value."""
     return range_number.bitwiseAND(1) == 1
 
 
-def fix_bounds(rows: DataFrame, arrays: Mapping[str, Column]) -> dict[str, Bounds]:
-    """Evaluate aggregates that give arrays of bounded length, and keep them as constants."""
-    found = rows.agg(*(array.alias(name) for name, array in arrays.items()))
-    # JSON carries a whole array of any type to Python and back in one call.
-    packed = found.select(*(F.struct(F.to_json(name), F.array_size(name)) for name in arrays))
-    bounds = {}
-    for field, (text, count) in zip(found.schema, packed.collect()[0], strict=True):
-        values = F.from_json(F.lit(text or "[]"), field.dataType)
-        bounds[field.name] = Bounds(F.sort_array(values), count or 0)
-    return bounds
+def fix_bounds(rows: DataFrame, arrays: Mapping[str, Column], capacity: int) -> dict[str, Bounds]:
+    """Evaluate aggregates that give ascending arrays, and store up to ``capacity`` values of each."""
+    found = rows.agg(*(F.slice(array, 1, capacity).alias(name) for name, array in arrays.items()))
+    stored = materialize(found, "bounds")
+    return {name: Bounds(stored.select(name).scalar(), capacity) for name in arrays}
+
 
+def sample_bounds(
+    rows: DataFrame, values: Mapping[str, Column], size: int, margin: int = 0
+) -> dict[str, Bounds]:
+    """Bounds that cut each value of about ``size`` rows into ranges that fit a task.
 
-def sample_bounds(rows: DataFrame, values: Mapping[str, Column], size: int) -> dict[str, Bounds]:
-    """Bounds that cut each value of about ``size`` rows into ranges that fit a task."""
-    spark = rows.sparkSession
+    With a ``margin``, bounds come in pairs that lie this many sampled rows apart. If the values
+    are unique, at least as many rows are then above a pair's first bound and not above its second.
+    """
+    spark, size = rows.sparkSession, max(size, 1)
     fewest = _RANGES_PER_CORE * spark.sparkContext.defaultParallelism
     ranges = min(max(size // task_rows(spark), fewest), MAX_RANGES)
-    sampled = min(ranges * _SAMPLED_PER_RANGE, max(size, 1))
-    spacing = max(sampled // ranges, 1)
+    sampled = min(ranges * _SAMPLED_PER_RANGE, _MAX_SAMPLED, size)
+    spacing = max(sampled // ranges, margin + 1)
 
     def evenly_spaced(name: str) -> Column:
         ascending = F.sort_array(F.collect_list(name))
-        return F.filter(ascending, lambda _, index: (index + 1) % spacing == 0)
+        last = spacing - 1
+        return F.filter(ascending, lambda _, index: (index % spacing).isin(last - margin, last))
 
     columns = [value.alias(name) for name, value in values.items()]
-    sample = rows.select(*columns).sample(sampled / max(size, 1), seed=0)
-    return fix_bounds(sample, {name: evenly_spaced(name) for name in values})
+    sample = rows.sample(sampled / size, seed=0).select(*columns)
+    expected = (2 if margin else 1) * (sampled // spacing + 1)
+    # A sample can turn out larger than asked for, so there is room for half as many bounds again.
+    return fix_bounds(sample, {name: evenly_spaced(name) for name in values}, expected * 3 // 2)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.ranges import MAX_RANGES, holds_one_value, sample_bounds
 from epipanel.operators.sizing import broadcast_if_small, is_small
-from epipanel.scratch import materialize
+from epipanel.scratch import materialize, materialize_if_large
 
 
 @dataclass(frozen=True)
@@ -68,8 +68,7 @@ def with_ranks(
     Each name in ``measures`` becomes a column that :class:`Rank` reads. Negate a measure to rank
     it descending. ``key`` identifies a row, and ranks start again in each group ``within``.
     """
-    if not is_small(rows):
-        rows = materialize(rows, "unranked")
+    rows = materialize_if_large(rows, "unranked")
     if not is_small(rows):
         return with_ranks_by_range(rows, key, measures, within)
 
@@ -94,22 +93,9 @@ def with_ranks_by_range(
     bounds = sample_bounds(rows, measures, rows.count())
     ranked = rows
     for name, value in measures.items():
-        cell = F.struct(*within, bounds[name].range_of(value).alias("_range"))
-        offsets = _range_offsets(rows, cell, value, within)
-        # A frequent value's rows all rank alike, so they need not meet in one task.
-        all_tie = holds_one_value(F.col("_cell._range"))
-        salt = F.when(all_tie, F.pmod(F.xxhash64(*key), F.lit(MAX_RANGES))).otherwise(0)
-        ordered = Window.partitionBy("_cell._range", *within, "_salt").orderBy("_value")
-        smaller = F.rank().over(ordered) - 1
-        ties = F.when(all_tie, F.col("_size")).otherwise(F.count("*").over(ordered) - smaller)
-        standing = _standing(F.col("_offset") + smaller, ties, F.col("_total"), F.col("_known"))
-        ranked = (
-            ranked.withColumns({"_cell": cell, "_value": value})
-            .join(offsets, "_cell", "left")
-            .withColumn("_salt", salt)
-            .withColumn(name, standing)
-            .drop("_value", "_salt", *offsets.columns)
-        )
+        cells = bounds[name].with_range(rows, "_range", value)
+        placed = bounds[name].with_range(ranked, "_range", value).withColumn("_value", value)
+        ranked = _with_standing(placed, name, key, within, _range_offsets(cells, value, within))
     return ranked
 
 
@@ -119,20 +105,42 @@ def _standing(below: Column, ties: Column, total: Column, known: Column) -> Colu
     )
 
 
-def _range_offsets(rows: DataFrame, cell: Column, value: Column, within: Sequence[str]) -> DataFrame:
+def _with_standing(
+    placed: DataFrame, name: str, key: Sequence[str], within: Sequence[str], offsets: DataFrame
+) -> DataFrame:
+    """Rank each ``_value`` within its ``_range``, and add the rows of the lower ranges."""
+    # A frequent value's rows all rank alike, so they need not meet in one task.
+    all_tie = holds_one_value(F.col("_range"))
+    salt = F.when(all_tie, F.pmod(F.hash(*key), F.lit(MAX_RANGES))).otherwise(0)
+    ordered = Window.partitionBy("_range", *within, "_salt").orderBy("_value")
+    smaller = F.col("_smaller")
+    ties = F.when(all_tie, F.col("_size")).otherwise(F.col("_not_greater") - smaller)
+    standing = _standing(F.col("_offset") + smaller, ties, F.col("_total"), F.col("_known"))
+    counts = {"_smaller": F.rank().over(ordered) - 1, "_not_greater": F.count("*").over(ordered)}
+    return (
+        placed.withColumn("_salt", salt)
+        .withColumns(counts)
+        .withColumn("_cell", F.struct(*within, "_range"))
+        .join(offsets, "_cell", "left")
+        .withColumn(name, standing)
+        .drop("_range", "_value", "_salt", *counts, *offsets.columns)
+    )
+
+
+def _range_offsets(cells: DataFrame, value: Column, within: Sequence[str]) -> DataFrame:
     """Per group and range: its rows, those in lower ranges and those in the whole group."""
-    counts = rows.groupBy(cell.alias("_cell")).agg(
+    counts = cells.groupBy(*within, "_range").agg(
         F.count("*").alias("_size"), F.count(value).alias("_known")
     )
-    # A group has at most two ranges per bound, whatever the number of rows.
-    ordered = Window.partitionBy(*(f"_cell.{name}" for name in within)).orderBy("_cell._range")
+    # A group has at most two ranges per bound, and MAX_RANGES limits the bounds.
+    ordered = Window.partitionBy(*within).orderBy("_range")
     group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = counts.withColumns(
-        {
-            "_offset": F.sum("_size").over(ordered) - F.col("_size"),
-            "_total": F.sum("_size").over(group),
-            "_known": F.sum("_known").over(group),
-        }
+    offsets = counts.select(
+        F.struct(*within, "_range").alias("_cell"),
+        "_size",
+        (F.sum("_size").over(ordered) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(group).alias("_total"),
+        F.sum("_known").over(group).alias("_known"),
     )
     return broadcast_if_small(materialize(offsets, "offsets")) if within else F.broadcast(offsets)
 

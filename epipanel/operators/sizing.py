@@ -9,6 +9,8 @@ TASK_ROWS_SETTING = "spark.epipanel.taskRows"
 DEFAULT_TASK_ROWS = 250_000
 
 _STORED_BYTES_PER_ROW = 64
+_ROW_GROUP_BYTES = 128 * 2**20
+_BYTES_WORTH_A_TASK = 128 * 2**10
 
 
 def task_rows(spark: SparkSession) -> int:
@@ -30,3 +32,14 @@ def is_small(rows: DataFrame) -> bool:
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Ask for a broadcast join if the size allows it, and else leave the join to a shuffle."""
     return F.broadcast(rows) if is_small(rows) else rows
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread rows that are costly to parse by their unique ``key``, if their scan may not.
+
+    Spark cannot split a Parquet row group, so an input of that size can end up in a single task.
+    A larger one is left alone: its scan has tasks enough.
+    """
+    size = input_bytes(rows)
+    tasks = min(size // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, key) if tasks > 1 and size <= _ROW_GROUP_BYTES else rows

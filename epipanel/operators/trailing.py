@@ -4,22 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epipanel.operators.ranges import sample_bounds
 from epipanel.operators.skew import crowded_keys, is_among
-from epipanel.operators.versions import last_rows
-
-_SLICE, _BORROWED = "_slice", "_borrowed"
 
 
 @dataclass(frozen=True)
 class Trailing:
-    """A value computed from the column ``source`` of a row and up to ``reach`` rows before it."""
+    """A value computed from a row and up to ``reach`` rows before it."""
 
-    source: str
     reach: int
     over: Callable[[WindowSpec], Column]
 
@@ -27,12 +24,12 @@ class Trailing:
 def trailing_mean(source: str, length: int) -> Trailing:
     """The mean of the last ``length`` rows, or of as many as there are."""
     reach = length - 1
-    return Trailing(source, reach, lambda rows: F.avg(source).over(rows.rowsBetween(-reach, 0)))
+    return Trailing(reach, lambda rows: F.avg(source).over(rows.rowsBetween(-reach, 0)))
 
 
 def row_difference(source: str) -> Trailing:
     """The change from the row before; null on the first row."""
-    return Trailing(source, 1, lambda rows: F.col(source) - F.lag(source).over(rows))
+    return Trailing(1, lambda rows: F.col(source) - F.lag(source).over(rows))
 
 
 def with_trailing(
@@ -40,54 +37,42 @@ def with_trailing(
     key: str,
     order: Sequence[str],
     columns: Mapping[str, Trailing],
-    then: Callable[[DataFrame], DataFrame] | None = None,
+    shortlist: Callable[[WindowSpec], Column] | None = None,
 ) -> DataFrame:
     """Add ``columns``, computed along each key's rows in ``order``, which must be unique.
 
-    A crowded key is cut into slices, and each slice borrows the few rows before it, so the values
-    equal those of one window over the key.
+    The rows are shuffled once. A crowded key is cut into slices that overlap by a few rows, so the
+    values equal those of one window over the key.
 
-    ``then`` is further work within each key. Passing it here, instead of applying it to the
-    result, lets it run for all ordinary keys in the partitions that the window has made.
+    ``shortlist`` thins the result out before it is shuffled again. It is given a window over a
+    whole slice, which for an ordinary key is all its rows, and says which rows to keep.
     """
-
-    def windowed(part: DataFrame, *partition: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return part.withColumns({name: column.over(window) for name, column in columns.items()})
-
     crowded = crowded_keys(rows, key)
-    if not crowded:
-        whole_keys = windowed(rows, key)
-        return then(whole_keys) if then else whole_keys
-
-    is_crowded, place = is_among(key, crowded), F.struct(key, *order)
-    heavy = rows.where(is_crowded)
-    bounds = sample_bounds(heavy, {"place": place}, sum(crowded.values()))["place"]
-    slice_number = F.when(is_crowded, bounds.below(place)).otherwise(0)
-    lead_ins = _lead_ins(heavy.withColumn(_SLICE, slice_number), key, order, columns)
-
-    def by_slice(part: DataFrame) -> DataFrame:
-        own = part.withColumns({_SLICE: slice_number, _BORROWED: F.lit(False)})
-        slices = windowed(own.unionByName(lead_ins, allowMissingColumns=True), key, _SLICE)
-        return slices.where(~F.col(_BORROWED)).drop(_SLICE, _BORROWED)
-
-    if not then:
-        return by_slice(rows)
-    return then(windowed(rows.where(~is_crowded), key)).unionByName(then(by_slice(heavy)))
-
-
-def _lead_ins(
-    slices: DataFrame, key: str, order: Sequence[str], columns: Mapping[str, Trailing]
+    if crowded:
+        reach = max(1, *(column.reach for column in columns.values()))
+        rows = _in_overlapping_slices(rows, key, order, crowded, reach)
+    window = Window.partitionBy([key, "_slice"] if crowded else [key]).orderBy(*order)
+    rows = rows.withColumns({name: column.over(window) for name, column in columns.items()})
+    if crowded:
+        rows = rows.where(~F.col("_borrowed"))
+    if shortlist:
+        whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows = rows.withColumn("_kept", shortlist(whole_slice)).where("_kept")
+    return rows.drop("_slice", "_borrowed", "_kept")
+
+
+def _in_overlapping_slices(
+    rows: DataFrame, key: str, order: Sequence[str], crowded: Mapping[Any, int], reach: int
 ) -> DataFrame:
-    """Copies of each slice's last rows, addressed to the later slices that look back to them."""
-    reach = max(column.reach for column in columns.values())
-    read = dict.fromkeys([key, _SLICE, *order, *(column.source for column in columns.values())])
-    tails = last_rows(slices.select(*read), [key, _SLICE], order, reach)
-    # A slice can be shorter than the reach, so a row may be needed more than one slice ahead.
-    ahead = Window.partitionBy(key).orderBy(*order).rowsBetween(1, reach)
-    readers = F.array_remove(F.collect_set(_SLICE).over(ahead), F.col(_SLICE))
+    """Give each row its ``_slice``, and lend at least a slice's last ``reach`` rows to the next."""
+    is_crowded, place = is_among(key, crowded), F.struct(key, *order)
+    size = sum(crowded.values())
+    bounds = sample_bounds(rows.where(is_crowded), {"place": place}, size, margin=reach)["place"]
+    # A slice ends at every second bound, and is lent from the bound before that on.
+    placed = bounds.with_count_below(rows, "_passed", F.when(is_crowded, place))
+    copies = F.expr("explode(if(_passed % 2 = 1, array(false, true), array(false)))")
     return (
-        tails.withColumn("_readers", readers)
-        .withColumns({_SLICE: F.explode("_readers"), _BORROWED: F.lit(True)})
-        .drop("_readers")
+        placed.withColumn("_borrowed", copies)
+        .withColumn("_slice", F.expr("shiftright(_passed, 1) + int(_borrowed)"))
+        .drop("_passed")
     )

@@ -7,8 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.models.dimensions import read_countries
-from epipanel.models.staging import stg_country_summary
+from epipanel.models.dimensions import country_dimension
+from epipanel.models.staging import read_staged_countries, stg_country_summary
 from epipanel.operators.frames import union_all
 from epipanel.operators.versions import latest_per_day
 from epipanel.sources.schemas import TECHNICAL_COLUMNS
@@ -117,4 +117,4 @@ def cumulative_counter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def country_summary_crosscheck(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reconcile the operational summary with the country dimension."""
     summary = stg_country_summary(spark, source_dir)
-    return reconcile_summary(summary, read_countries(spark, source_dir))
+    return reconcile_summary(summary, country_dimension(read_staged_countries(spark, source_dir)))

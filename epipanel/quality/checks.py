@@ -5,11 +5,12 @@ Null fails only :func:`not_null`.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.frames import local_frame, union_all
@@ -41,6 +42,7 @@ class CheckResult(NamedTuple):
     passed: bool
 
 
+_ROW_COUNT = "_row_count"
 _RESULT_SCHEMA = (
     "model string, column_name string, test string, "
     "rows_checked bigint, failures bigint, passed boolean"
@@ -90,48 +92,62 @@ def _as_text(value: Column) -> Column:
     return value.cast("string")
 
 
+def _sightings(rows: DataFrame, values: Mapping[int, Column], in_parent: bool) -> DataFrame:
+    """A row for each value that is not null, with the number that it is listed under."""
+    cells = [cell for number, value in values.items() for cell in (F.lit(number), value)]
+    stacked = F.stack(F.lit(len(values)), *cells).alias("number", "value")
+    return rows.select(stacked, F.lit(in_parent).alias("in_parent")).where("value IS NOT NULL")
+
+
+def _count_uncleared(sightings: DataFrame) -> dict[int, Row]:
+    """For each number, three ways to count its values that no parent has."""
+    # Grouping children with their parents replaces a join, which a frequent key would skew.
+    per_value = sightings.groupBy("number", "value").agg(
+        F.count("*").alias("seen"), F.max("in_parent").alias("in_parent")
+    )
+    per_number = (
+        per_value.where("NOT in_parent")
+        .groupBy("number")
+        .agg(
+            F.sum("seen").alias("rows"),
+            F.count("*").alias("values"),
+            F.count_if(F.col("seen") > 1).alias("repeated_values"),
+        )
+    )
+    return {row["number"]: row for row in per_number.collect()}
+
+
 def run_checks(
     tables: Mapping[str, DataFrame], checks: Mapping[str, Sequence[Check]]
 ) -> list[CheckResult]:
     """Run the ``checks`` of each named table, all of them even if some fail."""
-    numbered = list(enumerate((name, check) for name, own in checks.items() for check in own))
-    if not numbered:
+    # A table's rows are counted as the failures of one more check, which none of them passes.
+    listed = [
+        (name, check)
+        for name, own in checks.items()
+        if own
+        for check in (Check(own[0].column, _ROW_COUNT, lambda _: F.lit("")), *own)
+    ]
+    if not listed:
         return []
 
-    def sightings(table: str, values: Mapping[int, Column], in_parent: bool) -> DataFrame:
-        cells = [cell for number, value in values.items() for cell in (F.lit(number), value)]
-        stacked = F.stack(F.lit(len(values)), *cells).alias("number", "value")
-        return tables[table].select(stacked, F.lit(in_parent).alias("in_parent"))
-
-    tested, parents = {}, {}
-    for number, (name, check) in numbered:
-        tested.setdefault(name, {})[number] = check.suspect(F.col(check.column))
+    suspects, parents = defaultdict(dict), defaultdict(dict)
+    for number, (name, check) in enumerate(listed):
+        suspects[name][number] = check.suspect(F.col(check.column))
         if check.parent:
             table, column = check.parent
-            parents.setdefault(table, {})[number] = _as_text(F.col(column))
-    seen = union_all(
-        [sightings(name, values, False) for name, values in tested.items()]
-        + [sightings(name, values, True) for name, values in parents.items()]
-    )
-
-    # Grouping children with their parents replaces a join, which a frequent key would skew.
-    per_value = seen.groupBy("number", "value").agg(
-        F.count_if(~F.col("in_parent")).alias("own_rows"), F.max("in_parent").alias("in_parent")
-    )
-    own_rows, fails = F.col("own_rows"), F.isnotnull("value") & ~F.col("in_parent")
-    per_check = per_value.groupBy("number").agg(
-        F.sum(own_rows).alias("checked"),
-        F.sum(F.when(fails, own_rows).otherwise(0)).alias("rows"),
-        F.count_if(fails).alias("values"),
-        F.count_if(fails & (own_rows > 1)).alias("repeated_values"),
-    )
-    found = {row["number"]: row.asDict() for row in per_check.collect()}
-
-    results = []
-    for number, (name, check) in numbered:
-        counts = found.get(number, {})
-        checked, failures = counts.get("checked", 0), counts.get(check.counts, 0)
-        results.append(CheckResult(name, check.column, check.test, checked, failures, not failures))
+            parents[table][number] = _as_text(F.col(column))
+    sightings = [_sightings(tables[name], values, False) for name, values in suspects.items()]
+    sightings += [_sightings(tables[name], values, True) for name, values in parents.items()]
+    found = _count_uncleared(union_all(sightings))
+
+    results, sizes = [], {}
+    for number, (name, check) in enumerate(listed):
+        count = found[number][check.counts] if number in found else 0
+        if check.test == _ROW_COUNT:
+            sizes[name] = count
+        else:
+            results.append(CheckResult(name, check.column, check.test, sizes[name], count, not count))
     return results
 
 

@@ -10,6 +10,7 @@ from epipanel.ingest.country_feed import accepted_lines, broken_constraints, cou
 from epipanel.ingest.extract import HEADER_FALLBACKS, with_header
 from epipanel.models.dimensions import FIRST_CALENDAR_DAY, LAST_CALENDAR_DAY
 from epipanel.models.staging import read_staged_countries
+from epipanel.operators.sizing import on_all_cores
 from epipanel.sources.schemas import COUNTRY_COLUMNS, COUNTRY_MEASURES, DAILY_COUNTS
 from epipanel.sources.tables import read_source
 
@@ -32,7 +33,7 @@ def rule_violations(lines: DataFrame) -> DataFrame:
     no_rule = F.lit(None).cast("string")
     cells += [(F.lit(name), F.col(name), no_rule, F.lit(False)) for name in COUNTRY_MEASURES]
     stacked = F.stack(F.lit(len(cells)), *(part for cell in cells for part in cell))
-    fields = country_lines(lines).select(
+    fields = on_all_cores(country_lines(lines), "line_id").select(
         "line_id", stacked.alias("column_name", "value", "rule", "blocks_load")
     )
     rule = F.when(F.col("blocks_load"), F.col("rule")).when(

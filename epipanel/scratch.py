@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epipanel.operators.sizing import is_small
 from epipanel.session import in_parallel
 
 _RUN_FOLDER = f"epipanel-{uuid.uuid4().hex}"
@@ -53,6 +54,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_large(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`materialize`, unless the inputs are so small that reading them again costs less."""
+    return rows if is_small(rows) else materialize(rows, label)
+
+
 def materialize_all(**frames: DataFrame) -> list[DataFrame]:
     """:func:`materialize` independent DataFrames side by side, labelled by their keywords."""
     spark = next(iter(frames.values())).sparkSession

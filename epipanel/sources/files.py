@@ -16,11 +16,13 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# A file whose fields may hold line breaks is read by one task, so none should be very long.
+_CSV_FILE_ROWS = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header line."""
-    rows.write.options(**_CSV_DIALECT).csv(path)
+    rows.write.options(**_CSV_DIALECT, maxRecordsPerFile=_CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(

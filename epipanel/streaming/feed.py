@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.ingest.country_feed import LOADED_COLUMNS, accepted_lines, rejected_lines
+from epipanel.operators.sizing import on_all_cores
 from epipanel.session import in_parallel
 from epipanel.sources.schemas import ddl
 from epipanel.sources.tables import stream_source
@@ -41,7 +42,8 @@ def stream_feed_ingest(
     quarantine = warehouse.table("quarantine.streamed_country_lines")
 
     def update(lines: DataFrame, version: int) -> None:
-        merged = merge_lines(reports.read(before=version), accepted_lines(lines))
+        accepted = accepted_lines(on_all_cores(lines, "line_id"))
+        merged = merge_lines(reports.read(before=version), accepted)
         in_parallel(
             lines.sparkSession,
             partial(reports.upsert, merged, version),

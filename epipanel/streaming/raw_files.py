@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.ingest.extract import csv_records, record_field, with_header
+from epipanel.operators.sizing import on_all_cores
 from epipanel.sources.tables import stream_source
 from epipanel.sources.warehouse import Warehouse
 from epipanel.streaming.runner import run_stream
@@ -36,7 +37,7 @@ def raw_rows(files: DataFrame, names: list[str]) -> DataFrame:
     """Every record of the files as text under ``names``, stamped with the time of ingestion."""
     wanted = F.lit(names).cast("array<string>")
     places = F.transform(wanted, lambda name: F.array_position("header", name))
-    records = csv_records(_with_lower_case_header(files), places)
+    records = csv_records(_with_lower_case_header(on_all_cores(files, "file_id")), places)
     fields = [record_field(index).alias(name) for index, name in enumerate(names)]
     # Parquet cannot store a struct without fields.
     record = [F.struct(*fields).alias("record")] if fields else []
