@@ -50,11 +50,17 @@ def top_locations_by_vaccination(
     return top_rows(rows, [F.desc("max_vaccination_pct"), *SUMMARY_KEY], count)
 
 
-def top_states_by_hospitalized(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
-    """List the states with the most patients in hospital at once, by their codes as stored."""
-    known = read_state_reports(spark, source_dir).where(F.isnotnull("hospitalized_currently"))
-    peaks = known.groupBy("state").agg(F.max("hospitalized_currently").alias("peak_hospitalized"))
-    return top_rows(peaks, [F.desc("peak_hospitalized"), "state"], count)
+def top_states_by_hospitalized(
+    spark: SparkSession, source_dir: str, count: int = 10, unknown_first: bool = False
+) -> DataFrame:
+    """List the states with the most patients in hospital at once, by their codes as stored.
+
+    States that never gave a number are left out, or with ``unknown_first`` lead the list.
+    """
+    reports = read_state_reports(spark, source_dir)
+    counted = reports if unknown_first else reports.where(F.isnotnull("hospitalized_currently"))
+    peaks = peaks_by_key(counted, ["state"], {"peak_hospitalized": "hospitalized_currently"})
+    return top_rows(peaks, [F.desc_nulls_first("peak_hospitalized"), "state"], count)
 
 
 def mean_fatality_by_continent(spark: SparkSession, source_dir: str) -> DataFrame:

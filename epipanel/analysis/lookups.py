@@ -7,23 +7,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.operators.ranking import with_row_numbers
+from epipanel.operators.ranking import top_rows, with_row_numbers
 from epipanel.operators.versions import last_rows
 from epipanel.sources.tables import read_country_reports
 
+DEFAULT_LOCATION = "Orvandia"
+
 _IN_TIME = ("date", "id")
+_SPOT_CHECKED = ("id", "date", "new_cases", "new_deaths", "people_vaccinated_per_hundred")
 
 
 def latest_reports_per_location(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
     """Show every location's most recent rows, as a spot check after a load."""
     reports = read_country_reports(spark, source_dir)
-    shown = ("id", "date", "new_cases", "new_deaths", "people_vaccinated_per_hundred")
     latest = last_rows(reports, ["location"], _IN_TIME, count, place="place")
-    return latest.select("location", "place", *shown)
+    return latest.select("location", "place", *_SPOT_CHECKED)
+
+
+def latest_reports_of_location(
+    spark: SparkSession, source_dir: str, location: str = DEFAULT_LOCATION, count: int = 10
+) -> DataFrame:
+    """Show one location's most recent rows, without sorting its history."""
+    reports = read_country_reports(spark, source_dir).where(F.col("location") == location)
+    return top_rows(reports.select(*_SPOT_CHECKED), [F.desc(name) for name in _IN_TIME], count)
 
 
 def location_wave_series(
-    spark: SparkSession, source_dir: str, location: str = "Orvandia", since: date = date(2021, 1, 1)
+    spark: SparkSession,
+    source_dir: str,
+    location: str = DEFAULT_LOCATION,
+    since: date = date(2021, 1, 1),
 ) -> DataFrame:
     """Show one location's daily rates per million from a date on, numbered in time order."""
     reports = read_country_reports(spark, source_dir)

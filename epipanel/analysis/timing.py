@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import week_start
 from epipanel.functions.numbers import floor_at_zero, per_million
 from epipanel.functions.statistics import pearson
-from epipanel.models.staging import read_country_days, read_staged_states
-from epipanel.operators.versions import latest_per_day
+from epipanel.models.staging import read_country_days, read_staged_states, state_days
 from epipanel.scratch import materialize
 
 # A wave is at least this many weeks in a row with at least this many daily cases per million.
@@ -106,7 +105,7 @@ def curve_lags(curves: DataFrame, max_lag: int = MAX_LAG_WEEKS) -> DataFrame:
 def hospital_surges(staged: DataFrame) -> DataFrame:
     """Each state's days with at least half its peak of patients, against the national peak."""
     patients, day = F.col("currently_hospitalized"), F.col("report_date")
-    days = latest_per_day(staged, "state_code", "report_date").where(patients.isNotNull())
+    days = state_days(staged).where(patients.isNotNull())
     national = days.groupBy(day).agg(F.sum(patients).alias("patients"))
     national_peak = national.orderBy(F.desc("patients"), day).limit(1).select(day).scalar()
 

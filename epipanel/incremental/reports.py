@@ -1,10 +1,11 @@
-"""Bring a newer download into the stored country table, by appending or by merging.
+"""Bring a newer download into a stored table, by appending or by merging.
 
-Both jobs work on a copy in the warehouse, which starts as the source table on their first run.
+The jobs work on a copy in the warehouse, which starts as the source table on their first run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,23 +18,44 @@ from epipanel.ingest.country_feed import (
     country_table,
     rejected_lines,
 )
+from epipanel.ingest.state_feed import (
+    RECORD_ORDER,
+    screen_state_responses,
+    state_quarantine,
+    state_table,
+)
 from epipanel.operators.ranking import with_row_numbers
 from epipanel.operators.sizing import on_all_cores
 from epipanel.operators.versions import last_rows
+from epipanel.scratch import materialize_if_large
 from epipanel.session import in_parallel
-from epipanel.sources.schemas import COUNTRY_COLUMNS
-from epipanel.sources.tables import read_country_reports, read_source
+from epipanel.sources.schemas import COUNTRY_COLUMNS, STATE_COLUMNS
+from epipanel.sources.tables import read_country_reports, read_source, read_state_reports
+from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
 
 REPORT_KEY = ["location", "date"]
 
 
-def rows_after_cutoff(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """The loaded rows dated after all stored ones, with ids that follow the stored ids."""
+def rows_after_cutoff(stored: DataFrame, loaded: DataFrame, origin: Sequence[str]) -> DataFrame:
+    """The loaded rows dated after all stored ones.
+
+    Their ids follow the stored ids, in the order of the columns that give their ``origin``.
+    """
     cutoff, last_id = stored.agg(F.max(F.unix_date("date")), F.max("id")).collect()[0]
     newer = loaded if cutoff is None else loaded.where(F.unix_date("date") > cutoff)
     stamps = {"id": F.col("id") + (last_id or 0), "created_at": F.localtimestamp()}
-    return with_row_numbers(newer, "id", ["line_id"]).withColumns(stamps)
+    return with_row_numbers(materialize_if_large(newer, "newer"), "id", origin).withColumns(stamps)
+
+
+def _append_newer(
+    table: Table, source: DataFrame, loaded: DataFrame, origin: Sequence[str]
+) -> DataFrame:
+    if not table.exists():
+        table.replace(source.withColumns(dict.fromkeys(origin, F.lit(None))))
+    appended = table.append(rows_after_cutoff(table.read(), loaded, origin))
+    table.compact_if_due()
+    return appended
 
 
 def merge_revisions(stored: DataFrame, loaded: DataFrame) -> DataFrame:
@@ -59,16 +81,30 @@ def incremental_append_by_date(
     They appear all at once and move the cut-off with them, so a rerun appends nothing.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table, lines = country_table(warehouse), read_source(spark, source_dir, "global_feed")
+    table, source = country_table(warehouse), read_country_reports(spark, source_dir)
+    lines = read_source(spark, source_dir, "global_feed")
+    appended, _ = in_parallel(
+        spark,
+        partial(_append_newer, table, source, accepted_lines(lines), ["line_id"]),
+        partial(country_quarantine(warehouse).replace, rejected_lines(lines)),
+    )
+    return appended.select(*LOADED_COLUMNS)
 
-    def append() -> DataFrame:
-        if not table.exists():
-            table.replace(read_country_reports(spark, source_dir).withColumn("line_id", F.lit(None)))
-        return table.append(rows_after_cutoff(table.read(), accepted_lines(lines)))
 
-    quarantine = partial(country_quarantine(warehouse).replace, rejected_lines(lines))
-    appended, _ = in_parallel(spark, append, quarantine)
-    return appended.select(*LOADED_COLUMNS)
+def incremental_append_states(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Append the state records that are dated after the newest stored date, and return them."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table, source = state_table(warehouse), read_state_reports(spark, source_dir)
+    responses = read_source(spark, source_dir, "state_feed")
+    accepted, rejected = screen_state_responses(responses, warehouse)
+    appended, _ = in_parallel(
+        spark,
+        partial(_append_newer, table, source, accepted, list(RECORD_ORDER)),
+        partial(state_quarantine(warehouse).replace, rejected),
+    )
+    return appended.select(*RECORD_ORDER, *STATE_COLUMNS)
 
 
 def upsert_feed_revisions(

@@ -7,26 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.ingest.summary import summarize_locations
+from epipanel.ingest.summary import read_operational_sources
 from epipanel.quality.profiles import column_profiles
 from epipanel.session import in_parallel
 from epipanel.sources.schemas import TECHNICAL_COLUMNS
-from epipanel.sources.tables import read_country_reports, read_state_reports
 from epipanel.sources.warehouse import Warehouse
 
 BRONZE_TABLES = ("global_epidemiology", "us_state_tracking", "country_summary")
 
 
-def read_operational_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """The two stored operational tables and the summary derived from them, by name."""
-    countries = read_country_reports(spark, source_dir)
-    return {
-        "global_epidemiology": countries,
-        "us_state_tracking": read_state_reports(spark, source_dir),
-        "country_summary": summarize_locations(countries),
-    }
-
-
 def copy_to_bronze(
     tables: Mapping[str, DataFrame], warehouse: Warehouse, drop: Sequence[str] = TECHNICAL_COLUMNS
 ) -> dict[str, DataFrame]:

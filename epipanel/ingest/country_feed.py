@@ -104,19 +104,19 @@ def land_country_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return landed.withColumn("line_id", F.col("line_id").cast("bigint"))
 
 
-def load_country_lines(lines: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Replace the country table and its quarantine, and return both as stored.
+def load_country_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the country table and its quarantine, and return the table as stored.
 
     The line number serves as the row id: it is unique, and higher for a later version of a day.
     """
     landed = land_country_lines(lines, warehouse)
     stamps = {"id": F.col("line_id"), "created_at": F.localtimestamp()}
-    stored, quarantined = in_parallel(
+    stored, _ = in_parallel(
         warehouse.spark,
         partial(country_table(warehouse).replace, accepted_lines(landed).withColumns(stamps)),
         partial(country_quarantine(warehouse).replace, rejected_lines(landed)),
     )
-    return stored, quarantined
+    return stored
 
 
 def load_global_feed(
@@ -124,6 +124,6 @@ def load_global_feed(
 ) -> DataFrame:
     """Reload the country table in full from the CSV feed, setting bad lines aside."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    stored, _ = load_country_lines(read_source(spark, source_dir, "global_feed"), warehouse)
+    stored = load_country_lines(read_source(spark, source_dir, "global_feed"), warehouse)
     log_extent(log, "Country table", stored, "location")
     return stored.select(*LOADED_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,29 +80,31 @@ def state_quarantine(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine.state_records", ddl(columns))
 
 
-def load_state_responses(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Replace the state table and its quarantine, and return both as stored.
+def screen_state_responses(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """Land the responses, and give their loadable records and all that belongs in quarantine."""
+    path = land_state_responses(responses, warehouse)
+    record = f"struct<{ddl(RECORD_FIELDS)}>"
+    readable, unreadable = read_json_responses(warehouse.spark, path, record)
+    records = materialize(typed_records(readable), "state-records")
+    bodies = unreadable.selectExpr("response_id", "'unreadable_body' AS reason", "body AS raw")
+    rejected = records.where(F.isnotnull("reason")).unionByName(bodies, allowMissingColumns=True)
+    return records.where(F.isnull("reason")), rejected
+
+
+def load_state_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the state table and its quarantine, and return the table as stored.
 
     Row ids count the records in the order of their responses and positions.
     """
-    spark = warehouse.spark
-    path = land_state_responses(responses, warehouse)
-    readable, unreadable = read_json_responses(spark, path, f"struct<{ddl(RECORD_FIELDS)}>")
-    records = materialize(typed_records(readable), "state-records")
+    accepted, rejected = screen_state_responses(responses, warehouse)
 
     def store() -> DataFrame:
-        accepted = with_row_numbers(records.where(F.isnull("reason")), "id", list(RECORD_ORDER))
-        return state_table(warehouse).replace(accepted.withColumn("created_at", F.localtimestamp()))
-
-    def set_aside() -> DataFrame:
-        bodies = unreadable.selectExpr("response_id", "'unreadable_body' AS reason", "body AS raw")
-        rejected = records.where(F.isnotnull("reason"))
-        return state_quarantine(warehouse).replace(
-            rejected.unionByName(bodies, allowMissingColumns=True)
-        )
+        numbered = with_row_numbers(accepted, "id", list(RECORD_ORDER))
+        return state_table(warehouse).replace(numbered.withColumn("created_at", F.localtimestamp()))
 
-    stored, quarantined = in_parallel(spark, store, set_aside)
-    return stored, quarantined
+    set_aside = partial(state_quarantine(warehouse).replace, rejected)
+    stored, _ = in_parallel(warehouse.spark, store, set_aside)
+    return stored
 
 
 def load_state_feed(
@@ -109,6 +112,6 @@ def load_state_feed(
 ) -> DataFrame:
     """Reload the state table in full from the API's responses, setting bad records aside."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    stored, _ = load_state_responses(read_source(spark, source_dir, "state_feed"), warehouse)
+    stored = load_state_responses(read_source(spark, source_dir, "state_feed"), warehouse)
     log_extent(log, "State table", stored, "state")
     return stored.select(*RECORD_ORDER, *STATE_COLUMNS)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from epipanel.analysis import (
+    comparisons,
     correlations,
     dashboards,
     incidence,
@@ -20,7 +21,7 @@ from epipanel.incremental import changes, daily_fact, history, reports
 from epipanel.ingest import bronze, country_feed, extract, state_feed, summary
 from epipanel.learning import clustering, features, panel_effect, predictions
 from epipanel.models import daily, dimensions, outcomes, scores, staging, states, vaccination, waves
-from epipanel.plans import build, refresh
+from epipanel.plans import build, dictionary, refresh
 from epipanel.quality import audits, downloads, monitors, profiles
 from epipanel.streaming import alerts, feed, live_summary, raw_files, replica, state_deltas, weekly
 
@@ -69,6 +70,8 @@ JOB_GROUPS: dict[str, list[Job]] = {
         downloads.feed_orphan_keys,
         downloads.csv_header_drift,
         profiles.null_audit,
+        profiles.operational_table_profile,
+        dictionary.mart_data_dictionary,
         audits.repeated_day_report,
         audits.cumulative_counter_audit,
         audits.country_summary_crosscheck,
@@ -77,6 +80,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
     ],
     "Incremental loads": [
         reports.incremental_append_by_date,
+        reports.incremental_append_states,
         reports.upsert_feed_revisions,
         changes.bronze_as_of,
         daily_fact.incremental_country_daily,
@@ -98,6 +102,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         leaders.top_states_by_hospitalized,
         leaders.mean_fatality_by_continent,
         lookups.latest_reports_per_location,
+        lookups.latest_reports_of_location,
         lookups.location_wave_series,
         dashboards.monthly_map_frames,
         dashboards.wave_peak_heatmap,
@@ -114,6 +119,9 @@ JOB_GROUPS: dict[str, list[Job]] = {
         correlations.vaccination_mortality_correlation,
         correlations.outcome_correlations,
         correlations.early_signal_outcomes,
+        comparisons.fatality_group_differences,
+        comparisons.state_hospital_burden,
+        comparisons.vaccination_event_study,
         reporting.calendar_filled_daily,
         reporting.reporting_gaps,
         reporting.weekday_reporting_pattern,

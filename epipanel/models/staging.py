@@ -74,6 +74,11 @@ def stage_state_reports(reports: DataFrame, since: date = FIRST_TRUSTED_DATE) ->
     return trusted.withColumns(cleaned).withColumnsRenamed(_STATE_NAMES)
 
 
+def state_days(staged: DataFrame) -> DataFrame:
+    """The latest version of each staged state and day, partitioned by state."""
+    return latest_per_day(staged, "state_code", "report_date")
+
+
 def stage_country_summary(summary: DataFrame) -> DataFrame:
     """The operational summary under the warehouse's name for a location."""
     return summary.select(*SUMMARY_COLUMNS).withColumnRenamed("location", "country_name")

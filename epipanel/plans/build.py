@@ -11,10 +11,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.ingest.bronze import read_operational_sources
+from epipanel.ingest.summary import read_operational_sources
 from epipanel.models.staging import as_view
 from epipanel.operators.frames import local_frame, union_all
-from epipanel.plans.models import INTERMEDIATE, MARTS, MODELS, SHARED, STAGING, Model
+from epipanel.plans.models import MART_MODELS, MARTS, MODELS, SHARED, VIEW_MODELS, Model
 from epipanel.quality.checks import CheckResult, results_frame, run_checks
 from epipanel.scratch import materialize
 from epipanel.session import in_caller_context, in_parallel
@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
-_PUBLISHED = [model for model in MODELS if model.layer != SHARED]
+_PUBLISHED = VIEW_MODELS + MART_MODELS
 
 
 class DataTestsFailed(Exception):
@@ -90,6 +90,19 @@ def _store(model: Model, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     return materialize(rows, model.name) if model.layer == SHARED else as_view(model.name, rows)
 
 
+def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The marts that have been built in the warehouse, by name."""
+    tables = {model.name: warehouse.table(f"{MARTS}.{model.name}") for model in MART_MODELS}
+    readers = {name: table.read for name, table in tables.items() if table.exists()}
+    return dict(zip(readers, in_parallel(warehouse.spark, *readers.values()), strict=True))
+
+
+def attach_marts(warehouse: Warehouse) -> None:
+    """Offer the built marts to SQL in a session whose catalog does not know them yet."""
+    for name, rows in read_marts(warehouse).items():
+        warehouse.register(f"{MARTS}.{name}", rows.schema)
+
+
 def check_models(built: Mapping[str, Built], models: Sequence[Model] = MODELS) -> list[CheckResult]:
     """Run the declared tests of ``models`` on their built rows."""
     tables = {name: model.rows for name, model in built.items()}
@@ -118,14 +131,13 @@ def record_tests(results: Sequence[CheckResult], warehouse: Warehouse, strict: b
 
 def _row_counts(built: Mapping[str, Built]) -> dict[str, int]:
     """The rows in each published model that was built. Tests have counted them already."""
-    present = {model.name: built[model.name] for model in _PUBLISHED}
-    present = {name: model for name, model in present.items() if model.status != SKIPPED}
-    counts = {name: m.results[0].rows_checked if m.results else 0 for name, m in present.items()}
-    uncounted = [
-        model.rows.select(F.lit(name).alias("model"))
-        for name, model in present.items()
-        if not model.results
-    ]
+    counts, uncounted = {}, []
+    for name in (model.name for model in _PUBLISHED):
+        if built[name].results:
+            counts[name] = built[name].results[0].rows_checked
+        elif built[name].status != SKIPPED:
+            counts[name] = 0
+            uncounted.append(built[name].rows.select(F.lit(name).alias("model")))
     if uncounted:
         counts.update(map(tuple, union_all(uncounted).groupBy("model").count().collect()))
     return counts
@@ -165,10 +177,9 @@ def gated_model_build(
 
 def staging_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared tests of the staging and intermediate views."""
-    views = [model for model in MODELS if model.layer in (STAGING, INTERMEDIATE)]
     sources = read_operational_sources(spark, source_dir)
-    built = build_models(sources, Warehouse.scratch(spark), views)
-    return results_frame(spark, check_models(built, views))
+    built = build_models(sources, Warehouse.scratch(spark), VIEW_MODELS)
+    return results_frame(spark, check_models(built, VIEW_MODELS))
 
 
 def mart_data_tests(
@@ -178,5 +189,4 @@ def mart_data_tests(
     warehouse = warehouse or Warehouse.scratch(spark)
     needed = [model for model in MODELS if model.checks or model.layer != MARTS]
     built = build_models(read_operational_sources(spark, source_dir), warehouse, needed)
-    marts = [model for model in needed if model.layer == MARTS]
-    return results_frame(spark, check_models(built, marts))
+    return results_frame(spark, check_models(built, MART_MODELS))

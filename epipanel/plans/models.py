@@ -189,3 +189,6 @@ MODELS = (
         ["fct_country_vulnerability_index"],
     ),
 )
+
+VIEW_MODELS = tuple(model for model in MODELS if model.layer in (STAGING, INTERMEDIATE))
+MART_MODELS = tuple(model for model in MODELS if model.layer == MARTS)

@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 from epipanel.analysis.leaders import most_deaths
 from epipanel.ingest.bronze import copy_to_bronze, read_bronze
 from epipanel.ingest.country_feed import country_quarantine, country_table, load_country_lines
-from epipanel.ingest.state_feed import load_state_responses, state_quarantine, state_table
+from epipanel.ingest.state_feed import (
+    RECORD_ORDER,
+    load_state_responses,
+    state_quarantine,
+    state_table,
+)
 from epipanel.ingest.summary import replace_summary, summary_table
-from epipanel.operators.frames import union_all
-from epipanel.plans.build import Built, build_models, check_models, record_tests
-from epipanel.plans.models import INTERMEDIATE, MARTS, MODELS, STAGING
-from epipanel.quality.profiles import extent
+from epipanel.plans.build import Built, build_models, check_models, read_marts, record_tests
+from epipanel.plans.models import MART_MODELS, VIEW_MODELS
+from epipanel.quality.profiles import operational_extents
 from epipanel.session import in_parallel
 from epipanel.sources.tables import read_source
 from epipanel.sources.warehouse import Warehouse
@@ -51,7 +55,7 @@ def load_stage(source_dir: str, warehouse: Warehouse) -> None:
     spark = warehouse.spark
 
     def load_countries() -> None:
-        stored, _ = load_country_lines(read_source(spark, source_dir, "global_feed"), warehouse)
+        stored = load_country_lines(read_source(spark, source_dir, "global_feed"), warehouse)
         replace_summary(stored, warehouse)
 
     def load_states() -> None:
@@ -60,14 +64,21 @@ def load_stage(source_dir: str, warehouse: Warehouse) -> None:
     in_parallel(spark, load_countries, load_states)
 
 
-def publish_stage(warehouse: Warehouse) -> None:
-    """From the operational tables to bronze. The id stays: it orders the reports of one day."""
-    tables = {
+def _operational_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {
         "global_epidemiology": country_table(warehouse).read(),
         "us_state_tracking": state_table(warehouse).read(),
         "country_summary": summary_table(warehouse).read(),
     }
-    copy_to_bronze(tables, warehouse, drop=["created_at", "line_id", "response_id", "position"])
+
+
+def publish_stage(warehouse: Warehouse) -> None:
+    """From the operational tables to bronze. The id stays: it orders the reports of one day."""
+    loaded = (country_table, state_table, summary_table)
+    if not all(table(warehouse).exists() for table in loaded):
+        raise FileNotFoundError(f"Nothing to publish: no load has finished in {warehouse.root}.")
+    technical = ["created_at", "line_id", *RECORD_ORDER]
+    copy_to_bronze(_operational_tables(warehouse), warehouse, drop=technical)
 
 
 def build_stage(warehouse: Warehouse) -> None:
@@ -77,38 +88,29 @@ def build_stage(warehouse: Warehouse) -> None:
 
 def check_stage(warehouse: Warehouse, strict: bool = False) -> None:
     """Run all data tests on the views over bronze and on the stored marts, and record them."""
-    views = [model for model in MODELS if model.layer in (STAGING, INTERMEDIATE)]
-    marts = [model.name for model in MODELS if model.layer == MARTS and model.checks]
-    built, *stored = in_parallel(
+    views, marts = in_parallel(
         warehouse.spark,
-        lambda: build_models(read_bronze(warehouse), warehouse, views),
-        *(warehouse.table(f"{MARTS}.{name}").read for name in marts),
+        lambda: build_models(read_bronze(warehouse), warehouse, VIEW_MODELS),
+        lambda: read_marts(warehouse),
     )
-    built.update(zip(marts, map(Built, stored), strict=True))
+    if missing := [model.name for model in MART_MODELS if model.name not in marts]:
+        raise FileNotFoundError(f"Cannot test marts that were never built: {', '.join(missing)}.")
+    built = views | {name: Built(rows) for name, rows in marts.items()}
     record_tests(check_models(built), warehouse, strict)
 
 
 def describe_operational_tables(warehouse: Warehouse) -> DataFrame:
     """The size and span of each written table, and how many of its rows were rejected."""
-
-    def described(name: str, table_extent: DataFrame, rejected: DataFrame | None) -> DataFrame:
-        count = F.lit(0) if rejected is None else rejected.agg(F.count("*")).scalar()
-        return table_extent.select(
-            F.lit(name).alias("table_name"), "*", count.cast("bigint").alias("quarantined")
-        )
-
-    countries = extent(country_table(warehouse).read(), "location")
-    states = extent(state_table(warehouse).read(), "state")
-    span = ("first_reported_date", "last_reported_date")
-    summary = extent(summary_table(warehouse).read(), "location", *span)
-    rejected_records = state_quarantine(warehouse).read().where(F.isnotnull("position"))
-    return union_all(
-        [
-            described("global_epidemiology", countries, country_quarantine(warehouse).read()),
-            described("us_state_tracking", states, rejected_records),
-            described("country_summary", summary, None),
-        ]
-    )
+    rejected = {
+        "global_epidemiology": country_quarantine(warehouse).read(),
+        "us_state_tracking": state_quarantine(warehouse).read().where(F.isnotnull("position")),
+    }
+    counts = [
+        F.when(F.col("table_name") == name, rows.agg(F.count("*")).scalar())
+        for name, rows in rejected.items()
+    ]
+    extents = operational_extents(_operational_tables(warehouse))
+    return extents.withColumn("quarantined", F.coalesce(*counts, F.lit(0)))
 
 
 def ingest_and_validate(

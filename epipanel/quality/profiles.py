@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.numbers import zero_if_null
+from epipanel.ingest.summary import read_operational_sources
 from epipanel.operators.frames import local_frame, union_all
 from epipanel.sources.tables import read_country_reports
 
 KEY_COLUMNS = ("new_cases", "new_deaths", "location", "date")
 
+# The columns that give the entity and the span of each operational table.
+_EXTENT_COLUMNS = {
+    "global_epidemiology": ("location", "date", "date"),
+    "us_state_tracking": ("state", "date", "date"),
+    "country_summary": ("location", "first_reported_date", "last_reported_date"),
+}
+
 
 def extent(rows: DataFrame, entity: str, first: str = "date", last: str = "date") -> DataFrame:
     """One row: the numbers of rows and distinct entities, and the first and last date."""
@@ -26,6 +34,14 @@ def extent(rows: DataFrame, entity: str, first: str = "date", last: str = "date"
     )
 
 
+def operational_extents(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The :func:`extent` of each of the three operational tables, under its ``table_name``."""
+    return union_all(
+        extent(tables[name], *columns).select(F.lit(name).alias("table_name"), "*")
+        for name, columns in _EXTENT_COLUMNS.items()
+    )
+
+
 def log_extent(log: logging.Logger, label: str, rows: DataFrame, entity: str) -> None:
     """Report the :func:`extent` of what a job has written. Unreadable dates are ignored."""
     dated = rows.withColumn("date", F.col("date").try_cast("date"))
@@ -78,3 +94,8 @@ def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
 def null_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the nulls in the key columns of the country table."""
     return null_counts(read_country_reports(spark, source_dir), KEY_COLUMNS)
+
+
+def operational_table_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the rows and entities of the three operational tables and give their date ranges."""
+    return operational_extents(read_operational_sources(spark, source_dir))

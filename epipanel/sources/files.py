@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.documents import STRICT_JSON, is_json_object_array
 
+# Columns that sort rows as they stand in their files.
+FILE_ORDER = ("file_name", "block_start", "read_order")
+
 # RFC 4180 quoting, with values kept exactly as they are.
 _CSV_DIALECT = {
     "header": "true",
@@ -49,6 +52,12 @@ def read_csv(
     return table.selectExpr(*(f"{source(name)} AS `{name}`" for name in columns))
 
 
+def with_file_order(rows: DataFrame) -> DataFrame:
+    """Add the columns ``FILE_ORDER`` to rows that come straight from text files."""
+    places = [F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()]
+    return rows.withColumns(dict(zip(FILE_ORDER, places, strict=True)))
+
+
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per file: its ``path``, the time ``fetched_at`` of its last change and its ``text``."""
     files = spark.read.format("binaryFile").load(path)

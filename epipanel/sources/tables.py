@@ -14,6 +14,12 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(SOURCE_TABLES[name])).parquet(f"{source_dir}/{name}.parquet")
 
 
+def create_source(rows: DataFrame, source_dir: str, name: str) -> DataFrame:
+    """Write a source table that does not exist yet, and return it as stored."""
+    rows.select(*SOURCE_TABLES[name]).write.parquet(f"{source_dir}/{name}.parquet")
+    return read_source(rows.sparkSession, source_dir, name)
+
+
 def read_country_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The operational table of daily country reports."""
     return read_source(spark, source_dir, "global_epidemiology")

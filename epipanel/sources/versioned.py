@@ -31,6 +31,12 @@ _COMPACT_FROM_DELTAS = 16
 _COMPACT_FROM_SHARE = 0.1
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The full URI of a path. The catalog would resolve a relative one against its own folder."""
+    relative = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return str(relative.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(relative))
+
+
 @dataclass(frozen=True, order=True)
 class Commit:
     """One completely written folder."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from epipanel.scratch import scratch_path
-from epipanel.sources.versioned import Table, Versions
+from epipanel.sources.versioned import Table, Versions, absolute_path
 
 _catalog_lock = threading.Lock()
 
@@ -23,7 +23,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, catalog_prefix: str = ""):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = absolute_path(spark, root)
         self.catalog_prefix = catalog_prefix
 
     @classmethod
@@ -45,13 +45,17 @@ class Warehouse:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and point the catalog at it, so that SQL users see the new rows."""
-        table = self.table(name)
-        stored = table.replace(rows)
-        with _catalog_lock:
-            self._register(name, table.versions.latest(), stored.schema)
+        stored = self.table(name).replace(rows)
+        self.register(name, stored.schema)
         return stored
 
-    def _register(self, name: str, location: str, schema: StructType) -> None:
+    def register(self, name: str, schema: StructType) -> None:
+        """Point the catalog at the newest rows of a published table."""
+        location = self.files(name).latest()
+        with _catalog_lock:
+            self._point_catalog(name, location, schema)
+
+    def _point_catalog(self, name: str, location: str, schema: StructType) -> None:
         layer = name.split(".")[0]
         entry = self.catalog_prefix + name
         catalog = self.spark.catalog
