@@ -58,19 +58,21 @@ def _append_newer(
     return appended
 
 
-def merge_revisions(stored: DataFrame, loaded: DataFrame) -> DataFrame:
-    """One row per location and day, from the feed where it has one, and the ``action`` taken."""
-    values = [name for name in COUNTRY_COLUMNS if name not in REPORT_KEY]
+def merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each location and day from ``revisions`` where they have it, with the ``action`` taken.
 
-    def latest(rows: DataFrame, version: str, side: str) -> DataFrame:
-        newest = last_rows(rows, REPORT_KEY, [version])
-        return newest.select(*REPORT_KEY, F.struct(*values).alias(side))
-
-    # Both sides are already partitioned and sorted by the key, so the join adds no shuffle.
-    paired = latest(stored, "id", "old").join(latest(loaded, "line_id", "new"), REPORT_KEY, "full")
+    Either side has at most one row per location and day.
+    """
+    values = F.struct(*(name for name in COUNTRY_COLUMNS if name not in REPORT_KEY))
+    old = stored.select(*REPORT_KEY, values.alias("old"))
+    new = revisions.select(*REPORT_KEY, values.alias("new"))
     action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("updated")
-    merged = paired.select(*REPORT_KEY, F.coalesce("new", "old").alias("row"), action.alias("action"))
-    return merged.select("*", "row.*").select(*COUNTRY_COLUMNS, "action")
+    return (
+        old.join(new, REPORT_KEY, "full")
+        .select(*REPORT_KEY, F.coalesce("new", "old").alias("row"), action.alias("action"))
+        .select("*", "row.*")
+        .select(*COUNTRY_COLUMNS, "action")
+    )
 
 
 def incremental_append_by_date(
@@ -113,12 +115,16 @@ def upsert_feed_revisions(
     """Merge the feed into the stored table: revised days are replaced and new days added."""
     warehouse = warehouse or Warehouse.scratch(spark)
     table = warehouse.table("operational.global_epidemiology_merged")
-    stored = table.read() if table.exists() else read_country_reports(spark, source_dir)
+    if table.exists():
+        stored = table.read()
+    else:
+        stored = last_rows(read_country_reports(spark, source_dir), REPORT_KEY, ["id"])
     lines = read_source(spark, source_dir, "global_feed")
-    loaded = accepted_lines(on_all_cores(lines, "line_id"))
+    # Picking the latest rows partitions and sorts them by the key, just as the join needs them.
+    revisions = last_rows(accepted_lines(on_all_cores(lines, "line_id")), REPORT_KEY, ["line_id"])
     merged, _ = in_parallel(
         spark,
-        partial(table.replace, merge_revisions(stored, loaded)),
+        partial(table.replace, merge_revisions(stored, revisions)),
         partial(country_quarantine(warehouse).replace, rejected_lines(lines)),
     )
     return merged

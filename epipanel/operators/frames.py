@@ -29,9 +29,9 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly value that a filter will read.
+    """``withColumn`` for a costly value that a filter or a join will read.
 
-    Spark would push the filter down by copying the value's expression into it. It cannot push
-    one through a generator, so this one yields the value as its only row.
+    Spark would push their conditions down by copying the value's expression into them. It cannot
+    see through a generator, so this one yields the value as its only row.
     """
     return rows.withColumn(name, F.explode(F.array(value)))

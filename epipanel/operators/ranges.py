@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.operators.frames import with_column_once
 from epipanel.operators.sizing import task_rows
 from epipanel.scratch import materialize
 
@@ -42,7 +43,8 @@ class Bounds:
             step = 2**power
             is_smaller = F.get(self.values, passed + (step - 1)) < sought
             search = search.withColumn(name, F.when(is_smaller, passed + step).otherwise(passed))
-        return search.drop("_sought")
+        # Written out in a filter or a join key, the chain would triple in length with every step.
+        return with_column_once(search.drop("_sought"), name, passed)
 
     def with_range(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the number of the value's range, which grows with the value.

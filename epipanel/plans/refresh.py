@@ -23,10 +23,12 @@ from epipanel.ingest.state_feed import (
     state_table,
 )
 from epipanel.ingest.summary import replace_summary, summary_table
+from epipanel.models.scores import SCORECARD_WEIGHTS
 from epipanel.plans.build import Built, build_models, check_models, read_marts, record_tests
 from epipanel.plans.models import MART_MODELS, VIEW_MODELS
 from epipanel.quality.profiles import operational_extents
 from epipanel.session import in_parallel
+from epipanel.sources.schemas import ddl
 from epipanel.sources.tables import read_source
 from epipanel.sources.warehouse import Warehouse
 
@@ -34,20 +36,14 @@ log = logging.getLogger(__name__)
 
 STAGES = ("load", "publish", "build", "test")
 
-_SCORECARD_COLUMNS = (
-    "country_name",
-    "continent",
-    "income_bucket",
-    "case_fatality_rate_pct",
-    "mortality_score",
-    "vaccination_score",
-    "capacity_score",
-    "response_score",
-    "containment_score",
-    "vulnerability_score",
-    "pandemic_score",
-    "pandemic_tier",
-)
+_SCORECARD_COLUMNS = {
+    "country_name": "string",
+    "continent": "string",
+    "income_bucket": "string",
+    "case_fatality_rate_pct": "double",
+    **dict.fromkeys([*SCORECARD_WEIGHTS, "vulnerability_score", "pandemic_score"], "double"),
+    "pandemic_tier": "string",
+}
 
 
 def load_stage(source_dir: str, warehouse: Warehouse) -> None:
@@ -149,4 +145,4 @@ def refresh_end_to_end(
         if name in stages:
             log.info("Starting stage %s", name)
             step()
-    return warehouse.table("marts.fct_pandemic_scorecard").read().select(*_SCORECARD_COLUMNS)
+    return warehouse.table("marts.fct_pandemic_scorecard", ddl(_SCORECARD_COLUMNS)).read()

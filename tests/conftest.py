@@ -9,13 +9,15 @@ from epipanel.operators.sizing import TASK_ROWS_SETTING
 from epipanel.session import create_session
 from epipanel.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_sources
+from tests.support import setting, write_sources
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny tables are done long before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -52,6 +54,11 @@ def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
+def any_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), catalog_prefix="test_")
@@ -66,6 +73,5 @@ def sources(tmp_path_factory):
 @pytest.fixture
 def tiny_tasks(spark):
     """Makes small tables take the paths that are meant for very large ones."""
-    spark.conf.set(TASK_ROWS_SETTING, "10")
-    yield
-    spark.conf.unset(TASK_ROWS_SETTING)
+    with setting(spark, TASK_ROWS_SETTING, 10):
+        yield

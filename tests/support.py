@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
@@ -125,3 +127,20 @@ def values(result, *columns: str, by: str | None = None):
     keyed = {row[by]: value for row, value in zip(rows, picked, strict=True)}
     assert len(keyed) == len(rows), f"{by} is not unique"
     return keyed
+
+
+def physical_plan(result) -> str:
+    """The plan that Spark would run."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def setting(spark, name: str, value):
+    """Give a setting that the session leaves at its default another value for a while."""
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
