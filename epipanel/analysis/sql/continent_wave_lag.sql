@@ -5,7 +5,8 @@ WITH matches AS (
         a.daily_cases_per_million AS x, b.daily_cases_per_million AS y
     FROM continent_wave_curves a
     JOIN continent_wave_curves b
-        ON a.continent < b.continent AND b.week_start BETWEEN a.week_start - 56 AND a.week_start + 56
+        ON a.continent < b.continent
+            AND b.week_start BETWEEN a.week_start - 56 AND a.week_start + 56
 )
 SELECT continent_a, continent_b, lag_weeks, count(*) AS weeks,
     if(min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation,

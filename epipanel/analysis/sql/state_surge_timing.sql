@@ -7,7 +7,8 @@ WITH days AS (
 )
 SELECT state_code, max(patients) AS peak_hospitalized,
     first(report_date ORDER BY patients DESC, report_date) AS peak_date,
-    min(report_date) FILTER (in_surge) AS surge_start, max(report_date) FILTER (in_surge) AS surge_end,
+    min(report_date) FILTER (in_surge) AS surge_start,
+    max(report_date) FILTER (in_surge) AS surge_end,
     count(*) FILTER (in_surge) AS surge_days,
     (peak_date - (
         SELECT report_date FROM days

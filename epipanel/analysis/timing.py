@@ -70,7 +70,8 @@ def continent_curves(days: DataFrame) -> DataFrame:
             ),
         )
     )
-    by_rate = Window.partitionBy("continent").orderBy(F.desc("daily_cases_per_million"), "week_start")
+    highest_first = [F.desc("daily_cases_per_million"), "week_start"]
+    by_rate = Window.partitionBy("continent").orderBy(highest_first)
     return weeks.withColumn("is_peak", F.row_number().over(by_rate) == 1)
 
 

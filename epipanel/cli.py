@@ -71,6 +71,9 @@ def _query_marts(arguments: argparse.Namespace) -> None:
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.order_by:
+        in_order = "SELECT * FROM {rows} ORDER BY " + arguments.order_by
+        result = result.sparkSession.sql(in_order, rows=result)
     if arguments.output:
         result.write.save(arguments.output, arguments.format, header=True, escape='"')
     else:
@@ -79,6 +82,7 @@ def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
 
 def _result_options() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(add_help=False)
+    parser.add_argument("--order-by", metavar="SQL", help="such as 'total_deaths DESC, continent'")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument("--output", metavar="FOLDER", help="write all rows to this new folder")
     parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")

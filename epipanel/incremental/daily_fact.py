@@ -47,7 +47,7 @@ def arrivals_since(stored: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def fact_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The fact rows to ``insert`` for ``arrivals``, and the stored ones whose means they ``update``.
+    """The fact rows to ``insert`` for ``arrivals``, and the stored ones that they ``update``.
 
     Nothing before the earliest arrival can change. Of that history, only each country's last few
     rows are shuffled, as the lead-in to its means.

@@ -6,7 +6,8 @@ WITH starts AS (
         lag(attributes) OVER (PARTITION BY country_name ORDER BY report_date)
 )
 SELECT country_name, (row_number() OVER in_time)::INT AS version, continent, population,
-    gdp_per_capita, median_age, report_date AS valid_from, lead(report_date) OVER in_time AS valid_to,
+    gdp_per_capita, median_age, report_date AS valid_from,
+    lead(report_date) OVER in_time AS valid_to,
     valid_to IS NULL AS is_current
 FROM starts
 WINDOW in_time AS (PARTITION BY country_name ORDER BY report_date)

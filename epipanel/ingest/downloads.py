@@ -24,10 +24,11 @@ def import_country_csv(
     fields = read_csv(spark, path, list(COUNTRY_COLUMNS), HEADER_FALLBACKS, multiline)
     lines = materialize(with_file_order(fields).withColumnRenamed("location", "country"), "lines")
     stamped = lines.withColumn("fetched_at", F.localtimestamp())
-    return create_source(with_row_numbers(stamped, "line_id", FILE_ORDER), source_dir, "global_feed")
+    numbered = with_row_numbers(stamped, "line_id", FILE_ORDER)
+    return create_source(numbered, source_dir, "global_feed")
 
 
 def import_state_json(spark: SparkSession, path: str, source_dir: str) -> DataFrame:
     """Create the state feed from files of one API response each, in the order of their names."""
-    files = materialize(read_whole_files(spark, path).withColumnRenamed("text", "body"), "responses")
+    files = materialize(read_whole_files(spark, path).withColumnRenamed("text", "body"), "files")
     return create_source(with_row_numbers(files, "response_id", ["path"]), source_dir, "state_feed")

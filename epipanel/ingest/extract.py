@@ -58,7 +58,8 @@ def normalize_country_files(files: DataFrame) -> DataFrame:
         found = F.array_position("header", name)
         if name not in HEADER_FALLBACKS:
             return found
-        return F.when(found > 0, found).otherwise(F.array_position("header", HEADER_FALLBACKS[name]))
+        fallback = F.array_position("header", HEADER_FALLBACKS[name])
+        return F.when(found > 0, found).otherwise(fallback)
 
     names = list(COUNTRY_COLUMNS)
     continent = names.index("continent")

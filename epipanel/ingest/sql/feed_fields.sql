@@ -8,8 +8,9 @@ WITH fields AS (
     ))
 )
 SELECT line_id, column_name, value,
-    if(regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), trim(value, ' '), NULL)
-        AS numeral,
+    CASE WHEN regexp_full_match(value, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+        THEN trim(value, ' ')
+    END AS numeral,
     if(isfinite(try_cast(numeral AS DOUBLE)), try_cast(numeral AS DOUBLE), NULL) AS number,
     if(number = trunc(number), try_cast(try_cast(numeral AS DECIMAL(38, 0)) AS BIGINT), NULL)
         AS whole,

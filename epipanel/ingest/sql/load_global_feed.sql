@@ -1,6 +1,7 @@
 -- uses: feed_fields
 WITH lines AS (
-    SELECT line_id, map(list(column_name), list({'text': value, 'number': number, 'whole': whole})) AS f
+    SELECT line_id,
+        map(list(column_name), list({'text': value, 'number': number, 'whole': whole})) AS f
     FROM feed_fields
     GROUP BY line_id
     HAVING count(broken_constraint) = 0

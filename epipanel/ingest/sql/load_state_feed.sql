@@ -4,13 +4,17 @@ WITH parsed AS (
         if(json_type(record, 'state') = 'VARCHAR', record ->> 'state', NULL) AS state,
         try_strptime(regexp_extract(record ->> 'date', '^\d{8}$'), '%Y%m%d')::DATE AS date,
         [
-            try_cast(regexp_extract(text, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE)
+            try_cast(
+                regexp_extract(text, '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE
+            )
             FOR text IN json_extract_string(record, [
                 'positive', 'negative', 'hospitalizedCurrently', 'hospitalizedCumulative',
-                'inIcuCurrently', 'onVentilatorCurrently', 'death', 'totalTestResults', 'positiveRate'
+                'inIcuCurrently', 'onVentilatorCurrently', 'death', 'totalTestResults',
+                'positiveRate'
             ])
         ] AS numbers,
-        [if(number = trunc(number), try_cast(number AS BIGINT), NULL) FOR number IN numbers] AS wholes
+        [if(number = trunc(number), try_cast(number AS BIGINT), NULL)
+            FOR number IN numbers] AS wholes
     FROM state_records
 )
 SELECT response_id, position, state, date, wholes[1] AS positive, wholes[2] AS negative,

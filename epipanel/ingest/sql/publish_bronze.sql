@@ -16,7 +16,8 @@ WITH cells AS (
     UNION ALL
     SELECT 'country_summary', *
     FROM (UNPIVOT (
-        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM rebuild_country_summary
+        SELECT [count(*), count(COLUMNS(*)), count(DISTINCT COLUMNS(*))]
+        FROM rebuild_country_summary
     ) ON COLUMNS(*))
 )
 SELECT table_name, name AS column_name, value[1] AS row_count, value[1] - value[2] AS null_count,

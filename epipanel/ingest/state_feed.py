@@ -80,7 +80,9 @@ def state_quarantine(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine.state_records", ddl(columns))
 
 
-def screen_state_responses(responses: DataFrame, warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+def screen_state_responses(
+    responses: DataFrame, warehouse: Warehouse
+) -> tuple[DataFrame, DataFrame]:
     """Land the responses, and give their loadable records and all that belongs in quarantine."""
     path = land_state_responses(responses, warehouse)
     record = f"struct<{ddl(RECORD_FIELDS)}>"

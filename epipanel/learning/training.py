@@ -55,8 +55,9 @@ class Learner(ABC):
     def train(self, examples: DataFrame, warehouse: Warehouse) -> DataFrame:
         """Fit and save the model, and return ``examples`` with its estimate as ``output``.
 
-        ``examples`` have a ``split`` and a ``label``. If the training rows hold nothing to learn
-        from, the estimates are null and an earlier saved model stays in place.
+        ``examples`` have a ``split`` and a ``label``. The error on the test rows is added to
+        ``audit.model_errors``. If the training rows hold nothing to learn from, the estimates are
+        null and an earlier saved model stays in place.
         """
         examples = materialize(examples, self.name)
         label = F.col("label").cast("double")
@@ -69,10 +70,16 @@ class Learner(ABC):
         model = self._fit(self._with_features(training).select("features", "label"))
         scored = self._apply(model, examples)
         error = F.sqrt(F.avg((F.col(self.output) - label) ** 2))
-        held_out = scored.where(F.col("split") == TEST).agg(error, F.count("*"))
+        held_out = scored.where(F.col("split") == TEST).select(
+            F.lit(self.name).alias("model"),
+            error.alias("rmse"),
+            F.count("*").alias("test_rows"),
+            F.current_timestamp().alias("fitted_at"),
+        )
         save = partial(warehouse.files(f"models.{self.name}").commit, model.save)
-        _, [measured] = in_parallel(warehouse.spark, save, held_out.collect)
-        log.info("%s: root mean squared error %s on %d test rows", self.name, *measured)
+        record = partial(warehouse.table("audit.model_errors").append, held_out)
+        _, recorded = in_parallel(warehouse.spark, save, record)
+        log.info("%s: root mean squared error %s on %d test rows", *recorded.first()[:3])
         return scored
 
     def score(self, rows: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -14,7 +14,8 @@ SELECT md5(country_name) AS country_sk, country_name, max(s.continent) AS contin
     max(s.total_cases) AS peak_total_cases, max(s.total_deaths) AS peak_total_deaths,
     max(s.vaccinated_pct) AS peak_vaccinated_pct,
     round(
-        peak_total_deaths::HUGEINT * 10000000 // if(peak_total_cases > 0, peak_total_cases, NULL), -1
+        peak_total_deaths::HUGEINT * 10000000 // if(peak_total_cases > 0, peak_total_cases, NULL),
+        -1
     ) / 1e5 AS case_fatality_rate_pct
 FROM stg_global_epidemiology s
 GROUP BY country_name

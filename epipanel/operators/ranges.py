@@ -64,7 +64,7 @@ def holds_one_value(range_number: Column) -> Column:
 
 
 def fix_bounds(rows: DataFrame, arrays: Mapping[str, Column], capacity: int) -> dict[str, Bounds]:
-    """Evaluate aggregates that give ascending arrays, and store up to ``capacity`` values of each."""
+    """Evaluate aggregates that give ascending arrays, and store ``capacity`` values of each."""
     found = rows.agg(*(F.slice(array, 1, capacity).alias(name) for name, array in arrays.items()))
     stored = materialize(found, "bounds")
     return {name: Bounds(stored.select(name).scalar(), capacity) for name in arrays}

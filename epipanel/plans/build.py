@@ -109,7 +109,9 @@ def check_models(built: Mapping[str, Built], models: Sequence[Model] = MODELS) -
     return run_checks(tables, {model.name: model.checks for model in models})
 
 
-def record_tests(results: Sequence[CheckResult], warehouse: Warehouse, strict: bool = False) -> None:
+def record_tests(
+    results: Sequence[CheckResult], warehouse: Warehouse, strict: bool = False
+) -> None:
     """Store the results and whether the run passed. If ``strict``, then raise on a failed run."""
     spark = warehouse.spark
     failed = [result for result in results if not result.passed]

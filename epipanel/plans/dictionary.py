@@ -23,7 +23,9 @@ def _fill(name: str, rows: DataFrame) -> DataFrame:
     """The table's rows and, for each column's position, its nulls."""
     nulls = ", ".join(f"count_if({column} IS NULL)" for column in rows.columns)
     return rows.selectExpr("count(*) AS row_count", f"array({nulls}) AS nulls").select(
-        F.lit(name).alias("model"), "row_count", F.posexplode("nulls").alias("position", "null_count")
+        F.lit(name).alias("model"),
+        "row_count",
+        F.posexplode("nulls").alias("position", "null_count"),
     )
 
 

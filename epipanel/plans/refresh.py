@@ -116,7 +116,7 @@ def ingest_and_validate(
     warehouse = warehouse or Warehouse.scratch(spark)
     load_stage(source_dir, warehouse)
     for row in most_deaths(summary_table(warehouse).read()).collect():
-        log.info("Most deaths, place %d: %s with %s", row.place, row.location, row.peak_total_deaths)
+        log.info("Most deaths %d: %s with %s", row.place, row.location, row.peak_total_deaths)
     return describe_operational_tables(warehouse)
 
 

@@ -65,7 +65,8 @@ def repeated_days(reports: DataFrame) -> DataFrame:
 
 def counter_falls(reports: DataFrame, counters: Sequence[str]) -> DataFrame:
     """The days on which a running total is below its last known value."""
-    earlier = Window.partitionBy("entity").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    in_time = Window.partitionBy("entity").orderBy("date")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
 
     def step(counter: str) -> Column:
         day_if_known = F.when(F.isnotnull(counter), F.col("date"))

@@ -147,7 +147,8 @@ def run_checks(
         if check.test == _ROW_COUNT:
             sizes[name] = count
         else:
-            results.append(CheckResult(name, check.column, check.test, sizes[name], count, not count))
+            result = CheckResult(name, check.column, check.test, sizes[name], count, not count)
+            results.append(result)
     return results
 
 

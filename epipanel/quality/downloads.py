@@ -18,7 +18,7 @@ from epipanel.sources.tables import read_source
 def _broken_measure_rule() -> Column:
     """The rule that the non-blank ``value`` of the measure ``column_name`` breaks, else null."""
     name = F.col("column_name")
-    is_count = name.isin([measure for measure, kind in COUNTRY_MEASURES.items() if kind == "bigint"])
+    is_count = name.isin([field for field, kind in COUNTRY_MEASURES.items() if kind == "bigint"])
     return (
         F.when(parse_double("value").isNull(), "not_a_number")
         .when(is_count & parse_measure("value", "bigint").isNull(), "not_whole")

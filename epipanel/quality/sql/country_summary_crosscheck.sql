@@ -3,7 +3,8 @@ WITH compared AS (
     SELECT s.country_name, s.continent, d.country_name IS NOT NULL AS is_known, [
         name FOR name IN [
             'continent', 'days_with_data', 'first_reported_date', 'gdp_per_capita',
-            'last_reported_date', 'median_age', 'peak_total_cases', 'peak_total_deaths', 'population'
+            'last_reported_date', 'median_age', 'peak_total_cases', 'peak_total_deaths',
+            'population'
         ]
         IF (to_json(s) ->> name) IS DISTINCT FROM (to_json(d) ->> name)
     ] AS differing

@@ -4,7 +4,8 @@ SELECT line_id, column_name,
         WHEN column_name IN ('country', 'continent', 'date') THEN broken_constraint
         WHEN ifnull(trim(value, ' '), '') = '' THEN NULL
         WHEN number IS NULL THEN 'not_a_number'
-        WHEN whole IS NULL AND regexp_full_match(column_name, 'new_(cases|deaths)|total_.*|population')
+        WHEN whole IS NULL
+            AND regexp_full_match(column_name, 'new_(cases|deaths)|total_.*|population')
             THEN 'not_whole'
         WHEN whole < 0 AND column_name IN ('new_cases', 'new_deaths') THEN 'negative'
     END AS rule,

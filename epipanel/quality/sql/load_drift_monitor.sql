@@ -1,5 +1,6 @@
 WITH loads AS (
-    SELECT created_at::DATE AS load_date, count(*) AS row_count, count(*) - count(new_cases) AS nulls,
+    SELECT created_at::DATE AS load_date, count(*) AS row_count,
+        count(*) - count(new_cases) AS nulls,
         count(*) FILTER (
             new_cases_per_million < 0
             OR people_vaccinated_per_hundred < 0 OR people_vaccinated_per_hundred > 100

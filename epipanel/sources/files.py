@@ -59,7 +59,7 @@ def with_file_order(rows: DataFrame) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file: its ``path``, the time ``fetched_at`` of its last change and its ``text``."""
+    """One row per file: its ``path``, its last change as ``fetched_at`` and its ``text``."""
     files = spark.read.format("binaryFile").load(path)
     return files.select(
         "path",

@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -149,21 +149,19 @@ class Table:
         numbered = self._conform(rows, notes).withColumn(_VERSION, F.lit(version).cast("bigint"))
         return self._write(numbered, DELTA, version).drop(_VERSION)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was ``before`` a version."""
-        paths = [commit.path for commit in self.versions.current(before)]
-        if self.schema is None:
-            if not paths:
-                raise FileNotFoundError(f"Nothing has been written to {self.versions.path}.")
-            return self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
-        if not paths:
-            return local_frame(self.spark, [], self.schema)
-        if not self.key or len(paths) == 1:
-            return self.spark.read.schema(self.schema).parquet(*paths)
+    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        """The table as it is, or as it was ``before`` a version.
 
-        base = self.spark.read.schema(self.schema).parquet(paths[0])
+        ``where`` filters every file before upserts are resolved, which Spark cannot do for a
+        filter on the result. If it holds for a row, it must hold for all that replace the row, as
+        any condition on the key does.
+        """
+        paths = [commit.path for commit in self.versions.current(before)]
+        if not self.key or len(paths) <= 1:
+            return self._scan(paths, self.schema, where)
+        base = self._scan(paths[:1], self.schema, where)
         numbered = StructType([*self.schema, StructField(_VERSION, LongType())])
-        changes = self.spark.read.schema(numbered).parquet(*paths[1:])
+        changes = self._scan(paths[1:], numbered, where)
         newest = changes if len(paths) == 2 else last_rows(changes, self.key, [_VERSION])
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         return base.join(changes, same_key, "left_anti").unionByName(newest.drop(_VERSION))
@@ -185,6 +183,17 @@ class Table:
             if sum(deltas) >= _COMPACT_FROM_SHARE * base:
                 self.compact()
 
+    def _scan(self, paths: list[str], schema: StructType | None, where: Column | None) -> DataFrame:
+        if schema is None:
+            if not paths:
+                raise FileNotFoundError(f"Nothing has been written to {self.versions.path}.")
+            rows = self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
+        elif paths:
+            rows = self.spark.read.schema(schema).parquet(*paths)
+        else:
+            rows = local_frame(self.spark, [], schema)
+        return rows if where is None else rows.where(where)
+
     def _conform(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         if self.schema is None:
             return rows

@@ -16,7 +16,7 @@ from epipanel.sources.schemas import ddl
 from epipanel.sources.tables import stream_source
 from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
-from epipanel.streaming.runner import highest, lowest, run_stream, stored_days
+from epipanel.streaming.runner import in_span_of, run_stream, stored_days
 
 ESCALATION_FACTOR = 10
 LEVEL_DAYS = 7
@@ -81,10 +81,7 @@ def with_escalation(days: DataFrame) -> DataFrame:
 
 def alert_changes(stored: DataFrame, changed: DataFrame, alerts: DataFrame) -> DataFrame:
     """The alerts to raise, revise or withdraw now that ``changed`` days replace ``stored`` ones."""
-    first, last = lowest(changed, "report_date"), F.date_add(highest(changed, "report_date"), _REACH)
-    nearby = stored.where(F.col("report_date").between(F.date_sub(first, _REACH), last)).join(
-        changed.select("country_name").distinct(), "country_name", "left_semi"
-    )
+    nearby = stored.join(changed.select("country_name").distinct(), "country_name", "left_semi")
     marked = changed.withColumn("changed_on", F.col("report_date"))
     # Either side has at most one row per day, so a country fits one task.
     both = marked.unionByName(nearby, allowMissingColumns=True).repartition("country_name")
@@ -97,9 +94,9 @@ def alert_changes(stored: DataFrame, changed: DataFrame, alerts: DataFrame) -> D
         .where(F.date_diff("report_date", "changed_on") <= _REACH)
         .withColumnRenamed("report_date", "alert_date")
     )
-    standing = alerts.where(~F.col("is_withdrawn") & F.col("alert_date").between(first, last))
+    standing = alerts.where("NOT is_withdrawn").selectExpr(*_ALERT_KEY, "true AS stands")
     return (
-        rechecked.join(standing.select(*_ALERT_KEY, F.lit(True).alias("stands")), _ALERT_KEY, "left")
+        rechecked.join(standing, _ALERT_KEY, "left")
         .where("escalates OR stands")
         .withColumn("is_withdrawn", ~F.col("escalates"))
     )
@@ -113,12 +110,13 @@ def stream_escalation_alerts(
 ) -> DataFrame:
     """Keep the table of days on which a country's spread had grown tenfold in two weeks."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    days, alerts = warehouse.table("live.daily_cases", ddl(_DAY_COLUMNS), _DAY), alert_table(warehouse)
+    days = warehouse.table("live.daily_cases", ddl(_DAY_COLUMNS), _DAY)
+    alerts = alert_table(warehouse)
 
     def update(reports: DataFrame, version: int) -> None:
-        stored = days.read(before=version)
-        known = stored_days(stored, reports, "country_name", "report_date")
+        known = stored_days(days, version, reports, "report_date")
         changed = days.upsert(last_rows(reports.unionByName(known), _DAY, ["id"]), version)
+        stored = days.read(before=version, where=in_span_of(changed, "report_date", _REACH))
         alerts.upsert(alert_changes(stored, changed, alerts.read(before=version)), version)
 
     reports = stream_source(spark, source_dir, "global_epidemiology", files_per_batch)

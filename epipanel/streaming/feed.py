@@ -19,9 +19,8 @@ _KEY = ("date", "location")
 _COLUMNS = {**LOADED_COLUMNS, "versions": "bigint"}
 
 
-def merge_lines(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+def merge_lines(known: DataFrame, accepted: DataFrame) -> DataFrame:
     """For each day that ``accepted`` has: the highest line so far, and how many there have been."""
-    known = stored_days(stored, accepted, "location", "date")
     candidates = accepted.withColumn("versions", F.lit(1)).unionByName(known)
     values = F.struct(*(name for name in LOADED_COLUMNS if name not in _KEY))
     merged = candidates.groupBy(*_KEY).agg(
@@ -43,7 +42,7 @@ def stream_feed_ingest(
 
     def update(lines: DataFrame, version: int) -> None:
         accepted = accepted_lines(on_all_cores(lines, "line_id"))
-        merged = merge_lines(reports.read(before=version), accepted)
+        merged = merge_lines(stored_days(reports, version, accepted, "date"), accepted)
         in_parallel(
             lines.sparkSession,
             partial(reports.upsert, merged, version),

@@ -21,7 +21,8 @@ MAX_COLUMNS = 10_000
 
 
 def _with_lower_case_header(files: DataFrame) -> DataFrame:
-    return with_header(files).withColumn("header", F.transform("header", lambda name: F.lower(name)))
+    lower_case = F.transform("header", lambda name: F.lower(name))
+    return with_header(files).withColumn("header", lower_case)
 
 
 def header_counts(files: DataFrame) -> DataFrame:

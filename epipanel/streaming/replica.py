@@ -26,13 +26,8 @@ def replica_table(warehouse: Warehouse) -> Table:
 
 
 def newer_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The net changes that no stored change has overtaken.
-
-    When the log arrives in order, the files' statistics rule out every stored row unread.
-    """
-    rivals = stored.where(F.col("last_change_id") >= lowest(changes, "change_id")).selectExpr(
-        "id AS rival_id", "last_change_id AS rival_change_id"
-    )
+    """The net changes that no stored change has overtaken."""
+    rivals = stored.selectExpr("id AS rival_id", "last_change_id AS rival_change_id")
     is_overtaken = F.expr("id = rival_id AND last_change_id <= rival_change_id")
     return net_changes(changes).join(rivals, is_overtaken, "left_anti")
 
@@ -54,7 +49,10 @@ def stream_apply_changes(
         replica.replace(_stamped(unchanged(read_country_reports(spark, source_dir))), version=0)
 
     def update(changes: DataFrame, version: int) -> None:
-        replica.upsert(_stamped(newer_changes(replica.read(before=version), changes)), version)
+        # When the log arrives in order, the files' statistics rule out every stored row unread.
+        is_recent = F.col("last_change_id") >= lowest(changes, "change_id")
+        recent = replica.read(before=version, where=is_recent)
+        replica.upsert(_stamped(newer_changes(recent, changes)), version)
 
     changes = stream_source(spark, source_dir, "global_changes", files_per_batch)
     run_stream(changes.drop("changed_at"), warehouse, "apply_changes", update, [replica])

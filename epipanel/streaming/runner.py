@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
 
+# PySpark sets up its callbacks on first use, which two streams must not do at the same time.
+_callback_lock = threading.Lock()
+
 
 def run_stream(
     stream: DataFrame,
@@ -30,9 +34,10 @@ def run_stream(
         for table in tables:
             table.compact_if_due()
 
+    with _callback_lock:
+        writer = stream.writeStream.foreachBatch(handle)
     query = (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode("update")
+        writer.outputMode("update")
         .option("checkpointLocation", warehouse.path(f"checkpoints.{name}"))
         .trigger(availableNow=True)
         .start()
@@ -48,12 +53,14 @@ def lowest(batch: DataFrame, column: str) -> Column:
     return batch.agg(F.min(column)).scalar()
 
 
-def highest(batch: DataFrame, column: str) -> Column:
-    """The batch's greatest value, as a bound that Spark pushes into the scan of a stored table."""
-    return batch.agg(F.max(column)).scalar()
+def in_span_of(batch: DataFrame, day: str, margin: int = 0) -> Column:
+    """Whether a stored row's ``day`` is within ``margin`` days of the span of the batch's."""
+    first = batch.agg(F.date_sub(F.min(day), margin)).scalar()
+    last = batch.agg(F.date_add(F.max(day), margin)).scalar()
+    return F.col(day).between(first, last)
 
 
-def stored_days(stored: DataFrame, batch: DataFrame, entity: str, day: str) -> DataFrame:
-    """The stored rows that share entity and day with the batch, read from its dates only."""
-    in_span = stored.where(F.col(day).between(lowest(batch, day), highest(batch, day)))
-    return in_span.join(batch.select(entity, day).distinct(), [entity, day], "left_semi")
+def stored_days(table: Table, version: int, batch: DataFrame, day: str) -> DataFrame:
+    """The rows stored before ``version`` under the batch's keys, read from its dates only."""
+    in_span = table.read(before=version, where=in_span_of(batch, day))
+    return in_span.join(batch.select(*table.key).distinct(), table.key, "left_semi")

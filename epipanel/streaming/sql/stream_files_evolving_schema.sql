@@ -3,7 +3,8 @@ WITH headers AS (
     SELECT file_id, records, [lower(name) FOR name IN header] AS names FROM split_files
 ), columns AS (
     SELECT file_id, unnest([
-        {'column_name': name, 'filled': len([1 FOR r IN records IF r[list_position(names, name)] <> ''])}
+        {'column_name': name,
+            'filled': len([1 FOR r IN records IF r[list_position(names, name)] <> ''])}
         FOR name IN list_distinct(names) IF name <> ''
     ], recursive := true)
     FROM headers

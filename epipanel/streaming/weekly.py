@@ -54,7 +54,8 @@ def adjust_weeks(
             F.lit(late_rows).alias("late_rows"),
         )
 
-    ledger = union_all([entries(added, 1, 0), entries(withdrawn, -1, 0), entries(late, 0, 1), weeks])
+    changes = [entries(added, 1, 0), entries(withdrawn, -1, 0), entries(late, 0, 1)]
+    ledger = union_all([*changes, weeks])
     totals = ledger.groupBy("continent", "week_start").agg(
         *(F.sum(name).alias(name) for name in _TOTALS)
     )
@@ -75,7 +76,7 @@ def stream_weekly_continent_totals(
 
     def update(reports: DataFrame, version: int) -> None:
         late, on_time = reports.where("is_late"), reports.where("NOT is_late").drop("is_late")
-        known = stored_days(counted.read(before=version), on_time, "country_name", "report_date")
+        known = stored_days(counted, version, on_time, "report_date")
         current = counted.upsert(last_rows(on_time.unionByName(known), _DAY, ["id"]), version)
         weeks.replace(adjust_weeks(weeks.read(before=version), current, known, late), version)
 

@@ -18,7 +18,8 @@ CONTINENTS = ["Africa", "Asia", "Europe", "Oceania", "Asia ", "europe", "", None
 STATES = ["NY", "ny", "Ny", "CA", "TX", "DC", "OH", "PR", "A1234", " WA", ""]
 
 _NUMERALS = ["12", "12.0", "0", "-3", "-0.0", " 37 ", "+18", "2.1e1", "12.5", ".5", "5.", "1E3"]
-_NUMERALS += ["7e30", "1e999", "", " ", "NA", "NaN", "inf", "1,204", "1d", "0x1F", "\t4", "4\n", None]
+_NUMERALS += ["7e30", "1e999", "", " ", "NA", "NaN", "inf", "1,204", "1d", "0x1F"]
+_NUMERALS += ["\t4", "4\n", None]
 _BAD_DATES = ["", None, "2021-02-30", "2021-1-5", "20210105", " 2021-01-05", "2021-01-05T00", "x"]
 
 
@@ -123,24 +124,28 @@ def _feed(rng: random.Random, reports: list[dict]) -> list[dict]:
 
 
 def _files(rng: random.Random) -> list[dict]:
-    names = [*COUNTRY_COLUMNS, "country", "Country", "DATE", " date", '"a,b"', "x.y`z", "", "file_id"]
+    names = [*COUNTRY_COLUMNS, "country", "Country", "DATE", " date"]
+    names += ['"a,b"', "x.y`z", "", "file_id"]
     fields = ["", '""', "7", " 7 ", "Asia", '"Korea, ""South"""', "a\\b", "#1", "é\rè"]
-    contents = [None, "", "﻿", "\n\r\n", "location", ",,\n1,2,3"]
+    contents = [None, "", "\ufeff", "\n\r\n", "location", ",,\n1,2,3"]
     for _ in range(25):
         header = rng.choices(names, k=rng.randrange(1, 25))
         records = [rng.choices(fields, k=rng.randrange(28)) for _ in range(rng.randrange(8))]
         text = rng.choice(["\n", "\r\n"]).join(",".join(line) for line in [header, *records])
-        contents.append(rng.choice(["", "﻿", "\n", "﻿\r\n"]) + text + rng.choice(["", "\n"]))
+        start, end = rng.choice(["", "\ufeff", "\n", "\ufeff\r\n"]), rng.choice(["", "\n"])
+        contents.append(start + text + end)
     return [{"content": content} for content in [*contents, contents[-1]]]
 
 
 def _responses(rng: random.Random) -> list[dict]:
     numbers = [5, 12.0, -7, 0.25, 1e30, "18", " 2e1 ", "N/A", "", True, None, [1], {"death": 1}]
+    bad_dates = [20210230, "2021-03-01", 20210301.0, None]
+    measures = ["positive", "Positive", "death", "inIcuCurrently", "positiveRate"]
     choices = {
         "state": [*STATES, "TOOLONG", None, 12],
-        "date": [20210301, 20210302, "20210303", 20210304, 20210230, "2021-03-01", 20210301.0, None],
+        "date": [20210301, 20210302, "20210303", 20210304, *bad_dates],
         "note": ["two\nlines", {"state": "XX"}],
-        **dict.fromkeys(["positive", "Positive", "death", "inIcuCurrently", "positiveRate"], numbers),
+        **dict.fromkeys(measures, numbers),
     }
     bodies = [None, "", "[]", "[{}]", "<html>", '{"error": true}', '[{"state": "NY"}, 3]', "[null]"]
     for _ in range(30):

@@ -6,6 +6,7 @@ import io
 import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, time, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -121,7 +122,7 @@ def assert_as_defined(result, name: str, source_dir: str) -> None:
 def values(result, *columns: str, by: str | None = None):
     """The columns' values: a dictionary keyed ``by`` another column, or else a sorted list."""
     rows = result.collect()
-    picked = [row[columns[0]] if len(columns) == 1 else tuple(row[c] for c in columns) for row in rows]
+    picked = list(map(itemgetter(*columns), rows))
     if by is None:
         return sorted(picked)
     keyed = {row[by]: value for row, value in zip(rows, picked, strict=True)}

@@ -21,7 +21,7 @@ def outcomes(spark, rows) -> dict[str, tuple]:
         "parents": local_frame(spark, [("a",), ("a",), ("",), ("z",), (None,)], "known string"),
     }
     results = checks.run_checks(tables, {"children": ALL_KINDS, "parents": []})
-    return {result.test: (result.rows_checked, result.failures, result.passed) for result in results}
+    return {one.test: (one.rows_checked, one.failures, one.passed) for one in results}
 
 
 def test_each_kind_counts_its_own_failures(spark):

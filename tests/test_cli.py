@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 
@@ -20,7 +21,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 def test_from_downloads_to_a_query(spark, tmp_path, capsys):
     countries, states = tmp_path / "countries.csv", tmp_path / "states.json"
-    countries.write_text("country,continent,date,total_cases,total_deaths\nAland,Asia,2021-01-04,400,3")
+    header = "country,continent,date,total_cases,total_deaths"
+    countries.write_text(f"{header}\nAland,Asia,2021-01-04,400,3")
     states.write_text(json.dumps([{"state": "NY", "date": 20210131}]))
     sources, warehouse = ["--sources", str(tmp_path / "in")], ["--warehouse", str(tmp_path / "out")]
 
@@ -40,12 +42,20 @@ def test_a_jobs_parameters_are_options(spark, sources, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "series")), "place", "id") == [(1, 4)]
 
 
+def test_a_result_is_shown_in_the_order_asked_for(spark, sources, capsys):
+    rows = [state_report(code, 0, death=n) for code, n in [("AK", 1), ("NY", 9), ("TX", 5)]]
+    command = ["run", "stg_us_state_tracking", "--sources", sources(us_state_tracking=rows)]
+    assert main([*command, "--order-by", "cumulative_deaths DESC NULLS LAST", "--show", "2"]) == 0
+    assert re.findall("[A-Z]{2}(?= )", capsys.readouterr().out.replace("NULL", "")) == ["NY", "TX"]
+
+
 def test_a_switch_and_a_csv_result(spark, sources, tmp_path):
     rows = [state_report("NY", 0, hospitalized_currently=5), state_report("GU", 0)]
     command = ["run", "top_states_by_hospitalized", "--sources", sources(us_state_tracking=rows)]
     output = str(tmp_path / "states")
     assert main([*command, "--unknown-first", "--output", output, "--format", "csv"]) == 0
-    assert values(spark.read.csv(output, header=True), "state", by="place") == {"1": "GU", "2": "NY"}
+    written = spark.read.csv(output, header=True)
+    assert values(written, "state", by="place") == {"1": "GU", "2": "NY"}
 
 
 def test_a_strict_run_with_a_failed_test_exits_with_an_error(spark, sources):

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import csv
 import io
-import json
 import math
 import re
 from datetime import date
@@ -124,10 +123,10 @@ def test_numbers_are_read_exactly_or_not_at_all(spark, texts):
 
 
 def test_dates_must_be_real_days_in_the_one_format(spark):
-    iso = ["2020-02-29", "2021-02-29", "2021-1-5", " 2021-01-05", "2021-01-05\n", "0000-01-01", None]
-    compact = ["20200229", "20210132", "2021011", "2021-01-05", "20210105.0", "00000101", None]
+    iso = ["2020-02-29", "2021-02-29", "2021-1-5", " 2021-01-05", "2021-01-05\n", "0000-01-01"]
+    compact = ["20200229", "20210132", "2021011", "2021-01-05", "20210105.0", "00000101"]
     for parse, texts in [(parsing.parse_iso_date, iso), (parsing.parse_compact_date, compact)]:
-        found = evaluate(spark, parse(F.col("x")), "x string", texts)
+        found = evaluate(spark, parse(F.col("x")), "x string", [*texts, None])
         assert found == [date(2020, 2, 29)] + [None] * 6
 
 
@@ -141,16 +140,17 @@ def test_csv_fields_survive_a_round_trip(spark, records):
 
 
 def test_the_first_line_is_the_first_that_is_not_empty(spark):
-    files = ["﻿\r\n\na,b\r\n1,2", "a\rb", "﻿", "\n﻿a"]
+    files = ["\ufeff\r\n\na,b\r\n1,2", "a\rb", "\ufeff", "\n\ufeffa"]
     first = evaluate(spark, documents.csv_first_line("x"), "x string", files)
     lines = evaluate(spark, documents.csv_lines("x"), "x string", files)
-    assert first == ["a,b", "a\rb", "", "﻿a"]
-    assert lines == [["a,b", "1,2"], ["a\rb"], [], ["﻿a"]]
+    assert first == ["a,b", "a\rb", "", "\ufeffa"]
+    assert lines == [["a,b", "1,2"], ["a\rb"], [], ["\ufeffa"]]
 
 
 def test_only_one_whole_array_of_objects_is_readable(spark):
     readable = ["[]", " [{}]\n", '[{"a": [1, {"b": null}]}, {"seal": {"c": 1}}]']
-    unreadable = [None, "", "null", "{}", "[1]", "[null]", "[[]]", '[""]', "[{}", "[{}] x", "[{}],[{}]"]
+    unreadable = [None, "", "null", "{}", "[1]", "[null]", "[[]]", '[""]']
+    unreadable += ["[{}", "[{}] x", "[{}],[{}]"]
     unreadable += ["[{}]]", "[{},]", "[{'a': 1}]", '[{"a": NaN}]', '[{"a": 01}]', '[{"a": "\n"}]']
     found = evaluate(spark, documents.is_json_object_array("x"), "x string", readable + unreadable)
     assert found == [True] * len(readable) + [False] * len(unreadable)

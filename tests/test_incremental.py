@@ -60,7 +60,8 @@ def test_the_table_can_be_seen_at_any_past_instant(spark, sources):
         {"op": op, "row_id": 1, "changed_at": datetime(2023, 2, n), "new_row": {"new_cases": n}}
         for n, op in enumerate("UDI", 2)
     ]
-    source_dir = sources(global_epidemiology=[report("Aland", 0, new_cases=1)], global_changes=changes)
+    snapshot = [report("Aland", 0, new_cases=1)]
+    source_dir = sources(global_epidemiology=snapshot, global_changes=changes)
     instants = [datetime(2023, 2, n) for n in (1, 2, 3, 4)]
     seen = [values(bronze_as_of(spark, source_dir, as_of=at), "new_cases") for at in instants]
     assert seen == [[1], [2], [], [4]]

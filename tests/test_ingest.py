@@ -78,7 +78,8 @@ def test_columns_of_a_file_are_found_by_its_own_header(spark, sources, warehouse
     extract_global_files(spark, sources(global_files=[{"content": "location\nOld"}]), warehouse)
     files = [{"content": content} for content in contents]
     extract_global_files(spark, sources(global_files=files), warehouse)
-    saved = read_csv(spark, warehouse.files("raw.country_extract").latest(), ["location", "continent"])
+    path = warehouse.files("raw.country_extract").latest()
+    saved = read_csv(spark, path, ["location", "continent"])
     expected = {"Aland": "Europe", 'Bland, "North"': "Asia", "Cland": None}
     assert values(saved, "continent", by="location") == expected
 
@@ -110,7 +111,8 @@ def test_publishing_twice_leaves_one_copy_without_technical_columns(spark, sourc
     )
     for _ in range(2):
         publish_bronze(spark, source_dir, warehouse)
-    shapes = {name: (rows.count(), len(rows.columns)) for name, rows in read_bronze(warehouse).items()}
+    bronze = read_bronze(warehouse)
+    shapes = {name: (rows.count(), len(rows.columns)) for name, rows in bronze.items()}
     assert shapes == {
         "global_epidemiology": (2, 14),
         "us_state_tracking": (1, 11),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import logging
 import random
 
 import numpy as np
@@ -65,7 +64,10 @@ def test_deaths_are_predicted_for_later_months(spark, large_sample_dir):
     assert ((rows.split == "train") == (rows.month < "2021-10")).all()
     assert np.allclose(rows.label, np.log1p(rows.next_deaths_per_million))
     assert_as_good_as_least_squares(
-        rows, np.log1p(rows.cases_per_million), np.log1p(rows.deaths_per_million), rows.vaccinated_pct
+        rows,
+        np.log1p(rows.cases_per_million),
+        np.log1p(rows.deaths_per_million),
+        rows.vaccinated_pct,
     )
 
 
@@ -83,11 +85,12 @@ def test_severe_peaks_are_foreseen_better_than_by_growth_or_chance(spark, large_
 
 
 def country(name: str, age: int, deaths: int) -> dict:
-    return report(name, 0, median_age=age, total_deaths=deaths, gdp_per_capita=900, population=10**6)
+    alike = {"gdp_per_capita": 900, "population": 10**6}
+    return report(name, 0, median_age=age, total_deaths=deaths, **alike)
 
 
 def test_held_out_labels_change_no_prediction_and_the_saved_model_scores_alike(
-    spark, sources, warehouse, caplog
+    spark, sources, warehouse
 ):
     names = [f"Land {number}" for number in range(20)]
 
@@ -100,9 +103,9 @@ def test_held_out_labels_change_no_prediction_and_the_saved_model_scores_alike(
         scored = predictions.learn_mortality_from_demographics(spark, source_dir, warehouse)
         return values(scored, "prediction", by="country_name")
 
-    with caplog.at_level(logging.INFO, "epipanel"):
-        assert predicted(1) == pytest.approx(predicted(99_999), abs=1e-6)
-    assert "root mean squared error" in caplog.text
+    assert predicted(1) == pytest.approx(predicted(99_999), abs=1e-6)
+    held_out = sum(split_of(name) == "test" for name in names)
+    assert values(warehouse.table("audit.model_errors").read(), "test_rows") == [held_out] * 2
     schema = "gdp_per_capita double, median_age double, population bigint"
     later = predictions.MORTALITY.score(local_frame(spark, [(900, 25, 10**6)], schema), warehouse)
     assert values(later, "prediction") == pytest.approx([25 * np.log(2)], abs=1e-4)
@@ -164,7 +167,8 @@ def quarterly_profiles(source_dir: str) -> pd.DataFrame:
     days = defined_frame("country_days", source_dir)
     days["quarter"] = [4 * (day.year - 2020) + (day.month - 1) // 3 for day in days.report_date]
     days["cases"] = days.new_cases.fillna(0).clip(lower=0)
-    means = days.pivot_table("cases", "country_name", "quarter").reindex(columns=range(12)).fillna(0)
+    quarters = days.pivot_table("cases", "country_name", "quarter")
+    means = quarters.reindex(columns=range(12)).fillna(0)
     return means.div(means.sum(axis=1), axis=0).dropna()
 
 

@@ -90,7 +90,8 @@ def test_a_pooled_rate_weighs_cases_and_a_country_counts_in_one_continent(staged
         report("Large", 0, total_cases=900, total_deaths=9),
     ]
     summary = outcomes.continent_summary(dimensions.country_profiles(staged(rows)))
-    assert values(summary, "continent", "num_countries", "continent_cfr_pct") == [("Europe", 2, 1.9)]
+    found = values(summary, "num_countries", "continent_cfr_pct", by="continent")
+    assert found == {"Europe": (2, 1.9)}
 
 
 def test_vaccination_impact_needs_days_on_both_sides_of_the_threshold(staged):

@@ -28,7 +28,7 @@ SIZE = 30_000
 
 @pytest.fixture(scope="module")
 def rows():
-    """A third lie on one day of one key, and half have the same score. Null is a crowded key too."""
+    """A third lie on one day of one key, and half have the same score. Null is crowded too."""
     rng = random.Random(1)
 
     def row(number: int) -> tuple:
@@ -168,7 +168,8 @@ def test_last_rows_are_numbered_backwards(table, rows):
 
 def test_top_rows_are_numbered_in_order(table, rows):
     highest = sorted((row[0] for row in rows), reverse=True)[:3]
-    assert values(top_rows(table, [F.desc("id")], 3), "id", by="place") == dict(enumerate(highest, 1))
+    top = top_rows(table, [F.desc("id")], 3)
+    assert values(top, "id", by="place") == dict(enumerate(highest, 1))
 
 
 def test_peaks_and_distinct_days(table, rows):

@@ -43,7 +43,8 @@ def test_daily_rows_are_read_and_shuffled_once(staged, model):
 
 
 @pytest.mark.parametrize(
-    "analysis", [attribute_versions, monthly_features, reporting.fill_calendar, timing.country_waves]
+    "analysis",
+    [attribute_versions, monthly_features, reporting.fill_calendar, timing.country_waves],
 )
 def test_work_within_a_country_shares_the_shuffle_that_drops_repeats(spark, awkward_dir, analysis):
     assert shuffles(analysis(staging.read_country_days(spark, awkward_dir))) == 1

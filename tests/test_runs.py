@@ -22,7 +22,8 @@ def built(spark, awkward_dir, tmp_path_factory):
 def test_models_are_listed_after_all_that_they_need():
     known = {"global_epidemiology", "us_state_tracking", "country_summary"}
     for model in MODELS:
-        assert {*model.inputs, *(check.parent[0] for check in model.checks if check.parent)} <= known
+        parents = {check.parent[0] for check in model.checks if check.parent}
+        assert {*model.inputs, *parents} <= known
         known.add(model.name)
 
 
@@ -53,8 +54,11 @@ def test_the_dictionary_builds_missing_marts(spark, empty_dir):
 
 
 def test_a_failed_test_keeps_bad_rows_out_of_dependent_marts(spark, sources, warehouse):
-    good = sources(global_epidemiology=[report("Aland", 0)], us_state_tracking=[state_report("NY", 0)])
-    assert set(values(gated_model_build(spark, good, warehouse, strict=True), "status")) == {"passed"}
+    good = sources(
+        global_epidemiology=[report("Aland", 0)], us_state_tracking=[state_report("NY", 0)]
+    )
+    outcome = gated_model_build(spark, good, warehouse, strict=True)
+    assert set(values(outcome, "status")) == {"passed"}
     assert spark.table("test_audit.test_results").count() == 48
 
     bad = sources(

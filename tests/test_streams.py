@@ -112,7 +112,8 @@ def test_a_revision_moves_a_report_and_a_late_one_is_only_counted(spark, warehou
     deliver("global_epidemiology", [report("Aland", 6, id=1, new_cases=5, continent="Asia")])
     deliver("global_epidemiology", [report("Aland", 6, id=2, new_cases=7)])
     late = report("Aland", 6, id=3, new_cases=9, created_at=closed)
-    weeks = stream_weekly_continent_totals(spark, deliver("global_epidemiology", [late]), warehouse, 1)
+    source_dir = deliver("global_epidemiology", [late])
+    weeks = stream_weekly_continent_totals(spark, source_dir, warehouse, files_per_batch=1)
     assert weeks.collect() == [("Europe", day(0), 1, 7, 0, 1)]
 
 

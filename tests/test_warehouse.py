@@ -13,7 +13,7 @@ from epipanel.operators.frames import local_frame
 from epipanel.scratch import materialize, shared_folder
 from epipanel.session import in_parallel
 from epipanel.sources.warehouse import Warehouse
-from tests.support import values
+from tests.support import physical_plan, values
 
 SCHEMA = "name string, amount bigint"
 
@@ -53,7 +53,8 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced_by_them(plain, amou
 
 def test_a_write_that_fails_halfway_changes_nothing(spark, plain, amounts):
     plain.replace(amounts(("a", 1)))
-    doomed = spark.range(8).selectExpr("'b' AS name", "if(id < 7, id, raise_error('lost')) AS amount")
+    last_row_fails = "if(id < 7, id, raise_error('lost')) AS amount"
+    doomed = spark.range(8).selectExpr("'b' AS name", last_row_fails)
     with pytest.raises(SparkRuntimeException):
         plain.replace(doomed)
     assert content(plain.read()) == {"a": 1}
@@ -81,6 +82,15 @@ def test_upserts_replace_rows_by_key_and_null_is_a_key(keyed, amounts):
     assert content(keyed.read(before=2)) == {"a": 1, "b": 2, None: 2}
 
 
+def test_a_condition_on_the_key_reaches_every_file(keyed, amounts):
+    for amount in (1, 2, 3):
+        keyed.upsert(amounts(("a", amount), ("b", amount)))
+    part = keyed.read(where=F.col("name") > "a")
+    assert content(part) == {"b": 3}
+    scans = [step for step in physical_plan(part).splitlines() if "FileScan" in step]
+    assert scans and all("GreaterThan(name,a)" in scan for scan in scans)
+
+
 def test_a_table_takes_either_appends_or_upserts(plain, keyed, amounts):
     with pytest.raises(ValueError):
         plain.upsert(amounts())
