@@ -75,7 +75,8 @@ def deaths_around_threshold(
 
     Days count if they have a figure of deaths and a population.
     """
-    week = F.floor(F.date_diff("report_date", threshold_date(threshold_pct)) / 7).cast("int")
+    reached = threshold_date(threshold_pct, Window.partitionBy("country_name"))
+    week = F.floor(F.date_diff("report_date", reached) / 7).cast("int")
     deaths, person_days = F.sum("new_deaths"), F.sum("population")
     counted = (
         days.withColumn("week", week)

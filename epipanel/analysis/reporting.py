@@ -9,7 +9,7 @@ from epipanel.functions.dates import month_start, year_month
 from epipanel.functions.numbers import floor_at_zero
 from epipanel.models.dimensions import LAST_CALENDAR_DAY, country_profiles, date_dimension
 from epipanel.models.staging import read_country_days, read_staged_countries, trusted_reports
-from epipanel.operators.skew import reduce_within
+from epipanel.operators.skew import thin_crowded
 from epipanel.sources.tables import read_country_reports
 
 _CARRIED_FORWARD = ("total_cases", "total_deaths", "vaccinated_pct")
@@ -54,7 +54,7 @@ def fill_calendar(days: DataFrame) -> DataFrame:
 def silent_stretches(trusted: DataFrame) -> DataFrame:
     """The runs of days without a case count between two days that have one."""
     counted = trusted.where(F.isnotnull("new_cases")).select("country_name", "report_date")
-    days = reduce_within(counted, "country_name", lambda rows: rows.distinct())
+    days = thin_crowded(counted, "country_name", lambda rows: rows.distinct())
     before = F.lag("report_date").over(Window.partitionBy("country_name").orderBy("report_date"))
     gaps = days.withColumn("before", before).selectExpr(
         "country_name",

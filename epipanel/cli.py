@@ -1,4 +1,4 @@
-"""The command line: list the jobs, import downloads, run a job or query the marts."""
+"""The command line: list the jobs, import downloads, run a job or query a warehouse."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from epipanel.ingest.downloads import import_country_csv, import_state_json
 from epipanel.jobs import JOB_GROUPS, JOBS, Job
-from epipanel.plans.build import DataTestsFailed, attach_marts
+from epipanel.plans.build import DataTestsFailed
+from epipanel.plans.refresh import attach_published
 from epipanel.session import create_session
 from epipanel.sources.warehouse import Warehouse
 
@@ -64,9 +65,9 @@ def _run_job(arguments: argparse.Namespace) -> None:
     _deliver(job(spark, arguments.sources, **options), arguments)
 
 
-def _query_marts(arguments: argparse.Namespace) -> None:
+def _query_warehouse(arguments: argparse.Namespace) -> None:
     spark = create_session()
-    attach_marts(Warehouse(spark, arguments.warehouse))
+    attach_published(Warehouse(spark, arguments.warehouse))
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -115,8 +116,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_job_options(jobs.add_parser(name, parents=[result], description=job.__doc__), job)
 
-    query = commands.add_parser("sql", parents=[result], help="query a warehouse's marts")
-    query.set_defaults(action=_query_marts)
+    query = commands.add_parser("sql", parents=[result], help="query bronze tables and marts")
+    query.set_defaults(action=_query_warehouse)
     query.add_argument("statement", help="Spark SQL over tables such as marts.dim_country")
     query.add_argument("--warehouse", required=True, metavar="FOLDER")
     return parser

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.operators.frames import with_column_once
@@ -21,6 +21,7 @@ MAX_RANGES = 25_000
 _MAX_SAMPLED = 1_000_000
 
 _RANGES_PER_CORE = 4
+_FINEST_SPLIT = 32
 _SAMPLED_PER_RANGE = 256
 
 
@@ -70,6 +71,13 @@ def fix_bounds(rows: DataFrame, arrays: Mapping[str, Column], capacity: int) ->
     return {name: Bounds(stored.select(name).scalar(), capacity) for name in arrays}
 
 
+def _number_of_ranges(spark: SparkSession, size: int) -> int:
+    """One range per task's worth of rows, or up to ``_FINEST_SPLIT`` if cores would be idle."""
+    tasks = size / task_rows(spark)
+    busy_cores = _RANGES_PER_CORE * spark.sparkContext.defaultParallelism
+    return math.ceil(min(max(tasks, busy_cores), _FINEST_SPLIT * tasks, MAX_RANGES))
+
+
 def sample_bounds(
     rows: DataFrame, values: Mapping[str, Column], size: int, margin: int = 0
 ) -> dict[str, Bounds]:
@@ -78,9 +86,8 @@ def sample_bounds(
     With a ``margin``, bounds come in pairs that lie this many sampled rows apart. If the values
     are unique, at least as many rows are then above a pair's first bound and not above its second.
     """
-    spark, size = rows.sparkSession, max(size, 1)
-    fewest = _RANGES_PER_CORE * spark.sparkContext.defaultParallelism
-    ranges = min(max(size // task_rows(spark), fewest), MAX_RANGES)
+    size = max(size, 1)
+    ranges = _number_of_ranges(rows.sparkSession, size)
     sampled = min(ranges * _SAMPLED_PER_RANGE, _MAX_SAMPLED, size)
     spacing = max(sampled // ranges, margin + 1)
 

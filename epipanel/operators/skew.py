@@ -48,18 +48,14 @@ def is_among(key: str, values: Collection[Any]) -> Column:
     return column.isNull() | listed if None in values else column.isNotNull() & listed
 
 
-def reduce_within(
-    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Apply ``reduce`` and leave the result partitioned by ``key``.
+def thin_crowded(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Make it safe to partition by ``key``, by applying ``reduce`` to the crowded keys' rows.
 
-    ``reduce`` must keep the columns, leave a bounded number of rows per key, such as one per day,
-    and change nothing when applied twice. Crowded keys are reduced before they are brought
-    together. All other rows are shuffled once, for ``reduce`` and for every later window or
-    aggregation within the key.
+    ``reduce`` must keep the columns and leave a bounded number of rows per key, such as one a day.
+    All other rows pass unshuffled, so what follows must give the same result for either form.
     """
     crowded = crowded_keys(rows, key)
-    if crowded:
-        is_crowded = is_among(key, crowded)
-        rows = rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
-    return reduce(rows.repartition(key))
+    if not crowded:
+        return rows
+    is_crowded = is_among(key, crowded)
+    return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))

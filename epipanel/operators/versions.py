@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.operators.skew import reduce_within
+from epipanel.operators.skew import thin_crowded
 
 
 def last_rows(
@@ -34,4 +35,5 @@ def latest_per_day(rows: DataFrame, entity: str, day: str, version: str = "id")
     An entity then has at most one row per calendar day, so windows over it are safe and they
     reuse this partitioning.
     """
-    return reduce_within(rows, entity, lambda part: last_rows(part, [entity, day], [version]))
+    latest = partial(last_rows, key=[entity, day], order=[version])
+    return latest(thin_crowded(rows, entity, latest).repartition(entity))

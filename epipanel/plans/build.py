@@ -97,12 +97,6 @@ def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
     return dict(zip(readers, in_parallel(warehouse.spark, *readers.values()), strict=True))
 
 
-def attach_marts(warehouse: Warehouse) -> None:
-    """Offer the built marts to SQL in a session whose catalog does not know them yet."""
-    for name, rows in read_marts(warehouse).items():
-        warehouse.register(f"{MARTS}.{name}", rows.schema)
-
-
 def check_models(built: Mapping[str, Built], models: Sequence[Model] = MODELS) -> list[CheckResult]:
     """Run the declared tests of ``models`` on their built rows."""
     tables = {name: model.rows for name, model in built.items()}

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.analysis.leaders import most_deaths
-from epipanel.ingest.bronze import copy_to_bronze, read_bronze
+from epipanel.ingest.bronze import BRONZE_TABLES, copy_to_bronze, read_bronze
 from epipanel.ingest.country_feed import country_quarantine, country_table, load_country_lines
 from epipanel.ingest.state_feed import (
     RECORD_ORDER,
@@ -25,7 +25,7 @@ from epipanel.ingest.state_feed import (
 from epipanel.ingest.summary import replace_summary, summary_table
 from epipanel.models.scores import SCORECARD_WEIGHTS
 from epipanel.plans.build import Built, build_models, check_models, read_marts, record_tests
-from epipanel.plans.models import MART_MODELS, VIEW_MODELS
+from epipanel.plans.models import MART_MODELS, MARTS, VIEW_MODELS
 from epipanel.quality.profiles import operational_extents
 from epipanel.session import in_parallel
 from epipanel.sources.schemas import ddl
@@ -95,6 +95,13 @@ def check_stage(warehouse: Warehouse, strict: bool = False) -> None:
     record_tests(check_models(built), warehouse, strict)
 
 
+def attach_published(warehouse: Warehouse) -> None:
+    """Offer bronze, the marts and the test results to SQL in a session with a new catalog."""
+    names = [f"bronze.{name}" for name in BRONZE_TABLES]
+    names += [*(f"{MARTS}.{model.name}" for model in MART_MODELS), "audit.test_results"]
+    in_parallel(warehouse.spark, *(partial(warehouse.attach, name) for name in names))
+
+
 def describe_operational_tables(warehouse: Warehouse) -> DataFrame:
     """The size and span of each written table, and how many of its rows were rejected."""
     rejected = {

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.functions.parsing import parse_double, parse_measure
+from epipanel.functions.parsing import parse_double, parse_whole
 from epipanel.ingest.country_feed import accepted_lines, broken_constraints, country_lines
 from epipanel.ingest.extract import HEADER_FALLBACKS, with_header
 from epipanel.models.dimensions import FIRST_CALENDAR_DAY, LAST_CALENDAR_DAY
@@ -14,15 +14,21 @@ from epipanel.operators.sizing import on_all_cores
 from epipanel.sources.schemas import COUNTRY_COLUMNS, COUNTRY_MEASURES, DAILY_COUNTS
 from epipanel.sources.tables import read_source
 
+# Nearly all fields are spelled like this. They can break no rule, so they need not be parsed.
+_USUAL_COUNT = r"^[0-9]{1,18}+(?:\.0)?+\z"
+_USUAL_RATE = r"^[0-9]{1,18}+(?:\.[0-9]++)?+\z"
+
 
 def _broken_measure_rule() -> Column:
-    """The rule that the non-blank ``value`` of the measure ``column_name`` breaks, else null."""
-    name = F.col("column_name")
+    """The rule that the ``value`` of the measure ``column_name`` breaks, else null."""
+    name, value = F.col("column_name"), F.col("value")
     is_count = name.isin([field for field, kind in COUNTRY_MEASURES.items() if kind == "bigint"])
+    is_usual = F.when(is_count, value.rlike(_USUAL_COUNT)).otherwise(value.rlike(_USUAL_RATE))
     return (
-        F.when(parse_double("value").isNull(), "not_a_number")
-        .when(is_count & parse_measure("value", "bigint").isNull(), "not_whole")
-        .when(name.isin(*DAILY_COUNTS) & (F.col("value").try_cast("double") < 0), "negative")
+        F.when(value.isNull() | is_usual | (F.trim(value) == ""), None)
+        .when(parse_double("value").isNull(), "not_a_number")
+        .when(is_count & parse_whole("value").isNull(), "not_whole")
+        .when(name.isin(*DAILY_COUNTS) & (value.try_cast("double") < 0), "negative")
     )
 
 
@@ -36,9 +42,7 @@ def rule_violations(lines: DataFrame) -> DataFrame:
     fields = on_all_cores(country_lines(lines), "line_id").select(
         "line_id", stacked.alias("column_name", "value", "rule", "blocks_load")
     )
-    rule = F.when(F.col("blocks_load"), F.col("rule")).when(
-        F.trim("value") != "", _broken_measure_rule()
-    )
+    rule = F.when(F.col("blocks_load"), F.col("rule")).otherwise(_broken_measure_rule())
     judged = fields.select("line_id", "column_name", rule.alias("rule"), "value", "blocks_load")
     return judged.where(F.isnotnull("rule"))
 

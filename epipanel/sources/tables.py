@@ -1,10 +1,15 @@
-"""Read the source tables, which lie in one folder as ``<name>.parquet`` files or directories."""
+"""Read the source tables, which lie in one folder as ``<name>.parquet`` files or directories.
+
+A warehouse that the feeds have been loaded into can serve as such a folder for batch jobs on the
+two operational tables.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.sources.schemas import SOURCE_TABLES, ddl
+from epipanel.sources.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 2**40
 
@@ -20,14 +25,19 @@ def create_source(rows: DataFrame, source_dir: str, name: str) -> DataFrame:
     return read_source(rows.sparkSession, source_dir, name)
 
 
+def _read_operational(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    loaded = Warehouse(spark, source_dir).table(f"operational.{name}", ddl(SOURCE_TABLES[name]))
+    return loaded.read() if loaded.exists() else read_source(spark, source_dir, name)
+
+
 def read_country_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The operational table of daily country reports."""
-    return read_source(spark, source_dir, "global_epidemiology")
+    return _read_operational(spark, source_dir, "global_epidemiology")
 
 
 def read_state_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     """The operational table of daily state reports."""
-    return read_source(spark, source_dir, "us_state_tracking")
+    return _read_operational(spark, source_dir, "us_state_tracking")
 
 
 def stream_source(

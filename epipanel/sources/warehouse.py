@@ -46,11 +46,16 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and point the catalog at it, so that SQL users see the new rows."""
         stored = self.table(name).replace(rows)
-        self.register(name, stored.schema)
+        self._register(name, stored.schema)
         return stored
 
-    def register(self, name: str, schema: StructType) -> None:
-        """Point the catalog at the newest rows of a published table."""
+    def attach(self, name: str) -> None:
+        """Enter a table into the catalog, if an earlier session has published it."""
+        table = self.table(name)
+        if table.exists():
+            self._register(name, table.read().schema)
+
+    def _register(self, name: str, schema: StructType) -> None:
         location = self.files(name).latest()
         with _catalog_lock:
             self._point_catalog(name, location, schema)

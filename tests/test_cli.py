@@ -33,6 +33,8 @@ def test_from_downloads_to_a_query(spark, tmp_path, capsys):
     capsys.readouterr()
     assert main(["sql", "SELECT case_fatality_rate_pct FROM marts.dim_country", *warehouse]) == 0
     assert "0.75" in capsys.readouterr().out
+    assert main(["run", "top_locations_by_deaths", "--sources", str(tmp_path / "out")]) == 0
+    assert "Aland" in capsys.readouterr().out
 
 
 def test_a_jobs_parameters_are_options(spark, sources, tmp_path):
