@@ -6,6 +6,7 @@ a row falls in the same range in every pass and after every retry.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
