@@ -91,11 +91,13 @@ def with_ranks_by_range(
     ``rows`` are read more than once, so they should come straight from storage.
     """
     bounds = sample_bounds(rows, measures, rows.count())
-    ranked = rows
-    for name, value in measures.items():
-        cells = bounds[name].with_range(rows, "_range", value)
-        placed = bounds[name].with_range(ranked, "_range", value).withColumn("_value", value)
-        ranked = _with_standing(placed, name, key, within, _range_offsets(cells, value, within))
+    ranked = rows.withColumns(dict(measures))
+    for name in measures:
+        ranked = bounds[name].with_range(ranked, _range_column(name), F.col(name))
+    offsets = materialize(_range_offsets(ranked, list(measures), within), "offsets")
+    for name in measures:
+        own_offsets = broadcast_if_small(offsets.where(F.col("_measure") == name))
+        ranked = _with_standing(ranked, name, key, within, own_offsets)
     return ranked
 
 
@@ -105,44 +107,51 @@ def _standing(below: Column, ties: Column, total: Column, known: Column) -> Colu
     )
 
 
+def _range_column(measure: str) -> str:
+    return f"_range_of_{measure}"
+
+
+def _range_offsets(placed: DataFrame, measures: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Per measure, group and range: its rows, those in lower ranges and those in the group."""
+    cells = ", ".join(f"'{name}', {_range_column(name)}, isnotnull({name})" for name in measures)
+    counts = (
+        placed.selectExpr(*within, f"stack({len(measures)}, {cells}) AS (_measure, _range, _known)")
+        .groupBy("_measure", *within, "_range")
+        .agg(F.count("*").alias("_size"), F.count_if("_known").alias("_known"))
+    )
+    # A group has at most two ranges per bound, and MAX_RANGES limits the bounds.
+    ordered = Window.partitionBy("_measure", *within).orderBy("_range")
+    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return counts.select(
+        "_measure",
+        F.struct(*within, "_range").alias("_cell"),
+        "_size",
+        (F.sum("_size").over(ordered) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(group).alias("_total"),
+        F.sum("_known").over(group).alias("_known"),
+    )
+
+
 def _with_standing(
     placed: DataFrame, name: str, key: Sequence[str], within: Sequence[str], offsets: DataFrame
 ) -> DataFrame:
-    """Rank each ``_value`` within its ``_range``, and add the rows of the lower ranges."""
+    """Replace the measure by its rank within its range plus the rows of the lower ranges."""
+    number, smaller = F.col(_range_column(name)), F.col("_smaller")
     # A frequent value's rows all rank alike, so they need not meet in one task.
-    all_tie = holds_one_value(F.col("_range"))
+    all_tie = holds_one_value(number)
     salt = F.when(all_tie, F.pmod(F.hash(*key), F.lit(MAX_RANGES))).otherwise(0)
-    ordered = Window.partitionBy("_range", *within, "_salt").orderBy("_value")
-    smaller = F.col("_smaller")
+    ordered = Window.partitionBy(number, *within, "_salt").orderBy(name)
+    counts = {"_smaller": F.rank().over(ordered) - 1, "_not_greater": F.count("*").over(ordered)}
     ties = F.when(all_tie, F.col("_size")).otherwise(F.col("_not_greater") - smaller)
     standing = _standing(F.col("_offset") + smaller, ties, F.col("_total"), F.col("_known"))
-    counts = {"_smaller": F.rank().over(ordered) - 1, "_not_greater": F.count("*").over(ordered)}
     return (
         placed.withColumn("_salt", salt)
         .withColumns(counts)
-        .withColumn("_cell", F.struct(*within, "_range"))
+        .withColumn("_cell", F.struct(*within, number.alias("_range")))
         .join(offsets, "_cell", "left")
         .withColumn(name, standing)
-        .drop("_range", "_value", "_salt", *counts, *offsets.columns)
-    )
-
-
-def _range_offsets(cells: DataFrame, value: Column, within: Sequence[str]) -> DataFrame:
-    """Per group and range: its rows, those in lower ranges and those in the whole group."""
-    counts = cells.groupBy(*within, "_range").agg(
-        F.count("*").alias("_size"), F.count(value).alias("_known")
-    )
-    # A group has at most two ranges per bound, and MAX_RANGES limits the bounds.
-    ordered = Window.partitionBy(*within).orderBy("_range")
-    group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = counts.select(
-        F.struct(*within, "_range").alias("_cell"),
-        "_size",
-        (F.sum("_size").over(ordered) - F.col("_size")).alias("_offset"),
-        F.sum("_size").over(group).alias("_total"),
-        F.sum("_known").over(group).alias("_known"),
+        .drop(_range_column(name), "_salt", *counts, *offsets.columns)
     )
-    return broadcast_if_small(materialize(offsets, "offsets")) if within else F.broadcast(offsets)
 
 
 def with_row_numbers(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:

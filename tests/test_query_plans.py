@@ -75,8 +75,7 @@ def test_the_latest_rows_are_picked_before_the_shuffle(spark, awkward_dir):
 
 def test_many_countries_are_never_ranked_in_one_task(staged, tiny_tasks):
     plan = physical_plan(scores.vulnerability_index(dimensions.country_profiles(staged)))
-    gathered = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
-    assert gathered and all("HashAggregate(keys=[_range" in step for step in gathered)
+    assert "Window" in plan and "SinglePartition" not in plan
 
 
 def test_feed_lines_are_typed_in_the_jvm_without_a_shuffle(spark, awkward_dir):
