@@ -22,7 +22,7 @@ from epipanel.ingest import bronze, country_feed, extract, state_feed, summary
 from epipanel.learning import clustering, features, panel_effect, predictions
 from epipanel.models import daily, dimensions, outcomes, scores, staging, states, vaccination, waves
 from epipanel.plans import build, dictionary, refresh
-from epipanel.quality import audits, downloads, monitors, profiles
+from epipanel.quality import audits, consistency, downloads, monitors, profiles
 from epipanel.streaming import alerts, feed, live_summary, raw_files, replica, state_deltas, weekly
 
 Job = Callable[..., DataFrame]
@@ -75,6 +75,9 @@ JOB_GROUPS: dict[str, list[Job]] = {
         audits.repeated_day_report,
         audits.cumulative_counter_audit,
         audits.country_summary_crosscheck,
+        consistency.location_name_variants,
+        consistency.daily_count_reconciliation,
+        consistency.report_revisions,
         monitors.source_freshness,
         monitors.load_drift_monitor,
     ],

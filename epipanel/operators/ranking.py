@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epipanel.operators.ranges import MAX_RANGES, holds_one_value, sample_bounds
+from epipanel.operators.ranges import holds_one_value, sample_bounds
 from epipanel.operators.sizing import broadcast_if_small, is_small
 from epipanel.scratch import materialize, materialize_if_large
 
@@ -97,7 +97,8 @@ def with_ranks_by_range(
     offsets = materialize(_range_offsets(ranked, list(measures), within), "offsets")
     for name in measures:
         own_offsets = broadcast_if_small(offsets.where(F.col("_measure") == name))
-        ranked = _with_standing(ranked, name, key, within, own_offsets)
+        salt = F.pmod(F.hash(*key), F.lit(bounds[name].capacity))
+        ranked = _with_standing(ranked, name, within, salt, own_offsets)
     return ranked
 
 
@@ -119,7 +120,7 @@ def _range_offsets(placed: DataFrame, measures: Sequence[str], within: Sequence[
         .groupBy("_measure", *within, "_range")
         .agg(F.count("*").alias("_size"), F.count_if("_known").alias("_known"))
     )
-    # A group has at most two ranges per bound, and MAX_RANGES limits the bounds.
+    # A group has at most two ranges per bound, and the number of bounds is limited.
     ordered = Window.partitionBy("_measure", *within).orderBy("_range")
     group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.select(
@@ -133,19 +134,18 @@ def _range_offsets(placed: DataFrame, measures: Sequence[str], within: Sequence[
 
 
 def _with_standing(
-    placed: DataFrame, name: str, key: Sequence[str], within: Sequence[str], offsets: DataFrame
+    placed: DataFrame, name: str, within: Sequence[str], salt: Column, offsets: DataFrame
 ) -> DataFrame:
     """Replace the measure by its rank within its range plus the rows of the lower ranges."""
     number, smaller = F.col(_range_column(name)), F.col("_smaller")
     # A frequent value's rows all rank alike, so they need not meet in one task.
     all_tie = holds_one_value(number)
-    salt = F.when(all_tie, F.pmod(F.hash(*key), F.lit(MAX_RANGES))).otherwise(0)
     ordered = Window.partitionBy(number, *within, "_salt").orderBy(name)
     counts = {"_smaller": F.rank().over(ordered) - 1, "_not_greater": F.count("*").over(ordered)}
     ties = F.when(all_tie, F.col("_size")).otherwise(F.col("_not_greater") - smaller)
     standing = _standing(F.col("_offset") + smaller, ties, F.col("_total"), F.col("_known"))
     return (
-        placed.withColumn("_salt", salt)
+        placed.withColumn("_salt", F.when(all_tie, salt).otherwise(0))
         .withColumns(counts)
         .withColumn("_cell", F.struct(*within, number.alias("_range")))
         .join(offsets, "_cell", "left")
