@@ -109,13 +109,14 @@ def load_country_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The line number serves as the row id: it is unique, and higher for a later version of a day.
     """
-    landed = land_country_lines(lines, warehouse)
-    stamps = {"id": F.col("line_id"), "created_at": F.localtimestamp()}
-    stored, _ = in_parallel(
-        warehouse.spark,
-        partial(country_table(warehouse).replace, accepted_lines(landed).withColumns(stamps)),
-        partial(country_quarantine(warehouse).replace, rejected_lines(landed)),
-    )
+
+    def store() -> DataFrame:
+        accepted = accepted_lines(land_country_lines(lines, warehouse))
+        stamps = {"id": F.col("line_id"), "created_at": F.localtimestamp()}
+        return country_table(warehouse).replace(accepted.withColumns(stamps))
+
+    set_aside = partial(country_quarantine(warehouse).replace, rejected_lines(lines))
+    stored, _ = in_parallel(warehouse.spark, store, set_aside)
     return stored
 
 

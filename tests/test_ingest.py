@@ -7,7 +7,9 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import Counter
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -18,7 +20,8 @@ from epipanel.ingest.downloads import import_country_csv, import_state_json
 from epipanel.ingest.extract import extract_global_files, extract_state_responses
 from epipanel.ingest.state_feed import load_state_feed, state_quarantine, state_table
 from epipanel.ingest.summary import rebuild_country_summary, summary_table
-from epipanel.sources.files import read_csv, read_json_responses
+from epipanel.operators.frames import local_frame
+from epipanel.sources.files import read_csv, read_json_responses, write_csv
 from tests.support import feed_line, report, setting, state_report, values
 
 
@@ -26,6 +29,16 @@ def response(*records: dict) -> dict:
     return {"body": json.dumps(records)}
 
 
+def test_any_text_survives_the_raw_csv_files(spark, tmp_path):
+    characters = 'a",\\ \t\r\n\0#\x1a\ufeff\u2028\uffff'
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)]
+    rows = [(str(number), text, text) for number, text in enumerate([None, "null", "\\N", *texts])]
+    written = local_frame(spark, rows, "number string, middle string, last string")
+    write_csv(written, str(tmp_path / "raw"))
+    read = read_csv(spark, str(tmp_path / "raw"), written.columns)
+    assert Counter(map(tuple, read.collect())) == Counter(rows)
+
+
 def test_country_lines_are_typed_dropped_or_quarantined(spark, sources, warehouse, caplog):
     lines = [feed_line(new_cases=text) for text in ("-5.0", "", "12.0", "abc")]
     lines += [feed_line(country="World", continent=None), feed_line(country="", date="2021-02-30")]
