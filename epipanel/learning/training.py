@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -30,11 +31,17 @@ def split_by_name(name: str) -> Column:
     return F.when(F.md5(name) < "4", TEST).otherwise(TRAIN)
 
 
+def _all_finite(*values: Column) -> Column:
+    # Spark sorts NaN above infinity.
+    return F.abs(sum(value.cast("double") for value in values)) < math.inf
+
+
 @dataclass(frozen=True)
 class Learner(ABC):
     """A model that is saved in the warehouse as ``models.<name>``.
 
-    ``features`` gives its inputs, which must be finite and never null.
+    ``features`` gives its inputs. A row with one that is not a finite number is not learned from,
+    and its estimate is null.
     """
 
     name: str
@@ -61,7 +68,8 @@ class Learner(ABC):
         """
         examples = materialize(examples, self.name)
         label = F.col("label").cast("double")
-        training = examples.where(F.col("split") == TRAIN).withColumn("label", label)
+        is_usable = _all_finite(label, *self.features())
+        training = examples.where((F.col("split") == TRAIN) & is_usable).withColumn("label", label)
         extremes = set(training.agg(F.min("label"), F.max("label")).collect()[0]) - {None}
         if len(extremes) < self.labels_needed:
             log.warning("%s was not fitted: too few different labels to train on", self.name)
@@ -70,7 +78,7 @@ class Learner(ABC):
         model = self._fit(self._with_features(training).select("features", "label"))
         scored = self._apply(model, examples)
         error = F.sqrt(F.avg((F.col(self.output) - label) ** 2))
-        held_out = scored.where(F.col("split") == TEST).select(
+        held_out = scored.where((F.col("split") == TEST) & is_usable).select(
             F.lit(self.name).alias("model"),
             error.alias("rmse"),
             F.count("*").alias("test_rows"),
@@ -88,12 +96,13 @@ class Learner(ABC):
         return self._apply(self.model_type.load(saved), rows)
 
     def _with_features(self, rows: DataFrame) -> DataFrame:
-        values = F.array(*(feature.cast("double") for feature in self.features()))
-        return rows.withColumn("features", array_to_vector(values))
+        known = [F.coalesce(feature.cast("double"), F.lit(math.nan)) for feature in self.features()]
+        return rows.withColumn("features", array_to_vector(F.array(*known)))
 
     def _apply(self, model: Model, rows: DataFrame) -> DataFrame:
         estimated = model.transform(self._with_features(rows))
-        return estimated.select(*rows.columns, self._estimate().alias(self.output))
+        estimate = F.when(_all_finite(*self.features()), self._estimate())
+        return estimated.select(*rows.columns, estimate.alias(self.output))
 
 
 class Regression(Learner):

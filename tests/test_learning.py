@@ -84,7 +84,7 @@ def test_severe_peaks_are_foreseen_better_than_by_growth_or_chance(spark, large_
     assert rmse(test.probability - test.label) < rmse(usual - test.label)
 
 
-def country(name: str, age: int, deaths: int) -> dict:
+def country(name: str, age: float, deaths: int) -> dict:
     alike = {"gdp_per_capita": 900, "population": 10**6}
     return report(name, 0, median_age=age, total_deaths=deaths, **alike)
 
@@ -118,11 +118,12 @@ def test_without_training_rows_there_is_no_prediction(spark, sources):
     assert values(scored, "prediction") == [None]
 
 
-def test_a_single_training_row_is_enough(spark, sources):
-    kept = next(name for name in "ABCDEFGHIJ" if split_of(name) == "train")
-    source_dir = sources(global_epidemiology=[country(kept, 30, 5)])
-    scored = predictions.learn_mortality_from_demographics(spark, source_dir)
-    assert values(scored, "prediction") == pytest.approx([np.log(5)])
+def test_a_single_finite_training_row_is_enough(spark, sources):
+    good, endless, unknown, *_ = (name for name in "ABCDEFGHIJ" if split_of(name) == "train")
+    rows = [country(good, 30, 5), country(endless, np.inf, 9), country(unknown, np.nan, 9)]
+    scored = predictions.learn_mortality_from_demographics(spark, sources(global_epidemiology=rows))
+    expected = {good: pytest.approx(np.log(5)), endless: None, unknown: None}
+    assert values(scored, "prediction", by="country_name") == expected
 
 
 @pytest.mark.parametrize(
