@@ -121,9 +121,9 @@ class Table:
         self.schema = StructType.fromDDL(schema) if schema else None
         self.key = list(key)
 
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self.versions.current())
+    def exists(self, before: int | None = None) -> bool:
+        """Whether any write has completed, or had ``before`` a version."""
+        return bool(self.versions.current(before))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -147,7 +147,7 @@ class Table:
             raise ValueError("Upserts need a table with a key and a declared schema.")
         version = self.versions.next_version() if version is None else version
         numbered = self._conform(rows, notes).withColumn(_VERSION, F.lit(version).cast("bigint"))
-        return self._write(numbered, DELTA, version).drop(_VERSION)
+        return self._write(self._in_key_order(numbered), DELTA, version).drop(_VERSION)
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The table as it is, or as it was ``before`` a version.
@@ -170,10 +170,7 @@ class Table:
         """Fold the deltas into one full folder. The content and its version stay the same."""
         commits = self.versions.current()
         if len(commits) > 1:
-            rows = self.read()
-            # Rows in key order let later lookups skip most of the files' contents.
-            ordered = rows.sortWithinPartitions(*self.key) if self.key else rows
-            self.replace(ordered, commits[-1].version)
+            self.replace(self._in_key_order(self.read()), commits[-1].version)
 
     def compact_if_due(self) -> None:
         """Compact once deltas are many and large enough to be worth rewriting the table."""
@@ -194,6 +191,10 @@ class Table:
             rows = local_frame(self.spark, [], schema)
         return rows if where is None else rows.where(where)
 
+    def _in_key_order(self, rows: DataFrame) -> DataFrame:
+        """Sorted files let a filter on the first key column skip most of their pages."""
+        return rows.sortWithinPartitions(*self.key) if self.key else rows
+
     def _conform(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         if self.schema is None:
             return rows

@@ -16,7 +16,7 @@ from epipanel.sources.schemas import ddl
 from epipanel.sources.tables import stream_source
 from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
-from epipanel.streaming.runner import in_span_of, run_stream, stored_days
+from epipanel.streaming.runner import run_stream, stored_around, stored_days
 
 ESCALATION_FACTOR = 10
 LEVEL_DAYS = 7
@@ -116,7 +116,7 @@ def stream_escalation_alerts(
     def update(reports: DataFrame, version: int) -> None:
         known = stored_days(days, version, reports, "report_date")
         changed = days.upsert(last_rows(reports.unionByName(known), _DAY, ["id"]), version)
-        stored = days.read(before=version, where=in_span_of(changed, "report_date", _REACH))
+        stored = stored_around(days, version, changed, "report_date", _REACH)
         alerts.upsert(alert_changes(stored, changed, alerts.read(before=version)), version)
 
     reports = stream_source(spark, source_dir, "global_epidemiology", files_per_batch)

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
 
+INTERVAL_SETTING = "spark.epipanel.streamInterval"
+
 # PySpark sets up its callbacks on first use, which two streams must not do at the same time.
 _callback_lock = threading.Lock()
 
@@ -27,6 +29,9 @@ def run_stream(
     ``update`` must read its tables as they were before ``version`` and write them as that
     version. A batch that Spark replays after a stop then gives the same tables, however far its
     first attempt had come. Version 0 is left for what a table holds before the first batch.
+
+    The stream ends once it has caught up, unless ``INTERVAL_SETTING`` holds a time such as
+    ``5 minutes``. Then it looks for new files that often, until it is stopped.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -34,12 +39,14 @@ def run_stream(
         for table in tables:
             table.compact_if_due()
 
+    interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with _callback_lock:
         writer = stream.writeStream.foreachBatch(handle)
     query = (
         writer.outputMode("update")
         .option("checkpointLocation", warehouse.path(f"checkpoints.{name}"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
         .start()
     )
     try:
@@ -53,14 +60,20 @@ def lowest(batch: DataFrame, column: str) -> Column:
     return batch.agg(F.min(column)).scalar()
 
 
-def in_span_of(batch: DataFrame, day: str, margin: int = 0) -> Column:
-    """Whether a stored row's ``day`` is within ``margin`` days of the span of the batch's."""
-    first = batch.agg(F.date_sub(F.min(day), margin)).scalar()
-    last = batch.agg(F.date_add(F.max(day), margin)).scalar()
-    return F.col(day).between(first, last)
+def stored_around(
+    table: Table, version: int, batch: DataFrame, day: str, margin: int = 0
+) -> DataFrame:
+    """The rows stored before ``version`` that lie within ``margin`` days of the batch's span."""
+    if not table.exists(before=version):
+        return table.read(before=version)
+    # As two subqueries the bounds would be merged into one, which no longer reaches the files.
+    number = F.unix_date(day)
+    span = batch.agg(F.min(number) - margin, F.max(number) + margin).first()
+    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in span)
+    return table.read(before=version, where=F.col(day).between(first, last))
 
 
 def stored_days(table: Table, version: int, batch: DataFrame, day: str) -> DataFrame:
     """The rows stored before ``version`` under the batch's keys, read from its dates only."""
-    in_span = table.read(before=version, where=in_span_of(batch, day))
-    return in_span.join(batch.select(*table.key).distinct(), table.key, "left_semi")
+    keys = batch.select(*table.key).distinct()
+    return stored_around(table, version, batch, day).join(keys, table.key, "left_semi")

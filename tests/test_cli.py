@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from pathlib import Path
 
 import pytest
 
@@ -19,6 +20,12 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(len(words) > 4 for words in lines)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)`", readme.partition("## All jobs")[2], re.MULTILINE)
+    assert listed == list(JOBS)
+
+
 def test_from_downloads_to_a_query(spark, tmp_path, capsys):
     countries, states = tmp_path / "countries.csv", tmp_path / "states.json"
     header = "country,continent,date,total_cases,total_deaths"

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from epipanel.jobs import JOBS
+from epipanel.operators.frames import local_frame
 from epipanel.sources.versioned import Versions
 from epipanel.streaming.alerts import alert_table, stream_escalation_alerts
 from epipanel.streaming.feed import stream_feed_ingest
 from epipanel.streaming.raw_files import stream_files_evolving_schema
 from epipanel.streaming.replica import replica_table, stream_apply_changes
+from epipanel.streaming.runner import INTERVAL_SETTING, stored_days
 from epipanel.streaming.state_deltas import stream_state_daily_deltas
 from epipanel.streaming.weekly import stream_weekly_continent_totals
 from tests.awkward import awkward_tables
@@ -21,7 +25,9 @@ from tests.support import (
     assert_as_defined,
     day,
     feed_line,
+    physical_plan,
     report,
+    setting,
     state_report,
     values,
     write_table,
@@ -44,7 +50,10 @@ def deliver(tmp_path):
     numbers = count()
 
     def add_file(table: str, rows: list[dict]) -> str:
-        write_table(tmp_path / "in" / f"{table}.parquet" / f"{next(numbers)}.parquet", table, rows)
+        # A running stream must not see a file before it is complete.
+        hidden = tmp_path / "in" / f"{table}.parquet" / "_arriving"
+        write_table(hidden, table, rows)
+        hidden.rename(hidden.with_name(f"{next(numbers)}.parquet"))
         return str(tmp_path / "in")
 
     return add_file
@@ -139,3 +148,31 @@ def test_a_late_day_corrects_the_day_after_it(spark, warehouse, deliver):
         day(90): (day(40), 20),
         day(95): (day(90), 1),
     }
+
+
+def test_a_batch_reads_only_the_stored_rows_of_its_dates(spark, warehouse):
+    schema = "day date, name string"
+    table = warehouse.table("live.days", schema, key=["day", "name"])
+    table.upsert(local_frame(spark, [(day(n), "Aland") for n in range(9)], schema), version=1)
+    batch = local_frame(spark, [(day(2), "Aland"), (day(4), "Bland")], schema)
+    known = stored_days(table, 2, batch, "day")
+    assert known.collect() == [(day(2), "Aland")]
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        assert f"GreaterThanOrEqual(day,{day(2)}), LessThanOrEqual(day," in physical_plan(known)
+    assert stored_days(table, 2, batch.limit(0), "day").isEmpty()
+
+
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, warehouse, deliver):
+    source_dir = deliver("us_state_tracking", [state_report("NY", 0, positive=1)])
+    with setting(spark, INTERVAL_SETTING, "100 milliseconds"), ThreadPoolExecutor(1) as pool:
+        job = pool.submit(stream_state_daily_deltas, spark, source_dir, warehouse)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver("us_state_tracking", [state_report("NY", 1, id=2, positive=5)])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert values(job.result(), "new_positive_tests", by="report_date") == {day(0): None, day(1): 4}
