@@ -1,4 +1,4 @@
-"""Judge how large an input is. Sizes decide how work is spread, never what it computes."""
+"""Estimate how large an input is. Sizes decide how work is spread, never what it computes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TASK_ROWS_SETTING = "spark.epipanel.taskRows"
-DEFAULT_TASK_ROWS = 250_000
+DEFAULT_TASK_ROWS = 100_000
 
-_STORED_BYTES_PER_ROW = 64
+# By default an input is thus small up to 10 MB, which is also Spark's own limit for a broadcast.
+_STORED_BYTES_PER_ROW = 100
 _ROW_GROUP_BYTES = 128 * 2**20
 _BYTES_WORTH_A_TASK = 128 * 2**10
 

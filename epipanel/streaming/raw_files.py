@@ -80,5 +80,5 @@ def stream_files_evolving_schema(
         landed.append(raw_rows(files, names), version)
 
     files = stream_source(spark, source_dir, "global_files", files_per_batch).drop("fetched_at")
-    run_stream(files, warehouse, "country_files", update)
+    run_stream(files, warehouse, "country_files", update, [landed, headers], compact=False)
     return describe_columns(landed.read() if landed.exists() else spark.range(0), headers.read())

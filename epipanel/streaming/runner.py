@@ -22,11 +22,12 @@ def run_stream(
     warehouse: Warehouse,
     name: str,
     update: Callable[[DataFrame, int], None],
-    tables: Sequence[Table] = (),
+    tables: Sequence[Table],
+    compact: bool = True,
 ) -> None:
-    """Call ``update(batch, version)`` for each batch not yet handled, and compact ``tables``.
+    """Call ``update(batch, version)`` for each batch not yet handled, and ``compact`` if due.
 
-    ``update`` must read its tables as they were before ``version`` and write them as that
+    ``update`` must read its ``tables`` as they were before ``version`` and write them as that
     version. A batch that Spark replays after a stop then gives the same tables, however far its
     first attempt had come. Version 0 is left for what a table holds before the first batch.
 
@@ -35,9 +36,13 @@ def run_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update(batch, batch_id + 1)
-        for table in tables:
-            table.compact_if_due()
+        version = batch_id + 1
+        if any(table.versions.next_version() > version + 1 for table in tables):
+            raise RuntimeError(f"The checkpoint of stream {name} is older than its tables.")
+        update(batch, version)
+        if compact:
+            for table in tables:
+                table.compact_if_due()
 
     interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -81,5 +81,5 @@ def stream_weekly_continent_totals(
         weeks.replace(adjust_weeks(weeks.read(before=version), current, known, late), version)
 
     reports = stream_source(spark, source_dir, "global_epidemiology", files_per_batch)
-    run_stream(judged_reports(reports), warehouse, "weekly_totals", update, [counted])
+    run_stream(judged_reports(reports), warehouse, "weekly_totals", update, [counted, weeks])
     return weeks.read()

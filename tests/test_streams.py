@@ -150,6 +150,15 @@ def test_a_late_day_corrects_the_day_after_it(spark, warehouse, deliver):
     }
 
 
+def test_a_stream_that_has_lost_its_checkpoint_leaves_its_table_alone(spark, warehouse, deliver):
+    source_dir = deliver("global_changes", [{"op": "D", "row_id": 1}])
+    replica = replica_table(warehouse)
+    replica.replace(replica.read(), version=2)
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        stream_apply_changes(spark, source_dir, warehouse)
+    assert not replica.exists(before=2)
+
+
 def test_a_batch_reads_only_the_stored_rows_of_its_dates(spark, warehouse):
     schema = "day date, name string"
     table = warehouse.table("live.days", schema, key=["day", "name"])
