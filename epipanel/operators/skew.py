@@ -6,7 +6,7 @@ Ordinary keys take the ordinary Spark plan. Only the crowded ones pay for being
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -59,3 +59,32 @@ def thin_crowded(rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFr
         return rows
     is_crowded = is_among(key, crowded)
     return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    crowded: Mapping[Any, int] | None = None,
+) -> DataFrame:
+    """An inner or left join to a ``lookup`` that has few rows per key.
+
+    The rows of a crowded key are dealt to several tasks by their other values, and its part of
+    the lookup is copied to each. Pass ``crowded`` if sampling ``rows`` would be costly.
+    """
+    crowded = crowded_keys(rows, key) if crowded is None else crowded
+    if not crowded:
+        return rows.join(lookup, key, how)
+    most = math.ceil(max(crowded.values()) / task_rows(rows.sparkSession))
+    parts = F.when(is_among(key, crowded), most).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(F.struct("*").cast("string")), parts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Broadcast a stored ``lookup`` if its size allows that, and else use :func:`salted_join`."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_join(rows, lookup, key, how)
