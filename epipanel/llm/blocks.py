@@ -77,7 +77,7 @@ def corpus_counts(hashes: np.ndarray, answers: pa.Table) -> np.ndarray:
 
 
 class TextBlocks:
-    """Rows with a column ``text``, in blocks of up to ``block_bytes`` or of one longer text."""
+    """Rows with ``doc_id`` and ``text``, in blocks of up to ``block_bytes`` or one longer text."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         self._schema = docs.schema
@@ -118,12 +118,14 @@ class TextBlocks:
         return asked.groupBy("owner").applyInArrow(_total_counts, PACKETS)
 
     def visit(
-        self, notes: DataFrame, read: Callable[[int, pa.Array, pa.Table], list], schema: str
+        self, notes: DataFrame, read: Callable[[int, pa.RecordBatch, pa.Table], list], schema: str
     ) -> DataFrame:
-        """The columns that ``read`` makes of each block's number, texts and rows of ``notes``."""
-        text = self._text
+        """The columns that ``read`` makes of each block's number, its rows and its ``notes``."""
+        names = self._schema.names
         return self._cogroup(
-            notes, lambda block, rows, own: read(block, rows[text], own), StructType.fromDDL(schema)
+            notes,
+            lambda block, rows, own: read(block, rows.rename_columns(names), own),
+            StructType.fromDDL(schema),
         )
 
     def extend(

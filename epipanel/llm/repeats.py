@@ -70,9 +70,9 @@ def _anchor_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
     return starts[inside], ends[inside], hashes
 
 
-def _cut_pieces(length: int, most: int, block: int, texts: pa.Array, counts: pa.Table) -> list:
+def _cut_pieces(length: int, most: int, block: int, docs: pa.RecordBatch, counts: pa.Table) -> list:
     """The stretches of up to ``most`` windows whose anchors recur, with their least anchor."""
-    starts, ends, hashes = _anchor_runs(texts, length)
+    starts, ends, hashes = _anchor_runs(docs["text"], length)
     again = corpus_counts(hashes, counts) > 1
     starts, ends, hashes = starts[again], ends[again], hashes[again]
     heads = np.flatnonzero(starts != np.append(-1, ends)[:-1])
@@ -82,7 +82,7 @@ def _cut_pieces(length: int, most: int, block: int, texts: pa.Array, counts: pa.
     firsts = np.repeat(starts[heads], parts) + skipped
     sizes = np.minimum(np.repeat(windows, parts) - skipped, most) + length - 1
     least = np.repeat(np.minimum.reduceat(hashes, heads), parts).view(np.int64)
-    data, _ = text_bytes(texts)
+    data, _ = text_bytes(docs["text"])
     pieces = [data[first : first + size].tobytes() for first, size in zip(firsts, sizes)]
     return [np.full(len(firsts), block), firsts, least, pa.array(pieces, pa.binary())]
 

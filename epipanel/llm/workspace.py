@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.scratch import scratch_path
@@ -51,6 +52,11 @@ class Workspace:
         self._folders[stored] = folder
         return stored
 
+    def fetch(self, rows: DataFrame) -> pa.Table:
+        """Collect a result of bounded size."""
+        with _shuffles_freed(self.spark):
+            return rows.alias("fetched").toArrow()
+
     def release(self, *tables: DataFrame) -> None:
         """Remove results of :meth:`store` that nothing will read again."""
         settings = self.spark._jsc.hadoopConfiguration()
