@@ -5,8 +5,9 @@ using every document once. They have the form ``min(exp(tilt * size), max_copies
 tilt minimises the convex dual of that problem. Newton's method finds all tilts together, with one
 aggregation per step. Long documents thus carry most of a change, and short ones stay near one copy.
 
-Rates become copies by Pareto sampling: the documents of a source are put in a random order that
-favours large fractions, and are rounded up in that order until the target is met.
+Rates become copies by Pareto sampling. A source's documents of similar size are put in a random
+order that favours large fractions, and are rounded up in that order until they have their words.
+The longest go first, and shorter ones make up for what those miss.
 """
 
 from __future__ import annotations
@@ -14,9 +15,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.llm.arrays import offsets_of
 from epipanel.llm.tables import read_table
 from epipanel.llm.workspace import Workspace
 from epipanel.operators.ranking import with_row_numbers
@@ -29,7 +33,7 @@ Weights = Callable[[DataFrame], DataFrame]
 
 _TOLERANCE = 1e-6
 _MAX_STEPS = 100
-_DIGIT_BITS, _DIGITS = 14, 3
+_STRATA, _TURNS = 32, 4096
 
 
 def cyclic_weights(cycle: Sequence[float] = (3, 1, 2)) -> Weights:
@@ -102,33 +106,27 @@ def _solve_dual(work: Workspace, sizes: DataFrame, sources: DataFrame, max_copie
 
 
 def _with_rates(sized: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
-    """Add ``rate`` and ``turn``, the row's place in the order of rounding up; null if whole."""
+    """Add ``rate``, the ``stratum`` of similar sizes and the ``turn`` to be rounded up, if any."""
     rated = lookup_join(sized, sources, "key").withColumn(
         "rate", F.when(F.col("size") > 0, _rate(max_copies)).otherwise(0.0)
     )
     fraction, draw = F.col("rate") % 1, F.col("draw")
     against = draw * (1 - fraction)
-    turn = F.floor(against / (against + fraction * (1 - draw)) * (2 ** (_DIGIT_BITS * _DIGITS) - 1))
-    return rated.withColumn("turn", F.when(fraction > 0, turn))
-
-
-def _cutoffs(work: Workspace, rated: DataFrame) -> DataFrame:
-    """For each source, the turn at which rounding up ends. It is found digit by digit, unsorted."""
-    missing = F.first("target") - F.sum(F.floor("rate") * F.col("size"))
-    state = rated.groupBy("key").agg(missing.alias("missing"), F.lit(0).alias("prefix"))
-    so_far = F.sum("words").over(Window.partitionBy("key").orderBy("cell")) - F.col("words")
-    for digit in reversed(range(_DIGITS)):
-        cell = F.shiftright("turn", digit * _DIGIT_BITS).alias("cell")
-        cells = (
-            lookup_join(rated.select("key", "size", cell), work.store(state, "cutoffs"), "key")
-            .where(F.shiftright("cell", _DIGIT_BITS) == F.col("prefix"))
-            .groupBy("key", "missing", "cell")
-            .agg(F.sum("size").alias("words"))
-        )
-        reached = cells.withColumn("missing", F.col("missing") - so_far).where("missing > 0")
-        last = F.max(F.struct(F.col("cell").alias("prefix"), "missing", "words"))
-        state = reached.groupBy("key").agg(last.alias("last")).select("key", "last.*")
-    return state.selectExpr("key", "prefix + int(2 * missing >= words) AS cutoff")
+    turn = F.floor(against / (against + fraction * (1 - draw)) * (_TURNS - 1))
+    stratum = F.length(F.bin("size"))
+    return rated.withColumns({"stratum": stratum, "turn": F.when(fraction > 0, turn)})
+
+
+def _cutoffs(cells: pa.Table) -> pa.Table:
+    """For each stratum of one source, the turn at which rounding up ends."""
+    cells, cutoffs, missing = cells.sort_by("turn"), np.zeros(_STRATA, np.int64), 0.0
+    strata, turns, words, owed = (column.to_numpy() for column in cells.drop("key").columns)
+    for stratum in np.unique(strata)[::-1]:
+        own = strata == stratum
+        missing, taken = round(missing + owed[own].sum(), 3), offsets_of(words[own])
+        nearest = np.abs(taken - missing).argmin()
+        cutoffs[stratum], missing = np.append(turns[own], _TURNS)[nearest], missing - taken[nearest]
+    return pa.table({"key": cells["key"][:1], "cutoffs": [cutoffs]})
 
 
 def plan_mix(
@@ -141,8 +139,7 @@ def plan_mix(
     """Decide how many copies of each document give every ``source`` its target.
 
     The sources share ``total_share`` times all words by their ``weights``. None gets more than
-    ``max_copies`` times its size, and what it cannot take goes to the others. A source misses its
-    target by at most half of one document.
+    ``max_copies`` times its size, and what it cannot take goes to the others.
 
     Returns each input row as the struct ``row``, so that no names clash, with its ``size`` in
     words, ``source_size``, ``target``, ``rate`` and ``copies``. Null is a source like any other.
@@ -161,9 +158,14 @@ def plan_mix(
     sources = work.store(weights(work.store(totals, "sources")), "weights")
     sources = _with_targets(sources, total_share, max_copies).select("key", "source_size", "target")
     sources = work.store(sources.join(_solve_dual(work, sizes, sources, max_copies), "key"), "tilts")
-    cutoffs = _cutoffs(work, _with_rates(narrow, sources, max_copies))
+
+    fractional = _with_rates(narrow, sources, max_copies).where(F.isnotnull("turn"))
+    cells = fractional.groupBy("key", "stratum", "turn").agg(
+        F.sum("size").alias("words"), F.sum(F.col("rate") % 1 * F.col("size")).alias("owed")
+    )
+    cutoffs = cells.groupBy("key").applyInArrow(_cutoffs, "key string, cutoffs array<bigint>")
     sources = work.finish(sources.join(cutoffs, "key", "left"), "mix")
-    copies = F.floor("rate") + F.when(F.col("turn") < F.col("cutoff"), 1).otherwise(0)
+    copies = F.expr("floor(rate) + if(turn < cutoffs[stratum], 1, 0)")
     return _with_rates(sized, sources, max_copies).select(
         "row", "size", "source_size", "target", "rate", copies.cast("int").alias("copies")
     )

@@ -16,8 +16,8 @@ def test_targets_are_capped_and_reshared_and_rates_are_tilted_to_meet_them(spark
     sizes = {"B": [10] * 4, "a": range(1, 81), "é": range(1, 61), None: [*range(1, 41), 0]}
     rows = [(n, prose(n, size), name, "own") for name in sizes for n, size in enumerate(sizes[name])]
     plan = plan_mix(spark.createDataFrame([*rows, (None, None, "a", None)], SCHEMA)).collect()
-    # Of 1.5 * 5925 words, the sources of weight 3, 2 and 3 take twice their size and "a" the rest.
-    targets = {"B": 80, "é": 3660, None: 1640, "a": 8887.5 - 5380}
+    # Of 1.5 * 5930 words, the sources of weight 3, 2 and 3 take twice their size and "a" the rest.
+    targets = {"B": 80, "é": 3660, None: 1640, "a": 8895 - 5380}
     assert len(plan) == len(rows) + 1
     for name, target in targets.items():
         own = [row for row in plan if row.row.source == name]
@@ -53,4 +53,4 @@ def test_sample_sources_come_near_their_targets(spark, sample_dir):
         assert row.size == len(words_of(doc.text)) and row.taken <= 2 * row.size
         taken[doc.source] += row.taken
         targets[doc.source] = row.target
-    assert not docs and taken == pytest.approx(targets, rel=0.05)
+    assert not docs and taken == pytest.approx(targets, rel=0.02)
