@@ -144,7 +144,8 @@ class BigramCounts:
         def likelihood(counts: np.ndarray) -> float:
             return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
 
-        class_of = np.minimum(np.arange(self._words), classes - 1)
+        words = np.arange(self._words)
+        class_of = np.where(words < fixed, words, fixed + (words - fixed) % (classes - fixed))
         transitions = self.transitions(class_of, classes)
         for step in range(sweeps * _PARTS):
             moved = self._exchange(class_of, transitions, fixed, step % _PARTS)
