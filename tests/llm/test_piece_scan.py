@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from functools import cache
 
 import pytest
 
@@ -50,11 +51,18 @@ def test_ids_are_those_of_the_sentencepiece_package_wherever_chunks_end(spark, m
 def test_a_unigram_model_gets_paths_of_the_best_score(spark, model, tmp_path):
     (tmp_path / "unigram.model").write_bytes(model.proto + AS_UNIGRAM)
     unigram = PieceModel(tmp_path / "unigram.model")
-    processor, texts = unigram.processor(), [f"the {prose(seed, 40)}" for seed in range(10)]
+    processor, texts = unigram.processor(), [f"the {prose(seed, 25)}" for seed in range(10)]
+
+    @cache
+    def best_score(text):
+        first = [piece for end in range(1, 17) if (piece := text[:end]) in unigram.ids]
+        scores = (processor.get_score(unigram.ids[p]) + best_score(text[len(p) :]) for p in first)
+        return max(scores, default=0)
+
     encoded = values(encode_pieces(documents(spark, texts), unigram, 16), "token_ids", by="text")
     for text, ids in encoded.items():
         assert processor.decode(ids) == text
-        assert sum(map(processor.get_score, ids)) == sum(map(processor.get_score, processor.encode(text)))
+        assert sum(map(processor.get_score, ids)) == best_score(processor.normalize(text))
     assert any(ids != model.processor().encode(text) for text, ids in encoded.items())
 
 

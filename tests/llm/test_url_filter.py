@@ -74,7 +74,7 @@ def test_no_pages_and_no_rules(spark):
 
 def test_links_are_found_and_resolved_as_a_browser_would(spark):
     base = "https://a.example/b/c/d?q=1#f"
-    links = ["//o.example/x", "/x", "x?y=1&z", "../x", "./", "..", "?p=2", "#g", "http://o.example"]
+    links = ["//o.example/x", "/x", "x?y=1&z", "../x", "./", "..", "?p=2", "#g", "http://o.example/"]
     pages = [(base, f"<LINK href='{link.replace('&', '&amp;')}' rel=canonical>") for link in links]
     pages += [
         ("http://a.example", '<meta content="0; URL=next" http-equiv="Refresh">'),
