@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -28,6 +29,12 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
 
 
+def is_among_days(column: str, days: Collection[int]) -> Column:
+    """Whether a date is one of ``days``, given as ``unix_date``. The test reaches the files."""
+    listed = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
+    return F.expr(f"{column} IN ({listed})" if days else "false")
+
+
 def wall_clock(instant: datetime) -> Column:
     """An instant without a time zone, like the tables' own; ``lit`` would apply the machine's."""
     return F.lit(instant.isoformat()).cast("timestamp_ntz")

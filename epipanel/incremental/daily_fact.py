@@ -1,19 +1,23 @@
-"""Refresh the daily country fact by writing only the rows that new reports add or change."""
+"""Refresh the daily country fact by writing only the rows that new reports add or change.
+
+What has changed is found by comparing ids and fingerprints of values, never times of arrival. A
+reload that stamps every report anew thus writes nothing, and a report that shows up late is found.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epipanel.functions.dates import wall_clock
+from epipanel.functions.dates import month_start, wall_clock
 from epipanel.functions.labels import surrogate_key
 from epipanel.models.daily import COUNTRY_FACT_COLUMNS, MEAN_ROWS, enrich_country_reports
-from epipanel.models.staging import REPORT_ORDER, floor_daily_counts, trusted_reports
-from epipanel.operators.frames import union_all
-from epipanel.operators.versions import last_rows
-from epipanel.scratch import materialize_if_large
+from epipanel.models.staging import floor_daily_counts, trusted_reports
+from epipanel.operators.frames import months_of
+from epipanel.operators.sizing import broadcast_if_small
+from epipanel.scratch import materialize, materialize_if_large
 from epipanel.sources.schemas import ddl
 from epipanel.sources.tables import read_country_reports
 from epipanel.sources.versioned import Table
@@ -23,45 +27,69 @@ DEFAULT_FIRST_BUILD = datetime(2022, 7, 1)
 
 _MEANS = ("new_cases_7d_avg", "new_deaths_7d_avg")
 _DERIVED = ("country_sk", "year_month", "running_cfr_pct", *_MEANS)
-_STORED_COLUMNS = {**COUNTRY_FACT_COLUMNS, "created_at": "timestamp_ntz"}
-_REPORTED = [name for name in _STORED_COLUMNS if name not in _DERIVED]
+_REPORTED = [name for name in COUNTRY_FACT_COLUMNS if name not in _DERIVED]
+_STORED_COLUMNS = {**COUNTRY_FACT_COLUMNS, "fingerprint": "bigint"}
+_COUNTRY_MONTH = ["country_name", "month"]
 
 
 def daily_fact_table(warehouse: Warehouse) -> Table:
-    """The incrementally kept fact. ``created_at`` tells a refresh where the last one ended."""
-    return warehouse.table("incremental.fct_country_daily", ddl(_STORED_COLUMNS), key=["id"])
+    """The incrementally kept fact. ``fingerprint`` is a hash of what was reported for the row."""
+    name, columns = "incremental.fct_country_daily", ddl(_STORED_COLUMNS)
+    return warehouse.table(name, columns, key=["id"], day="report_date")
 
 
-def _fact_rows(staged: DataFrame) -> DataFrame:
-    return enrich_country_reports(staged).withColumn("country_sk", surrogate_key("country_name"))
+def _with_fingerprint(staged: DataFrame) -> DataFrame:
+    # The hash passes over nulls, so it must be told where they are.
+    return staged.withColumn("fingerprint", F.xxhash64(*_REPORTED, *map(F.isnull, _REPORTED)))
 
 
-def arrivals_since(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The staged reports that were created after, or together with, the last stored ones."""
-    last_seen = stored.agg(F.max("created_at").cast("string")).collect()[0][0]
-    if last_seen is None:
-        return staged
-    created, mark = F.col("created_at"), F.lit(last_seen).cast("timestamp_ntz")
-    tied = staged.where(created == mark).join(stored.where(created == mark), "id", "left_anti")
-    return staged.where(created > mark).unionByName(materialize_if_large(tied, "tied"))
+def _fact_rows(staged: DataFrame) -> DataFrame:
+    return enrich_country_reports(staged).withColumn("country_sk", surrogate_key("country_name"))
 
 
-def fact_changes(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The fact rows to ``insert`` for ``arrivals``, and the stored ones that they ``update``.
+def open_months(stored: DataFrame, staged: DataFrame) -> DataFrame:
+    """The months to compute again, with the date of their country's ``first_change``.
 
-    Nothing before the earliest arrival can change. Of that history, only each country's last few
-    rows are shuffled, as the lead-in to its means.
+    They reach back far enough to hold the rows that lead in to the means on that date. A country
+    without a new, changed or vanished report has none.
     """
-    earliest = arrivals.agg(F.min(F.unix_date("report_date"))).collect()[0][0]
-    is_open = F.col("report_date") >= F.date_from_unix_date(F.lit(earliest))
-    known = stored.select(*_REPORTED, F.struct(*_MEANS).alias("stored_means"))
-    lead_in = last_rows(known.where(~is_open), ["country_name"], REPORT_ORDER, MEAN_ROWS - 1)
-    lead_in = materialize_if_large(lead_in, "lead-in")
-    new = arrivals.select(*_REPORTED, F.lit(None).alias("stored_means"))
-    rebuilt = _fact_rows(union_all([lead_in, known.where(is_open), new]))
-    changed = rebuilt.where(is_open & ~F.struct(*_MEANS).eqNullSafe(F.col("stored_means")))
-    action = F.when(F.isnull("stored_means"), "insert").otherwise("update")
-    return changed.select(*_STORED_COLUMNS, action.alias("action"))
+    compared = ["id", "fingerprint", "country_name", "report_date"]
+    old, new = stored.selectExpr(*compared, "1 AS old"), staged.selectExpr(*compared, "1 AS new")
+    changed = F.when(F.isnull("old") | F.isnull("new"), F.col("report_date"))
+    months = (
+        old.join(new, compared, "full")
+        .groupBy("country_name", month_start("report_date").alias("month"))
+        .agg(F.count("new").alias("rows"), F.min(changed).alias("changed"))
+    )
+
+    country = Window.partitionBy("country_name")
+    later = country.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
+    leads_in = F.when(F.col("month") < month_start("first_change"), F.col("rows"))
+    return (
+        months.withColumn("first_change", F.min("changed").over(country))
+        .withColumn("lead_in", F.coalesce(F.sum(leads_in).over(later), F.lit(0)))
+        .where(F.isnotnull("first_change") & (F.col("lead_in") < MEAN_ROWS - 1))
+        .select(*_COUNTRY_MONTH, "first_change")
+    )
+
+
+def fact_changes(stored: DataFrame, staged: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows to ``insert``, ``update`` or ``delete`` in the :func:`open_months`, one per id."""
+
+    def in_open_months(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("month", month_start("report_date"))
+        return dated.join(broadcast_if_small(months), _COUNTRY_MONTH)
+
+    def from_first_change(rows: DataFrame, name: str) -> DataFrame:
+        reopened = rows.where("report_date >= first_change")
+        return reopened.select("id", F.struct(*_STORED_COLUMNS).alias(name))
+
+    reports = in_open_months(staged.select(*_REPORTED, "fingerprint"))
+    new = from_first_change(_fact_rows(materialize_if_large(reports, "reopened")), "new")
+    both = from_first_change(in_open_months(stored), "old").join(new, "id", "full")
+    action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    changed = both.where("NOT old <=> new").withColumn("row", F.coalesce("new", "old"))
+    return changed.select("row.*", action.alias("action"))
 
 
 def incremental_country_daily(
@@ -72,14 +100,18 @@ def incremental_country_daily(
 ) -> DataFrame:
     """Merge new and late reports into the stored daily fact, and return the rows written.
 
-    If the table does not exist yet, it is first built from the reports created before
-    ``first_build``.
+    Revised and vanished reports are merged too, so the table always equals a full rebuild. If it
+    does not exist yet, it is first built from the reports created before ``first_build``.
     """
     table = daily_fact_table(warehouse or Warehouse.scratch(spark))
-    staged = floor_daily_counts(trusted_reports(read_country_reports(spark, source_dir)))
+    reports = trusted_reports(read_country_reports(spark, source_dir))
+    staged = _with_fingerprint(floor_daily_counts(reports))
     if not table.exists():
         table.replace(_fact_rows(staged.where(F.col("created_at") < wall_clock(first_build))))
-    stored = table.read()
-    written = table.upsert(fact_changes(stored, arrivals_since(stored, staged)), notes=["action"])
+    months = materialize(open_months(table.read(), staged), "open-months")
+    opened = months_of(months, "month")
+    is_recent = F.col("report_date") >= F.date_from_unix_date(F.lit(min(opened, default=None)))
+    changes = fact_changes(table.read(months=opened), staged.where(is_recent), months)
+    written = table.upsert(changes, notes=["action"], removed=F.col("action") == "delete")
     table.compact_if_due()
     return written.select("id", "country_name", "report_date", "action", *_MEANS)

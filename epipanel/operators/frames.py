@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from epipanel.functions.dates import month_start
+
 
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
@@ -28,6 +30,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
 
 
+def months_of(rows: DataFrame, day: str) -> list[int]:
+    """The months that the rows' dates lie in, as the ``unix_date`` of their first days."""
+    return [first for (first,) in rows.select(F.unix_date(month_start(day))).distinct().collect()]
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value that a filter or a join will read.
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-import threading
 import uuid
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,13 @@ from epipanel.operators.sizing import is_small
 from epipanel.session import in_parallel
 
 _RUN_FOLDER = f"epipanel-{uuid.uuid4().hex}"
-_folder_lock = threading.Lock()
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="epipanel-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,16 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
     process. On a cluster such a folder would vanish with its machine, so there it is an error.
     """
     context = spark.sparkContext
-    with _folder_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        own_folder = tempfile.mkdtemp(prefix="epipanel-")
-        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-        context.setCheckpointDir(f"file://{own_folder}")
-        return context.getCheckpointDir()
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return _temporary_folder()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -1,32 +1,36 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting a folder in place loses the table if the job stops halfway. So every write goes to a
-new numbered folder, which counts once it has its ``_SUCCESS`` marker::
+new folder, numbered by version and attempt, which counts once it has its ``_SUCCESS`` marker::
 
-    marts/dim_country/0000000003-full-9f1c.../      the whole table
-    live/state_deltas/0000000017-delta-52ab.../     rows added to it or replacing rows in it
+    marts/dim_country/0000000003-0000-full-9f1c.../     the whole table
+    live/state_deltas/0000000017-0001-delta-52ab.../    rows added to it or replacing rows in it
 
-Readers take the newest complete ``full`` folder and the ``delta`` folders after it. Nothing is
-ever deleted, so running queries keep their files; :meth:`Versions.superseded` lists what a
-retention job may remove. Each table has one writer at a time.
+Readers take the newest complete ``full`` folder and the ``delta`` folders after it, and of each
+version its last complete attempt. Nothing is ever deleted, so running queries keep their files;
+:meth:`Versions.superseded` lists what a retention job may remove. Each table has one writer at a
+time.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from epipanel.functions.dates import is_among_days, month_start
 from epipanel.operators.frames import local_frame
-from epipanel.operators.versions import last_rows
 
 FULL, DELTA = "full", "delta"
 
-_VERSION = "_version"
+_FOLDER = re.compile(rf"(\d+)-(\d+)-({FULL}|{DELTA})-\w+-?(.*)")
+_CHANGE_COLUMNS = "_version bigint, _removed boolean"
 _COMPACT_FROM_DELTAS = 16
 _COMPACT_FROM_SHARE = 0.1
 
@@ -37,65 +41,75 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return str(relative.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(relative))
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
-    """One completely written folder."""
+    """One completely written folder. ``writer`` is the id of the stream that keeps the table."""
 
     version: int
+    attempt: int
     kind: str
+    writer: str
     path: str
 
 
 class Versions:
-    """The numbered folders under one path."""
+    """The numbered folders under one path. New ones name ``writer``, or the one before."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self.writer = ""
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _complete(self) -> list[Commit]:
-        commits = []
-        for marker in self._files.globStatus(self._hadoop_path(f"{self.path}/*/_SUCCESS")) or []:
-            folder = marker.getPath().getParent().getName()
-            version, kind, _ = folder.split("-")
-            commits.append(Commit(int(version), kind, f"{self.path}/{folder}"))
-        return sorted(commits)
+    def _newest_first(self, before: int | None = None) -> Iterator[Commit]:
+        """The complete folders, each looked into only when it is asked for."""
+        by_name = self._files.globStatus(self._hadoop_path(f"{self.path}/[0-9]*")) or []
+        for status in reversed(by_name):
+            name = status.getPath().getName()
+            if not (parts := _FOLDER.fullmatch(name)):
+                raise ValueError(f"{self.path}/{name} is not a version that this release can read.")
+            commit = Commit(int(parts[1]), int(parts[2]), parts[3], parts[4], f"{self.path}/{name}")
+            marker = self._hadoop_path(f"{commit.path}/_SUCCESS")
+            if (before is None or commit.version < before) and self._files.exists(marker):
+                yield commit
+
+    def newest(self, before: int | None = None) -> Commit | None:
+        """The last complete write, or the last ``before`` a version."""
+        return next(self._newest_first(before), None)
 
     def current(self, before: int | None = None) -> list[Commit]:
         """The folders that make up the content now, or as it was ``before`` a version."""
-        # A version that was written again after a restart counts once.
-        commits = {
-            commit.version: commit
-            for commit in self._complete()
-            if before is None or commit.version < before
-        }.values()
-        start = max((commit.version for commit in commits if commit.kind == FULL), default=0)
-        return [commit for commit in commits if commit.version >= start]
+        commits: dict[int, Commit] = {}
+        for commit in self._newest_first(before):
+            if commits.setdefault(commit.version, commit).kind == FULL:
+                break
+        return list(reversed(commits.values()))
 
     def latest(self) -> str:
         """The folder of the newest complete write."""
-        commits = self.current()
-        if not commits:
+        if not (commit := self.newest()):
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return commits[-1].path
+        return commit.path
 
     def superseded(self) -> list[str]:
         """Complete folders that neither a new reader nor a restarted stream will open."""
         needed = {*self.current(), *self.current(before=self.next_version() - 1)}
-        return [commit.path for commit in self._complete() if commit not in needed]
+        return [commit.path for commit in self._newest_first() if commit not in needed]
 
     def next_version(self) -> int:
         """The number of the next write; 0 for the first."""
-        return max((commit.version for commit in self._complete()), default=-1) + 1
+        return commit.version + 1 if (commit := self.newest()) else 0
 
     def commit(
         self, write: Callable[[str], None], kind: str = FULL, version: int | None = None
     ) -> str:
         """Let ``write`` fill a new folder, mark that as complete and return its path."""
         version = self.next_version() if version is None else version
-        path = f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
-        write(path)
+        last = self.newest(before=version + 1)
+        attempt = last.attempt + 1 if last and last.version == version else 0
+        writer = self.writer or (last.writer if last else "")
+        name = f"{version:010d}-{attempt:04d}-{kind}-{uuid.uuid4().hex}-{writer}".rstrip("-")
+        write(path := f"{self.path}/{name}")
         # Spark's file writers usually leave the marker themselves; its model writers don't.
         self._files.createNewFile(self._hadoop_path(f"{path}/_SUCCESS"))
         return path
@@ -108,22 +122,30 @@ class Versions:
 class Table:
     """A Parquet table that can be replaced, appended to or, if it has a ``key``, upserted into.
 
-    With a declared ``schema``, rows are cast to it and an unwritten table reads as empty. Without
-    one the table has the columns of all its writes. Writing an explicit ``version`` again counts
-    once, which makes a replayed stream batch harmless.
+    With a declared ``schema``, rows are cast to it and an unwritten table reads as empty. Writing
+    an explicit ``version`` again replaces that write, so a replayed stream batch is harmless.
+
+    Files are partitioned by the month of the date column ``day``, if there is one, and sorted by
+    the key. A filter on either thus skips most of a large table.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        key: Sequence[str] = (),
+        day: str | None = None,
     ):
         self.spark = spark
         self.versions = Versions(spark, path)
         self.schema = StructType.fromDDL(schema) if schema else None
         self.key = list(key)
+        self.day = day
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any write has completed, or had ``before`` a version."""
-        return bool(self.versions.current(before))
+        return self.versions.newest(before) is not None
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -136,64 +158,98 @@ class Table:
         return self._write(self._conform(rows), DELTA, version)
 
     def upsert(
-        self, rows: DataFrame, version: int | None = None, notes: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        notes: Sequence[str] = (),
+        removed: Column | bool = False,
     ) -> DataFrame:
-        """Add ``rows``, one per key, in place of stored rows of their keys; return them as stored.
+        """Add ``rows`` in place of all stored rows of their keys, and return them as stored.
 
-        Only these rows are written, whatever the size of the table. The columns ``notes`` are
-        kept with this change but are no part of the table.
+        Only these rows are written, whatever the size of the table. Those that are ``removed``
+        leave nothing in that place. The columns ``notes`` are no part of the table.
         """
         if not self.key or self.schema is None:
             raise ValueError("Upserts need a table with a key and a declared schema.")
         version = self.versions.next_version() if version is None else version
-        numbered = self._conform(rows, notes).withColumn(_VERSION, F.lit(version).cast("bigint"))
-        return self._write(self._in_key_order(numbered), DELTA, version).drop(_VERSION)
-
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
+        marks = {"_version": F.lit(version).cast("bigint"), "_removed": F.lit(removed)}
+        changes = self._conform(rows.withColumns(marks), [*notes, *marks])
+        return self._write(changes, DELTA, version).drop(*marks)
+
+    def read(
+        self,
+        before: int | None = None,
+        where: Column | None = None,
+        months: Collection[int] | None = None,
+    ) -> DataFrame:
         """The table as it is, or as it was ``before`` a version.
 
         ``where`` filters every file before upserts are resolved, which Spark cannot do for a
         filter on the result. If it holds for a row, it must hold for all that replace the row, as
-        any condition on the key does.
+        any condition on the key does. ``months`` names the partitions to read, by the ``unix_date``
+        of their first days.
+        """
+        commits, scan = self.versions.current(before), partial(self._scan, where)
+        if not self.key or len(commits) <= 1:
+            return scan(months, commits, self.schema)
+        marked = StructType([*self.schema, *StructType.fromDDL(_CHANGE_COLUMNS)])
+        # Unless the day is part of the key, a change in another month may have moved a row there.
+        may_move = months is not None and self.day not in self.key
+        rows = self.spark.sql(
+            self.resolution(len(commits) - 1),
+            base=scan(months, commits[:1], self.schema),
+            changes=scan(None if may_move else months, commits[1:], marked),
+        )
+        month = f"trunc({self.day}, 'month')"
+        return rows.where(is_among_days(month, months)) if may_move else rows
+
+    def resolution(self, deltas: int) -> str:
+        """SQL for the content, with the first folder as ``{base}``, the rest as ``{changes}``."""
+        columns, key = ", ".join(self.schema.names), ", ".join(self.key)
+        if not self.key:
+            return f"SELECT {columns} FROM {{base}} UNION ALL SELECT {columns} FROM {{changes}}"
+        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in self.key)
+        age = f"rank() OVER (PARTITION BY {key} ORDER BY _version DESC)" if deltas > 1 else "1"
+        return f"""
+            SELECT {columns} FROM {{base}} AS old ANTI JOIN {{changes}} AS new ON {same_key}
+            UNION ALL
+            SELECT {columns} FROM (SELECT *, {age} AS _age FROM {{changes}})
+            WHERE _age = 1 AND NOT _removed
         """
-        paths = [commit.path for commit in self.versions.current(before)]
-        if not self.key or len(paths) <= 1:
-            return self._scan(paths, self.schema, where)
-        base = self._scan(paths[:1], self.schema, where)
-        numbered = StructType([*self.schema, StructField(_VERSION, LongType())])
-        changes = self._scan(paths[1:], numbered, where)
-        newest = changes if len(paths) == 2 else last_rows(changes, self.key, [_VERSION])
-        same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
-        return base.join(changes, same_key, "left_anti").unionByName(newest.drop(_VERSION))
 
     def compact(self) -> None:
         """Fold the deltas into one full folder. The content and its version stay the same."""
         commits = self.versions.current()
         if len(commits) > 1:
-            self.replace(self._in_key_order(self.read()), commits[-1].version)
+            self.replace(self.read(), commits[-1].version)
 
     def compact_if_due(self) -> None:
-        """Compact once deltas are many and large enough to be worth rewriting the table."""
+        """After every so many deltas, compact if they are large enough to be worth a rewrite."""
         commits = self.versions.current()
-        if len(commits) > _COMPACT_FROM_DELTAS:
+        if len(commits) > 1 and len(commits) % _COMPACT_FROM_DELTAS == 1:
             base, *deltas = map(self.versions.size, commits)
             if sum(deltas) >= _COMPACT_FROM_SHARE * base:
                 self.compact()
 
-    def _scan(self, paths: list[str], schema: StructType | None, where: Column | None) -> DataFrame:
-        if schema is None:
-            if not paths:
+    def _scan(
+        self,
+        where: Column | None,
+        months: Collection[int] | None,
+        commits: Sequence[Commit],
+        schema: StructType | None,
+    ) -> DataFrame:
+        if not commits:
+            if schema is None:
                 raise FileNotFoundError(f"Nothing has been written to {self.versions.path}.")
-            rows = self.spark.read.option("mergeSchema", len(paths) > 1).parquet(*paths)
-        elif paths:
-            rows = self.spark.read.schema(schema).parquet(*paths)
-        else:
-            rows = local_frame(self.spark, [], schema)
-        return rows if where is None else rows.where(where)
-
-    def _in_key_order(self, rows: DataFrame) -> DataFrame:
-        """Sorted files let a filter on the first key column skip most of their pages."""
-        return rows.sortWithinPartitions(*self.key) if self.key else rows
+            return local_frame(self.spark, [], schema)
+        # Without the option, Spark refuses to read the partitions of several folders as one table.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        if schema is not None:
+            partition = StructType.fromDDL("_month date") if self.day else []
+            reader = reader.schema(StructType([*schema, *partition]))
+        rows = reader.parquet(*(commit.path for commit in commits))
+        rows = rows if months is None else rows.where(is_among_days("_month", months))
+        return (rows if where is None else rows.where(where)).drop("_month")
 
     def _conform(self, rows: DataFrame, notes: Sequence[str] = ()) -> DataFrame:
         if self.schema is None:
@@ -203,5 +259,11 @@ class Table:
         return rows.selectExpr(*schema.names).to(schema)
 
     def _write(self, rows: DataFrame, kind: str, version: int | None) -> DataFrame:
-        path = self.versions.commit(rows.write.parquet, kind, version)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        laid_out, partitions = rows, ["_month"] if self.day else []
+        if self.day:
+            laid_out = rows.withColumn("_month", month_start(self.day)).hint("rebalance", "_month")
+        if self.key:
+            laid_out = laid_out.sortWithinPartitions(*partitions, *self.key)
+        write = partial(laid_out.write.parquet, partitionBy=partitions or None)
+        path = self.versions.commit(write, kind, version)
+        return self.spark.read.schema(rows.schema).parquet(path).drop("_month")

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from epipanel.scratch import scratch_path
-from epipanel.sources.versioned import Table, Versions, absolute_path
+from epipanel.sources.versioned import Commit, Table, Versions, absolute_path
 
 _catalog_lock = threading.Lock()
 
@@ -35,9 +35,11 @@ class Warehouse:
         """The folder of a name."""
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def table(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> Table:
+    def table(
+        self, name: str, schema: str | None = None, key: Sequence[str] = (), day: str | None = None
+    ) -> Table:
         """The Parquet table of a name, whether or not it has been written yet."""
-        return Table(self.spark, self.path(name), schema, key)
+        return Table(self.spark, self.path(name), schema, key, day)
 
     def files(self, name: str) -> Versions:
         """The versioned folder of a name, for files other than Parquet."""
@@ -55,20 +57,35 @@ class Warehouse:
         if table.exists():
             self._register(name, table.read().schema)
 
+    def offer(self, table: Table, grain: str, meanings: Mapping[str, str]) -> None:
+        """Enter a table that may have deltas into the catalog, as a described view of its rows."""
+        name = table.versions.path.removeprefix(f"{self.root}/").replace("/", ".")
+        commits, marks = table.versions.current(), ["_version", "_removed"] if table.key else []
+        content = table.resolution(len(commits) - 1).format(
+            base=_files(table, commits[:1]), changes=_files(table, commits[1:], marks)
+        )
+        columns = ", ".join(f"{n} COMMENT {_text(meanings[n])}" for n in table.schema.names)
+        with _catalog_lock:
+            view = f"{self._entry(name)} ({columns}) COMMENT {_text(grain)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {content}")
+
     def _register(self, name: str, schema: StructType) -> None:
         location = self.files(name).latest()
         with _catalog_lock:
             self._point_catalog(name, location, schema)
 
-    def _point_catalog(self, name: str, location: str, schema: StructType) -> None:
+    def _entry(self, name: str) -> str:
+        """The catalog's name for a table, whose schema is created if need be."""
         layer = name.split(".")[0]
-        entry = self.catalog_prefix + name
-        catalog = self.spark.catalog
-        if not catalog.databaseExists(self.catalog_prefix + layer):
+        if not self.spark.catalog.databaseExists(self.catalog_prefix + layer):
             self.spark.sql(
                 f"CREATE SCHEMA IF NOT EXISTS {self.catalog_prefix}{layer} "
                 f"LOCATION {_text(self.path(layer))}"
             )
+        return self.catalog_prefix + name
+
+    def _point_catalog(self, name: str, location: str, schema: StructType) -> None:
+        entry, catalog = self._entry(name), self.spark.catalog
         if catalog.tableExists(entry):
             if catalog.getTable(entry).tableType != "EXTERNAL":
                 raise ValueError(f"{entry} exists and does not belong to a warehouse.")
@@ -85,5 +102,15 @@ def publish(name: str, rows: DataFrame, warehouse: Warehouse | None) -> DataFram
     return (warehouse or Warehouse.scratch(rows.sparkSession)).publish(name, rows)
 
 
+def _files(table: Table, commits: Sequence[Commit], marks: Sequence[str] = ()) -> str:
+    """SQL for the rows in some folders. It has the table's types even if none holds a file."""
+    columns = ", ".join([*table.schema.names, *marks])
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in table.schema)
+    paths = (commit.path.replace("`", "``") for commit in commits if table.versions.size(commit))
+    sources = [f"(SELECT {nulls}, 0L _version, true _removed LIMIT 0)"]
+    sources += [f"parquet.`{path}`" for path in paths]
+    return "(" + " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources) + ")"
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -42,7 +42,7 @@ _ALERT_COLUMNS = {
 
 def alert_table(warehouse: Warehouse) -> Table:
     """Every alert ever raised, withdrawn ones included."""
-    return warehouse.table("live.escalation_alerts", ddl(_ALERT_COLUMNS), _ALERT_KEY)
+    return warehouse.table("live.escalation_alerts", ddl(_ALERT_COLUMNS), _ALERT_KEY, "alert_date")
 
 
 def with_escalation(days: DataFrame) -> DataFrame:
@@ -110,14 +110,16 @@ def stream_escalation_alerts(
 ) -> DataFrame:
     """Keep the table of days on which a country's spread had grown tenfold in two weeks."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    days = warehouse.table("live.daily_cases", ddl(_DAY_COLUMNS), _DAY)
+    days = warehouse.table("live.daily_cases", ddl(_DAY_COLUMNS), _DAY, "report_date")
     alerts = alert_table(warehouse)
 
     def update(reports: DataFrame, version: int) -> None:
         known = stored_days(days, version, reports, "report_date")
         changed = days.upsert(last_rows(reports.unionByName(known), _DAY, ["id"]), version)
         stored = stored_around(days, version, changed, "report_date", _REACH)
-        alerts.upsert(alert_changes(stored, changed, alerts.read(before=version)), version)
+        dates = changed.selectExpr("report_date AS alert_date")
+        raised = stored_around(alerts, version, dates, "alert_date", _REACH)
+        alerts.upsert(alert_changes(stored, changed, raised), version)
 
     reports = stream_source(spark, source_dir, "global_epidemiology", files_per_batch)
     cases = stage_country_reports(reports).select(*_DAY_COLUMNS)

@@ -37,7 +37,7 @@ def stream_feed_ingest(
 ) -> DataFrame:
     """Upsert arriving feed lines into a table of the latest version of each location and day."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    reports = warehouse.table("live.country_reports", ddl(_COLUMNS), _KEY)
+    reports = warehouse.table("live.country_reports", ddl(_COLUMNS), _KEY, "date")
     quarantine = warehouse.table("quarantine.streamed_country_lines")
 
     def update(lines: DataFrame, version: int) -> None:

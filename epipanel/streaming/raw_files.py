@@ -1,8 +1,8 @@
 """Land arriving CSV files in one raw table that gains a column whenever the provider adds one.
 
-The provider's columns are the fields of the struct ``record``, where no name of theirs can clash
-with ``file_id`` and ``ingested_at``. Each batch is written with just the columns that it has, and
-Parquet's schema merging makes one table of them, so landed rows are never rewritten.
+The provider's columns are the keys of the map ``record``, where no name of theirs can clash with
+``file_id`` and ``ingested_at``. A map takes any number of names, even those of files that have come
+without their header line, and a new one never makes landed rows be rewritten.
 """
 
 from __future__ import annotations
@@ -10,15 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.ingest.extract import csv_records, record_field, with_header
+from epipanel.ingest.extract import csv_records, with_header
 from epipanel.operators.sizing import on_all_cores
 from epipanel.sources.tables import stream_source
 from epipanel.sources.warehouse import Warehouse
 from epipanel.streaming.runner import run_stream
 
-# More names than this in one batch mean that files have come without their header line.
-MAX_COLUMNS = 10_000
-
 
 def _with_lower_case_header(files: DataFrame) -> DataFrame:
     lower_case = F.transform("header", lambda name: F.lower(name))
@@ -34,29 +31,30 @@ def header_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def raw_rows(files: DataFrame, names: list[str]) -> DataFrame:
-    """Every record of the files as text under ``names``, stamped with the time of ingestion."""
-    wanted = F.lit(names).cast("array<string>")
-    places = F.transform(wanted, lambda name: F.array_position("header", name))
+def raw_rows(files: DataFrame) -> DataFrame:
+    """Every record of the files as a map of its filled fields, with the time of ingestion."""
+    names = F.array_distinct(F.array_remove("header", ""))
+    places = F.map_from_arrays(names, F.transform(names, lambda n: F.array_position("header", n)))
     records = csv_records(_with_lower_case_header(on_all_cores(files, "file_id")), places)
-    fields = [record_field(index).alias(name) for index, name in enumerate(names)]
-    # Parquet cannot store a struct without fields.
-    record = [F.struct(*fields).alias("record")] if fields else []
-    return records.select("file_id", F.current_timestamp().alias("ingested_at"), *record)
+    fields = F.transform_values("places", lambda _, place: F.get("fields", place.cast("int") - 1))
+    filled = F.map_filter(fields, lambda _, field: field != "").alias("record")
+    return records.select("file_id", F.current_timestamp().alias("ingested_at"), filled)
+
+
+def with_columns(landed: DataFrame, *names: str) -> DataFrame:
+    """The raw table with the named fields as columns, which are null where a record lacks them."""
+    return landed.select("file_id", "ingested_at", *(F.col("record")[n].alias(n) for n in names))
 
 
 def describe_columns(landed: DataFrame, headers: DataFrame) -> DataFrame:
     """For each column of the raw table, the files that have it and the rows that fill it."""
-    names = landed.schema["record"].dataType.names if "record" in landed.columns else []
-    counts = F.array(*(F.count(F.col("record")[name]) for name in names)).cast("array<bigint>")
-    by_name = F.map_from_arrays(F.lit(names).cast("array<string>"), counts)
-    filled = landed.agg(by_name.alias("by_name"), F.count("*").alias("total_rows")).select(
-        F.explode("by_name").alias("column_name", "filled_rows"), "total_rows"
-    )
+    names = landed.select(F.explode(F.map_keys("record")).alias("column_name"))
+    filled = names.groupBy("column_name").agg(F.count("*").alias("filled_rows"))
     files = headers.groupBy("column_name").agg(
         F.sum("files").alias("files"), F.min("first_file_id").alias("first_file_id")
     )
-    return files.join(filled, "column_name")
+    described = files.join(filled, "column_name", "left").fillna({"filled_rows": 0})
+    return described.withColumn("total_rows", landed.agg(F.count("*")).scalar())
 
 
 def stream_files_evolving_schema(
@@ -67,18 +65,17 @@ def stream_files_evolving_schema(
 ) -> DataFrame:
     """Append arriving CSV files to a raw table with a growing schema, and describe its columns."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    landed = warehouse.table("bronze.country_files")
+    landed = warehouse.table(
+        "bronze.country_files", "file_id bigint, ingested_at timestamp, record map<string, string>"
+    )
     headers = warehouse.table(
         "bronze.country_file_columns", "column_name string, files bigint, first_file_id bigint"
     )
 
     def update(files: DataFrame, version: int) -> None:
-        columns = headers.append(header_counts(files), version).select("column_name")
-        names = sorted(name for (name,) in columns.take(MAX_COLUMNS + 1))
-        if len(names) > MAX_COLUMNS:
-            raise ValueError(f"The arriving files name more than {MAX_COLUMNS} different columns.")
-        landed.append(raw_rows(files, names), version)
+        headers.append(header_counts(files), version)
+        landed.append(raw_rows(files), version)
 
     files = stream_source(spark, source_dir, "global_files", files_per_batch).drop("fetched_at")
     run_stream(files, warehouse, "country_files", update, [landed, headers], compact=False)
-    return describe_columns(landed.read() if landed.exists() else spark.range(0), headers.read())
+    return describe_columns(landed.read(), headers.read())

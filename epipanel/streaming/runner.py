@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Sequence
+from concurrent.futures import Future
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import is_among_days, month_start
 from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
 
@@ -17,6 +19,19 @@ INTERVAL_SETTING = "spark.epipanel.streamInterval"
 _callback_lock = threading.Lock()
 
 
+def _claim(table: Table, name: str, query_id: str, version: int) -> None:
+    """Sign the table's next writes, unless its batches were counted by another checkpoint."""
+    last = table.versions.newest()
+    if last and last.version > version:
+        raise RuntimeError(f"The checkpoint of stream {name} is older than its tables.")
+    if last and last.version > 0 and last.writer != query_id:
+        raise RuntimeError(
+            f"The checkpoint of stream {name} is not the one that wrote {table.versions.path}. "
+            "Restore that checkpoint, or start the stream anew in an empty warehouse."
+        )
+    table.versions.writer = query_id
+
+
 def run_stream(
     stream: DataFrame,
     warehouse: Warehouse,
@@ -34,12 +49,16 @@ def run_stream(
     The stream ends once it has caught up, unless ``INTERVAL_SETTING`` holds a time such as
     ``5 minutes``. Then it looks for new files that often, until it is stopped.
     """
+    query_id: Future[str] = Future()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if any(table.versions.next_version() > version + 1 for table in tables):
-            raise RuntimeError(f"The checkpoint of stream {name} is older than its tables.")
-        update(batch, version)
+        for table in tables:
+            _claim(table, name, query_id.result(), version)
+        try:
+            update(batch.persist(), version)
+        finally:
+            batch.unpersist()
         if compact:
             for table in tables:
                 table.compact_if_due()
@@ -54,6 +73,7 @@ def run_stream(
         .trigger(**trigger)
         .start()
     )
+    query_id.set_result(query.id)
     try:
         query.awaitTermination()
     finally:
@@ -68,14 +88,16 @@ def lowest(batch: DataFrame, column: str) -> Column:
 def stored_around(
     table: Table, version: int, batch: DataFrame, day: str, margin: int = 0
 ) -> DataFrame:
-    """The rows stored before ``version`` that lie within ``margin`` days of the batch's span."""
+    """The rows stored before ``version`` within ``margin`` days of one of the batch's dates.
+
+    Only those months are opened, so one very old report does not open all that lies between.
+    """
     if not table.exists(before=version):
         return table.read(before=version)
-    # As two subqueries the bounds would be merged into one, which no longer reaches the files.
-    number = F.unix_date(day)
-    span = batch.agg(F.min(number) - margin, F.max(number) + margin).first()
-    first, last = (F.date_from_unix_date(F.lit(bound)) for bound in span)
-    return table.read(before=version, where=F.col(day).between(first, last))
+    around = F.explode(F.sequence(F.date_sub(day, margin), F.date_add(day, margin))).alias(day)
+    dates = batch.select(day).distinct().select(around).distinct()
+    months = dict(dates.select(F.unix_date(day), F.unix_date(month_start(day))).collect())
+    return table.read(version, where=is_among_days(day, months), months=set(months.values()))
 
 
 def stored_days(table: Table, version: int, batch: DataFrame, day: str) -> DataFrame:

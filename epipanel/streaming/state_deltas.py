@@ -1,7 +1,7 @@
 """Turn the states' running totals into daily changes as reports arrive, also out of order.
 
-Each stored day notes the state's next date. So the day that a new report follows can be found by
-a filter, however far back it lies, without reading the state's whole history.
+A second, small table lists the months in which each state has reported. So the days next to a new
+report are found by opening three months, however far away they lie.
 """
 
 from __future__ import annotations
@@ -9,46 +9,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import month_start
 from epipanel.models.staging import stage_state_reports
+from epipanel.operators.frames import months_of
 from epipanel.operators.versions import last_rows
 from epipanel.sources.schemas import ddl
 from epipanel.sources.tables import stream_source
 from epipanel.sources.warehouse import Warehouse
-from epipanel.streaming.runner import lowest, run_stream
+from epipanel.streaming.runner import run_stream
 
 _KEY = ("report_date", "state_code")
+_MONTH = ["state_code", "month"]
 _DELTAS = {"new_positive_tests": "cumulative_positive_tests", "new_deaths": "cumulative_deaths"}
-_BOOKKEEPING = {"id": "bigint", "next_date": "date"}
 _COLUMNS = {
     "state_code": "string",
     "report_date": "date",
     "previous_date": "date",
     **dict.fromkeys([*_DELTAS.values(), *_DELTAS], "bigint"),
-    **_BOOKKEEPING,
+    "id": "bigint",
 }
 
 
+def neighbouring_months(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The months that a state's reports have ``arrived`` for, and the nearest ``known`` ones."""
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
+    months = both.groupBy(*_MONTH).agg(F.max("is_new").alias("is_new"))
+    around = Window.partitionBy("state_code").orderBy("month").rowsBetween(-1, 1)
+    marked = months.withColumn("is_near", F.max("is_new").over(around))
+    return marked.where("is_near").select(*_MONTH)
+
+
 def delta_changes(stored: DataFrame, reports: DataFrame) -> DataFrame:
-    """The days that ``reports`` add or revise, and the stored neighbours that change with them."""
-    firsts = reports.groupBy("state_code").agg(F.min("report_date").alias("first_arrived"))
-    is_last, next_date = F.isnull("next_date"), F.col("next_date")
-    open_days = (
-        stored.where(is_last | (next_date >= lowest(reports, "report_date")))
-        .join(firsts, "state_code")
-        .where(is_last | (next_date >= F.col("first_arrived")))
-    )
-    days = last_rows(reports.unionByName(open_days, allowMissingColumns=True), _KEY, ["id"])
+    """The days that ``reports`` add or revise, and the stored neighbours that change with them.
 
+    ``stored`` need only hold the days next to the reports.
+    """
+    known = stored.withColumn("as_stored", F.struct("previous_date", *_DELTAS))
+    days = last_rows(reports.unionByName(known, allowMissingColumns=True), _KEY, ["id"])
     in_time = Window.partitionBy("state_code").orderBy("report_date")
-    since_previous = {
+    derived = {
         "previous_date": F.lag("report_date").over(in_time),
         **{name: F.col(total) - F.lag(total).over(in_time) for name, total in _DELTAS.items()},
     }
-    # A state's first open day has no neighbour here, and keeps what was stored for it.
-    derived = {name: F.coalesce(value, name) for name, value in since_previous.items()}
-    derived["next_date"] = F.lead("report_date").over(in_time)
-    as_stored = F.when(F.isnotnull("first_arrived"), F.struct(*derived))
-    repaired = days.withColumn("as_stored", as_stored).withColumns(derived)
+    # A stored day whose previous day has not been read stays as it is.
+    previous = F.col("as_stored.previous_date")
+    has_neighbour = previous.isNull() | (F.col("previous_date") >= previous)
+    repaired = days.withColumns(derived).where(has_neighbour)
     return repaired.where(~F.struct(*derived).eqNullSafe(F.col("as_stored")))
 
 
@@ -60,12 +66,18 @@ def stream_state_daily_deltas(
 ) -> DataFrame:
     """Keep each state's new positives and deaths per day, repairing them after late reports."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    deltas = warehouse.table("live.state_daily_deltas", ddl(_COLUMNS), _KEY)
+    deltas = warehouse.table("live.state_daily_deltas", ddl(_COLUMNS), _KEY, "report_date")
+    calendar = warehouse.table("live.state_months", "state_code string, month date", _MONTH)
+    month = month_start("report_date").alias("month")
 
     def update(reports: DataFrame, version: int) -> None:
-        deltas.upsert(delta_changes(deltas.read(before=version), reports), version)
+        arrived = calendar.upsert(reports.select("state_code", month).distinct(), version)
+        needed = neighbouring_months(calendar.read(before=version), arrived)
+        opened = deltas.read(before=version, months=months_of(needed, "month"))
+        stored = opened.select("*", month).join(needed, _MONTH, "left_semi")
+        deltas.upsert(delta_changes(stored, reports), version)
 
     arriving = stream_source(spark, source_dir, "us_state_tracking", files_per_batch)
     totals = stage_state_reports(arriving).select("id", *_KEY, *_DELTAS.values())
-    run_stream(totals, warehouse, "state_daily_deltas", update, [deltas])
-    return deltas.read().drop(*_BOOKKEEPING)
+    run_stream(totals, warehouse, "state_daily_deltas", update, [deltas, calendar])
+    return deltas.read().drop("id")

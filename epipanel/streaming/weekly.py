@@ -71,7 +71,7 @@ def stream_weekly_continent_totals(
 ) -> DataFrame:
     """Keep weekly totals per continent, in which a revised report replaces the earlier one."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    counted = warehouse.table("live.counted_reports", ddl(_COUNTED_COLUMNS), _DAY)
+    counted = warehouse.table("live.counted_reports", ddl(_COUNTED_COLUMNS), _DAY, "report_date")
     weeks = warehouse.table("live.weekly_continent_totals", ddl(_WEEK_COLUMNS))
 
     def update(reports: DataFrame, version: int) -> None:

@@ -130,6 +130,21 @@ def values(result, *columns: str, by: str | None = None):
     return keyed
 
 
+@contextmanager
+def only_readable(warehouse, *months: str):
+    """Damage the stored files of all other months for a while, so that opening one is an error."""
+    files = Path(warehouse.root.removeprefix("file:")).rglob("_month=*/*.parquet")
+    others = {file: file.read_bytes() for file in files if file.parent.name[7:14] not in months}
+    assert others
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in others.items():
+            file.write_bytes(content)
+
+
 def physical_plan(result) -> str:
     """The plan that Spark would run."""
     with redirect_stdout(io.StringIO()) as printed:

@@ -15,7 +15,7 @@ from epipanel.operators.frames import local_frame
 from epipanel.sources.versioned import Versions
 from epipanel.streaming.alerts import alert_table, stream_escalation_alerts
 from epipanel.streaming.feed import stream_feed_ingest
-from epipanel.streaming.raw_files import stream_files_evolving_schema
+from epipanel.streaming.raw_files import stream_files_evolving_schema, with_columns
 from epipanel.streaming.replica import replica_table, stream_apply_changes
 from epipanel.streaming.runner import INTERVAL_SETTING, stored_days
 from epipanel.streaming.state_deltas import stream_state_daily_deltas
@@ -25,6 +25,7 @@ from tests.support import (
     assert_as_defined,
     day,
     feed_line,
+    only_readable,
     physical_plan,
     report,
     setting,
@@ -42,6 +43,13 @@ STREAMED_TABLES = {
     "stream_escalation_alerts": "global_epidemiology",
     "stream_state_daily_deltas": "us_state_tracking",
 }
+# For the streams that keep a row per day: a source row, from its id and the number of its day.
+DATED_ROWS = {
+    "stream_feed_ingest": lambda row, n: feed_line(line_id=row, date=str(day(n))),
+    "stream_weekly_continent_totals": lambda row, n: report("Aland", n, id=row, new_cases=row),
+    "stream_escalation_alerts": lambda row, n: report("Aland", n, id=row, new_cases=row),
+    "stream_state_daily_deltas": lambda row, n: state_report("NY", n, id=row, positive=row),
+}
 
 
 @pytest.fixture
@@ -103,11 +111,23 @@ def test_a_new_column_is_added_without_rewriting_landed_rows(spark, warehouse, d
     first_files = set(landed.read().inputFiles())
     later = [{"file_id": 2, "content": "b,a\n2,3"}]
     stream_files_evolving_schema(spark, deliver("global_files", later), warehouse)
-    stamped = landed.read().where("ingested_at IS NOT NULL")
-    assert values(stamped, "record", by="file_id") == {1: ("1", None), 2: ("3", "2")}
+    stamped = with_columns(landed.read(), "a", "b").where("ingested_at IS NOT NULL")
+    assert values(stamped, "a", "b", by="file_id") == {1: ("1", None), 2: ("3", "2")}
     assert first_files < set(stamped.inputFiles())
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_any_number_of_column_names_lands(spark, warehouse, deliver, files_per_batch):
+    headers = [",".join(f"c{file}_{n}" for n in range(14)) for file in range(750)]
+    files = [{"file_id": n, "content": f"{header}\n1,,3"} for n, header in enumerate(headers)]
+    for part in range(3):
+        source_dir = deliver("global_files", files[part::3])
+    described = stream_files_evolving_schema(spark, source_dir, warehouse, files_per_batch)
+    assert values(described, "first_file_id", "filled_rows", "total_rows", by="column_name") == {
+        f"c{file}_{n}": (file, int(n in (0, 2)), 750) for file in range(750) for n in range(14)
+    }
+
+
 def test_a_late_update_does_not_revive_a_deleted_row(spark, warehouse, deliver):
     deliver("global_epidemiology", [report("Aland", 0), report("Bland", 0)])
     for change in ({"change_id": 5, "op": "D"}, {"change_id": 4, "op": "U"}):
@@ -159,15 +179,41 @@ def test_a_stream_that_has_lost_its_checkpoint_leaves_its_table_alone(spark, war
     assert not replica.exists(before=2)
 
 
+@pytest.mark.parametrize(("name", "table"), STREAMED_TABLES.items())
+def test_a_new_checkpoint_is_refused_even_after_one_batch(spark, warehouse, deliver, name, table):
+    deliver("global_epidemiology", [report("Aland", 0, id=-1)])
+    rows = awkward_tables()[table]
+    source_dir = deliver(table, rows[:20])
+    JOBS[name](spark, source_dir, warehouse)
+    deliver(table, rows[20:40])
+    path = warehouse.path
+    warehouse.path = lambda name: path(name.replace("checkpoints.", "new_checkpoints."))
+    with pytest.raises(StreamingQueryException, match="not the one that wrote"):
+        JOBS[name](spark, source_dir, warehouse)
+
+
+@pytest.mark.parametrize("name", DATED_ROWS)
+def test_a_new_day_and_a_very_old_one_open_only_their_months(spark, warehouse, deliver, name):
+    table, ids = STREAMED_TABLES[name], count(1)
+    for first in range(3):
+        days = range(first, 360, 9)
+        source_dir = deliver(table, [DATED_ROWS[name](next(ids), number) for number in days])
+    JOBS[name](spark, source_dir, warehouse, files_per_batch=1)
+    deliver(table, [DATED_ROWS[name](next(ids), number) for number in (9, 370)])
+    with only_readable(warehouse, "2021-01", "2021-02", "2021-12"):
+        result = JOBS[name](spark, source_dir, warehouse)
+    assert_as_defined(result, name, source_dir)
+
+
 def test_a_batch_reads_only_the_stored_rows_of_its_dates(spark, warehouse):
     schema = "day date, name string"
-    table = warehouse.table("live.days", schema, key=["day", "name"])
+    table = warehouse.table("live.days", schema, key=["day", "name"], day="day")
     table.upsert(local_frame(spark, [(day(n), "Aland") for n in range(9)], schema), version=1)
     batch = local_frame(spark, [(day(2), "Aland"), (day(4), "Bland")], schema)
     known = stored_days(table, 2, batch, "day")
     assert known.collect() == [(day(2), "Aland")]
     with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
-        assert f"GreaterThanOrEqual(day,{day(2)}), LessThanOrEqual(day," in physical_plan(known)
+        assert f"In(day, [{day(2)},{day(4)}])" in physical_plan(known)
     assert stored_days(table, 2, batch.limit(0), "day").isEmpty()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from epipanel.operators.frames import local_frame
 from epipanel.scratch import materialize, shared_folder
 from epipanel.session import in_parallel
+from epipanel.sources.versioned import DELTA, FULL
 from epipanel.sources.warehouse import Warehouse
-from tests.support import physical_plan, values
+from tests.support import day, physical_plan, values
 
 SCHEMA = "name string, amount bigint"
 
@@ -74,6 +76,27 @@ def test_a_version_that_is_written_again_counts_once(plain, amounts):
     assert content(plain.read(before=1)) == {}
 
 
+def test_the_later_of_different_writes_of_a_version_wins(warehouse):
+    versions = warehouse.files("layer.rewritten")
+    for kind in [FULL, DELTA] * 10:
+        path = versions.commit(lambda _: None, kind, version=1)
+        assert [commit.path for commit in versions.current()] == [path]
+
+
+def test_rows_can_move_to_another_month_or_be_removed(spark, warehouse):
+    schema = "name string, day date"
+    table = warehouse.table("layer.dated", schema, key=["name"], day="day")
+    table.replace(local_frame(spark, [(name, day(0)) for name in "aabc"], schema))
+    table.upsert(local_frame(spark, [("b", day(40)), ("b", day(41))], schema))
+    table.upsert(local_frame(spark, [], schema))
+    table.upsert(local_frame(spark, [("c", day(0))], schema), removed=True)
+    january = (date(2021, 1, 1) - date(1970, 1, 1)).days
+    assert values(table.read(months=[january]), "name") == ["a", "a"]
+    warehouse.offer(table, "One row", {"name": "It's a name", "day": "A day"})
+    for rows in (table.read(), spark.table("test_layer.dated")):
+        assert values(rows, "name") == ["a", "a", "b", "b"]
+
+
 def test_upserts_replace_rows_by_key_and_null_is_a_key(keyed, amounts):
     keyed.replace(amounts(("a", 1), ("b", 1), (None, 1)))
     keyed.upsert(amounts(("b", 2), (None, 2)))
