@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from epipanel.operators.ranking import top_rows, with_row_numbers
 from epipanel.operators.versions import last_rows
+from epipanel.scratch import materialize_if_large
 from epipanel.sources.tables import read_country_reports
 
 DEFAULT_LOCATION = "Orvandia"
@@ -42,4 +43,5 @@ def location_wave_series(
     reports = read_country_reports(spark, source_dir)
     shown = ("id", "date", "new_cases_per_million", "new_deaths_per_million")
     series = reports.where((F.col("location") == location) & (F.col("date") >= since))
+    series = materialize_if_large(series.select(*shown), "series")
     return with_row_numbers(series, "place", _IN_TIME).select("place", *shown)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 from epipanel.functions.numbers import as_column
 
 
-def surrogate_key(name: Column | str) -> Column:
-    """The hex MD5 of a name: a key that every table can derive without a lookup."""
-    return F.md5(name)
+def surrogate_key(*parts: Column | str) -> Column:
+    """A key that every table can derive without a lookup: the hex MD5 of the parts as text.
+
+    Null and the border between parts are bytes that no text contains, so they are never confused.
+    """
+    texts = [F.coalesce(as_column(p).cast("string").cast("binary"), F.lit(b"\xff")) for p in parts]
+    return F.md5(reduce(lambda left, right: F.concat(left, F.lit(b"\xfe"), right), texts))
 
 
 @dataclass(frozen=True)

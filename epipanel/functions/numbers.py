@@ -6,6 +6,9 @@ double, so rounding the double would send true halves either way depending on ho
 
 from __future__ import annotations
 
+from decimal import Decimal
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ MILLION = 1_000_000
 
 _LARGEST_EXACT_DOUBLE = float(2**53)
 _SAFE_BIGINT = float(2**62)
-_FLOAT_NOISE = 1e-10
+_FLOAT_NOISE = 1e-14
+_FRACTION, _LARGEST_FRACTION = "decimal(36,22)", 1e13
 
 
 def as_column(value: Column | str | int | float) -> Column:
@@ -63,11 +67,37 @@ def round_ratio(
     return exact.otherwise(estimate) / float(shift)
 
 
-def round_mean(mean: Column | str, digits: int) -> Column:
-    """Round a mean of decimal fractions, taking one within summation noise of a half as a half."""
-    mean, shift = as_column(mean), float(10**digits)
-    # Adding zero turns the -0.0 of a small negative mean into 0.0.
-    return F.rint((mean + F.signum(mean) * _FLOAT_NOISE) * shift) / shift + 0.0
+def _round_double(value: Column, digits: int) -> Column:
+    # Adding zero turns the -0.0 of a small negative value into 0.0.
+    return F.rint(value * float(10**digits)) / float(10**digits) + 0.0
+
+
+def _round_decimal_mean(total: Column, count: Column, digits: int) -> Column:
+    truncated = F.call_function("div", total, count * F.lit(Decimal(1).scaleb(-digits - 1)))
+    return F.round(truncated, -1) / float(10 ** (digits + 1))
+
+
+def rounded_mean(value: Column | str, digits: int) -> Column:
+    """Aggregate: the exactly rounded mean of the decimal fractions that doubles stand for.
+
+    Values too large to be summed as decimals have hardly any fraction, and are summed as doubles.
+    """
+    value = as_column(value)
+    exact = _round_decimal_mean(F.try_sum(value.try_cast(_FRACTION)), F.count(value), digits)
+    fits = F.max(F.abs(value)) < _LARGEST_FRACTION
+    return F.coalesce(F.when(fits, exact), _round_double(F.avg(value), digits))
+
+
+def rounded_array_mean(values: Column, length: int, digits: int) -> Column:
+    """:func:`rounded_mean` of up to ``length`` values. Only one near a half pays for decimals."""
+    items = [zero_if_null(F.get(values, index)) for index in range(length)]
+    count = sum(F.get(values, index).isNotNull().cast("int") for index in range(length))
+    mean, size = F.try_divide(sum(items), count), sum(map(F.abs, items))
+    shifted = mean * float(10**digits)
+    is_close = 0.5 - F.abs(shifted - F.rint(shifted)) <= size * (_FLOAT_NOISE * 10**digits)
+    total = reduce(lambda a, b: (a + b).cast(_FRACTION), (item.cast(_FRACTION) for item in items))
+    exact = F.when(is_close & (size < _LARGEST_FRACTION), _round_decimal_mean(total, count, digits))
+    return exact.otherwise(_round_double(mean, digits))
 
 
 def mean_of_rounded(value: Column | str, value_digits: int, digits: int) -> Column:

@@ -37,7 +37,7 @@ def parse_whole(column: str) -> Column:
             WHEN `{column}` RLIKE r'{_PLAIN_WHOLE}' THEN bigint(substring_index(`{column}`, '.', 1))
             WHEN `{column}` RLIKE r'{_NUMBER}' THEN transform(array(`{column}`), numeral -> CASE
                 WHEN {digits} = '' THEN 0
-                WHEN abs(double(numeral)) < 1 THEN NULL
+                WHEN abs(double(numeral)) NOT BETWEEN 1 AND 1e19 THEN NULL
                 WHEN {digits} = translate(string({nearest}), '-0', '') THEN {nearest}
             END)[0]
         END

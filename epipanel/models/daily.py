@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epipanel.functions.dates import year_month
 from epipanel.functions.labels import surrogate_key
-from epipanel.functions.numbers import fatality_rate, round_mean, zero_if_null
+from epipanel.functions.numbers import fatality_rate, zero_if_null
 from epipanel.models.staging import REPORT_ORDER, as_view, read_staged_countries, read_staged_states
-from epipanel.operators.trailing import row_difference, trailing_mean, with_trailing
+from epipanel.operators.trailing import (
+    rounded_trailing_mean,
+    row_difference,
+    trailing_mean,
+    with_trailing,
+)
 from epipanel.sources.warehouse import Warehouse, publish
 
 # The means count rows, not days, so gaps in reporting do not shorten them.
@@ -32,16 +37,20 @@ COUNTRY_FACT_COLUMNS = {
     "vaccinated_pct": "double",
 }
 
+COUNT_MEANS = {
+    "new_cases_7d_avg": trailing_mean("new_cases", MEAN_ROWS),
+    "new_deaths_7d_avg": trailing_mean("new_deaths", MEAN_ROWS),
+}
+SMOOTHED_RATE = {
+    "new_cases_7d_avg_per_million": rounded_trailing_mean("new_cases_per_million", MEAN_ROWS, 2)
+}
+
 _RATES = ("new_cases_per_million", "new_deaths_per_million")
 
 
-def enrich_country_reports(staged: DataFrame) -> DataFrame:
-    """Add the month, trailing means of the daily counts and the fatality rate so far."""
-    means = {
-        "new_cases_7d_avg": trailing_mean("new_cases", MEAN_ROWS),
-        "new_deaths_7d_avg": trailing_mean("new_deaths", MEAN_ROWS),
-    }
-    return with_trailing(staged.drop(*_RATES), "country_name", REPORT_ORDER, means).withColumns(
+def with_month_and_fatality(averaged: DataFrame) -> DataFrame:
+    """Replace the rates per million by the month and the fatality rate so far."""
+    return averaged.drop(*_RATES).withColumns(
         {
             "year_month": year_month("report_date"),
             "running_cfr_pct": fatality_rate("total_deaths", "total_cases"),
@@ -49,6 +58,11 @@ def enrich_country_reports(staged: DataFrame) -> DataFrame:
     )
 
 
+def enrich_country_reports(staged: DataFrame) -> DataFrame:
+    """Add the month, trailing means of the daily counts and the fatality rate so far."""
+    return with_month_and_fatality(with_trailing(staged, "country_name", REPORT_ORDER, COUNT_MEANS))
+
+
 def enrich_state_reports(staged: DataFrame) -> DataFrame:
     """Add the month and each report's new positives and deaths; corrections make them negative."""
     changes = {
@@ -78,22 +92,22 @@ def country_daily_fact(enriched: DataFrame) -> DataFrame:
     return keyed.select(*COUNTRY_FACT_COLUMNS)
 
 
+def with_zero_rates(staged: DataFrame) -> DataFrame:
+    """Count a missing rate per million as 0."""
+    return staged.withColumns({name: zero_if_null(name) for name in _RATES})
+
+
+def map_columns(smoothed: DataFrame) -> DataFrame:
+    """What the map shows of reports that have their ``SMOOTHED_RATE``."""
+    place = "id", "country_name", "continent", "report_date"
+    totals = "total_cases", "total_deaths", "population"
+    return smoothed.select(*place, *_RATES, *SMOOTHED_RATE, *totals)
+
+
 def map_spread(staged: DataFrame) -> DataFrame:
     """Daily rates per million people, with the case rate smoothed so that colours don't flicker."""
-    smoothed = "new_cases_7d_avg_per_million"
-    rates = staged.withColumns({name: zero_if_null(name) for name in _RATES})
-    mean = {smoothed: trailing_mean("new_cases_per_million", MEAN_ROWS)}
-    return with_trailing(rates, "country_name", REPORT_ORDER, mean).select(
-        "id",
-        "country_name",
-        "continent",
-        "report_date",
-        *_RATES,
-        round_mean(smoothed, 2).alias(smoothed),
-        "total_cases",
-        "total_deaths",
-        "population",
-    )
+    rates = with_zero_rates(staged)
+    return map_columns(with_trailing(rates, "country_name", REPORT_ORDER, SMOOTHED_RATE))
 
 
 def int_country_daily(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ INCOME_BUCKETS = Bands(
     unknown="Unknown",
 )
 
-_COUNTRY_PEAKS = {
+COUNTRY_PEAKS = {
     "population": "population",
     "gdp_per_capita": "gdp_per_capita",
     "median_age": "median_age",
@@ -54,13 +54,13 @@ def _described(peaks: DataFrame, *span: str) -> DataFrame:
 
 def country_dimension(staged: DataFrame) -> DataFrame:
     """One row per country. Where its attributes changed over time, the greatest value counts."""
-    peaks = peaks_and_span(staged, ["country_name"], "report_date", _COUNTRY_PEAKS, ["continent"])
+    peaks = peaks_and_span(staged, ["country_name"], "report_date", COUNTRY_PEAKS, ["continent"])
     return _described(peaks, "first_reported_date", "last_reported_date", "days_with_data")
 
 
 def country_profiles(staged: DataFrame) -> DataFrame:
     """:func:`country_dimension` without the reporting span, which is half of its cost."""
-    return _described(peaks_by_key(staged, ["country_name"], _COUNTRY_PEAKS, ["continent"]))
+    return _described(peaks_by_key(staged, ["country_name"], COUNTRY_PEAKS, ["continent"]))
 
 
 def date_dimension(

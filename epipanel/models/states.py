@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epipanel.functions.numbers import round_mean, round_ratio
+from epipanel.functions.numbers import round_ratio, rounded_mean
 from epipanel.models.staging import read_staged_states
 from epipanel.sources.warehouse import Warehouse, publish
 
@@ -60,7 +60,7 @@ def regional_summary(severity: DataFrame) -> DataFrame:
     return severity.groupBy(region_of(F.col("state_code")).alias("region")).agg(
         F.count("*").alias("num_states"),
         *(F.sum(source).alias(name) for name, source in _REGION_TOTALS.items()),
-        round_mean(F.avg("peak_positive_test_rate"), 4).alias("avg_peak_positive_rate"),
+        rounded_mean("peak_positive_test_rate", 4).alias("avg_peak_positive_rate"),
         patients_per_state("peak_currently_hospitalized").alias("avg_peak_hospitalized_per_state"),
         patients_per_state("peak_currently_in_icu").alias("avg_peak_icu_per_state"),
     )

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import year_month
 from epipanel.functions.labels import Bands, surrogate_key
 from epipanel.functions.numbers import MILLION, in_units, round_ratio, wide
-from epipanel.models.daily import MEAN_ROWS
+from epipanel.models.daily import COUNT_MEANS, MEAN_ROWS
 from epipanel.models.dimensions import country_profiles
 from epipanel.models.staging import REPORT_ORDER, read_staged_countries
-from epipanel.operators.trailing import trailing_mean, with_trailing
+from epipanel.operators.trailing import with_trailing
 from epipanel.sources.warehouse import Warehouse, publish
 
 # Spread counts as sustained once the mean of daily cases is above this.
@@ -42,32 +42,44 @@ SPREAD_TIERS = Bands(
 _MEAN_UNITS = math.lcm(*range(1, MEAN_ROWS + 1))
 
 
-def wave_milestones(staged: DataFrame, sustained_cases: float = SUSTAINED_CASES) -> DataFrame:
+def _onset(level: Column) -> Column:
+    return F.min(F.when(level > SUSTAINED_CASES, F.col("report_date")))
+
+
+def may_be_milestone(stretch: WindowSpec) -> Column:
+    """Whether a report can matter to :func:`pick_milestones`, judged by its own ``stretch``."""
+    level, day = F.col("new_cases_7d_avg"), F.col("report_date")
+    # If the onset lies in an earlier stretch, day 14 is among this one's first days.
+    is_early = F.date_diff(day, F.min(day).over(stretch)) <= EARLY_SPAN_DAYS
+    is_marked = F.date_diff(day, _onset(level).over(stretch)).isin(0, EARLY_SPAN_DAYS)
+    return is_early | is_marked | ((level > 0) & (level == F.max(level).over(stretch)))
+
+
+def wave_milestones(staged: DataFrame) -> DataFrame:
     """Per country: its onset, its peak, and the mean of daily cases at both and on day 14.
 
     The means are exact, in whole ``_MEAN_UNITS``. Of equal peaks the first counts.
     """
-    level, day = F.col("level"), F.col("report_date")
-    onset = F.min(F.when(level > sustained_cases, day))
+    marks = {"is_milestone": may_be_milestone}
+    return pick_milestones(with_trailing(staged, "country_name", REPORT_ORDER, COUNT_MEANS, marks))
+
 
-    def may_be_milestone(stretch: WindowSpec) -> Column:
-        # If the onset lies in an earlier stretch, day 14 is among this one's first days.
-        is_early = F.date_diff(day, F.min(day).over(stretch)) <= EARLY_SPAN_DAYS
-        is_marked = F.date_diff(day, onset.over(stretch)).isin(0, EARLY_SPAN_DAYS)
-        return is_early | is_marked | ((level > 0) & (level == F.max(level).over(stretch)))
+def pick_milestones(marked: DataFrame) -> DataFrame:
+    """:func:`wave_milestones` of reports that have their mean and the mark ``is_milestone``."""
+    level, day = F.col("level"), F.col("report_date")
 
     def level_after(offset: int) -> Column:
         is_the_day = F.date_diff(day, "first_spread_date") == offset
         return in_units(F.max(F.when(is_the_day, level)), _MEAN_UNITS)
 
-    mean = {"level": trailing_mean("new_cases", MEAN_ROWS)}
     highest_first = F.struct((-level).alias("depth"), day, "id", "continent")
     peak = F.min("top")
     return (
-        with_trailing(staged, "country_name", REPORT_ORDER, mean, may_be_milestone)
+        marked.where("is_milestone")
+        .withColumnRenamed("new_cases_7d_avg", "level")
         .groupBy("country_name", day)
         .agg(F.max(level).alias("level"), F.min(highest_first).alias("top"))
-        .withColumn("first_spread_date", onset.over(Window.partitionBy("country_name")))
+        .withColumn("first_spread_date", _onset(level).over(Window.partitionBy("country_name")))
         .groupBy("country_name")
         .agg(
             F.min("first_spread_date").alias("first_spread_date"),

@@ -9,16 +9,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from epipanel.functions.numbers import rounded_array_mean
 from epipanel.operators.ranges import sample_bounds
 from epipanel.operators.skew import crowded_keys, is_among
 
 
 @dataclass(frozen=True)
 class Trailing:
-    """A value computed from a row and up to ``reach`` rows before it."""
+    """A value computed ``over`` a row and up to ``reach`` rows before it, and ``then`` finished."""
 
     reach: int
     over: Callable[[WindowSpec], Column]
+    then: Callable[[Column], Column] = lambda value: value
 
 
 def trailing_mean(source: str, length: int) -> Trailing:
@@ -27,6 +29,15 @@ def trailing_mean(source: str, length: int) -> Trailing:
     return Trailing(reach, lambda rows: F.avg(source).over(rows.rowsBetween(-reach, 0)))
 
 
+def rounded_trailing_mean(source: str, length: int, digits: int) -> Trailing:
+    """:func:`trailing_mean` of decimal fractions, rounded by its exact value."""
+
+    def last_values(rows: WindowSpec) -> Column:
+        return F.array(source, *(F.lag(source, back).over(rows) for back in range(1, length)))
+
+    return Trailing(length - 1, last_values, lambda last: rounded_array_mean(last, length, digits))
+
+
 def row_difference(source: str) -> Trailing:
     """The change from the row before; null on the first row."""
     return Trailing(1, lambda rows: F.col(source) - F.lag(source).over(rows))
@@ -37,15 +48,15 @@ def with_trailing(
     key: str,
     order: Sequence[str],
     columns: Mapping[str, Trailing],
-    shortlist: Callable[[WindowSpec], Column] | None = None,
+    marks: Mapping[str, Callable[[WindowSpec], Column]] | None = None,
 ) -> DataFrame:
     """Add ``columns``, computed along each key's rows in ``order``, which must be unique.
 
     The rows are shuffled once. A crowded key is cut into slices that overlap by a few rows, so the
     values equal those of one window over the key.
 
-    ``shortlist`` thins the result out before it is shuffled again. It is given a window over a
-    whole slice, which for an ordinary key is all its rows, and says which rows to keep.
+    ``marks`` are further columns, by which the result can be thinned out before it is shuffled
+    again. Each is given a window over a whole slice, which for an ordinary key is all its rows.
     """
     crowded = crowded_keys(rows, key)
     if crowded:
@@ -53,12 +64,13 @@ def with_trailing(
         rows = _in_overlapping_slices(rows, key, order, crowded, reach)
     window = Window.partitionBy([key, "_slice"] if crowded else [key]).orderBy(*order)
     rows = rows.withColumns({name: column.over(window) for name, column in columns.items()})
+    rows = rows.withColumns({name: column.then(F.col(name)) for name, column in columns.items()})
     if crowded:
         rows = rows.where(~F.col("_borrowed"))
-    if shortlist:
+    if marks:
         whole_slice = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        rows = rows.withColumn("_kept", shortlist(whole_slice)).where("_kept")
-    return rows.drop("_slice", "_borrowed", "_kept")
+        rows = rows.withColumns({name: mark(whole_slice) for name, mark in marks.items()})
+    return rows.drop("_slice", "_borrowed")
 
 
 def _in_overlapping_slices(

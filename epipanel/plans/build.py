@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from epipanel.ingest.summary import read_operational_sources
 from epipanel.models.staging import as_view
 from epipanel.operators.frames import local_frame, union_all
-from epipanel.plans.models import MART_MODELS, MARTS, MODELS, SHARED, VIEW_MODELS, Model
+from epipanel.plans.models import MART_MODELS, MARTS, MODELS, SHARED, VIEW_MODELS, VIEW_STEPS, Model
 from epipanel.quality.checks import CheckResult, results_frame, run_checks
 from epipanel.scratch import materialize
 from epipanel.session import in_caller_context, in_parallel
@@ -62,6 +62,7 @@ def build_models(
     A ``gated`` build tests each model at once, and skips those with an input that has not passed.
     """
     running: dict[str, Future[Built]] = {}
+    builds_marts = any(model.layer == MARTS for model in models)
 
     def wait_for(name: str) -> Built:
         return Built(bronze[name]) if name in bronze else running[name].result()
@@ -75,7 +76,7 @@ def build_models(
             return Built()
         tables = {name: built.rows for name, built in needed.items()}
         arguments = [tables[name] for name in model.inputs] or [warehouse.spark]
-        rows = _store(model, model.build(*arguments), warehouse)
+        rows = _store(model, model.build(*arguments), warehouse, builds_marts)
         return Built(rows, run_checks({**tables, model.name: rows}, {model.name: checks}))
 
     with ThreadPoolExecutor(len(models)) as pool:
@@ -84,10 +85,12 @@ def build_models(
         return {name: future.result() for name, future in running.items()}
 
 
-def _store(model: Model, rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _store(model: Model, rows: DataFrame, warehouse: Warehouse, builds_marts: bool) -> DataFrame:
     if model.layer == MARTS:
         return warehouse.publish(f"{MARTS}.{model.name}", rows)
-    return materialize(rows, model.name) if model.layer == SHARED else as_view(model.name, rows)
+    if model.layer == SHARED:
+        return materialize(rows, model.name) if builds_marts else rows
+    return as_view(model.name, rows)
 
 
 def read_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -174,7 +177,7 @@ def gated_model_build(
 def staging_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared tests of the staging and intermediate views."""
     sources = read_operational_sources(spark, source_dir)
-    built = build_models(sources, Warehouse.scratch(spark), VIEW_MODELS)
+    built = build_models(sources, Warehouse.scratch(spark), VIEW_STEPS)
     return results_frame(spark, check_models(built, VIEW_MODELS))
 
 

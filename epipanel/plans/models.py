@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from epipanel.models import daily, dimensions, outcomes, scores, staging, states, vaccination, waves
+from epipanel.models import daily, dimensions, outcomes, panel, scores, staging, states, waves
 from epipanel.quality.checks import (
     Check,
     accepted_values,
@@ -36,6 +36,7 @@ class Model:
 _KNOWN_COUNTRY = relationships("country_sk", "dim_country", "country_sk")
 _HAS_COUNTRY_AND_DAY = [not_null("country_name"), not_null("report_date")]
 _HAS_STATE_AND_DAY = [not_null("state_code"), not_null("report_date")]
+_PANEL = Model("country_panel", SHARED, panel.country_panel, ["stg_global_epidemiology"])
 
 MODELS = (
     Model(
@@ -65,11 +66,12 @@ MODELS = (
         ["country_summary"],
         primary_key("country_name"),
     ),
+    _PANEL,
     Model(
         "int_country_daily",
         INTERMEDIATE,
-        daily.enrich_country_reports,
-        ["stg_global_epidemiology"],
+        panel.panel_reports,
+        ["country_panel"],
         _HAS_COUNTRY_AND_DAY,
     ),
     Model(
@@ -79,7 +81,7 @@ MODELS = (
         ["stg_us_state_tracking"],
         _HAS_STATE_AND_DAY,
     ),
-    Model("wave_milestones", SHARED, waves.wave_milestones, ["stg_global_epidemiology"]),
+    Model("wave_milestones", SHARED, waves.pick_milestones, ["country_panel"]),
     Model(
         "dim_country",
         MARTS,
@@ -103,8 +105,8 @@ MODELS = (
     Model(
         "fct_map_spread",
         MARTS,
-        daily.map_spread,
-        ["stg_global_epidemiology"],
+        daily.map_columns,
+        ["country_panel"],
         [*_HAS_COUNTRY_AND_DAY, not_null("continent")],
     ),
     Model(
@@ -131,8 +133,8 @@ MODELS = (
     Model(
         "fct_vaccination_impact",
         MARTS,
-        vaccination.vaccination_impact,
-        ["stg_global_epidemiology"],
+        panel.panel_impact,
+        ["country_panel"],
         [*primary_key("country_sk"), _KNOWN_COUNTRY],
     ),
     Model(
@@ -191,4 +193,5 @@ MODELS = (
 )
 
 VIEW_MODELS = tuple(model for model in MODELS if model.layer in (STAGING, INTERMEDIATE))
+VIEW_STEPS = tuple(model for model in MODELS if model in (*VIEW_MODELS, _PANEL))
 MART_MODELS = tuple(model for model in MODELS if model.layer == MARTS)

@@ -63,9 +63,34 @@ def test_ratios_of_counts_are_rounded_exactly(spark):
     assert evaluate(spark, ratio, "a long, b long", pairs) == expected
 
 
-def test_a_mean_that_is_a_half_in_decimals_rounds_away_from_zero(spark):
-    found = evaluate(spark, numbers.round_mean("x", 2), "x double", [1.005, -2.675, -0.001, None])
-    assert list(map(str, found)) == ["1.01", "-2.68", "0.0", "None"]
+def test_a_mean_is_rounded_by_its_exact_decimal_value(spark):
+    means = {
+        (1.005,): "1.01",
+        (-2.675, None): "-2.68",
+        (-0.001,): "0.0",
+        (None,): "None",
+        (0.04499999995,): "0.04",
+        (1e9 + 0.015, -1e9, 0.0): "0.01",
+        (0.1, 0.2, 0.014999999999999998): "0.1",
+        (1e30, 1e30): "1e+30",
+    }
+    rows = local_frame(spark, enumerate(map(list, means)), "n int, xs array<double>")
+    of_arrays = rows.select("n", numbers.rounded_array_mean(F.col("xs"), 3, 2))
+    groups = rows.selectExpr("n", "explode(xs) AS x").groupBy("n")
+    for result in (of_arrays, groups.agg(numbers.rounded_mean("x", 2))):
+        assert [str(mean) for _, mean in sorted(result.collect())] == list(means.values())
+
+
+def test_an_enormous_exponent_gives_null_and_no_error(spark):
+    numerals = ["1e2147483647", "-1e2147483647", "1e-2147483648", "0e2147483647", "9e18"]
+    found = evaluate(spark, parsing.parse_whole("x"), "x string", numerals)
+    assert found == [None, None, None, 0, 9 * 10**18]
+
+
+def test_keys_of_several_parts_tell_nulls_and_borders_apart(spark):
+    parts = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("a-", "b"), ("a", "-b"), (None, None)]
+    keys = evaluate(spark, surrogate_key("x", "y"), "x string, y string", parts)
+    assert len(set(keys) - {None}) == len(parts)
 
 
 def test_the_mean_of_rounded_values_is_exact(spark):
