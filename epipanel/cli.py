@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_job_options(jobs.add_parser(name, parents=[result], description=job.__doc__), job)
 
-    query = commands.add_parser("sql", parents=[result], help="query bronze tables and marts")
+    query = commands.add_parser("sql", parents=[result], help="query the tables of a warehouse")
     query.set_defaults(action=_query_warehouse)
     query.add_argument("statement", help="Spark SQL over tables such as marts.dim_country")
     query.add_argument("--warehouse", required=True, metavar="FOLDER")

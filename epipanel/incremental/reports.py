@@ -18,19 +18,20 @@ from epipanel.ingest.country_feed import (
     country_table,
     rejected_lines,
 )
-from epipanel.ingest.state_feed import (
-    RECORD_ORDER,
-    screen_state_responses,
-    state_quarantine,
-    state_table,
-)
+from epipanel.ingest.state_feed import screen_state_responses, state_quarantine, state_table
+from epipanel.operators.frames import months_of
 from epipanel.operators.ranking import with_row_numbers
 from epipanel.operators.sizing import on_all_cores
 from epipanel.operators.versions import last_rows
-from epipanel.scratch import materialize_if_large
+from epipanel.scratch import materialize, materialize_if_large
 from epipanel.session import in_parallel
-from epipanel.sources.schemas import COUNTRY_COLUMNS, STATE_COLUMNS
-from epipanel.sources.tables import read_country_reports, read_source, read_state_reports
+from epipanel.sources.schemas import COUNTRY_COLUMNS, RECORD_ORDER, STATE_COLUMNS
+from epipanel.sources.tables import (
+    copy_source,
+    read_country_reports,
+    read_source,
+    read_state_reports,
+)
 from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
 
@@ -52,29 +53,41 @@ def _append_newer(
     table: Table, source: DataFrame, loaded: DataFrame, origin: Sequence[str]
 ) -> DataFrame:
     if not table.exists():
-        table.replace(source.withColumns(dict.fromkeys(origin, F.lit(None))))
-    appended = table.append(rows_after_cutoff(table.read(), loaded, origin))
+        copy_source(table, source)
+    appended = table.upsert(rows_after_cutoff(table.read(), loaded, origin))
     table.compact_if_due()
     return appended
 
 
-def merge_revisions(stored: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Each location and day from ``revisions`` where they have it, with the ``action`` taken.
+def revised_rows(stored: DataFrame, revisions: DataFrame, last_id: int) -> DataFrame:
+    """The ``revisions``, one per location and day, as rows of the table with the ``action`` taken.
 
-    Either side has at most one row per location and day.
+    An updated day keeps the id of its latest stored row, and its time too if no value changes.
     """
     values = F.struct(*(name for name in COUNTRY_COLUMNS if name not in REPORT_KEY))
-    old = stored.select(*REPORT_KEY, values.alias("old"))
-    new = revisions.select(*REPORT_KEY, values.alias("new"))
-    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "kept").otherwise("updated")
+    latest = last_rows(stored, REPORT_KEY, ["id"])
+    old = latest.select(*REPORT_KEY, "id", "created_at", values.alias("old"))
+    stamp = F.when(values.eqNullSafe(F.col("old")), F.col("created_at"))
     return (
-        old.join(new, REPORT_KEY, "full")
-        .select(*REPORT_KEY, F.coalesce("new", "old").alias("row"), action.alias("action"))
-        .select("*", "row.*")
-        .select(*COUNTRY_COLUMNS, "action")
+        with_row_numbers(revisions, "number", ["line_id"])
+        .join(old, REPORT_KEY, "left")
+        .withColumns(
+            {
+                "id": F.coalesce("id", F.col("number") + last_id),
+                "created_at": stamp.otherwise(F.localtimestamp()),
+                "action": F.when(F.isnull("old"), "inserted").otherwise("updated"),
+            }
+        )
     )
 
 
+def drop_repeated_days(table: Table) -> None:
+    """Keep only the latest row of each day that has several. No other row is written."""
+    stored = table.read()
+    repeated = stored.groupBy(*table.key).agg(F.max("id").alias("id"), F.count("*").alias("rows"))
+    table.upsert(stored.join(repeated.where("rows > 1").select("id"), "id", "left_semi"))
+
+
 def incremental_append_by_date(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -112,19 +125,30 @@ def incremental_append_states(
 def upsert_feed_revisions(
     spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge the feed into the stored table: revised days are replaced and new days added."""
+    """Merge the feed into the stored table: revised days are replaced and new days added.
+
+    Only the feed's days are written, and only their months are read for that. The result has the
+    latest row of every location and day.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    table = warehouse.table("operational.global_epidemiology_merged")
-    if table.exists():
-        stored = table.read()
-    else:
-        stored = last_rows(read_country_reports(spark, source_dir), REPORT_KEY, ["id"])
-    lines = read_source(spark, source_dir, "global_feed")
-    # Picking the latest rows partitions and sorts them by the key, just as the join needs them.
+    table, lines = country_table(warehouse), read_source(spark, source_dir, "global_feed")
+
+    def start_copy() -> None:
+        if not table.exists():
+            source = read_country_reports(spark, source_dir)
+            copy_source(table, last_rows(source, REPORT_KEY, ["id"]))
+
     revisions = last_rows(accepted_lines(on_all_cores(lines, "line_id")), REPORT_KEY, ["line_id"])
-    merged, _ = in_parallel(
+    revisions, *_ = in_parallel(
         spark,
-        partial(table.replace, merge_revisions(stored, revisions)),
+        partial(materialize, revisions, "revisions"),
         partial(country_quarantine(warehouse).replace, rejected_lines(lines)),
+        start_copy,
     )
-    return merged
+    before, nearby = table.read(), table.read(months=months_of(revisions, "date"))
+    last_id = before.agg(F.max("id")).first()[0] or 0
+    merged = table.upsert(revised_rows(nearby, revisions, last_id), notes=["action"])
+    table.compact_if_due()
+    kept = last_rows(before, REPORT_KEY, ["id"]).join(revisions, REPORT_KEY, "left_anti")
+    kept = kept.withColumn("action", F.lit("kept"))
+    return merged.unionByName(kept).select(*COUNTRY_COLUMNS, "action")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 from epipanel.ingest.summary import read_operational_sources
 from epipanel.quality.profiles import column_profiles
 from epipanel.session import in_parallel
-from epipanel.sources.schemas import TECHNICAL_COLUMNS
+from epipanel.sources.schemas import LINE_ORDER, RECORD_ORDER, TECHNICAL_COLUMNS
 from epipanel.sources.warehouse import Warehouse
 
 BRONZE_TABLES = ("global_epidemiology", "us_state_tracking", "country_summary")
+# The marts need the ids, which order the reports of one day. Their copies have names of their own.
+WITH_IDS = "_with_ids"
 
 
 def copy_to_bronze(
-    tables: Mapping[str, DataFrame], warehouse: Warehouse, drop: Sequence[str] = TECHNICAL_COLUMNS
+    tables: Mapping[str, DataFrame], warehouse: Warehouse, with_ids: bool = False
 ) -> dict[str, DataFrame]:
-    """Publish each table under its name without the columns ``drop``; return them as stored."""
+    """Publish each table under its name without technical columns; return them as stored."""
+    dropped = {*TECHNICAL_COLUMNS, *LINE_ORDER, *RECORD_ORDER} - ({"id"} if with_ids else set())
+    suffix = WITH_IDS if with_ids else ""
     copies = [
-        partial(warehouse.publish, f"bronze.{name}", rows.drop(*drop))
+        partial(warehouse.publish, f"bronze.{name}{suffix}", rows.drop(*dropped))
         for name, rows in tables.items()
     ]
     return dict(zip(tables, in_parallel(warehouse.spark, *copies), strict=True))
 
 
 def read_bronze(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The bronze tables as last published."""
-    return {name: warehouse.table(f"bronze.{name}").read() for name in BRONZE_TABLES}
+    """The bronze tables that the marts are built from, as last published with their ids."""
+    tables = {name: warehouse.table(f"bronze.{name}{WITH_IDS}") for name in BRONZE_TABLES}
+    if not all(table.exists() for table in tables.values()):
+        raise FileNotFoundError(f"Run the refresh's publish stage in {warehouse.root} first.")
+    return {name: table.read() for name, table in tables.items()}
 
 
 def publish_bronze(

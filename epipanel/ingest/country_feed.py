@@ -18,10 +18,10 @@ from epipanel.sources.schemas import (
     COUNTRY_COLUMNS,
     COUNTRY_MEASURES,
     DAILY_COUNTS,
-    SOURCE_TABLES,
+    LINE_ORDER,
     ddl,
 )
-from epipanel.sources.tables import read_source
+from epipanel.sources.tables import operational_table, read_source
 from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
 
@@ -32,7 +32,7 @@ MAX_NAME_LENGTH = 100
 MAX_CONTINENT_LENGTH = 50
 
 FEED_FIELDS = ("country", "continent", "date", *COUNTRY_MEASURES)
-LOADED_COLUMNS = {"line_id": "bigint", **COUNTRY_COLUMNS}
+LOADED_COLUMNS = {**LINE_ORDER, **COUNTRY_COLUMNS}
 
 
 def country_lines(lines: DataFrame) -> DataFrame:
@@ -87,13 +87,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def country_table(warehouse: Warehouse) -> Table:
     """The operational country table. ``line_id`` is the feed line that a row came from, if any."""
-    columns = {**SOURCE_TABLES["global_epidemiology"], "line_id": "bigint"}
-    return warehouse.table("operational.global_epidemiology", ddl(columns))
+    return operational_table(warehouse, "global_epidemiology")
 
 
 def country_quarantine(warehouse: Warehouse) -> Table:
     """The lines that the last load rejected."""
-    return warehouse.table("quarantine.country_lines")
+    columns = {**LINE_ORDER, **dict.fromkeys(["reason", *FEED_FIELDS], "string")}
+    return warehouse.table("quarantine.country_lines", ddl(columns))
 
 
 def land_country_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

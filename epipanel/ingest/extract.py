@@ -20,6 +20,8 @@ from epipanel.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+RAW_STATE_RESPONSES = "raw.state_responses"
+
 # The provider's other name for a column; it counts only where the proper name is absent.
 HEADER_FALLBACKS = {"location": "country"}
 
@@ -84,7 +86,7 @@ def extract_global_files(
 def land_state_responses(responses: DataFrame, warehouse: Warehouse) -> str:
     """Replace the raw copy of the state responses, and return its folder."""
     write = partial(write_json_responses, on_all_cores(responses, "response_id"))
-    return warehouse.files("raw.state_responses").commit(write)
+    return warehouse.files(RAW_STATE_RESPONSES).commit(write)
 
 
 def field_inventory(responses: DataFrame) -> DataFrame:

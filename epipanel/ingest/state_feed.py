@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.functions.parsing import parse_compact_date, parse_measure
-from epipanel.ingest.extract import land_state_responses
+from epipanel.ingest.extract import RAW_STATE_RESPONSES, land_state_responses
 from epipanel.operators.ranking import with_row_numbers
 from epipanel.quality.profiles import log_extent
 from epipanel.scratch import materialize
 from epipanel.session import in_parallel
 from epipanel.sources.files import read_json_responses
-from epipanel.sources.schemas import SOURCE_TABLES, STATE_COLUMNS, STATE_MEASURES, ddl
-from epipanel.sources.tables import read_source
+from epipanel.sources.schemas import RECORD_ORDER, STATE_COLUMNS, STATE_MEASURES, ddl
+from epipanel.sources.tables import operational_table, read_source
 from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
 
@@ -25,8 +25,6 @@ log = logging.getLogger(__name__)
 # The width of the operational table's state column.
 MAX_CODE_LENGTH = 5
 
-RECORD_ORDER = {"response_id": "bigint", "position": "int"}
-
 
 def api_name(column: str) -> str:
     """The API's camel-case name for a column."""
@@ -70,8 +68,7 @@ def typed_records(responses: DataFrame) -> DataFrame:
 
 def state_table(warehouse: Warehouse) -> Table:
     """The operational state table, with the response and position that each row came from."""
-    columns = {**SOURCE_TABLES["us_state_tracking"], **RECORD_ORDER}
-    return warehouse.table("operational.us_state_tracking", ddl(columns))
+    return operational_table(warehouse, "us_state_tracking")
 
 
 def state_quarantine(warehouse: Warehouse) -> Table:
@@ -80,17 +77,21 @@ def state_quarantine(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine.state_records", ddl(columns))
 
 
+def landed_items(warehouse: Warehouse) -> DataFrame:
+    """The :func:`typed_records` of the last landed responses, and their unreadable bodies."""
+    path, record = warehouse.files(RAW_STATE_RESPONSES).latest(), f"struct<{ddl(RECORD_FIELDS)}>"
+    readable, unreadable = read_json_responses(warehouse.spark, path, record)
+    bodies = unreadable.selectExpr("response_id", "'unreadable_body' AS reason", "body AS raw")
+    return typed_records(readable).unionByName(bodies, allowMissingColumns=True)
+
+
 def screen_state_responses(
     responses: DataFrame, warehouse: Warehouse
 ) -> tuple[DataFrame, DataFrame]:
     """Land the responses, and give their loadable records and all that belongs in quarantine."""
-    path = land_state_responses(responses, warehouse)
-    record = f"struct<{ddl(RECORD_FIELDS)}>"
-    readable, unreadable = read_json_responses(warehouse.spark, path, record)
-    records = materialize(typed_records(readable), "state-records")
-    bodies = unreadable.selectExpr("response_id", "'unreadable_body' AS reason", "body AS raw")
-    rejected = records.where(F.isnotnull("reason")).unionByName(bodies, allowMissingColumns=True)
-    return records.where(F.isnull("reason")), rejected
+    land_state_responses(responses, warehouse)
+    items = materialize(landed_items(warehouse), "state-records")
+    return items.where(F.isnull("reason")), items.where(F.isnotnull("reason"))
 
 
 def load_state_responses(responses: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -18,10 +18,10 @@ from epipanel.analysis import (
     vulnerability,
 )
 from epipanel.incremental import changes, daily_fact, history, reports
-from epipanel.ingest import bronze, country_feed, extract, state_feed, summary
+from epipanel.ingest import bronze, country_feed, extract, serving, state_feed, summary
 from epipanel.learning import clustering, features, panel_effect, predictions
 from epipanel.models import daily, dimensions, outcomes, scores, staging, states, vaccination, waves
-from epipanel.plans import build, dictionary, refresh
+from epipanel.plans import build, dictionary, ledger, refresh, revisions
 from epipanel.quality import audits, consistency, downloads, monitors, profiles
 from epipanel.streaming import alerts, feed, live_summary, raw_files, replica, state_deltas, weekly
 
@@ -33,6 +33,8 @@ JOB_GROUPS: dict[str, list[Job]] = {
         refresh.ingest_and_validate,
         build.build_all_models,
         build.gated_model_build,
+        revisions.propagate_revisions_to_marts,
+        ledger.reconcile_feed_loads,
     ],
     "Ingest": [
         extract.extract_global_files,
@@ -41,6 +43,7 @@ JOB_GROUPS: dict[str, list[Job]] = {
         state_feed.load_state_feed,
         summary.rebuild_country_summary,
         bronze.publish_bronze,
+        serving.serve_operational_tables,
     ],
     "Models": [
         staging.stg_global_epidemiology,

@@ -11,11 +11,12 @@ from epipanel.ingest.summary import read_operational_sources
 from epipanel.operators.frames import local_frame, union_all
 from epipanel.plans.build import build_models, read_marts
 from epipanel.plans.models import MART_MODELS
+from epipanel.sources.descriptions import GRAINS, meaning_and_unit
 from epipanel.sources.warehouse import Warehouse
 
 _DECLARED = (
     "model string, position int, column_name string, data_type string, tests string, "
-    "built_from string"
+    "built_from string, grain string, meaning string, unit string"
 )
 
 
@@ -30,7 +31,7 @@ def _fill(name: str, rows: DataFrame) -> DataFrame:
 
 
 def describe_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per mart and column: its type and tests, the mart's inputs, and how full it is."""
+    """One row per mart and column: its meaning, type and tests, and how full it is."""
     declared = [
         (
             model.name,
@@ -39,6 +40,8 @@ def describe_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
             kind,
             ",".join(check.test for check in model.checks if check.column == column),
             ",".join(model.inputs),
+            GRAINS[model.name],
+            *meaning_and_unit(column),
         )
         for model in MART_MODELS
         for position, (column, kind) in enumerate(marts[model.name].dtypes)

@@ -14,18 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.analysis.leaders import most_deaths
-from epipanel.ingest.bronze import BRONZE_TABLES, copy_to_bronze, read_bronze
+from epipanel.ingest.bronze import BRONZE_TABLES, WITH_IDS, copy_to_bronze, read_bronze
 from epipanel.ingest.country_feed import country_quarantine, country_table, load_country_lines
-from epipanel.ingest.state_feed import (
-    RECORD_ORDER,
-    load_state_responses,
-    state_quarantine,
-    state_table,
-)
+from epipanel.ingest.serving import DESCRIPTIONS, offer_operational
+from epipanel.ingest.state_feed import load_state_responses, state_quarantine, state_table
 from epipanel.ingest.summary import replace_summary, summary_table
 from epipanel.models.scores import SCORECARD_WEIGHTS
 from epipanel.plans.build import Built, build_models, check_models, read_marts, record_tests
-from epipanel.plans.models import MART_MODELS, MARTS, VIEW_MODELS
+from epipanel.plans.models import MART_MODELS, MARTS, VIEW_STEPS
 from epipanel.quality.profiles import operational_extents
 from epipanel.session import in_parallel
 from epipanel.sources.schemas import ddl
@@ -35,6 +31,7 @@ from epipanel.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 STAGES = ("load", "publish", "build", "test")
+LEDGER = "audit.feed_ledger"
 
 _SCORECARD_COLUMNS = {
     "country_name": "string",
@@ -58,6 +55,7 @@ def load_stage(source_dir: str, warehouse: Warehouse) -> None:
         load_state_responses(read_source(spark, source_dir, "state_feed"), warehouse)
 
     in_parallel(spark, load_countries, load_states)
+    offer_operational(warehouse)
 
 
 def _operational_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -73,8 +71,7 @@ def publish_stage(warehouse: Warehouse) -> None:
     loaded = (country_table, state_table, summary_table)
     if not all(table(warehouse).exists() for table in loaded):
         raise FileNotFoundError(f"Nothing to publish: no load has finished in {warehouse.root}.")
-    technical = ["created_at", "line_id", *RECORD_ORDER]
-    copy_to_bronze(_operational_tables(warehouse), warehouse, drop=technical)
+    copy_to_bronze(_operational_tables(warehouse), warehouse, with_ids=True)
 
 
 def build_stage(warehouse: Warehouse) -> None:
@@ -86,7 +83,7 @@ def check_stage(warehouse: Warehouse, strict: bool = False) -> None:
     """Run all data tests on the views over bronze and on the stored marts, and record them."""
     views, marts = in_parallel(
         warehouse.spark,
-        lambda: build_models(read_bronze(warehouse), warehouse, VIEW_MODELS),
+        lambda: build_models(read_bronze(warehouse), warehouse, VIEW_STEPS),
         lambda: read_marts(warehouse),
     )
     if missing := [model.name for model in MART_MODELS if model.name not in marts]:
@@ -96,9 +93,11 @@ def check_stage(warehouse: Warehouse, strict: bool = False) -> None:
 
 
 def attach_published(warehouse: Warehouse) -> None:
-    """Offer bronze, the marts and the test results to SQL in a session with a new catalog."""
-    names = [f"bronze.{name}" for name in BRONZE_TABLES]
-    names += [*(f"{MARTS}.{model.name}" for model in MART_MODELS), "audit.test_results"]
+    """Offer all that the warehouse has published to SQL, in a session with a new catalog."""
+    offer_operational(warehouse)
+    names = [f"bronze.{name}{suffix}" for name in BRONZE_TABLES for suffix in ("", WITH_IDS)]
+    names += [f"{MARTS}.{model.name}" for model in MART_MODELS]
+    names += ["audit.test_results", LEDGER, DESCRIPTIONS]
     in_parallel(warehouse.spark, *(partial(warehouse.attach, name) for name in names))
 
 
@@ -152,4 +151,7 @@ def refresh_end_to_end(
         if name in stages:
             log.info("Starting stage %s", name)
             step()
-    return warehouse.table("marts.fct_pandemic_scorecard", ddl(_SCORECARD_COLUMNS)).read()
+    scorecard = warehouse.table("marts.fct_pandemic_scorecard", ddl(_SCORECARD_COLUMNS))
+    if not scorecard.exists():
+        log.warning("The result is empty: no scorecard has been built in %s yet", warehouse.root)
+    return scorecard.read()

@@ -51,6 +51,10 @@ SUMMARY_COLUMNS = {
 # Columns that the operational store adds to every row.
 TECHNICAL_COLUMNS = ("id", "created_at")
 
+# The place of an item in the country feed and in the state feed.
+LINE_ORDER = {"line_id": "bigint"}
+RECORD_ORDER = {"response_id": "bigint", "position": "int"}
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """The columns as a schema string for Spark."""
@@ -74,4 +78,5 @@ SOURCE_TABLES = {
     },
     "global_files": {"file_id": "bigint", "fetched_at": "timestamp_ntz", "content": "string"},
     "state_feed": {"response_id": "bigint", "fetched_at": "timestamp_ntz", "body": "string"},
+    "state_population": {"estimate_id": "bigint", "state": "string", "population": "bigint"},
 }

@@ -7,12 +7,20 @@ two operational tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from epipanel.sources.schemas import SOURCE_TABLES, ddl
+from epipanel.sources.schemas import LINE_ORDER, RECORD_ORDER, SOURCE_TABLES, ddl
+from epipanel.sources.versioned import Table
 from epipanel.sources.warehouse import Warehouse
 
 MAX_BATCH_BYTES = 2**40
 
+# Each operational table's entity, and the columns that say where in its feed a row came from.
+_OPERATIONAL_TABLES = {
+    "global_epidemiology": ("location", LINE_ORDER),
+    "us_state_tracking": ("state", RECORD_ORDER),
+}
+
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """A source table with its declared schema."""
@@ -25,9 +33,24 @@ def create_source(rows: DataFrame, source_dir: str, name: str) -> DataFrame:
     return read_source(rows.sparkSession, source_dir, name)
 
 
+def operational_table(warehouse: Warehouse, name: str) -> Table:
+    """A table of reports, laid out for lookups by entity and date. A day may have several rows."""
+    entity, origin = _OPERATIONAL_TABLES[name]
+    columns = ddl({**SOURCE_TABLES[name], **origin})
+    return warehouse.table(f"operational.{name}", columns, key=[entity, "date"], day="date")
+
+
+def copy_source(table: Table, source: DataFrame) -> DataFrame:
+    """Replace an operational table by rows that came from no feed, and return them as stored."""
+    origin = set(table.schema.names) - set(source.columns)
+    return table.replace(source.withColumns(dict.fromkeys(origin, F.lit(None))))
+
+
 def _read_operational(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    loaded = Warehouse(spark, source_dir).table(f"operational.{name}", ddl(SOURCE_TABLES[name]))
-    return loaded.read() if loaded.exists() else read_source(spark, source_dir, name)
+    loaded = operational_table(Warehouse(spark, source_dir), name)
+    if loaded.exists():
+        return loaded.read().select(*SOURCE_TABLES[name])
+    return read_source(spark, source_dir, name)
 
 
 def read_country_reports(spark: SparkSession, source_dir: str) -> DataFrame:

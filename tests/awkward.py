@@ -160,7 +160,7 @@ def _responses(rng: random.Random) -> list[dict]:
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
-    """The rows of all six source tables."""
+    """The rows of all source tables."""
     rng = random.Random(seed)
     reports = _country_reports(rng)
     return {
@@ -170,4 +170,8 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "global_feed": _feed(rng, reports),
         "global_files": _files(rng),
         "state_feed": _responses(rng),
+        "state_population": [
+            {"state": rng.choice([*STATES, None]), "population": rng.choice([None, -1, 0, 7, 900])}
+            for _ in range(12)
+        ],
     }

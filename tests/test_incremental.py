@@ -6,7 +6,11 @@ import json
 from datetime import datetime
 
 from epipanel.incremental.changes import bronze_as_of
-from epipanel.incremental.daily_fact import daily_fact_table, incremental_country_daily
+from epipanel.incremental.daily_fact import (
+    daily_fact_table,
+    incremental_country_daily,
+    open_months,
+)
 from epipanel.incremental.history import country_attribute_history
 from epipanel.incremental.reports import (
     incremental_append_by_date,
@@ -15,6 +19,7 @@ from epipanel.incremental.reports import (
 )
 from epipanel.ingest.country_feed import country_quarantine, country_table
 from epipanel.ingest.state_feed import state_table
+from epipanel.operators.frames import local_frame
 from tests.awkward import awkward_tables
 from tests.support import assert_as_defined, day, feed_line, report, state_report, values
 
@@ -51,8 +56,12 @@ def test_each_feed_is_merged_into_what_the_last_one_left(spark, sources, warehou
         return [row[1:] for row in sorted(merged.select("date", "new_cases", "action").collect())]
 
     assert merge({1: "", 2: "7"}) == [(1, "kept"), (None, "updated"), (7, "inserted")]
+    table = country_table(warehouse)
+    merged_once = sorted(table.read().collect())
     assert merge({1: "", 2: "7"}) == [(1, "kept"), (None, "updated"), (7, "updated")]
+    assert sorted(table.read().collect()) == merged_once
     assert merge({0: "9"}) == [(9, "updated"), (None, "kept"), (7, "kept")]
+    assert values(spark.read.parquet(table.versions.latest()), "id", "date") == [(1, day(0))]
 
 
 def test_the_table_can_be_seen_at_any_past_instant(spark, sources):
@@ -76,10 +85,42 @@ def test_refreshes_of_the_daily_fact_add_up_to_a_full_rebuild(spark, sources, wa
         source_dir = sources(global_epidemiology=reports[:arrived])
         incremental_country_daily(spark, source_dir, warehouse, first_build=datetime(2020, 2, 1))
     assert incremental_country_daily(spark, source_dir, warehouse).isEmpty()
-    stored = daily_fact_table(warehouse).read().drop("created_at")
+    stored = daily_fact_table(warehouse).read().drop("fingerprint")
     assert_as_defined(stored, "fct_country_daily", source_dir)
 
 
+def test_the_daily_fact_follows_reloads_revisions_and_removals(spark, sources, warehouse):
+    reports = {n: report("Aland", 20 * n, id=n, new_cases=n) for n in range(1, 21)}
+    reports[30] = report("Bland", 0, id=30)
+
+    def refresh() -> dict:
+        source_dir = sources(global_epidemiology=list(reports.values()))
+        written = values(incremental_country_daily(spark, source_dir, warehouse), "action", by="id")
+        stored = daily_fact_table(warehouse).read().drop("fingerprint")
+        assert_as_defined(stored, "fct_country_daily", source_dir)
+        return written
+
+    assert refresh() == {}
+    reports = {n: {**row, "created_at": datetime(2023, 5, 1)} for n, row in reports.items()}
+    assert refresh() == {}
+    reports[18]["new_cases"], reports[3]["total_cases"] = 0, 7
+    assert refresh() == dict.fromkeys([3, 18, 19, 20], "update")
+    del reports[19]
+    reports[20]["location"] = "Bland"
+    assert refresh() == {19: "delete", 20: "update"}
+    reports[40] = report("Aland", 350, id=40, new_cases=99, created_at=datetime(2021, 1, 1))
+    assert refresh() == {40: "insert", 18: "update"}
+
+
+def test_only_changed_countries_are_reopened_each_from_its_own_date(spark):
+    schema = "id int, fingerprint int, country_name string, report_date date"
+    rows = [(3 * n + k, 0, name, day(n)) for n in range(200) for k, name in enumerate("ABC")]
+    arrived = [(-1, 0, "A", day(199)), (-2, 0, "B", day(130))]
+    months = open_months(*(local_frame(spark, side, schema) for side in (rows, rows + arrived)))
+    found = [(name, first.month) for name, first in values(months, "country_name", "month")]
+    assert found == [("A", 6), ("A", 7), ("B", 4), ("B", 5), ("B", 6), ("B", 7)]
+
+
 def test_a_return_to_earlier_attributes_is_a_new_version(spark, sources):
     populations = [(0, 5), (2, 9), (2, 5), (4, None), (6, None), (8, 5)]
     rows = [report("Aland", n, population=population) for n, population in populations]

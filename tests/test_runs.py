@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
+from epipanel.operators import skew, trailing
 from epipanel.plans import refresh
 from epipanel.plans.build import DataTestsFailed, build_all_models, gated_model_build, read_marts
 from epipanel.plans.dictionary import mart_data_dictionary
@@ -32,6 +35,18 @@ def test_a_mart_built_with_the_others_is_as_defined(spark, built, awkward_dir, n
     assert_as_defined(spark.table(f"built_marts.{name}"), name, awkward_dir)
 
 
+def test_a_large_build_samples_each_source_once(
+    spark, awkward_dir, warehouse, tiny_tasks, monkeypatch
+):
+    sampling = Mock(wraps=skew.crowded_keys)
+    for module in (skew, trailing):
+        monkeypatch.setattr(module, "crowded_keys", sampling)
+    build_all_models(spark, awkward_dir, warehouse)
+    assert sorted(call.args[1] for call in sampling.mock_calls) == ["country_name", "state_code"]
+    for name, mart in read_marts(warehouse).items():
+        assert_as_defined(mart, name, awkward_dir)
+
+
 def test_the_dictionary_describes_the_stored_marts(spark, built, awkward_dir, empty_dir):
     dictionary = mart_data_dictionary(spark, empty_dir, built)
     entries = {(row.model, row.column_name): row for row in dictionary.collect()}
@@ -45,6 +60,8 @@ def test_the_dictionary_describes_the_stored_marts(spark, built, awkward_dir, em
     key = entries["fct_country_daily", "country_sk"]
     assert (key.data_type, key.tests) == ("string", "not_null,relationships")
     assert key.built_from == "int_country_daily"
+    assert all(entry.grain and entry.meaning for entry in entries.values())
+    assert all(entry.unit for entry in entries.values() if entry.data_type == "double")
 
 
 def test_the_dictionary_builds_missing_marts(spark, empty_dir):
