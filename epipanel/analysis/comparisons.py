@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +13,11 @@ from epipanel.models.dimensions import read_countries
 from epipanel.models.staging import read_country_days, read_staged_states, state_days
 from epipanel.models.vaccination import VACCINATED_THRESHOLD_PCT, threshold_date
 from epipanel.operators.ranking import Rank, with_ranks
+from epipanel.sources.tables import read_source
 
 GROUPINGS = ("continent", "income_bucket")
-# A standard normal value lies further than this from 0 one time in twenty.
-SIGNIFICANT_Z = 1.96
+# The chance that any of all the groups is called significant although none differs.
+FALSE_ALARM_RATE = 0.05
 
 
 def fatality_rank_tests(countries: DataFrame) -> DataFrame:
@@ -22,7 +25,7 @@ def fatality_rank_tests(countries: DataFrame) -> DataFrame:
 
     A positive ``z_score`` means higher rates. Ranks, unlike means, are not carried away by the
     extreme rates of countries with a handful of cases. The score is null where there are no other
-    countries or all rates are equal.
+    countries or all rates are equal. Significance allows for the number of tests (Bonferroni).
     """
     rate, rank = F.col("case_fatality_rate_pct"), Rank("rate_rank")
     rated = countries.where(rate.isNotNull()).select("country_name", *GROUPINGS, rate)
@@ -41,13 +44,22 @@ def fatality_rank_tests(countries: DataFrame) -> DataFrame:
     rank_variance = (total**2 - F.sum("tie_weight").over(everyone) / total) / 12
     mean_variance = F.try_divide(rank_variance * (total - size) / size, total - 1)
     excess = F.col("mean_rank") - (total + 1) / 2
+    distance, tests = F.abs("z_score"), F.count("z_score").over(Window.partitionBy())
+    # Mills' bound on the two tails of the normal distribution, which is tight where it matters.
+    chance = F.try_divide(math.sqrt(2 / math.pi) * F.exp(-(distance**2) / 2), distance)
     return (
         groups.withColumn("z_score", F.when(mean_variance > 0, excess / F.sqrt(mean_variance)))
-        .withColumn("is_significant", (F.abs("z_score") > SIGNIFICANT_Z).eqNullSafe(True))
+        .withColumn("is_significant", (chance * tests < FALSE_ALARM_RATE).eqNullSafe(True))
         .drop("tie_weight")
     )
 
 
+def state_populations(estimates: DataFrame) -> DataFrame:
+    """The latest positive estimate for each state code, which is put in upper case."""
+    usable = estimates.where("population > 0").groupBy(F.upper("state").alias("state_code"))
+    return usable.agg(F.max_by("population", "estimate_id").alias("population"))
+
+
 def lasting_hospital_load(days: DataFrame) -> DataFrame:
     """How each state ranked week after week by its mean number of patients in hospital.
 
@@ -102,8 +114,14 @@ def fatality_group_differences(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def state_hospital_burden(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show which states had the most patients in hospital for long, and not only at one peak."""
-    return lasting_hospital_load(state_days(read_staged_states(spark, source_dir)))
+    """Show which states had the most patients in hospital for long, and not only at one peak.
+
+    ``patient_days_per_million`` compares states of different size; it is null without a population.
+    """
+    load = lasting_hospital_load(state_days(read_staged_states(spark, source_dir)))
+    people = state_populations(read_source(spark, source_dir, "state_population"))
+    burden = per_million("patient_days", "population")
+    return load.join(people, "state_code", "left").withColumn("patient_days_per_million", burden)
 
 
 def vaccination_event_study(

@@ -10,10 +10,16 @@ WITH ranked AS (
     SELECT grouped_by, label, count(*) AS countries, avg(place) AS mean_rank
     FROM ranked UNPIVOT (label FOR grouped_by IN (continent, income_bucket))
     GROUP BY grouped_by, label
+), scored AS (
+    SELECT groups.*,
+        CASE WHEN variance > 0 AND countries < total THEN
+            (mean_rank - middle) / sqrt(variance / countries * (total - countries) / (total - 1))
+        END AS z_score
+    FROM groups, everyone
 )
-SELECT groups.*,
-    CASE WHEN variance > 0 AND countries < total
-        THEN (mean_rank - middle) / sqrt(variance / countries * (total - countries) / (total - 1))
-    END AS z_score,
-    ifnull(abs(z_score) > 1.96, false) AS is_significant
-FROM groups, everyone
+SELECT *,
+    ifnull(
+        count(z_score) OVER () * sqrt(2 / pi()) * exp(-z_score * z_score / 2) < 0.05 * abs(z_score),
+        false
+    ) AS is_significant
+FROM scored

@@ -14,7 +14,7 @@ RUNNING_TOTALS = {"new_cases": "total_cases", "new_deaths": "total_deaths"}
 
 
 def name_variants(reports: DataFrame) -> DataFrame:
-    """The locations that differ from a more frequent one only in case or surrounding spaces.
+    """The locations that differ from a more frequent one only in case or in extra spaces.
 
     The marts compare names exactly, so each of these splits a country's history in two.
     """
@@ -23,7 +23,8 @@ def name_variants(reports: DataFrame) -> DataFrame:
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
-    by_use = Window.partitionBy(F.lower(F.trim("location"))).orderBy(F.desc("reports"), "location")
+    plain = F.upper(F.lower(F.trim(F.regexp_replace("location", " +", " "))))
+    by_use = Window.partitionBy(plain).orderBy(F.desc("reports"), "location")
     matched = spellings.withColumn("usual_spelling", F.first("location").over(by_use))
     return matched.where("location != usual_spelling")
 

@@ -1,13 +1,14 @@
 WITH spellings AS (
-    SELECT location, count(*) AS reports, min(date) AS first_date, max(date) AS last_date
+    SELECT location, count(*) AS reports, min(date) AS first_date, max(date) AS last_date,
+        upper(replace(lower(trim(regexp_replace(location, ' +', ' ', 'g'), ' ')), 'ß', 'ss'))
+            AS plain
     FROM global_epidemiology
     GROUP BY location
 ), usual AS (
-    SELECT lower(trim(location, ' ')) AS plain,
-        first(location ORDER BY reports DESC, location) AS usual_spelling
+    SELECT plain, first(location ORDER BY reports DESC, location) AS usual_spelling
     FROM spellings
     GROUP BY plain
 )
-SELECT spellings.*, usual_spelling
-FROM spellings JOIN usual ON plain = lower(trim(location, ' '))
+SELECT * EXCLUDE (plain)
+FROM spellings JOIN usual USING (plain)
 WHERE location <> usual_spelling

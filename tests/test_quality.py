@@ -89,3 +89,11 @@ def test_a_revision_that_is_taken_back_does_not_count(spark, sources):
     rows += [report("Aland", 1, new_cases=8), report("Aland", 4, date=day(1), new_cases=2)]
     found = consistency.report_revisions(spark, sources(global_epidemiology=rows))
     assert found.collect() == [("Aland", 2, 1, -6, 6, 3)]
+
+
+def test_names_that_differ_by_special_case_rules_or_inner_spaces_are_variants(spark, sources):
+    usual = {"STRASSE": "Straße", "KIRAL": "Kıral", " New  Aland": "New Aland"}
+    names = [*usual, *usual.values(), *usual.values(), "NewAland"]
+    source_dir = sources(global_epidemiology=[report(name, 0) for name in names])
+    variants = consistency.location_name_variants(spark, source_dir)
+    assert values(variants, "usual_spelling", by="location") == usual
