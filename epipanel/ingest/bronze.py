@@ -31,11 +31,12 @@ def copy_to_bronze(
     return dict(zip(tables, in_parallel(warehouse.spark, *copies), strict=True))
 
 
-def read_bronze(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The bronze tables that the marts are built from, as last published with their ids."""
-    tables = {name: warehouse.table(f"bronze.{name}{WITH_IDS}") for name in BRONZE_TABLES}
+def read_bronze(warehouse: Warehouse, with_ids: bool = False) -> dict[str, DataFrame]:
+    """The bronze tables as last published, with or without their ids."""
+    suffix, job = (WITH_IDS, "the refresh's publish stage") if with_ids else ("", "publish_bronze")
+    tables = {name: warehouse.table(f"bronze.{name}{suffix}") for name in BRONZE_TABLES}
     if not all(table.exists() for table in tables.values()):
-        raise FileNotFoundError(f"Run the refresh's publish stage in {warehouse.root} first.")
+        raise FileNotFoundError(f"Run {job} in {warehouse.root} first.")
     return {name: table.read() for name, table in tables.items()}
 
 

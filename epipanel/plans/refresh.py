@@ -76,14 +76,14 @@ def publish_stage(warehouse: Warehouse) -> None:
 
 def build_stage(warehouse: Warehouse) -> None:
     """From bronze to all marts."""
-    build_models(read_bronze(warehouse), warehouse)
+    build_models(read_bronze(warehouse, with_ids=True), warehouse)
 
 
 def check_stage(warehouse: Warehouse, strict: bool = False) -> None:
     """Run all data tests on the views over bronze and on the stored marts, and record them."""
     views, marts = in_parallel(
         warehouse.spark,
-        lambda: build_models(read_bronze(warehouse), warehouse, VIEW_STEPS),
+        lambda: build_models(read_bronze(warehouse, with_ids=True), warehouse, VIEW_STEPS),
         lambda: read_marts(warehouse),
     )
     if missing := [model.name for model in MART_MODELS if model.name not in marts]:
