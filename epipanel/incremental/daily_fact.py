@@ -1,6 +1,6 @@
 """Refresh the daily country fact by writing only the rows that new reports add or change.
 
-What has changed is found by comparing ids and fingerprints of values, never times of arrival. A
+What has changed is found by comparing fingerprints of ids and values, never times of arrival. A
 reload that stamps every report anew thus writes nothing, and a report that shows up late is found.
 """
 
@@ -48,28 +48,28 @@ def _fact_rows(staged: DataFrame) -> DataFrame:
 
 
 def open_months(stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The months to compute again, with the date of their country's ``first_change``.
+    """Each country's months whose rows ``may_change``, and those that lead in to their means.
 
-    They reach back far enough to hold the rows that lead in to the means on that date. A country
-    without a new, changed or vanished report has none.
+    The two sides are compared by each month's count and fingerprints, so no report is shuffled.
+    A country without a new, changed or vanished report has no open month.
     """
-    compared = ["id", "fingerprint", "country_name", "report_date"]
-    old, new = stored.selectExpr(*compared, "1 AS old"), staged.selectExpr(*compared, "1 AS new")
-    changed = F.when(F.isnull("old") | F.isnull("new"), F.col("report_date"))
-    months = (
-        old.join(new, compared, "full")
-        .groupBy("country_name", month_start("report_date").alias("month"))
-        .agg(F.count("new").alias("rows"), F.min(changed).alias("changed"))
+    seen = "country_name", month_start("report_date").alias("month"), "fingerprint"
+    old, new = stored.select(*seen, F.lit(-1).alias("sign")), staged.select(*seen, F.lit(1))
+    months = old.union(new).groupBy(*_COUNTRY_MONTH).agg(
+        F.expr("count_if(sign > 0) AS rows"),
+        F.expr("sum(sign) != 0 OR bit_xor(fingerprint) != 0 AS differs"),
     )
-
-    country = Window.partitionBy("country_name")
-    later = country.orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
-    leads_in = F.when(F.col("month") < month_start("first_change"), F.col("rows"))
+    so_far = Window.partitionBy("country_name").orderBy("month")
+    from_here = Window.partitionBy("country_name").orderBy(F.desc("month"))
+    start, end, reach = F.col("end") - F.col("rows"), F.col("end"), MEAN_ROWS - 1
+    since_change = start - F.max(F.when(F.col("differs"), end)).over(so_far)
+    until_change = F.min(F.when(F.col("may_change"), start)).over(from_here) - end
     return (
-        months.withColumn("first_change", F.min("changed").over(country))
-        .withColumn("lead_in", F.coalesce(F.sum(leads_in).over(later), F.lit(0)))
-        .where(F.isnotnull("first_change") & (F.col("lead_in") < MEAN_ROWS - 1))
-        .select(*_COUNTRY_MONTH, "first_change")
+        months.withColumn("end", F.sum("rows").over(so_far))
+        .withColumn("may_change", since_change < reach)
+        .withColumn("is_open", until_change < reach)
+        .where("is_open")
+        .select(*_COUNTRY_MONTH, "may_change")
     )
 
 
@@ -80,13 +80,12 @@ def fact_changes(stored: DataFrame, staged: DataFrame, months: DataFrame) -> Dat
         dated = rows.withColumn("month", month_start("report_date"))
         return dated.join(broadcast_if_small(months), _COUNTRY_MONTH)
 
-    def from_first_change(rows: DataFrame, name: str) -> DataFrame:
-        reopened = rows.where("report_date >= first_change")
-        return reopened.select("id", F.struct(*_STORED_COLUMNS).alias(name))
+    def compared(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where("may_change").select("id", F.struct(*_STORED_COLUMNS).alias(name))
 
     reports = in_open_months(staged.select(*_REPORTED, "fingerprint"))
-    new = from_first_change(_fact_rows(materialize_if_large(reports, "reopened")), "new")
-    both = from_first_change(in_open_months(stored), "old").join(new, "id", "full")
+    new = compared(_fact_rows(materialize_if_large(reports, "reopened")), "new")
+    both = compared(in_open_months(stored), "old").join(new, "id", "full")
     action = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
     changed = both.where("NOT old <=> new").withColumn("row", F.coalesce("new", "old"))
     return changed.select("row.*", action.alias("action"))

@@ -112,13 +112,13 @@ def test_the_daily_fact_follows_reloads_revisions_and_removals(spark, sources, w
     assert refresh() == {40: "insert", 18: "update"}
 
 
-def test_only_changed_countries_are_reopened_each_from_its_own_date(spark):
+def test_only_the_months_around_a_countrys_own_changes_are_reopened(spark):
     schema = "id int, fingerprint int, country_name string, report_date date"
     rows = [(3 * n + k, 0, name, day(n)) for n in range(200) for k, name in enumerate("ABC")]
     arrived = [(-1, 0, "A", day(199)), (-2, 0, "B", day(130))]
     months = open_months(*(local_frame(spark, side, schema) for side in (rows, rows + arrived)))
     found = [(name, first.month) for name, first in values(months, "country_name", "month")]
-    assert found == [("A", 6), ("A", 7), ("B", 4), ("B", 5), ("B", 6), ("B", 7)]
+    assert found == [("A", 6), ("A", 7), ("B", 4), ("B", 5), ("B", 6)]
 
 
 def test_a_return_to_earlier_attributes_is_a_new_version(spark, sources):
