@@ -137,9 +137,10 @@ class Ranker:
         return F.arrow_udf(weigh, "double")(text)
 
 
-def _sample(rows: DataFrame, count: int) -> list:
-    """At most ``count`` rows, the same on every run."""
-    return rows.orderBy(F.xxhash64(*rows.columns)).limit(count).collect()
+def _sample(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` rows, the same on every run. Only about as many reach one task."""
+    draw = F.xxhash64(*rows.columns)
+    return rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < count).orderBy(draw).limit(count)
 
 
 def learn_from_preferences(pairs: DataFrame, max_examples: int = MAX_EXAMPLES) -> Ranker:
@@ -147,8 +148,8 @@ def learn_from_preferences(pairs: DataFrame, max_examples: int = MAX_EXAMPLES) -
 
     Without rows, all texts get the same strength.
     """
-    measured = pairs.select(_measured("better").alias("better"), _measured("worse").alias("worse"))
-    sample = np.array(_sample(measured, max_examples))
+    chosen = _sample(pairs.select("better", "worse"), max_examples)
+    sample = np.array(chosen.select(_measured("better"), _measured("worse")).collect())
     if not len(sample):
         return Ranker(np.zeros(_MEASURES))
     return Ranker.fit(sample[:, 0], sample[:, 1], np.tile(np.arange(len(sample)), (2, 1)))
@@ -162,10 +163,11 @@ def learn_from_labels(
     Null and contradictory labels are ignored. Without both kinds, all texts get the same strength.
     """
     agreed = labels.groupBy("doc_id").agg(F.avg("quality").alias("good")).where("good IN (0, 1)")
-    chosen = agreed.join(docs.select("doc_id").distinct(), "doc_id")
-    chosen = chosen.orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    chosen = _sample(agreed.join(docs.select("doc_id").distinct(), "doc_id"), max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    sample = _sample(examples.select("good", _measured("text").alias("measures")), max_examples)
+    # Of several rows with one id, one is the example.
+    measured = examples.groupBy("doc_id", "good").agg(F.min(_measured("text")))
+    sample = sorted(measured.drop("doc_id").collect())
     better, worse = (np.array([row for good, row in sample if good == side]) for side in (1, 0))
     if not len(better) or not len(worse):
         return Ranker(np.zeros(_MEASURES))
