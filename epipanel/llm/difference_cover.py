@@ -61,12 +61,12 @@ def _sort_rows(columns: Columns) -> tuple[np.ndarray, np.ndarray]:
     place_bits = len(places).bit_length()
     digits, order = _digits(columns, 63 - place_bits), None
     for digit in digits:
-        keys = (digit if order is None else digit[order]) << place_bits
+        keys = (digit if order is None else digit.take(order)) << place_bits
         keys |= places
         keys.sort()
         keys &= (1 << place_bits) - 1
-        order = keys if order is None else order[keys]
-    return order, run_heads(*(digit[order] for digit in digits))
+        order = keys if order is None else order.take(keys)
+    return order, run_heads(*(digit.take(order) for digit in digits))
 
 
 def _rank_tuples(keys: Columns) -> np.ndarray:
@@ -80,17 +80,17 @@ def _rank_tuples(keys: Columns) -> np.ndarray:
 def _rank_merged(keys: Columns) -> np.ndarray:
     """Dense ranks of :func:`_merge_keys`, from a merge of each two of the three residues."""
     unsampled, first, second, near_rank, far_rank, *tail = keys
-    twice_below = np.zeros(len(first), np.int64)
+    unsampled, twice_below = unsampled.astype(np.int8), np.zeros(len(first), np.int32)
     for shift, rank in enumerate((near_rank, np.where(unsampled, far_rank, near_rank), far_rank)):
         members = np.flatnonzero(unsampled != shift)
         key = [*(first, second)[:shift], rank, *tail[shift:]]
-        order, differs = _sort_rows([column[members] for column in key])
-        members = members[order]
-        below = np.maximum.accumulate(np.arange(len(members)) * differs)
-        is_left = unsampled[members] == (shift + 1) % 3
-        left_below = offsets_of(is_left)[below]
+        order, differs = _sort_rows([column.take(members) for column in key])
+        members = members.take(order)
+        below = np.maximum.accumulate(np.arange(len(members), dtype=np.int32) * differs)
+        is_left = unsampled.take(members) == (shift + 1) % 3
+        left_below = (np.cumsum(is_left, dtype=np.int32) - is_left).take(below)
         # Smaller suffixes of the same residue are met in both of a suffix's merges.
-        twice_below[members] += below + np.where(is_left, below - left_below, left_below)
+        twice_below[members] += below + left_below + is_left * (below - 2 * left_below)
     below, taken = twice_below >> 1, np.zeros(len(first), bool)
     taken[below] = True
     return offsets_of(taken)[below]
@@ -135,20 +135,25 @@ def _string_of_names(block: dict, names: np.ndarray) -> bytes:
     return pack(names, reached[_sampled(len(reached))])
 
 
-def _by_position(block: dict, values: np.ndarray) -> bytes:
-    _, wanted = unpack(block["string"])
-    wanted[wanted > 0] = values
-    return pack(wanted)
+def _string_of_ranks(block: dict, ranks: np.ndarray) -> bytes:
+    wanted = unpack(block["string"])[1] > 0
+    placed = np.zeros(len(wanted), np.int64)
+    placed[wanted] = ranks
+    return pack(placed, wanted)
 
 
 @dataclass(frozen=True)
 class _Sort:
-    """A sort of about ``count`` keys that ``keys_of`` takes from ``blocks`` and ``rank`` orders."""
+    """A sort of about ``count`` keys, which ``keys_of`` takes from each of the ``blocks``.
+
+    ``rank`` orders keys, and ``as_string`` lays out the ranks of a block's keys.
+    """
 
     blocks: DataFrame
     count: int
     keys_of: Callable[[dict], Columns]
-    rank: Callable[[Columns], np.ndarray]
+    rank: Callable[[Columns], np.ndarray] = _rank_tuples
+    as_string: Callable[[dict, np.ndarray], bytes] = _string_of_ranks
 
 
 class SuffixSorter:
@@ -165,7 +170,7 @@ class SuffixSorter:
         each ``block`` with the packet ``repeated``, which holds a flag for each position.
         """
         sort = self._suffix_sort(strings.select("block", "string"), size, depth, of_bytes=True)
-        repeated = self._run(sort, _by_position, "repeated", ties=True)
+        repeated = self._run(sort, "repeated", ties=True)
         if depth > _DIRECT_DEPTH:
             self._work.release(sort.blocks)
         return repeated
@@ -173,17 +178,17 @@ class SuffixSorter:
     def _suffix_sort(self, strings: DataFrame, size: int, depth: int, of_bytes: bool) -> _Sort:
         """Recurse until one last sort puts the wanted suffixes in order to the given depth."""
         if depth <= _DIRECT_DEPTH:
-            return _Sort(strings, size, partial(_prefix_keys, depth), _rank_tuples)
+            return _Sort(strings, size, partial(_prefix_keys, depth))
         sample_size = 2 * size // 3
         if of_bytes:
             names = self._name_byte_triples(strings)
         else:
-            triples = _Sort(strings, sample_size, _triple_keys, _rank_tuples)
-            names = self._run(triples, _string_of_names, "string")
+            triples = _Sort(strings, sample_size, _triple_keys, as_string=_string_of_names)
+            names = self._run(triples, "string")
         sample = self._suffix_sort(names, sample_size, _sample_depth(depth), of_bytes=False)
         if sample.blocks is not names:
             self._work.release(names)
-        ranks = self._run(sample, _by_position, "ranks")
+        ranks = self._run(sample, "ranks")
         self._work.release(sample.blocks)
         ranked = self._work.store(strings.join(ranks.hint("merge"), "block"), "sample-ranks")
         self._work.release(ranks)
@@ -221,58 +226,61 @@ class SuffixSorter:
         return sample[:, np.argsort(sort.rank(sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
 
     def _sort_ranges(self, sort: _Sort, ties: bool) -> DataFrame:
-        """Each block's distinct keys, answered with their rank in their range or whether tied."""
+        """Each block's distinct keys, answered with their rank in their range or whether tied.
+
+        A block also sends itself, under a negative owner, the string of its keys' local ranks.
+        """
         splitters = self._work.spark.sparkContext.broadcast(self._splitters(sort))
-        keys_of, rank = sort.keys_of, sort.rank
+        keys_of, rank, as_string = sort.keys_of, sort.rank, sort.as_string
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_row(batches):
-                keys = keys_of(block)
+                number, keys = block["block"], keys_of(block)
                 count = len(keys[0])
                 if splitters.value is not None:
                     keys = [np.concatenate(both) for both in zip(keys, splitters.value)]
                 ranks = rank(keys)
-                holder = np.full(len(ranks), -1)
+                holder = np.full(ranks.max(initial=0) + 1, -1)
                 holder[ranks[:count]] = np.arange(count)
                 own = np.flatnonzero(holder >= 0)
                 owners, rows = np.searchsorted(ranks[count:], own), holder[own]
-                yield address([column[rows] for column in keys], block["block"], owners)
+                yield address([column.take(rows) for column in keys], number, owners)
+                string = as_string(block, offsets_of(holder >= 0).take(ranks[:count]))
+                yield pa.record_batch({"block": [number], "owner": [~number], "packet": [string]})
 
         def order_range(dealt: pa.Table) -> pa.Table:
-            packets = dealt["packet"].to_pylist()
+            owner, packets = dealt["owner"][0].as_py(), dealt["packet"].to_pylist()
+            if owner < 0:
+                return dealt.append_column("names", [[0]])
             ranks = rank(unpack(*packets))
             answers = np.bincount(ranks)[ranks] > 1 if ties else ranks
             blocks = np.repeat(dealt["block"].to_numpy(), row_counts(packets))
-            replies = pa.table(address([answers], blocks, dealt["owner"][0].as_py()))
+            replies = pa.table(address([answers], blocks, owner))
             return replies.append_column("names", [np.full(len(replies), ranks.max() + 1)])
 
         dealt = sort.blocks.mapInArrow(deal, PACKETS).groupBy("owner")
         replies = dealt.applyInArrow(order_range, f"{PACKETS}, names bigint")
         return self._work.store(replies, "ranges")
 
-    def _run(
-        self, sort: _Sort, use: Callable[[dict, np.ndarray], bytes], name: str, ties: bool = False
-    ) -> DataFrame:
-        """Store what ``use`` makes of each block and the overall ranks or ``ties`` of its keys."""
+    def _run(self, sort: _Sort, name: str, ties: bool = False) -> DataFrame:
+        """Each block's string of overall ranks, or else its flags for ``ties``, stored as ``name``."""
         replies = self._sort_ranges(sort, ties)
-        sizes = {} if ties else dict(replies.groupBy("owner").agg(F.max("names")).collect())
+        sizes = dict(replies.where("owner >= 0").groupBy("owner").agg(F.max("names")).collect())
         below = offsets_of([sizes.get(owner, 0) for owner in range(max(sizes, default=0) + 1)])
-        keys_of, rank = sort.keys_of, sort.rank
-
-        def receive(blocks: pa.Table, answered: pa.Table) -> pa.Table:
-            (block,), answered = blocks.to_pylist(), answered.sort_by("owner")
-            own, packets = rank(keys_of(block)), answered["packet"].to_pylist()
-            if not packets:
-                values = own
-            elif ties:
-                values = (unpack(*packets)[0] | (np.bincount(own) > 1))[own]
-            else:
-                lower = np.repeat(below[answered["owner"].to_numpy()], row_counts(packets))
-                values = (unpack(*packets)[0] + lower)[own]
-            return pa.table({"block": [block["block"]], name: [use(block, values)]})
-
-        together = sort.blocks.groupBy("block").cogroup(replies.groupBy("block"))
-        received = together.applyInArrow(receive, f"block bigint, {name} binary")
+
+        def receive(answered: pa.Table) -> pa.Table:
+            answered = answered.sort_by("owner")
+            string, *packets = answered["packet"].to_pylist()
+            local, wanted = unpack(string)
+            if packets and ties:
+                tied = unpack(*packets)[0] | (np.bincount(local, wanted) > 1)
+                string = pack(tied[local] & wanted)
+            elif packets:
+                lower = np.repeat(below[answered["owner"][1:].to_numpy()], row_counts(packets))
+                string = pack((unpack(*packets)[0] + lower)[local], wanted)
+            return pa.table({"block": answered["block"][:1], name: [string]})
+
+        received = replies.groupBy("block").applyInArrow(receive, f"block bigint, {name} binary")
         stored = self._work.store(received, name)
         self._work.release(replies)
         return stored

@@ -7,7 +7,9 @@ next, and omits bytes that are always zero. Sorted columns thus compress well.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,11 @@ from epipanel.llm.arrays import offsets_of, run_heads
 
 PACKETS = "block bigint, owner bigint, packet binary"
 
+_CODEC, _COMPRESSED_FROM_BYTES = "zstd", 4096
+# The numbers of rows and columns. The width of each column in bytes follows.
+_HEADER = "<IB"
+_HEADER_BYTES = struct.calcsize(_HEADER)
+
 
 def _planes(columns: Sequence[np.ndarray]) -> tuple[bytes, np.ndarray]:
     widths = [max((int(column.max(initial=0)).bit_length() + 7) // 8, 1) for column in columns]
@@ -24,22 +31,28 @@ def _planes(columns: Sequence[np.ndarray]) -> tuple[bytes, np.ndarray]:
         as_bytes = np.ascontiguousarray(column, "<i8").view(np.uint8)
         for byte in range(width):
             planes[first + byte] = as_bytes[byte::8]
-    return bytes([len(widths), *widths]), planes
+    return bytes(widths), planes
+
+
+def _packet(widths: bytes, planes: np.ndarray, codec: pa.Codec) -> bytes:
+    body = planes.tobytes()
+    if len(body) >= _COMPRESSED_FROM_BYTES:
+        body = codec.compress(body, asbytes=True)
+    return struct.pack(_HEADER, planes.shape[1], len(widths)) + widths + body
 
 
 def pack(*columns: np.ndarray) -> bytes:
     """One packet of equally long columns."""
-    header, planes = _planes(columns)
-    return header + planes.tobytes()
+    return _packet(*_planes(columns), pa.Codec(_CODEC))
 
 
 def address(columns: Sequence[np.ndarray], block, owner) -> pa.RecordBatch:
     """A row of ``PACKETS`` for each run of rows that have the same ``block`` and ``owner``."""
-    header, planes = _planes(columns)
+    (widths, planes), codec = _planes(columns), pa.Codec(_CODEC)
     block, owner = (np.broadcast_to(np.int64(part), planes.shape[1]) for part in (block, owner))
     starts = np.flatnonzero(run_heads(block, owner))
-    cuts = [*starts.tolist(), planes.shape[1]]
-    packets = [header + planes[:, start:end].tobytes() for start, end in zip(cuts, cuts[1:])]
+    runs = pairwise([*starts.tolist(), planes.shape[1]])
+    packets = [_packet(widths, planes[:, start:end], codec) for start, end in runs]
     return pa.record_batch(
         {"block": block[starts], "owner": owner[starts], "packet": pa.array(packets, pa.binary())}
     )
@@ -47,23 +60,25 @@ def address(columns: Sequence[np.ndarray], block, owner) -> pa.RecordBatch:
 
 def row_counts(packets: Sequence[bytes]) -> list[int]:
     """How many rows each packet holds."""
-    return [(len(data) - 1 - data[0]) // sum(data[1 : 1 + data[0]]) for data in packets]
+    return [struct.unpack_from(_HEADER, data)[0] for data in packets]
 
 
 def unpack(*packets: bytes) -> np.ndarray:
     """The rows of one or more packets in turn, as an array with a line for each column."""
-    count, offsets = packets[0][0], offsets_of(row_counts(packets)).tolist()
+    count, offsets = struct.unpack_from(_HEADER, packets[0])[1], offsets_of(row_counts(packets)).tolist()
+    widths_at, codec = slice(_HEADER_BYTES, _HEADER_BYTES + count), pa.Codec(_CODEC)
     places = {
         widths: [8 * column + byte for column, width in enumerate(widths) for byte in range(width)]
-        for widths in {data[1 : 1 + count] for data in packets}
+        for widths in {data[widths_at] for data in packets}
     }
     used = sorted(set().union(*places.values()))
     lines = {widths: np.searchsorted(used, own) for widths, own in places.items()}
     planes = np.zeros((len(used), offsets[-1]), np.uint8)
-    for data, start, end in zip(packets, offsets, offsets[1:]):
-        own = lines[data[1 : 1 + count]]
-        body = np.frombuffer(data, np.uint8)[1 + count :]
-        planes[own, start:end] = body.reshape(len(own), end - start)
+    for data, (start, end) in zip(packets, pairwise(offsets)):
+        own, body = lines[data[widths_at]], data[widths_at.stop :]
+        if (size := len(own) * (end - start)) >= _COMPRESSED_FROM_BYTES:
+            body = codec.decompress(body, size, asbytes=True)
+        planes[own, start:end] = np.frombuffer(body, np.uint8).reshape(len(own), end - start)
     columns = np.zeros((count, 8 * offsets[-1]), np.uint8)
     for place, plane in zip(used, planes):
         columns[place // 8, place % 8 :: 8] = plane
