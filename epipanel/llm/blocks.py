@@ -18,22 +18,22 @@ from pyspark.sql.types import StructType
 
 from epipanel.llm.arrays import look_up
 from epipanel.llm.packing import PACKETS, address, row_counts, unpack
-from epipanel.llm.tables import spread
+from epipanel.llm.tables import by_place, spread
 from epipanel.llm.texts import text_slices
 from epipanel.llm.workspace import Workspace
 
 BLOCK_BYTES = 2**21
 BLOCK_ROWS = 2**15
+NUMBERS_PER_TASK = 2**20
 
-_BLOCKS_PER_TASK = 2**20
 _KEYS_PER_OWNER = 2**20
 _DROPPED_KEY_BITS = np.uint64(16)
 
 
 def block_numbers() -> Iterator[int]:
     """Numbers for the blocks that the running task makes, unlike those of any other task."""
-    first = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
-    return iter(range(first, first + _BLOCKS_PER_TASK))
+    first = TaskContext.get().partitionId() * NUMBERS_PER_TASK
+    return iter(range(first, first + NUMBERS_PER_TASK))
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -80,21 +80,21 @@ class TextBlocks:
     """Rows with ``doc_id`` and ``text``, in blocks of up to ``block_bytes`` or one longer text."""
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
-        self._schema = docs.schema
-        self._text = text = docs.columns.index("text")
+        self._names = docs.columns
         limit = min(block_bytes, BLOCK_BYTES)
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = block_numbers()
             for batch in batches:
-                for rows in (batch[part] for part in text_slices(batch[text], limit)):
-                    size, data = rows[text].nbytes, _serialize(rows)
-                    yield pa.record_batch({"block": [next(numbers)], "size": [size], "rows": [data]})
+                for rows in (batch[part] for part in text_slices(batch["text"], limit)):
+                    number, size, data = next(numbers), rows["text"].nbytes, _serialize(rows)
+                    yield pa.record_batch({"block": [number], "size": [size], "rows": [data]})
 
-        by_place = spread(docs).toDF(*(f"_{place}" for place in range(len(docs.columns))))
-        self._by_place = by_place.schema
-        blocks = by_place.mapInArrow(cut, "block bigint, size bigint, rows binary")
+        renamed = by_place(spread(docs))
+        self._by_place = renamed.schema
+        blocks = renamed.mapInArrow(cut, "block bigint, size bigint, rows binary")
         self._blocks = Workspace(docs.sparkSession).store(blocks, "text-blocks")
+        self.size = self._blocks.agg(F.sum("size")).first()[0] or 0
 
     def count_hashes(
         self, hashes_of: Callable[[pa.Array], np.ndarray], bytes_per_hash: float
@@ -104,13 +104,12 @@ class TextBlocks:
         A block sends each hash once, to the owner of its range, however often it has it. Only
         48 bits are compared, so a count can in rare cases be too high, but never too low.
         """
-        size = self._blocks.agg(F.sum("size")).first()[0] or 0
-        owners = int(size / bytes_per_hash / _KEYS_PER_OWNER) + 1
-        width, text = 2 ** (64 - int(_DROPPED_KEY_BITS)) // owners + 1, self._text
+        owners = int(self.size / bytes_per_hash / _KEYS_PER_OWNER) + 1
+        width = 2 ** (64 - int(_DROPPED_KEY_BITS)) // owners + 1
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in each_row(batches):
-                hashes = hashes_of(_deserialize(block["rows"])[text])
+                hashes = hashes_of(_deserialize(block["rows"])["text"])
                 keys, counts = np.unique(_short(hashes), return_counts=True)
                 yield address([keys, counts], block["block"], keys // width)
 
@@ -121,7 +120,7 @@ class TextBlocks:
         self, notes: DataFrame, read: Callable[[int, pa.RecordBatch, pa.Table], list], schema: str
     ) -> DataFrame:
         """The columns that ``read`` makes of each block's number, its rows and its ``notes``."""
-        names = self._schema.names
+        names = self._names
         return self._cogroup(
             notes,
             lambda block, rows, own: read(block, rows.rename_columns(names), own),
@@ -135,12 +134,11 @@ class TextBlocks:
 
         These replace columns of the same names.
         """
-        text, added = self._text, StructType.fromDDL(schema)
-        names = self._schema.names
+        names, added = self._names, StructType.fromDDL(schema)
         kept = [place for place, name in enumerate(names) if name.lower() not in added.names]
         extended = self._cogroup(
             notes,
-            lambda _, rows, own: [*rows.select(kept).columns, *derive(rows[text], own)],
+            lambda _, rows, own: [*rows.select(kept).columns, *derive(rows["text"], own)],
             StructType([*(self._by_place[place] for place in kept), *added]).toNullable(),
         )
         return extended.toDF(*(names[place] for place in kept), *added.names)

@@ -33,7 +33,6 @@ from epipanel.llm.workspace import Workspace
 _STRINGS = "block bigint, string binary"
 _DIRECT_DEPTH = 6
 _SAMPLES_PER_RANGE = 32
-_MAX_RANGES = 2**17
 
 Columns = Sequence[np.ndarray]
 
@@ -207,7 +206,7 @@ class SuffixSorter:
 
     def _splitters(self, sort: _Sort) -> np.ndarray | None:
         """Keys that cut the order into ranges of similar size; none if one range will do."""
-        ranges = min(sort.count // self._range_keys + 1, _MAX_RANGES)
+        ranges = sort.count // self._range_keys + 1
         if ranges == 1:
             return None
         share, keys_of = min(_SAMPLES_PER_RANGE * ranges / sort.count, 1), sort.keys_of
@@ -263,7 +262,7 @@ class SuffixSorter:
         return self._work.store(replies, "ranges")
 
     def _run(self, sort: _Sort, name: str, ties: bool = False) -> DataFrame:
-        """Each block's string of overall ranks, or else its flags for ``ties``, stored as ``name``."""
+        """Store as ``name`` each block's string of overall ranks, or its flags for ``ties``."""
         replies = self._sort_ranges(sort, ties)
         sizes = dict(replies.where("owner >= 0").groupBy("owner").agg(F.max("names")).collect())
         below = offsets_of([sizes.get(owner, 0) for owner in range(max(sizes, default=0) + 1)])

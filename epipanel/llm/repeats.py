@@ -5,6 +5,9 @@ without loss. Each window has an anchor, a stretch of two thirds of it that is c
 alone. A window whose anchor occurs once cannot repeat and is left out. The others form pieces,
 and equal pieces are entered once, with their count. :mod:`epipanel.llm.difference_cover` sorts the
 suffixes of the pieces and finds the windows that do repeat.
+
+Equal windows have equal anchors. So a very large corpus is divided by anchor among several sorts,
+which run one after the other, each on the whole cluster. That bounds the ranges and disk of a sort.
 """
 
 from __future__ import annotations
@@ -22,12 +25,15 @@ from epipanel.llm.arrays import binary_array, list_array, offsets_of, ranges, ru
 from epipanel.llm.blocks import TextBlocks, block_numbers, corpus_counts, each_row
 from epipanel.llm.difference_cover import SuffixSorter
 from epipanel.llm.packing import pack, unpack
-from epipanel.llm.tables import read_table
+from epipanel.llm.tables import read_table, tuck_away, untuck
 from epipanel.llm.texts import LOW_BYTES, eight_bytes, hash_spans, text_bytes, text_slices
 from epipanel.llm.workspace import Workspace
+from epipanel.operators.frames import union_all
+from epipanel.operators.skew import salted_join
 
 REPEAT_BYTES = 200
 TASK_SUFFIXES = 2**19
+SORT_BYTES = 2**35
 
 _WINDOWS_AT_ONCE = 2**15
 _PLACE_MASK = np.uint64(2**32 - 1)
@@ -70,21 +76,23 @@ def _anchor_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
     return starts[inside], ends[inside], hashes
 
 
-def _cut_pieces(length: int, most: int, block: int, docs: pa.RecordBatch, counts: pa.Table) -> list:
-    """The stretches of up to ``most`` windows whose anchors recur, with their least anchor."""
+def _cut_pieces(
+    length: int, most: int, sorts: int, block: int, docs: pa.RecordBatch, counts: pa.Table
+) -> list:
+    """Stretches of up to ``most`` windows whose anchors recur and fall to one of the ``sorts``."""
     starts, ends, hashes = _anchor_runs(docs["text"], length)
     again = corpus_counts(hashes, counts) > 1
-    starts, ends, hashes = starts[again], ends[again], hashes[again]
-    heads = np.flatnonzero(starts != np.append(-1, ends)[:-1])
+    starts, ends, hashes = starts[again], ends[again], hashes[again].view(np.int64)
+    heads = np.flatnonzero((starts != np.append(-1, ends)[:-1]) | run_heads(hashes % sorts))
     windows = np.add.reduceat(ends - starts, heads)
     parts = -(-windows // most)
     skipped = most * ranges(0, parts)
     firsts = np.repeat(starts[heads], parts) + skipped
     sizes = np.minimum(np.repeat(windows, parts) - skipped, most) + length - 1
-    least = np.repeat(np.minimum.reduceat(hashes, heads), parts).view(np.int64)
+    least = np.repeat(np.minimum.reduceat(hashes, heads), parts)
     data, _ = text_bytes(docs["text"])
     pieces = [data[first : first + size].tobytes() for first, size in zip(firsts, sizes)]
-    return [np.full(len(firsts), block), firsts, least, pa.array(pieces, pa.binary())]
+    return [np.full(len(least), block), firsts, least, pa.array(pieces, pa.binary()), least % sorts]
 
 
 def _strings_of_pieces(distinct: DataFrame, size: int, length: int, limit: int) -> DataFrame:
@@ -132,18 +140,9 @@ def _runs_by_text(mask: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     return text, starts - shifted[text], ends - shifted[text]
 
 
-def _locate_repeats(blocks: TextBlocks, length: int, task_suffixes: int) -> DataFrame:
+def _repeats_among(pieces: DataFrame, length: int, task_suffixes: int) -> DataFrame:
     """The stretches of each block's bytes that repeated windows cover. They may overlap."""
-    if not 1 <= length <= task_suffixes:
-        raise ValueError("The length must lie between 1 and task_suffixes.")
-    counts = blocks.count_hashes(lambda texts: _anchor_runs(texts, length)[2], length / 6 + 1)
-    pieces = blocks.visit(
-        counts,
-        partial(_cut_pieces, length, max(task_suffixes // 16, length)),
-        "block bigint, first bigint, anchor bigint, piece binary",
-    )
     work = Workspace(pieces.sparkSession)
-    pieces = work.store(pieces.withColumn("digest", F.unhex(F.sha2("piece", 256))), "pieces")
     distinct = pieces.groupBy("digest", "piece").agg(
         F.min("anchor").alias("anchor"), F.count("*").alias("copies")
     )
@@ -156,12 +155,30 @@ def _locate_repeats(blocks: TextBlocks, length: int, task_suffixes: int) -> Data
     covered = strings.join(repeated.hint("merge"), "block").mapInArrow(
         partial(_covered_bytes, length), "digest binary, start bigint, end bigint"
     )
-    in_blocks = pieces.join(covered, "digest").selectExpr(
-        "block", "first + start AS start", "first + end AS end"
-    )
+    placed = salted_join(pieces.select("digest", "block", "first"), covered, "digest")
+    in_blocks = placed.selectExpr("block", "first + start AS start", "first + end AS end")
     return work.finish(in_blocks, "repeats")
 
 
+def _locate_repeats(
+    blocks: TextBlocks, length: int, task_suffixes: int, sort_bytes: int
+) -> DataFrame:
+    if not 1 <= length <= task_suffixes:
+        raise ValueError("The length must lie between 1 and task_suffixes.")
+    sorts = blocks.size // sort_bytes + 1
+    pieces = blocks.visit(
+        blocks.count_hashes(lambda texts: _anchor_runs(texts, length)[2], length / 6 + 1),
+        partial(_cut_pieces, length, max(task_suffixes // 16, length), sorts),
+        "block bigint, first bigint, anchor bigint, piece binary, sort bigint",
+    )
+    work, digest = Workspace(pieces.sparkSession), F.unhex(F.sha2("piece", 256))
+    pieces = work.store(pieces.withColumn("digest", digest), "pieces", partition="sort")
+    shares = (pieces.where(F.col("sort") == sort) for sort in range(sorts))
+    repeats = union_all(_repeats_among(share, length, task_suffixes) for share in shares)
+    work.release(pieces)
+    return repeats
+
+
 def _as_mask(covered: pa.Table, size: int) -> np.ndarray:
     removed = np.zeros(size, bool)
     for start, end in zip(covered["start"].to_pylist(), covered["end"].to_pylist()):
@@ -195,7 +212,10 @@ def _cut_characters(texts: pa.Array, covered: pa.Table) -> list:
 
 
 def find_repeats(
-    docs: DataFrame, length: int = REPEAT_BYTES, task_suffixes: int = TASK_SUFFIXES
+    docs: DataFrame,
+    length: int = REPEAT_BYTES,
+    task_suffixes: int = TASK_SUFFIXES,
+    sort_bytes: int = SORT_BYTES,
 ) -> DataFrame:
     """Find each byte of ``text`` that lies in a string of ``length`` bytes which occurs twice.
 
@@ -205,11 +225,12 @@ def find_repeats(
     Returns every row with ``removed_spans``, the maximal runs of such bytes with an exclusive
     ``end``, and ``kept``, the remaining bytes. These replace columns of the same names. A null
     text counts as empty, a repeated row repeats its text, and no other column is looked at.
-    ``task_suffixes`` is how many suffixes a task sorts at once; results do not depend on it.
+    A task sorts ``task_suffixes`` at once, and there is one sort for every ``sort_bytes`` of text.
+    Results depend on neither.
     """
     blocks = TextBlocks(docs, 4 * task_suffixes)
     return blocks.extend(
-        _locate_repeats(blocks, length, task_suffixes),
+        _locate_repeats(blocks, length, task_suffixes, sort_bytes),
         _cut_bytes,
         "removed_spans array<struct<start: bigint, end: bigint>>, kept binary",
     )
@@ -221,12 +242,10 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     A character that loses one of its bytes goes as a whole. A document goes if all its text does;
     one that was null or empty before stays. All other columns are left as they are.
     """
-    others = F.struct("*").withField("text", F.lit(""))
-    blocks = TextBlocks(docs.select("doc_id", "text", others.alias("row")))
-    repeats = _locate_repeats(blocks, length, TASK_SUFFIXES)
+    blocks = TextBlocks(tuck_away(docs))
+    repeats = _locate_repeats(blocks, length, TASK_SUFFIXES, SORT_BYTES)
     cut = blocks.extend(repeats, _cut_characters, "text string, emptied boolean")
-    row = F.col("row").withField("text", F.col("text"))
-    return cut.where(~F.col("emptied")).select(row.alias("row")).select("row.*")
+    return untuck(cut.where("NOT emptied"))
 
 
 def suffix_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

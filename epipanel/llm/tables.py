@@ -19,6 +19,21 @@ def spread(docs: DataFrame) -> DataFrame:
     return on_all_cores(docs, "doc_id") if len(docs.inputFiles()) < cores else docs
 
 
+def by_place(docs: DataFrame) -> DataFrame:
+    """Name all columns but ``text`` by their places, so that none clashes with a working column."""
+    return docs.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(docs.columns)))
+
+
+def tuck_away(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the other columns where an operator's results leave them be."""
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def untuck(rows: DataFrame) -> DataFrame:
+    """The columns that went into :func:`tuck_away`, with ``text`` as it is now."""
+    return rows.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``; false without id."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)

@@ -28,12 +28,13 @@ _PARQUET_OPTIONS = {
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Let Spark free a query's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 class Workspace:
@@ -43,11 +44,11 @@ class Workspace:
         self.spark = spark
         self._folders: dict[DataFrame, str] = {}
 
-    def store(self, rows: DataFrame, label: str) -> DataFrame:
+    def store(self, rows: DataFrame, label: str, partition: str | None = None) -> DataFrame:
         """Compute ``rows`` once and continue from their copy in a new folder."""
         folder = scratch_path(self.spark, label)
         with _shuffles_freed(self.spark):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
+            rows.write.options(**_PARQUET_OPTIONS).parquet(folder, partitionBy=partition)
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         self._folders[stored] = folder
         return stored

@@ -61,6 +61,11 @@ def test_random_strings_at_every_depth_of_recursion(spark, length, letters):
     assert_as_brute_force(spark, texts, length, task_suffixes=512)
 
 
+def test_a_corpus_with_a_crowd_of_copies_is_divided_among_several_sorts(spark, tiny_tasks):
+    texts = [*(prose(seed, 20) for seed in range(30)), *["the same"] * 100]
+    assert_as_brute_force(spark, texts, 12, sort_bytes=3000)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_repeats(documents(spark, []), 10).collect() == []
 
