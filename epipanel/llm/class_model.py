@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.arrays import binary_array, list_array, offsets_of
 from epipanel.llm.exchange import BigramCounts
-from epipanel.llm.tables import in_fold, read_table, spread
+from epipanel.llm.tables import by_place, in_fold, read_table, spread
 from epipanel.llm.texts import Words, text_slices
 from epipanel.llm.workspace import Workspace
 from epipanel.operators.skew import salted_join
@@ -33,8 +33,8 @@ SWEEPS = 3
 SMOOTHING = 0.1
 
 # No word is empty or a space, so these can stand for the end and for any rare word.
-_END, _RARE = 0, 1
 _MARKS = b"", b" "
+_RARE = _MARKS.index(b" ")
 _LONGEST_CLUSTERED_WORD = 64
 _SLICE_BYTES = 2**22
 _PARTIAL_SCORES = (
@@ -90,7 +90,7 @@ def train_class_model(
     """Learn from every ``text``. A null one is empty, and a repeated row counts each time.
 
     Up to ``clustered_words`` of the most frequent words are clustered, if they occur twice and have
-    at most 64 bytes. Words of equal count are all in or all out. Without rows, all words are unknown.
+    at most 64 bytes. Words of equal count are all in or all out. Without rows, no word is known.
     """
     if classes <= len(_MARKS):
         raise ValueError("The end and the rare words have a class each, and the others need one.")
@@ -104,7 +104,8 @@ def train_class_model(
     levels = levels.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
     least = levels.where(F.col("words") <= clustered_words).agg(F.min("count")).first()[0]
     is_end, is_frequent = F.length("word") == 0, fits & (F.col("count") >= (least or math.inf))
-    top = work.fetch(words.where(is_frequent)).sort_by([("count", "descending"), ("word", "ascending")])
+    top = work.fetch(words.where(is_frequent))
+    top = top.sort_by([("count", "descending"), ("word", "ascending")])
     ends, others, rare_words = (
         words.where(~is_frequent)
         .agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count_if(~is_end))
@@ -141,7 +142,8 @@ def _partial_scores(model: ClassModel):
             numbers, heads = _numbers(tokens, frequent), offsets_of(sizes)[:-1]
             classes, is_rare = class_of[numbers], numbers == _RARE
             log_model = log_transition[np.roll(classes, 1), classes] + log_emission[numbers]
-            sums = [np.add.reduceat(x, heads) for x in (is_known[numbers], log_count[numbers], log_model)]
+            terms = is_known[numbers], log_count[numbers], log_model
+            sums = [np.add.reduceat(term, heads) for term in terms]
             rare = list_array(tokens.filter(is_rare), np.add.reduceat(is_rare, heads))
             yield pa.StructArray.from_arrays(
                 [sizes, *sums, rare], ["tokens", "known", "base", "model", "rare"]
@@ -155,16 +157,16 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
     ``score`` is the log10 probability under the model, and ``perplexity`` follows from it. Class
     transitions are smoothed by ``SMOOTHING``. All unknown words are one more member of the rare
-    class, as likely as a first sighting of a rare word was (Witten-Bell). ``base_score`` is the log10
-    probability under smoothed single-token counts, to compare with. ``n_known`` of the ``n_tokens``
-    occurred in training. Every row is scored on its own, and a null text is only its end.
+    class, as likely as a first sighting of a rare word was (Witten-Bell). ``base_score`` is the
+    log10 probability under smoothed single-token counts, to compare with. ``n_known`` of the
+    ``n_tokens`` occurred in training. Each row is scored on its own; a null text is only its end.
     """
-    others = [f"_{place}" for place, name in enumerate(docs.columns) if name != "text"]
-    rows = spread(docs).toDF(*(n if n == "text" else f"_{p}" for p, n in enumerate(docs.columns)))
-    partial = rows.withColumn("scores", _partial_scores(model)("text")).select(
-        *others, "scores.*", F.monotonically_increasing_id().alias("row")
+    rows = by_place(spread(docs))
+    others = rows.drop("text").columns
+    partial = rows.withColumn("scores", _partial_scores(model)("text")).selectExpr(
+        *others, "scores.*", "size(scores.rare) AS n_rare", "monotonically_increasing_id() AS row"
     )
-    partial = Workspace(docs.sparkSession).store(partial.withColumn("n_rare", F.size("rare")), "scores")
+    partial = Workspace(docs.sparkSession).store(partial, "scores")
     found = salted_join(partial.select("row", F.explode("rare").alias("word")), model.rare, "word")
     sums = found.groupBy("row").agg(
         F.count("*").alias("rare_known"),

@@ -125,7 +125,7 @@ class DualTreeSearch:
     def _descend(
         self, node: int, data: CoverTree, norms: np.ndarray, candidates: np.ndarray
     ) -> np.ndarray:
-        """Open data nodes until they are leaves or smaller than the query node, pruning on the way."""
+        """Prune data nodes, and open the rest until they are leaves or smaller than the query's."""
         queries, kept = self._queries, []
         centre, radius = queries.start[node], queries.radius[node]
         floor = self._scores[centre : centre + queries.size[node], -1].min()
@@ -135,7 +135,7 @@ class DualTreeSearch:
             scores = data.points[centres] @ queries.points[centre]
             slack = radius * norms[centres] + _ROUNDING * reach * (norms[centres] + radii)
             if len(candidates) > self._k:
-                # Every query of the node scores this much with k + 1 centres, k of them not its own.
+                # Each query here scores this much with k + 1 centres, k of them not its own.
                 floor = max(floor, np.partition(scores - slack, -self._k - 1)[-self._k - 1])
             candidates = candidates[scores + slack + radii * reach >= floor]
             is_larger = (data.radius[candidates] >= radius) | (queries.children[node] == 0)
@@ -152,7 +152,8 @@ class DualTreeSearch:
         scores, k = np.hstack([self._scores[own], scores]), self._k
         query, place = np.nonzero(scores >= np.partition(scores, -k)[:, -k, None])
         known = self._ids[own][query, np.minimum(place, k - 1)]
-        found, scores = np.where(place < k, known, ids[np.maximum(place - k, 0)]), scores[query, place]
+        found = np.where(place < k, known, ids[np.maximum(place - k, 0)])
+        scores = scores[query, place]
         best = lowest_per_query(query, -scores, found, k).reshape(-1, k)
         self._scores[own], self._ids[own] = scores[best], found[best]
 

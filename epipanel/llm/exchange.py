@@ -63,7 +63,11 @@ def _off_diagonal_gains(
 
 
 def class_gains(
-    transitions: np.ndarray, own: np.ndarray, before: np.ndarray, after: np.ndarray, twice: np.ndarray
+    transitions: np.ndarray,
+    own: np.ndarray,
+    before: np.ndarray,
+    after: np.ndarray,
+    twice: np.ndarray,
 ) -> np.ndarray:
     """The log-likelihood with each word moved to each class, less a constant per word.
 
@@ -72,7 +76,8 @@ def class_gains(
     """
     words, total = np.arange(len(own)), after.sum(axis=1) + twice
     inner = before + after + twice[:, None]
-    diagonal, sizes = (np.tile(row, (len(own), 1)) for row in (transitions.diagonal(), transitions.sum(1)))
+    diagonal = np.tile(transitions.diagonal(), (len(own), 1))
+    sizes = np.tile(transitions.sum(axis=1), (len(own), 1))
     diagonal[words, own] -= inner[words, own]
     sizes[words, own] -= total
     return (
@@ -126,7 +131,8 @@ class BigramCounts:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros(classes**2)
             for left, right, counts in _entries(batches):
-                totals += np.bincount(class_of[left] * classes + class_of[right], counts, classes**2)
+                pairs = class_of[left] * classes + class_of[right]
+                totals += np.bincount(pairs, counts, classes**2)
             yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
 
         cells = self._tiles.mapInArrow(count, "cell bigint, count double").groupBy("cell")

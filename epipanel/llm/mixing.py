@@ -1,9 +1,9 @@
 """Mix sources to target numbers of words by entropy balancing.
 
 Of all rates that give each source its target, the mix takes those closest in relative entropy to
-using every document once. They have the form ``min(exp(tilt * size), max_copies)``, where a source's
-tilt minimises the convex dual of that problem. Newton's method finds all tilts together, with one
-aggregation per step. Long documents thus carry most of a change, and short ones stay near one copy.
+using every document once. They have the form ``min(exp(tilt * size), max_copies)``, where the tilt
+of a source minimises the convex dual of that problem. Newton's method finds all tilts together, one
+aggregation a step. Long documents thus carry most of a change, and short ones stay near one copy.
 
 Rates become copies by Pareto sampling. A source's documents of similar size are put in a random
 order that favours large fractions, and are rounded up in that order until they have their words.
@@ -78,7 +78,9 @@ def _rate(max_copies: int) -> Column:
     return F.round(F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(max_copies)), 9)
 
 
-def _solve_dual(work: Workspace, sizes: DataFrame, sources: DataFrame, max_copies: int) -> DataFrame:
+def _solve_dual(
+    work: Workspace, sizes: DataFrame, sources: DataFrame, max_copies: int
+) -> DataFrame:
     """Each source's ``tilt``. A Newton step that leaves the known bracket halves it instead."""
     tilt, target, excess = F.col("tilt"), F.col("target"), F.col("excess")
     rate, words = _rate(max_copies), F.col("size") * F.col("count")
@@ -157,7 +159,8 @@ def plan_mix(
     totals = sizes.groupBy("key").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
     sources = work.store(weights(work.store(totals, "sources")), "weights")
     sources = _with_targets(sources, total_share, max_copies).select("key", "source_size", "target")
-    sources = work.store(sources.join(_solve_dual(work, sizes, sources, max_copies), "key"), "tilts")
+    tilts = _solve_dual(work, sizes, sources, max_copies)
+    sources = work.store(sources.join(tilts, "key"), "tilts")
 
     fractional = _with_rates(narrow, sources, max_copies).where(F.isnotnull("turn"))
     cells = fractional.groupBy("key", "stratum", "turn").agg(

@@ -172,7 +172,8 @@ class NeighbourIndex:
         def pack(rows: pa.Table) -> pa.Table:
             own = as_matrix(rows["embedding"], width)
             blocks = [block.ravel() for block in _column_blocks(own, rotation)]
-            arrays = {"ids": [rows["vec_id"].to_numpy()], "vectors": [own.ravel()], "blocks": [blocks]}
+            ids = rows["vec_id"].to_numpy()
+            arrays = {"ids": [ids], "vectors": [own.ravel()], "blocks": [blocks]}
             return pa.table({"list": rows["list"][:1], "part": rows["part"][:1], **arrays})
 
         filed = vectors.withColumn("list", F.arrow_udf(nearest_list, "int")("embedding"))
@@ -240,8 +241,9 @@ class NeighbourIndex:
         first = asked.withColumns({"list": F.col("lists")[0], "radius": F.lit(math.inf)})
         near = work.store(ranked(self._scan(first, k), F.asc("score"), k), "nearest")
         radii = near.where(F.col("rank") == k).selectExpr("query_id", "score AS radius")
-        bounded = work.store(asked.join(radii, "query_id", "left"), "radii").fillna({"radius": math.inf})
-        rest = bounded.withColumn("list", F.explode(F.slice("lists", 2, len(sizes))))
+        bounded = work.store(asked.join(radii, "query_id", "left"), "radii")
+        others = F.explode(F.slice("lists", 2, len(sizes)))
+        rest = bounded.fillna({"radius": math.inf}).withColumn("list", others)
         return ranked(near.drop("rank").union(self._scan(rest, k)), F.asc("score"), k)
 
     def _scan(self, probes: DataFrame, k: int) -> DataFrame:
@@ -256,7 +258,8 @@ class NeighbourIndex:
             "explode(sequence(0, parts - 1)) AS part",
             "pmod(hash(query_id), lanes) AS lane",
         )
-        parts = self.parts.join(load, "list").selectExpr("*", "explode(sequence(0, lanes - 1)) lane")
+        every_lane = F.expr("explode(sequence(0, lanes - 1))")
+        parts = self.parts.join(load, "list").withColumn("lane", every_lane)
         scan, key = partial(_scan_part, self.rotation, k), ("list", "part", "lane")
         together = parts.groupBy(*key).cogroup(sent.groupBy(*key))
         return together.applyInArrow(lambda part, own: scan(part, own), _FOUND)

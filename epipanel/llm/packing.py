@@ -65,7 +65,8 @@ def row_counts(packets: Sequence[bytes]) -> list[int]:
 
 def unpack(*packets: bytes) -> np.ndarray:
     """The rows of one or more packets in turn, as an array with a line for each column."""
-    count, offsets = struct.unpack_from(_HEADER, packets[0])[1], offsets_of(row_counts(packets)).tolist()
+    _, count = struct.unpack_from(_HEADER, packets[0])
+    offsets = offsets_of(row_counts(packets)).tolist()
     widths_at, codec = slice(_HEADER_BYTES, _HEADER_BYTES + count), pa.Codec(_CODEC)
     places = {
         widths: [8 * column + byte for column, width in enumerate(widths) for byte in range(width)]

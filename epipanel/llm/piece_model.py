@@ -113,7 +113,8 @@ class PieceModel:
         for piece, number in self.ids.items():
             parts = list(piece)
             for step in range(number * self.longest, (number + 1) * self.longest):
-                self._first_part[step], self._last_part[step] = map(self.ids.get, (parts[0], parts[-1]))
+                self._first_part[step] = self.ids[parts[0]]
+                self._last_part[step] = self.ids[parts[-1]]
                 merges = [score.get(left + right, -np.inf) for left, right in zip(parts, parts[1:])]
                 self._next_merge[step] = best = max(merges, default=-np.inf)
                 if best == -np.inf:
@@ -132,8 +133,8 @@ class PieceModel:
             in_left, in_right = self._next_merge[left], self._next_merge[right]
             crossed[pairs] = joined = (across > in_left) & (across >= in_right)
             going = np.flatnonzero(~joined & (np.maximum(in_left, in_right) > -np.inf))
-            left, right = (left + (in_left >= in_right))[going], (right + (in_left < in_right))[going]
-            pairs = pairs[going]
+            is_left = in_left >= in_right
+            left, right, pairs = (left + is_left)[going], (right + ~is_left)[going], pairs[going]
         return crossed
 
     def weights(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.arrays import binary_array, bounded_slices, list_array, offsets_of
 from epipanel.llm.piece_model import NO_PIECE, PieceModel, code_points
-from epipanel.llm.tables import read_table, spread
+from epipanel.llm.tables import by_place, read_table, spread
 from epipanel.llm.texts import text_slices
 from epipanel.llm.workspace import Workspace
 
@@ -194,7 +194,7 @@ def _inner_states(groups: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Ar
 
 
 def _scan(work: Workspace, nodes: DataFrame, most: int, fan_in: int) -> DataFrame:
-    """The ``entry`` and ``exit`` of each ``doc`` and ``place``, of which there are up to ``most``."""
+    """The ``entry`` and ``exit`` of each ``doc`` and ``place``. No ``doc`` has over ``most``."""
     if most <= 1:
         border = F.lit(_SURE_BORDER).cast("bigint")
         return nodes.select("doc", "place", border.alias("entry"), border.alias("exit"))
@@ -249,8 +249,7 @@ def encode_pieces(
     if chunk_chars < model.longest or fan_in < 2:
         raise ValueError("A chunk must hold the longest piece, and a product needs two factors.")
     work, docs = Workspace(docs.sparkSession), spread(docs).drop("token_ids")
-    places = ["text" if name == "text" else f"_{n}" for n, name in enumerate(docs.columns)]
-    rows, is_giant = docs.toDF(*places), (F.length("text") > chunk_chars).eqNullSafe(True)
+    rows, is_giant = by_place(docs), (F.length("text") > chunk_chars).eqNullSafe(True)
     ordinary = rows.where(~is_giant).withColumn("token_ids", _traced(model, F.col("text"), True))
     giants = rows.where(is_giant).withColumn("doc", F.monotonically_increasing_id())
     giants = work.store(giants, "giants")

@@ -43,7 +43,8 @@ def _values(headers: str, name: str) -> Column:
 
 def _validators_agree(stored: str, fresh: str) -> Column:
     """Compare the entity tags, weakly, or failing that the dates. Null if neither is on both."""
-    tags = [F.regexp_replace(F.get(_values(side, "etag"), 0), "^W/", "") for side in (stored, fresh)]
+    tags = [F.get(_values(side, "etag"), 0) for side in (stored, fresh)]
+    tags = [F.regexp_replace(tag, "^W/", "") for tag in tags]
     dates = [F.get(_values(side, "last-modified"), 0) for side in (stored, fresh)]
     return F.coalesce(tags[0] == tags[1], dates[0] == dates[1])
 
@@ -59,20 +60,23 @@ def _merged_headers(stored: str, fresh: str, permitted: str) -> Column:
     def is_updated(header: Column) -> Column:
         return F.array_contains(permitted, F.lower(header["name"]))
 
-    return F.concat(F.filter(stored, lambda header: ~is_updated(header)), F.filter(fresh, is_updated))
+    kept = F.filter(stored, lambda header: ~is_updated(header))
+    return F.concat(kept, F.filter(fresh, is_updated))
 
 
 def _latest_earlier(captures: DataFrame) -> DataFrame:
     """For each ``moment`` of a revisit, the number of the latest earlier response: ``original``."""
     response = F.when(~F.col("is_revisit"), F.struct("instant", "record_id", "digest", "number"))
+    hour = F.floor(F.col("instant") / _HOUR_MICROS).alias("hour")
     moments = (
         captures.where("moment IS NOT NULL")
-        .groupBy("page", F.floor(F.col("instant") / _HOUR_MICROS).alias("hour"), "instant", "moment")
+        .groupBy("page", hour, "instant", "moment")
         .agg(F.max(response).alias("response"), F.bool_or("is_revisit").alias("is_asked"))
     )
 
     def last_before(order: str, *within: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_time = Window.partitionBy(*within).orderBy(order)
+        earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
         return F.last("response", ignorenulls=True).over(earlier)["number"]
 
     hours = moments.groupBy("page", "hour").agg(F.max("response").alias("response"))
@@ -89,8 +93,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """One row for each not-modified revisit among the records of :mod:`epipanel.llm.warc`.
 
     Its original is the latest strictly earlier, complete response of status 200 with the same
-    canonical URL; of several at one instant, that with the highest ``record_id``. The ``outcome`` is
-    ``validated`` if their validators agree, ``unvalidated`` if they have none in common,
+    canonical URL; of several at one instant, that with the highest ``record_id``. The ``outcome``
+    is ``validated`` if their validators agree, ``unvalidated`` if they have none in common,
     ``mismatch`` if they differ, and ``no_original`` otherwise, as for a null URL or time. In the
     first two cases the row has the original's ``payload``, and its ``headers`` as updated by the
     revisit. A repeated revisit gives repeated rows. Other records and columns are ignored.
@@ -114,9 +118,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits = captures.where("is_revisit").selectExpr(
         "record_id", "url", "captured_at", "headers AS fresh", "moment", "number"
     )
-    matched = salted_join(revisits, work.store(_latest_earlier(captures), "as-of"), "moment", "left")
+    as_of = work.store(_latest_earlier(captures), "as-of")
+    matched = salted_join(revisits, as_of, "moment", "left")
     # Without an original, a revisit looks for its own number, which spreads and matches nothing.
-    matched = work.store(matched.withColumn("original", F.coalesce("original", "number")), "matched")
+    matched = work.store(matched.withColumn("original", F.coalesce("original", "number")), "pairs")
     originals = captures.where("NOT is_revisit").selectExpr(
         "number AS original",
         "record_id AS original_id",

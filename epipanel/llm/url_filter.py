@@ -44,7 +44,7 @@ def alias_links(pages: DataFrame) -> DataFrame:
         F.regexp_extract(F.regexp_extract("markup", tag, 0), address, 1)
         for tag, address in _ALIAS_TAGS.items()
     ]
-    markup = pages.select("url", F.regexp_replace("html", _COMMENTS_AND_SCRIPTS, "").alias("markup"))
+    markup = pages.withColumn("markup", F.regexp_replace("html", _COMMENTS_AND_SCRIPTS, ""))
     found = markup.select("url", F.explode(F.array(*links)).alias("link")).where("link != ''")
     link = F.replace("link", F.lit("&amp;"), F.lit("&"))
     resolved = with_column_once(found, "target", resolve_link(F.col("url"), link))

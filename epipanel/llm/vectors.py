@@ -39,7 +39,7 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def lowest_per_query(queries: np.ndarray, costs: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Which matches are among the ``k`` of least cost for their query, in order of query and cost."""
+    """The places of each query's ``k`` matches of least cost, in order of query, cost and id."""
     order = np.lexsort((ids, costs, queries))
     sizes = np.diff(np.flatnonzero(run_heads(queries[order])), append=len(order))
     return order[ranges(0, sizes) < k]

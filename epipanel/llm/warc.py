@@ -38,7 +38,8 @@ _RECORD_OVERHEAD = 1024
 
 
 def _named_values(lines: bytes) -> list[tuple[str, str]]:
-    parts = (line.partition(":") for line in _FOLD.sub(" ", lines.decode(errors="replace")).split("\n"))
+    unfolded = _FOLD.sub(" ", lines.decode(errors="replace"))
+    parts = (line.partition(":") for line in unfolded.split("\n"))
     return [(name.strip(), value.strip()) for name, colon, value in parts if colon]
 
 
@@ -114,7 +115,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def message(first_line: Column, fields: Mapping[str, Column], body: Column) -> Column:
     """The bytes of a first line, the fields that are not null, an empty line and a body."""
-    lines = [F.concat(F.lit(f"{name}: "), F.translate(value, "\r\n", "  ")) for name, value in fields.items()]
+    lines = [
+        F.concat(F.lit(f"{name}: "), F.translate(value, "\r\n", "  "))
+        for name, value in fields.items()
+    ]
     head = F.concat_ws("\r\n", first_line, *lines, F.lit("\r\n"))
     return F.concat(head.cast("binary"), F.coalesce(body.cast("binary"), F.lit(b"")))
 

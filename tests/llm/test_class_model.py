@@ -65,10 +65,9 @@ def test_exchange_finds_the_kinds_of_words_and_scores_follow_the_model(spark):
 
     def score(text):
         path = [0, *(class_of.get(token, 1) for token in tokens_of(text))]
-        return sum(
-            math.log10((pairs[a, b] + 0.1) / (classes.count(a) + 0.5) * (counts[word] or 4) / sizes[b])
-            for a, b, word in zip(path, path[1:], tokens_of(text))
-        )
+        steps = [(pairs[a, b] + 0.1) / (classes.count(a) + 0.5) for a, b in zip(path, path[1:])]
+        words = [(counts[word] or 4) / sizes[own] for word, own in zip(tokens_of(text), path[1:])]
+        return sum(map(math.log10, steps + words))
 
     asked = [None, "", "THE0 new once once é É " + "x" * 99, sentences(99, 50), sentences(99, 50)]
     rows = [(None, text, n, "own") for n, text in enumerate(asked)]
@@ -93,6 +92,6 @@ def test_the_model_beats_single_token_counts_on_held_out_documents(spark, sample
     rows = class_model_scores(spark, sample_dir).collect()
     assert {row.doc_id for row in rows if not row.held_out} == training and len(rows) == len(texts)
     for row in rows:
-        expected = (*base_figures(texts[row.doc_id], counts), counts.total())
-        assert (row.n_tokens, row.n_known, row.base_score, row.train_tokens) == pytest.approx(expected)
+        found = row.n_tokens, row.n_known, row.base_score, row.train_tokens
+        assert found == pytest.approx((*base_figures(texts[row.doc_id], counts), counts.total()))
     assert np.mean([row.score > row.base_score for row in rows if row.held_out]) > 0.9

@@ -99,7 +99,8 @@ def test_pairs_lose_no_link_between_different_sets(spark):
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
-    rows = [(None, "a b", 1), (5, "A B", 2), (5, "A B", 2), (5, "c", 3), (None, None, 4), (6, "", 5)]
+    rows = [(None, "a b", 1), (5, "A B", 2), (5, "A B", 2), (5, "c", 3)]
+    rows += [(None, None, 4), (6, "", 5)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, is_first int")
     kept = sorted(map(tuple, drop_near_duplicates(docs).collect()), key=lambda row: row[2])
     assert kept == rows[2:]

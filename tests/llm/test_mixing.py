@@ -14,7 +14,7 @@ SCHEMA = "doc_id bigint, text string, source string, size string"
 
 def test_targets_are_capped_and_reshared_and_rates_are_tilted_to_meet_them(spark):
     sizes = {"B": [10] * 4, "a": range(1, 81), "é": range(1, 61), None: [*range(1, 41), 0]}
-    rows = [(n, prose(n, size), name, "own") for name in sizes for n, size in enumerate(sizes[name])]
+    rows = [(n, prose(n, size), key, "own") for key in sizes for n, size in enumerate(sizes[key])]
     plan = plan_mix(spark.createDataFrame([*rows, (None, None, "a", None)], SCHEMA)).collect()
     # Of 1.5 * 5930 words, the sources of weight 3, 2 and 3 take twice their size and "a" the rest.
     targets = {"B": 80, "é": 3660, None: 1640, "a": 8895 - 5380}

@@ -45,7 +45,8 @@ def test_the_max_plus_product_is_associative():
 def test_ids_are_those_of_the_sentencepiece_package_wherever_chunks_end(spark, model, chunk_chars):
     texts = awkward_texts(model)
     encoded = encode_pieces(documents(spark, texts), model, chunk_chars, fan_in=12)
-    assert values(encoded, "token_ids", by="doc_id") == dict(enumerate(model.processor().encode(texts)))
+    expected = dict(enumerate(model.processor().encode(texts)))
+    assert values(encoded, "token_ids", by="doc_id") == expected
 
 
 def test_a_unigram_model_gets_paths_of_the_best_score(spark, model, tmp_path):
@@ -67,7 +68,7 @@ def test_a_unigram_model_gets_paths_of_the_best_score(spark, model, tmp_path):
 
 
 def test_odd_rows_keep_their_columns(spark, model):
-    rows = [(None, prose(1, 30), 1, 0), (None, prose(1, 30), 1, 0), (3, None, 2, 0), (3, "hi", 3, 0)]
+    rows = [(None, prose(1, 30), 1, 0)] * 2 + [(3, None, 2, 0), (3, "hi", 3, 0)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, doc int, token_ids int")
     found = sorted(map(tuple, encode_pieces(docs, model, 50).collect()), key=lambda row: row[2])
     assert found == [(*row[:3], row[1] and model.processor().encode(row[1])) for row in rows]

@@ -20,7 +20,8 @@ def corpus(spark, folder, docs, labels):
 def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
     # Made-up documents: clean ones, two with a common passage, odd ones, copies, and junk.
     passage = prose(99, 60)
-    clean = {n: prose(n, 150) for n in range(20)} | {20: prose(20, 9000), 21: None, 22: "", None: "x"}
+    clean = {n: prose(n, 150) for n in range(20)}
+    clean |= {20: prose(20, 9000), 21: None, 22: "", None: "x"}
     shared = {23: f"{prose(23, 90)}<{passage}>", 24: f"{prose(24, 90)}[{passage}]"}
     copies = {25: clean[1], 26: clean[2] + " more"}
     junk = {n: prose(n, 90).upper().replace(" ", "!! ") for n in range(30, 40)}

@@ -84,8 +84,8 @@ def test_the_join_equals_brute_force_for_a_crowded_page_and_repeated_records(spa
     ] * 2
 
     def original(second, url):
-        earlier = [(s, n) for n, s, status, u in captures if (status, u) == (200, url) and s < second]
-        return max(earlier, default=(0, None))[1]
+        full = [(at, name) for name, at, status, own in captures if (status, own) == (200, url)]
+        return max((pair for pair in full if pair[0] < second), default=(0, None))[1]
 
     records = parsed(spark, *(record(*capture[:3], url=capture[3]) for capture in captures))
     expected = [(n, original(second, url)) for n, second, status, url in captures if status == 304]

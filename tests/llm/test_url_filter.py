@@ -33,9 +33,10 @@ def by_rule(url):
 
 
 def judged(spark, urls, redirects=(), rules=DEFAULT_RULES):
-    pages = local_frame(spark, [(*page, 0) for page in enumerate(urls)], "n int, url string, rule int")
+    pages = local_frame(spark, enumerate(urls), "n int, url string").withColumn("rule", F.lit(0))
     redirects = local_frame(spark, redirects, "url string, target string")
-    return sorted(judge_urls(pages, local_frame(spark, rules, RULE_COLUMNS), redirects).collect(), key=lambda row: row.n)
+    rows = judge_urls(pages, local_frame(spark, rules, RULE_COLUMNS), redirects).collect()
+    return sorted(rows, key=lambda row: row.n)
 
 
 def test_the_longest_rule_decides(spark):
@@ -74,7 +75,8 @@ def test_no_pages_and_no_rules(spark):
 
 def test_links_are_found_and_resolved_as_a_browser_would(spark):
     base = "https://a.example/b/c/d?q=1#f"
-    links = ["//o.example/x", "/x", "x?y=1&z", "../x", "./", "..", "?p=2", "#g", "http://o.example/"]
+    links = ["//o.example/x", "/x", "x?y=1&z", "../x", "./", "..", "?p=2", "#g"]
+    links += ["http://o.example/"]
     pages = [(base, f"<LINK href='{link.replace('&', '&amp;')}' rel=canonical>") for link in links]
     pages += [
         ("http://a.example", '<meta content="0; URL=next" http-equiv="Refresh">'),
@@ -94,7 +96,7 @@ def test_spellings_of_one_page_have_one_canonical_form(spark):
         "no address": None,
     }
     urls = spark.createDataFrame(list(forms), "string")
-    assert values(urls.withColumn("form", canonical_url(F.col("value"))), "form", by="value") == forms
+    assert values(urls.withColumn("form", canonical_url(urls.value)), "form", by="value") == forms
 
 
 def test_sample_pages_are_judged_without_python(spark, sample_dir):

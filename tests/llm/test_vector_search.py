@@ -37,7 +37,8 @@ def clustered(count, width):
 
 
 def sample_points(spark, folder):
-    return np.array([row.embedding for row in sorted(read_table(spark, folder, "embeddings").collect())])
+    rows = sorted(read_table(spark, folder, "embeddings").collect())
+    return np.array([row.embedding for row in rows])
 
 
 def brute_force(points, step, k, scores_of, sign):
