@@ -16,7 +16,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 def spread(docs: DataFrame) -> DataFrame:
     """Deal documents out to all cores if they lie in a few small files, and else leave them."""
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    return on_all_cores(docs, "doc_id") if len(docs.inputFiles()) < cores else docs
+    return on_all_cores(docs, "text") if len(docs.inputFiles()) < cores else docs
 
 
 def by_place(docs: DataFrame) -> DataFrame:
