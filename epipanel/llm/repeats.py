@@ -2,9 +2,10 @@
 
 Sorting suffixes moves dozens of bytes for each byte of text, so the text is first narrowed down
 without loss. Each window has an anchor, a stretch of two thirds of it that is chosen by content
-alone. A window whose anchor occurs once cannot repeat and is left out. The others form pieces,
-and equal pieces are entered once, with their count. :mod:`epipanel.llm.difference_cover` sorts the
-suffixes of the pieces and finds the windows that do repeat.
+alone. A window whose anchor occurs once cannot repeat and is left out. The others form pieces.
+Equal pieces repeat each other and are entered once, or not at all if no other text has one of their
+anchors. :mod:`epipanel.llm.difference_cover` sorts the suffixes of the pieces and finds the windows
+that do repeat.
 
 Equal windows have equal anchors. So a very large corpus is divided by anchor among several sorts,
 which run one after the other, each on the whole cluster. That bounds the ranges and disk of a sort.
@@ -77,12 +78,17 @@ def _anchor_runs(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _cut_pieces(
-    length: int, most: int, sorts: int, block: int, docs: pa.RecordBatch, counts: pa.Table
+    length: int, most: int, sorts: int, block: int, docs: pa.RecordBatch, answers: pa.Table
 ) -> list:
-    """Stretches of up to ``most`` windows whose anchors recur and fall to one of the ``sorts``."""
+    """Stretches of up to ``most`` windows whose anchors recur and fall to one of the ``sorts``.
+
+    Each comes with its least ``anchor``, and with how often its commonest one was ``seen``.
+    """
     starts, ends, hashes = _anchor_runs(docs["text"], length)
-    again = corpus_counts(hashes, counts) > 1
-    starts, ends, hashes = starts[again], ends[again], hashes[again].view(np.int64)
+    counts = corpus_counts(hashes, answers)
+    starts, ends, hashes, counts = np.stack([starts, ends, hashes.view(np.int64), counts]).compress(
+        counts > 1, axis=1
+    )
     heads = np.flatnonzero((starts != np.append(-1, ends)[:-1]) | run_heads(hashes % sorts))
     windows = np.add.reduceat(ends - starts, heads)
     parts = -(-windows // most)
@@ -90,9 +96,10 @@ def _cut_pieces(
     firsts = np.repeat(starts[heads], parts) + skipped
     sizes = np.minimum(np.repeat(windows, parts) - skipped, most) + length - 1
     least = np.repeat(np.minimum.reduceat(hashes, heads), parts)
+    seen = np.repeat(np.maximum.reduceat(counts, heads), parts)
     data, _ = text_bytes(docs["text"])
-    pieces = [data[first : first + size].tobytes() for first, size in zip(firsts, sizes)]
-    return [np.full(len(least), block), firsts, least, pa.array(pieces, pa.binary()), least % sorts]
+    pieces = pa.array([data[at : at + n].tobytes() for at, n in zip(firsts, sizes)], pa.binary())
+    return [np.full(len(pieces), block), firsts, least, seen, pieces, least % sorts]
 
 
 def _strings_of_pieces(distinct: DataFrame, size: int, length: int, limit: int) -> DataFrame:
@@ -122,12 +129,11 @@ def _strings_of_pieces(distinct: DataFrame, size: int, length: int, limit: int)
 
 
 def _covered_bytes(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of each piece that its repeated windows cover."""
+    """The stretches that repeated windows cover in the pieces that have no copy."""
     for block in each_row(batches):
         sizes, copies = unpack(block["layout"])
-        copied = unpack(block["string"])[1] & np.repeat(copies > 1, sizes)
-        repeated, offsets = (unpack(block["repeated"])[0] | copied) > 0, offsets_of(sizes)
-        piece, starts, ends = _runs_by_text(repeated, offsets)
+        repeated = (unpack(block["repeated"])[0] > 0) & np.repeat(copies == 1, sizes)
+        piece, starts, ends = _runs_by_text(repeated, offsets_of(sizes))
         digests = pa.array(block["digests"], pa.binary()).take(piece)
         yield pa.record_batch({"digest": digests, "start": starts, "end": ends + length - 1})
 
@@ -144,16 +150,22 @@ def _repeats_among(pieces: DataFrame, length: int, task_suffixes: int) -> DataFr
     """The stretches of each block's bytes that repeated windows cover. They may overlap."""
     work = Workspace(pieces.sparkSession)
     distinct = pieces.groupBy("digest", "piece").agg(
-        F.min("anchor").alias("anchor"), F.count("*").alias("copies")
+        F.min("anchor").alias("anchor"),
+        F.count("*").alias("copies"),
+        (F.min("seen") > F.count("*")).alias("has_kin"),
     )
     distinct = work.store(distinct.withColumn("size", F.length("piece")), "distinct-pieces")
-    size = distinct.agg(F.sum("size")).first()[0] or 0
-    strings = work.store(_strings_of_pieces(distinct, size, length, task_suffixes), "strings")
+    related = distinct.where("has_kin")
+    size = related.agg(F.sum("size")).first()[0] or 0
+    strings = work.store(_strings_of_pieces(related, size, length, task_suffixes), "strings")
+    copied = distinct.where("copies > 1").selectExpr("digest", "0L AS start", "size AS end")
+    copied = work.store(copied, "copied-pieces")
     work.release(distinct)
 
     repeated = SuffixSorter(work, task_suffixes).repeated_prefixes(strings, size, length)
-    covered = strings.join(repeated.hint("merge"), "block").mapInArrow(
-        partial(_covered_bytes, length), "digest binary, start bigint, end bigint"
+    found = strings.drop("string").join(repeated.hint("merge"), "block")
+    covered = copied.union(
+        found.mapInArrow(partial(_covered_bytes, length), "digest binary, start bigint, end bigint")
     )
     placed = salted_join(pieces.select("digest", "block", "first"), covered, "digest")
     in_blocks = placed.selectExpr("block", "first + start AS start", "first + end AS end")
@@ -169,7 +181,7 @@ def _locate_repeats(
     pieces = blocks.visit(
         blocks.count_hashes(lambda texts: _anchor_runs(texts, length)[2], length / 6 + 1),
         partial(_cut_pieces, length, max(task_suffixes // 16, length), sorts),
-        "block bigint, first bigint, anchor bigint, piece binary, sort bigint",
+        "block bigint, first bigint, anchor bigint, seen bigint, piece binary, sort bigint",
     )
     work, digest = Workspace(pieces.sparkSession), F.unhex(F.sha2("piece", 256))
     pieces = work.store(pieces.withColumn("digest", digest), "pieces", partition="sort")

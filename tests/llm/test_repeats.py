@@ -49,7 +49,7 @@ def test_repeats_end_at_the_exact_byte_across_many_blocks_and_ranges(spark):
     texts += [f"{prose(seed, 30)} {passage[seed:]} {prose(-seed, 9)}" for seed in range(2, 40)]
     texts += [f"<{digits[:199]}>", f"[{digits[:199]}]", f"<{digits[200:400]}>", digits[200:400]]
     texts += [digits[400:500], digits[500:], digits[400:], prose(50, 4000), prose(50, 3000)]
-    texts += [prose(51, 100)] * 30
+    texts += [*[prose(51, 100)] * 30, *[prose(52, 100)] * 2, prose(52, 100)[150:400]]
     assert_as_brute_force(spark, texts, 200, task_suffixes=4096)
 
 
