@@ -31,7 +31,7 @@ from epipanel.llm.arrays import (
     ranges,
     run_heads,
 )
-from epipanel.llm.blocks import BLOCK_ROWS, TextBlocks, block_numbers, corpus_counts
+from epipanel.llm.blocks import BLOCK_ROWS, NUMBERS_PER_TASK, TextBlocks, block_numbers, corpus_counts
 from epipanel.llm.components import connected_components, relabel
 from epipanel.llm.divide_skip import InvertedIndex
 from epipanel.llm.tables import read_table
@@ -47,6 +47,7 @@ _SETS = "block bigint, node bigint, doc_id bigint, digest binary, size bigint, s
 _LINKS = "one bigint, other bigint, intersection_size bigint, union_size bigint"
 _SET_OVERHEAD = 64
 _SHARDS_PER_TASK = 4
+_DISTRICT = 16 * NUMBERS_PER_TASK
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,6 +130,19 @@ def _search(percent: int, spanning: bool, members: pa.Table, visitors: pa.Table
     return pa.table(list(columns), ["one", "other", "intersection_size", "union_size"])
 
 
+def _routes(seekers: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each seeker's ``node`` and ``home``, with every ``shard`` that holds one of its shingles.
+
+    Shards are listed by districts of bounded size, and a seeker's lists are united before they
+    become rows. A route is thus made once, not once for each shingle that leads there.
+    """
+    districts = holders.groupBy("shingle", F.expr(f"home div {_DISTRICT} AS district"))
+    lists = districts.agg(F.sort_array(F.collect_set("home")).alias("shards"))
+    united = F.array_distinct(F.flatten(F.collect_set("shards"))).alias("shards")
+    reached = seekers.join(lists, "shingle").groupBy("node", "home", "district").agg(united)
+    return reached.select("node", "home", F.explode("shards").alias("shard"))
+
+
 class _ShingleJoin:
     """The sets of a corpus, stored in shards. A set is known as the ``node`` of one of its rows."""
 
@@ -194,8 +208,7 @@ class _ShingleJoin:
 
     def links(self) -> DataFrame:
         """Every link between two different sets."""
-        holders = self._rarest().selectExpr("shingle", "home AS shard").distinct()
-        routes = self._rarest().join(holders, "shingle").where("shard < home")
+        routes = _routes(self._rarest(), self._rarest()).where("shard < home")
         return self._links_at_home(False).union(self._links_abroad(routes, False))
 
     def connect(self) -> None:
@@ -212,8 +225,7 @@ class _ShingleJoin:
         divided = groups.groupBy("shingle").agg(largest, F.count("*").alias("groups"))
         divided = self.work.store(divided.where("groups > 1"), "divided")
         rarest = self.work.store(salted_join(self._rarest(), divided, "shingle"), "rarest")
-        holders = rarest.selectExpr("shingle", "home AS shard").distinct()
-        routes = rarest.where("label != largest").join(holders, "shingle").where("shard != home")
+        routes = _routes(rarest.where("label != largest"), rarest).where("shard != home")
         self._merge(self._links_abroad(routes, True))
 
     def _merge(self, links: DataFrame) -> None:
