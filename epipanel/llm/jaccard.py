@@ -31,10 +31,16 @@ from epipanel.llm.arrays import (
     ranges,
     run_heads,
 )
-from epipanel.llm.blocks import BLOCK_ROWS, NUMBERS_PER_TASK, TextBlocks, block_numbers, corpus_counts
+from epipanel.llm.blocks import (
+    BLOCK_ROWS,
+    NUMBERS_PER_TASK,
+    TextBlocks,
+    block_numbers,
+    corpus_counts,
+)
 from epipanel.llm.components import connected_components, relabel
 from epipanel.llm.divide_skip import InvertedIndex
-from epipanel.llm.tables import read_table
+from epipanel.llm.tables import read_table, tuck_away, untuck
 from epipanel.llm.texts import Words
 from epipanel.llm.workspace import Workspace
 from epipanel.operators.skew import salted_join
@@ -101,9 +107,12 @@ def _search(percent: int, spanning: bool, members: pa.Table, visitors: pa.Table
 
     Sets with the same ``label`` are not compared. If ``spanning``, each link merges two labels.
     """
+    # In a fixed order, a task that is run again finds the same links and not merely as good ones.
+    members = members.sort_by("node")
     held = members["shared"].combine_chunks()
     index = InvertedIndex(held.flatten().to_numpy(), held.value_lengths().to_numpy())
-    sets = members if visitors is None else pa.concat_tables([members, visitors.cast(members.schema)])
+    guests = [] if visitors is None else [visitors.sort_by("node").cast(members.schema)]
+    sets = pa.concat_tables([members, *guests])
     shared, count = sets["shared"].combine_chunks(), len(members)
     sizes, labels = sets["size"].to_numpy(), sets["label"].to_numpy().copy()
     tokens, usable = shared.flatten().to_numpy(), shared.value_lengths().to_numpy()
@@ -195,11 +204,11 @@ class _ShingleJoin:
         load = self.work.store(sized.groupBy("shard").agg(lanes.alias("lanes")), "load")
 
         def by_task(sets: DataFrame, lane: str) -> GroupedData:
-            dealt = sets.selectExpr("shard", f"{lane} AS lane", "struct(label, size, shared) AS set")
-            return dealt.selectExpr("struct(shard, lane) AS task", "set").groupBy("task")
+            columns = "struct(shard, lane) AS task", "struct(node, label, size, shared) AS set"
+            return sets.withColumn("lane", F.expr(lane)).selectExpr(*columns).groupBy("task")
 
         def search_lane(members: pa.Table, visitors: pa.Table) -> pa.Table:
-            return search(*(pa.Table.from_struct_array(side["set"]) for side in (members, visitors)))
+            return search(*(pa.Table.from_struct_array(own["set"]) for own in (members, visitors)))
 
         visitors = salted_join(routes, load, "shard").join(self._sets.drop("shard"), "node")
         members = by_task(self._sets.join(load, "shard"), "explode(sequence(0, lanes - 1))")
@@ -288,10 +297,7 @@ def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:
     """The first row of each of the :func:`near_duplicate_groups`, with its columns unchanged."""
-    others = F.struct("*").withField("text", F.lit(""))
-    groups = near_duplicate_groups(docs.select("doc_id", "text", others.alias("row")), width, percent)
-    row = F.col("row").withField("text", F.col("text"))
-    return groups.where("is_first").select(row.alias("row")).select("row.*")
+    return untuck(near_duplicate_groups(tuck_away(docs), width, percent).where("is_first"))
 
 
 def jaccard_join(spark: SparkSession, source_dir: str) -> DataFrame:
