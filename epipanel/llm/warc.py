@@ -6,7 +6,9 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -28,6 +30,7 @@ _RECORDS = (
     f"path string, offset bigint, {', '.join(f'{name} string' for name in _FIELDS)}, status int, "
     "headers array<struct<name: string, value: string>>, payload binary, error string"
 )
+_CUT = b"WARC/1."
 _VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})[^\r\n]*")
 _EMPTY_LINE = re.compile(rb"\r?\n\r?\n|\Z")
@@ -62,8 +65,7 @@ def _read_record(stream: BinaryIO) -> dict:
     return {**record, "status": int(status[1]), "headers": headers, "payload": block[end.end() :]}
 
 
-def _read_archive(content: bytes) -> Iterator[dict]:
-    stream = gzip.open(io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
+def _read_archive(stream: BinaryIO) -> Iterator[dict]:
     offset, is_lost = 0, False
     try:
         while line := stream.readline():
@@ -79,38 +81,86 @@ def _read_archive(content: bytes) -> Iterator[dict]:
         yield {"offset": offset, "error": "broken compression"}
 
 
-def parse_archives(files: DataFrame) -> DataFrame:
-    """The records of archives, given as ``path`` and ``content``, which may be gzipped.
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that was cut at every ``_CUT``, with one piece in memory at a time."""
 
-    An HTTP message is split into ``status``, ``headers`` and ``payload``; any other block is all
-    payload. ``offset`` counts uncompressed bytes. Damage gives a row with an ``error``, and reading
-    goes on at the next record. A null or empty file has no records, and an unreadable date is null.
-    """
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._piece, self._position = pieces, io.BytesIO(next(pieces)), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = self._piece.readinto(buffer)
+        if not count and (piece := next(self._pieces, None)) is not None:
+            self._piece = io.BytesIO(_CUT + piece)
+            count = self._piece.readinto(buffer)
+        self._position += count
+        return count
+
+
+def _open_whole(files: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, BinaryIO]]:
+    for path, content in files:
+        stream = io.BytesIO(content)
+        yield path, gzip.open(stream) if content[:2] == b"\x1f\x8b" else stream
+
+
+def _open_pieces(pieces: Iterator[tuple[str, bytes]]) -> Iterator[tuple[str, BinaryIO]]:
+    for path, own in groupby(pieces, itemgetter(0)):
+        yield path, io.BufferedReader(_Rejoined(map(itemgetter(1), own)))
+
+
+def _parse(contents: DataFrame, open_archives: Callable[[Iterator], Iterator]) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for b in batches for row in zip(b["path"].to_pylist(), b["content"]))
         records, size = [], 0
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for record in _read_archive(content.as_py() or b""):
-                    records.append({**record, "path": path})
-                    size += len(record.get("payload", b"")) + _RECORD_OVERHEAD
-                    if size >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(records, schema)
-                        records, size = [], 0
+        for path, stream in open_archives((name, data.as_py() or b"") for name, data in rows):
+            for record in _read_archive(stream):
+                records.append({**record, "path": path})
+                size += len(record.get("payload", b"")) + _RECORD_OVERHEAD
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(records, schema)
+                    records, size = [], 0
         yield pa.RecordBatch.from_pylist(records, schema)
 
     return (
-        files.select("path", "content")
+        contents.select("path", "content")
         .mapInArrow(parse, _RECORDS)
         .withColumn("url", F.regexp_replace("url", r"^<(.*)>\z", "$1"))
         .withColumn("captured_at", F.try_to_timestamp("captured_at"))
     )
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under a path. A task holds one file, of up to 2 GB, at a time."""
-    return parse_archives(spark.read.format("binaryFile").load(path))
+def parse_archives(files: DataFrame) -> DataFrame:
+    """The records of archives, given as ``path`` and ``content``, which may be gzipped.
+
+    An HTTP message is split into ``status``, ``headers`` and ``payload``; any other block is all
+    payload. ``offset`` counts uncompressed bytes. Damage gives a row with an ``error``, and reading
+    goes on at the next record. A null or empty file has no records, and an unreadable date is null.
+    """
+    return _parse(files, _open_whole)
+
+
+def read_warc(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
+    """The records of all archives under a path. A task holds one file, of up to 2 GB, at a time.
+
+    If ``streamed``, files that end in ``.gz`` may have any size, as a task holds only a batch of
+    their records. The rows are the same, except that broken compression then fails the job.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    if not streamed:
+        return parse_archives(files)
+    # Spark never splits a gzipped file, so all its pieces reach one task, and in order.
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    unescaped = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    pieces = spark.read.text(path, lineSep=_CUT.decode()).where(is_gzipped)
+    pieces = pieces.select(unescaped.alias("path"), F.col("value").cast("binary").alias("content"))
+    return _parse(pieces, _open_pieces).union(parse_archives(files.where(~is_gzipped)))
 
 
 def message(first_line: Column, fields: Mapping[str, Column], body: Column) -> Column:

@@ -36,6 +36,26 @@ def test_written_archives_are_read_back(spark, tmp_path):
     assert found == {name: (block, None) for name, block in blocks.items()}
 
 
+def test_streamed_archives_give_the_same_rows_as_whole_ones(spark, tmp_path):
+    draw, nested = random.Random(0), record("nested", 1, 200)
+    scraps = [b"WARC/1.", b"WARC/", b"W", b"\xff\x00", b"\r\n", nested]
+    bodies = [b"".join(draw.choices(scraps, k=count)) for count in (0, 1, 9, 300, 40_000)]
+    records = [record(f"r{n}", 1, 200, body=body) for n, body in enumerate(bodies)]
+    files = {
+        "one member+each 100%.warc.gz": b"".join(map(gzip.compress, records)),
+        "damaged.warc.gz": gzip.compress(b"junk\n" + b"".join(records[:2]) + nested[:-9]),
+        "empty.warc.gz": gzip.compress(b""),
+        "plain.warc": b"".join(records[:3]),
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    whole, streamed = (
+        read_warc(spark, str(tmp_path), streamed).orderBy("path", "offset").collect()
+        for streamed in (False, True)
+    )
+    assert len(whole) == 12 and streamed == whole
+
+
 def test_damage_is_reported_and_passed_over(spark):
     good = record("ok", 1, 200, "A: one\r\n two\r\n", b"body")
     unsized = good.replace(b"Content-Length: ", b"Content-Length: -")
