@@ -293,6 +293,32 @@ def similar_pairs(
     return join.links(), join.rows.selectExpr("doc_id", "label AS class_id")
 
 
+def link_counts(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    shard_shingles: int = SHARD_SHINGLES,
+) -> DataFrame:
+    """Each row's ``doc_id`` with ``n_links``, the number of other rows that it is linked with.
+
+    ``class_id`` is the least ``doc_id`` with the same set. Copies count by the size of their class
+    and are never paired, but each of the :func:`similar_pairs` is visited. A repeated row is linked
+    with its twin, and a text without words with nothing.
+    """
+    join = _ShingleJoin(docs.select("doc_id", "text"), width, percent, shard_shingles)
+    work, copies = join.work, F.count("*").alias("copies")
+    classes = join.rows.groupBy("label").agg(F.min("doc_id").alias("class_id"), copies)
+    classes, links = work.store(classes, "classes"), work.store(join.links(), "links")
+    ends = links.selectExpr("stack(2, one, other, other, one) AS (label, partner)")
+    partners = salted_join(ends, classes.selectExpr("label AS partner", "copies"), "partner")
+    linked = partners.groupBy("label").agg(F.sum("copies").alias("linked"))
+    totals = classes.join(linked, "label", "left").selectExpr(
+        "label", "class_id", "copies - 1 + coalesce(linked, 0) AS n_links"
+    )
+    counted = salted_join(join.rows, work.store(totals, "totals"), "label")
+    return work.finish(counted.select("doc_id", "class_id", "n_links"), "link-counts")
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_PERCENT
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -12,6 +13,7 @@ from epipanel.llm.divide_skip import InvertedIndex
 from epipanel.llm.jaccard import (
     drop_near_duplicates,
     jaccard_join,
+    link_counts,
     near_duplicate_groups,
     similar_pairs,
 )
@@ -98,6 +100,19 @@ def test_pairs_lose_no_link_between_different_sets(spark):
     assert len(set(classes.values())) == len(set(filter(None, sets))) + sets.count(frozenset())
 
 
+def test_link_counts_include_every_copy_of_a_partner(spark):
+    texts = awkward_texts()
+    sets = list(map(shingles, texts))
+    links = Counter(end for link in links_of(sets) for end in link)
+    expected = {n: (sets.index(own) if own else n, links[n]) for n, own in enumerate(sets)}
+    counted = link_counts(documents(spark, texts), shard_shingles=800)
+    assert values(counted, "class_id", "n_links", by="doc_id") == expected
+
+
+def test_no_documents_have_no_link_counts(spark):
+    assert link_counts(documents(spark, [])).collect() == []
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     rows = [(None, "a b", 1), (5, "A B", 2), (5, "A B", 2), (5, "c", 3)]
     rows += [(None, None, 4), (6, "", 5)]
