@@ -37,6 +37,12 @@ def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
+def write_table(rows: DataFrame, folder: str, partition: str | None = None) -> None:
+    """Write rows, which may be very large, to a new folder of Parquet files."""
+    with _shuffles_freed(rows.sparkSession):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(folder, partitionBy=partition)
+
+
 class Workspace:
     """The tables that one run of an operator has written. It can remove these and no others."""
 
@@ -47,8 +53,7 @@ class Workspace:
     def store(self, rows: DataFrame, label: str, partition: str | None = None) -> DataFrame:
         """Compute ``rows`` once and continue from their copy in a new folder."""
         folder = scratch_path(self.spark, label)
-        with _shuffles_freed(self.spark):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(folder, partitionBy=partition)
+        write_table(rows, folder, partition)
         stored = self.spark.read.schema(rows.schema).parquet(folder)
         self._folders[stored] = folder
         return stored
