@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.arrays import binary_array, list_array, offsets_of
 from epipanel.llm.exchange import BigramCounts
+from epipanel.llm.saved import load_arrays, save_arrays
 from epipanel.llm.tables import by_place, in_fold, read_table, spread
-from epipanel.llm.texts import Words, text_slices
+from epipanel.llm.texts import Words, text_bytes, text_slices
 from epipanel.llm.workspace import Workspace
 from epipanel.operators.skew import salted_join
 
@@ -80,6 +81,29 @@ class ClassModel:
         """The number of distinct tokens in the training texts."""
         return int(np.count_nonzero(np.delete(self.counts, _RARE))) + self.rare_words
 
+    def save(self, path: str) -> None:
+        """Write the model, with its table of rare words, to a new folder."""
+        self.rare.write.parquet(f"{path}/rare")
+        letters, offsets = text_bytes(self.frequent)
+        save_arrays(
+            self.rare.sparkSession,
+            path,
+            letters=letters,
+            word_sizes=np.diff(offsets),
+            counts=self.counts,
+            class_of=self.class_of,
+            transitions=self.transitions,
+            rare_words=self.rare_words,
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ClassModel:
+        """The model that :meth:`save` wrote. Its rare words are read from there when needed."""
+        arrays = load_arrays(spark, path)
+        frequent = binary_array(arrays.pop("letters"), arrays.pop("word_sizes"))
+        rare, rare_words = spark.read.parquet(f"{path}/rare"), int(arrays.pop("rare_words"))
+        return cls(frequent, rare=rare, rare_words=rare_words, **arrays)
+
 
 def train_class_model(
     docs: DataFrame,

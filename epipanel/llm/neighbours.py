@@ -18,10 +18,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm.arrays import list_array
+from epipanel.llm.saved import load_arrays, save_arrays
 from epipanel.llm.tables import read_table
 from epipanel.llm.vectors import (
     MATCHES,
@@ -31,7 +33,7 @@ from epipanel.llm.vectors import (
     ranked,
     usable_vectors,
 )
-from epipanel.llm.workspace import Workspace
+from epipanel.llm.workspace import Workspace, write_table
 from epipanel.operators.frames import local_frame
 
 SAMPLE_ROWS = 32_768
@@ -87,6 +89,12 @@ def _not_zero(rows: DataFrame) -> DataFrame:
     return usable_vectors(rows.where(F.exists("embedding", lambda x: x != 0)))
 
 
+def _within_width(queries: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The components that indexed vectors have, and what the others add to a squared distance."""
+    whole = as_matrix(queries, max(width, pc.max(pc.list_value_length(queries)).as_py() or 0))
+    return whole[:, :width], _squares(whole[:, width:])
+
+
 def _read_part(parts: pa.Table | pa.RecordBatch, row: int) -> tuple[np.ndarray, np.ndarray]:
     ids = parts["ids"][row].values.to_numpy()
     return ids, parts["vectors"][row].values.to_numpy().reshape(len(ids), -1)
@@ -126,10 +134,12 @@ def _scan_part(rotation: np.ndarray, k: int, part: pa.Table, probes: pa.Table) -
         ids, vectors = _read_part(part, 0)
         blocks = [block.values.to_numpy().reshape(len(ids), -1) for block in part["blocks"][0]]
         for some in (probes[step] for step in _steps(len(probes), len(ids))):
-            queries, limits = as_matrix(some["embedding"], len(rotation)), some["radius"].to_numpy()
-            query, row = adaptive_scan(_column_blocks(queries, rotation), blocks, limits**2, k)
+            queries, beyond = _within_width(some["embedding"], len(rotation))
+            limits = some["radius"].to_numpy() ** 2
+            query, row = adaptive_scan(_column_blocks(queries, rotation), blocks, limits, k)
             query_ids = some["query_id"].to_numpy()[query]
-            scores = np.sqrt(np.cumsum((queries[query] - vectors[row]) ** 2, axis=1)[:, -1])
+            squares = np.cumsum((queries[query] - vectors[row]) ** 2, axis=1)[:, -1]
+            scores = np.sqrt(squares + beyond[query])
             other = np.flatnonzero(query_ids != ids[row])
             best = other[lowest_per_query(query[other], scores[other], ids[row[other]], k)]
             found.append((query_ids[best], ids[row[best]], scores[best]))
@@ -186,6 +196,29 @@ class NeighbourIndex:
         parts = work.finish(parts.groupBy("list", "part").applyInArrow(pack, _PARTS), "index")
         return cls(parts, centroids, sizes, part_counts, rotation, sample[:CALIBRATION_ROWS])
 
+    def save(self, path: str) -> None:
+        """Write the index, with all its vectors, to a new folder."""
+        write_table(self.parts, f"{path}/parts")
+        save_arrays(
+            self.parts.sparkSession,
+            path,
+            centroids=self.centroids,
+            sizes=self.sizes,
+            part_counts=self.part_counts,
+            rotation=self.rotation,
+            calibration_ids=self.calibration["vec_id"].to_numpy(),
+            calibration=as_matrix(self.calibration["embedding"], len(self.rotation)),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NeighbourIndex:
+        """The index that :meth:`save` wrote. Searches read its vectors from there."""
+        arrays = load_arrays(spark, path)
+        ids, vectors = arrays.pop("calibration_ids"), arrays.pop("calibration")
+        embeddings = list_array(vectors.ravel(), np.full(len(ids), vectors.shape[1]))
+        calibration = pa.table({"vec_id": ids, "embedding": embeddings})
+        return cls(spark.read.parquet(f"{path}/parts"), calibration=calibration, **arrays)
+
     def brute_force(self, queries: pa.Table, k: int) -> DataFrame:
         """The true ``k`` nearest of a few queries, with the ``list`` of each, from all vectors."""
         query_ids = queries["vec_id"].to_numpy()
@@ -221,15 +254,16 @@ class NeighbourIndex:
         """The ``k`` nearest found for each query, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the Euclidean distance of the original vectors, ties go to the smaller id, and
-        a query never matches its own id. Queries are cleaned like the data, and may be no longer.
+        a query never matches its own id. Queries are cleaned like the data, and may be longer.
         Each probes ``probes`` lists, by default enough for ``RECALL``, or more to get ``k`` rows.
+        An empty index gives no rows.
         """
         probes = probes or self.probes_for(RECALL, k)
         work, centroids, sizes = Workspace(queries.sparkSession), self.centroids, self.sizes
 
         def probed_lists(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for some in (b[step] for b in batches for step in _steps(len(b), len(sizes))):
-                own = as_matrix(some, centroids.shape[1])
+                own, _ = _within_width(some, centroids.shape[1])
                 order = _squared_distances(own, centroids).argsort(axis=1).astype(np.int32)
                 rows_before = np.cumsum(sizes[order], axis=1) - sizes[order]
                 taken = (np.arange(len(sizes)) < probes) | (rows_before <= k)

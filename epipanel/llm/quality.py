@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm.arrays import list_array, mix, offsets_of, run_heads
+from epipanel.llm.saved import load_arrays, save_arrays
 from epipanel.llm.tables import in_fold, read_table, spread
 from epipanel.llm.texts import Words, text_bytes, text_slices
 
@@ -128,6 +129,16 @@ class Ranker:
         unit, shift = _fit_logistic(np.column_stack([side * (strengths - middle), side]))
         return cls(unit * weights, float(shift - unit * middle))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder."""
+        save_arrays(spark, path, weights=self.weights, offset=self.offset)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Ranker:
+        """The model that :meth:`save` wrote."""
+        arrays = load_arrays(spark, path)
+        return cls(arrays["weights"], float(arrays["offset"]))
+
     def strength(self, text: str) -> Column:
         """The strength of the texts in a column."""
 

@@ -123,3 +123,11 @@ def test_empty_tables(spark):
     nothing = table(spark, [])
     assert top_inner_products(nothing, nothing, 5).collect() == []
     assert NeighbourIndex.build(nothing).search(nothing, 5).collect() == []
+
+
+def test_a_query_may_be_longer_than_all_indexed_vectors(spark):
+    schema = "vec_id bigint, embedding array<double>"
+    data = spark.createDataFrame([(1, [1.0]), (2, [1.0, 3.0]), (3, [9.0, 9.0])], schema)
+    queries = spark.createDataFrame([(0, [1.0, 0.0, 4.0])], schema)
+    found = NeighbourIndex.build(data).search(queries, 2)
+    assert sorted(found.collect()) == [(0, 1, 1, 4.0), (0, 2, 2, 5.0)]
