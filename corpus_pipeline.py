@@ -6,6 +6,10 @@ folder and read again, so a lost executor costs no more than part of one stage.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +19,9 @@ from epipanel.llm.piece_scan import default_model, tokenize
 from epipanel.llm.quality import drop_poor, learn_from_labels, training_labels
 from epipanel.llm.repeats import remove_repeats
 from epipanel.llm.tables import read_table
-from epipanel.llm.workspace import Workspace
+from epipanel.llm.workspace import Workspace, write_table
+from epipanel.session import create_session
+from epipanel.sources.versioned import Versions
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -58,3 +64,34 @@ def run(spark: SparkSession, source_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = work.finish(stage(spark, docs, source_dir), name)
     return docs
+
+
+def resume(spark: SparkSession, source_dir: str, output_dir: str) -> dict[str, str]:
+    """Like :func:`run`, but keep the results in ``output_dir`` and return each stage's folder.
+
+    Stages that an earlier call has completed there are not run again, up to the first that it has
+    not. So a stopped run loses one stage at most, and another corpus needs another ``output_dir``.
+    """
+    docs, folders, is_behind = read_table(spark, source_dir, "documents"), {}, False
+    for name, stage in STAGES:
+        results = Versions(spark, f"{output_dir}/{name}")
+        is_behind = is_behind or results.newest() is None
+        if is_behind:
+            results.commit(partial(write_table, stage(spark, docs, source_dir)))
+        folders[name] = results.latest()
+        docs = spark.read.parquet(folders[name])
+    return folders
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage kept and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--sources", required=True, help="folder of documents and labels")
+    parser.add_argument("--output", required=True, help="folder for the results of the stages")
+    arguments, spark = parser.parse_args(argv), create_session()
+    for name, folder in resume(spark, arguments.sources, arguments.output).items():
+        print(name, spark.read.parquet(folder).count(), folder, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
