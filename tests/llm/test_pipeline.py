@@ -1,6 +1,9 @@
 from __future__ import annotations
 
-from corpus_pipeline import STAGES, run
+import pytest
+from pyspark.errors import SparkRuntimeException
+
+from corpus_pipeline import STAGES, main, run
 from epipanel.llm.piece_scan import default_model
 from epipanel.llm.tables import read_table
 from epipanel.scratch import materialize
@@ -46,3 +49,26 @@ def test_the_decisions_of_each_stage_take_effect(spark, tmp_path):
 
 def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
     assert run(spark, corpus(spark, tmp_path, [], [])).collect() == []
+
+
+def test_a_stopped_run_goes_on_with_the_stage_that_failed(spark, tmp_path, monkeypatch, capsys):
+    started, conditions = [], {"first": "doc_id > 0", "second": "isnull(assert_true(doc_id < 3))"}
+
+    def stage(name):
+        def keep(spark, docs, source_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        return name, keep
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", list(map(stage, conditions)))
+    folder = corpus(spark, tmp_path, [(n, "x", None, None, 1, None) for n in range(4)], [])
+    command = ["--sources", folder, "--output", str(tmp_path / "out")]
+    with pytest.raises(SparkRuntimeException):
+        main(command)
+    conditions["second"] = "doc_id < 3"
+    capsys.readouterr()
+    main(command)
+    assert started == ["first", "second", "second"]
+    report = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert report == [["first", "3"], ["second", "2"]]
