@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.operators.ranges import holds_one_value, sample_bounds
-from epipanel.operators.sizing import broadcast_if_small, is_small
+from epipanel.operators.sizing import is_small
 from epipanel.scratch import materialize, materialize_if_large
 
 
@@ -91,14 +91,19 @@ def with_ranks_by_range(
     ``rows`` are read more than once, so they should come straight from storage.
     """
     bounds = sample_bounds(rows, measures, rows.count())
-    ranked = rows.withColumns(dict(measures))
+    placed = rows.withColumns(dict(measures))
     for name in measures:
-        ranked = bounds[name].with_range(ranked, _range_column(name), F.col(name))
-    offsets = materialize(_range_offsets(ranked, list(measures), within), "offsets")
+        placed = bounds[name].with_range(placed, _range_column(name), F.col(name))
+    offsets = materialize(_range_offsets(placed, list(measures), within), "offsets")
+    ranked = placed
     for name in measures:
-        own_offsets = broadcast_if_small(offsets.where(F.col("_measure") == name))
-        salt = F.pmod(F.hash(*key), F.lit(bounds[name].capacity))
-        ranked = _with_standing(ranked, name, within, salt, own_offsets)
+        # A frequent value's rows all rank alike, so they need not meet in one task.
+        dealt = F.pmod(F.hash(*key), F.lit(bounds[name].capacity))
+        salt = F.when(holds_one_value(F.col(_range_column(name))), dealt).otherwise(0)
+        own = offsets.where(F.col("_measure") == name)
+        parts = placed.select(_cell(name, within).alias("_cell"), salt.alias("_salt"))
+        own = F.broadcast(own) if is_small(own) else parts.distinct().join(own, "_cell")
+        ranked = _with_standing(ranked.withColumn("_salt", salt), name, within, own)
     return ranked
 
 
@@ -112,6 +117,10 @@ def _range_column(measure: str) -> str:
     return f"_range_of_{measure}"
 
 
+def _cell(measure: str, within: Sequence[str]) -> Column:
+    return F.struct(*within, F.col(_range_column(measure)).alias("_range"))
+
+
 def _range_offsets(placed: DataFrame, measures: Sequence[str], within: Sequence[str]) -> DataFrame:
     """Per measure, group and range: its rows, those in lower ranges and those in the group."""
     cells = ", ".join(f"'{name}', {_range_column(name)}, isnotnull({name})" for name in measures)
@@ -134,21 +143,22 @@ def _range_offsets(placed: DataFrame, measures: Sequence[str], within: Sequence[
 
 
 def _with_standing(
-    placed: DataFrame, name: str, within: Sequence[str], salt: Column, offsets: DataFrame
+    placed: DataFrame, name: str, within: Sequence[str], offsets: DataFrame
 ) -> DataFrame:
-    """Replace the measure by its rank within its range plus the rows of the lower ranges."""
+    """Replace the measure by its rank within its range plus the rows of the lower ranges.
+
+    ``offsets`` that are too many to broadcast come once for each ``_salt`` of their range.
+    """
     number, smaller = F.col(_range_column(name)), F.col("_smaller")
-    # A frequent value's rows all rank alike, so they need not meet in one task.
     all_tie = holds_one_value(number)
     ordered = Window.partitionBy(number, *within, "_salt").orderBy(name)
     counts = {"_smaller": F.rank().over(ordered) - 1, "_not_greater": F.count("*").over(ordered)}
     ties = F.when(all_tie, F.col("_size")).otherwise(F.col("_not_greater") - smaller)
     standing = _standing(F.col("_offset") + smaller, ties, F.col("_total"), F.col("_known"))
     return (
-        placed.withColumn("_salt", F.when(all_tie, salt).otherwise(0))
-        .withColumns(counts)
-        .withColumn("_cell", F.struct(*within, number.alias("_range")))
-        .join(offsets, "_cell", "left")
+        placed.withColumns(counts)
+        .withColumn("_cell", _cell(name, within))
+        .join(offsets, [key for key in ("_cell", "_salt") if key in offsets.columns], "left")
         .withColumn(name, standing)
         .drop(_range_column(name), "_salt", *counts, *offsets.columns)
     )

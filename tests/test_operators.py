@@ -139,6 +139,17 @@ def test_rows_of_a_frequent_value_are_ranked_in_many_tasks(spark, table, modest_
     assert max(task[1] for task in tasks) < SIZE / 4
 
 
+def test_a_frequent_value_stays_spread_if_nothing_can_be_broadcast(spark, table):
+    with (
+        setting(spark, TASK_ROWS_SETTING, 3),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        ranked = with_ranks(table, ["id"], {"rank": F.col("score")})
+        tasks = ranked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("rank")).collect()
+    assert max(task[1] for task in tasks) < SIZE / 4
+
+
 def test_row_numbers_have_no_gaps(table, rows, any_task_size):
     in_time = sorted(rows, key=lambda row: (row[2], row[0]))
     expected = {row[0]: place for place, row in enumerate(in_time, 1)}
