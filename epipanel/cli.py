@@ -53,7 +53,9 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _import_downloads(arguments: argparse.Namespace) -> None:
     spark = create_session()
     lines = import_country_csv(spark, arguments.country_csv, arguments.sources, arguments.multiline)
-    responses = import_state_json(spark, arguments.state_json, arguments.sources)
+    responses = import_state_json(
+        spark, arguments.state_json, arguments.sources, arguments.records_per_response
+    )
     log.info("Imported %d country lines and %d state responses", lines.count(), responses.count())
 
 
@@ -109,6 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     importer.add_argument("--state-json", required=True, metavar="PATH")
     importer.add_argument("--sources", required=True, metavar="FOLDER", help="gets the new feeds")
     importer.add_argument("--multiline", action="store_true", help="CSV fields may span lines")
+    importer.add_argument(
+        "--records-per-response", type=int, metavar="N", help="cut large JSON files in parallel"
+    )
 
     runner = commands.add_parser("run", help="run a job")
     runner.set_defaults(action=_run_job)

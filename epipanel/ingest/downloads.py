@@ -9,6 +9,7 @@ from epipanel.ingest.extract import HEADER_FALLBACKS
 from epipanel.operators.ranking import with_row_numbers
 from epipanel.scratch import materialize
 from epipanel.sources.files import FILE_ORDER, read_csv, read_whole_files, with_file_order
+from epipanel.sources.json_arrays import split_json_arrays
 from epipanel.sources.schemas import COUNTRY_COLUMNS
 from epipanel.sources.tables import create_source
 
@@ -28,7 +29,19 @@ def import_country_csv(
     return create_source(numbered, source_dir, "global_feed")
 
 
-def import_state_json(spark: SparkSession, path: str, source_dir: str) -> DataFrame:
-    """Create the state feed from files of one API response each, in the order of their names."""
-    files = materialize(read_whole_files(spark, path).withColumnRenamed("text", "body"), "files")
-    return create_source(with_row_numbers(files, "response_id", ["path"]), source_dir, "state_feed")
+def import_state_json(
+    spark: SparkSession, path: str, source_dir: str, records_per_response: int | None = None
+) -> DataFrame:
+    """Create the state feed from files of one API response each, in the order of their names.
+
+    A file is read by one task, may have 2 GB, and loads wholly or not at all. With
+    ``records_per_response``, files of any size are cut in parallel into responses of that many
+    records, and damage sends only the responses that it reaches to quarantine.
+    """
+    if records_per_response is None:
+        texts, order = read_whole_files(spark, path), ["path"]
+    else:
+        texts, order = split_json_arrays(spark, path, records_per_response), ["file_name", "part"]
+        texts = texts.withColumn("fetched_at", F.localtimestamp())
+    bodies = materialize(texts.withColumnRenamed("text", "body"), "responses")
+    return create_source(with_row_numbers(bodies, "response_id", order), source_dir, "state_feed")
