@@ -63,13 +63,13 @@ def enrich_country_reports(staged: DataFrame) -> DataFrame:
     return with_month_and_fatality(with_trailing(staged, "country_name", REPORT_ORDER, COUNT_MEANS))
 
 
-def enrich_state_reports(staged: DataFrame) -> DataFrame:
+def enrich_state_reports(staged: DataFrame, split: bool = True) -> DataFrame:
     """Add the month and each report's new positives and deaths; corrections make them negative."""
     changes = {
         "new_positive_tests": row_difference("cumulative_positive_tests"),
         "new_deaths": row_difference("cumulative_deaths"),
     }
-    return with_trailing(staged, "state_code", REPORT_ORDER, changes).select(
+    return with_trailing(staged, "state_code", REPORT_ORDER, changes, split=split).select(
         "id",
         "state_code",
         "report_date",

@@ -49,6 +49,7 @@ def with_trailing(
     order: Sequence[str],
     columns: Mapping[str, Trailing],
     marks: Mapping[str, Callable[[WindowSpec], Column]] | None = None,
+    split: bool = True,
 ) -> DataFrame:
     """Add ``columns``, computed along each key's rows in ``order``, which must be unique.
 
@@ -57,8 +58,11 @@ def with_trailing(
 
     ``marks`` are further columns, by which the result can be thinned out before it is shuffled
     again. Each is given a window over a whole slice, which for an ordinary key is all its rows.
+
+    Turn ``split`` off if the added columns will not be read. Spark then drops the windows, and no
+    scan is spent on finding the crowded keys.
     """
-    crowded = crowded_keys(rows, key)
+    crowded = crowded_keys(rows, key) if split else {}
     if crowded:
         reach = max(1, *(column.reach for column in columns.values()))
         rows = _in_overlapping_slices(rows, key, order, crowded, reach)

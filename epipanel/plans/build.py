@@ -174,11 +174,20 @@ def gated_model_build(
     )
 
 
+def views_to_test(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows of the views, put together without running a job and not offered to SQL."""
+    tables = dict(bronze)
+    for model in VIEW_STEPS:
+        options = {"split": False} if model.untested_windows else {}
+        tables[model.name] = model.build(*(tables[name] for name in model.inputs), **options)
+    return tables
+
+
 def staging_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared tests of the staging and intermediate views."""
-    sources = read_operational_sources(spark, source_dir)
-    built = build_models(sources, Warehouse.scratch(spark), VIEW_STEPS)
-    return results_frame(spark, check_models(built, VIEW_MODELS))
+    views = views_to_test(read_operational_sources(spark, source_dir))
+    checks = {model.name: model.checks for model in VIEW_MODELS}
+    return results_frame(spark, run_checks(views, checks))
 
 
 def mart_data_tests(

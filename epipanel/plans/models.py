@@ -24,19 +24,25 @@ STAGING, INTERMEDIATE, SHARED, MARTS = "staging", "intermediate", "shared", "mar
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the rows of the ``inputs``, or the session if there are none."""
+    """``build`` takes the rows of the ``inputs``, or the session if there are none.
+
+    With ``untested_windows`` it also takes ``split``, which a run of the tests alone turns off.
+    """
 
     name: str
     layer: str
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     checks: Sequence[Check] = ()
+    untested_windows: bool = False
 
 
 _KNOWN_COUNTRY = relationships("country_sk", "dim_country", "country_sk")
 _HAS_COUNTRY_AND_DAY = [not_null("country_name"), not_null("report_date")]
 _HAS_STATE_AND_DAY = [not_null("state_code"), not_null("report_date")]
-_PANEL = Model("country_panel", SHARED, panel.country_panel, ["stg_global_epidemiology"])
+_PANEL = Model(
+    "country_panel", SHARED, panel.country_panel, ["stg_global_epidemiology"], untested_windows=True
+)
 
 MODELS = (
     Model(
@@ -80,6 +86,7 @@ MODELS = (
         daily.enrich_state_reports,
         ["stg_us_state_tracking"],
         _HAS_STATE_AND_DAY,
+        untested_windows=True,
     ),
     Model("wave_milestones", SHARED, waves.pick_milestones, ["country_panel"]),
     Model(

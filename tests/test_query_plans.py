@@ -9,8 +9,11 @@ import pytest
 from epipanel.analysis import lookups, reporting, timing
 from epipanel.incremental.history import attribute_versions
 from epipanel.ingest.country_feed import accepted_lines
+from epipanel.ingest.summary import read_operational_sources
 from epipanel.learning.features import monthly_features
 from epipanel.models import daily, dimensions, scores, staging, vaccination, waves
+from epipanel.plans.build import views_to_test
+from epipanel.plans.models import VIEW_MODELS
 from epipanel.sources.tables import read_source
 from tests.support import physical_plan
 
@@ -82,3 +85,13 @@ def test_feed_lines_are_typed_in_the_jvm_without_a_shuffle(spark, awkward_dir):
     typed = accepted_lines(read_source(spark, awkward_dir, "global_feed"))
     assert shuffles(typed) == 0
     assert "Python" not in physical_plan(typed)
+
+
+def test_the_views_are_tested_without_a_sample_or_a_window(spark, awkward_dir, tiny_tasks):
+    sources, jobs = read_operational_sources(spark, awkward_dir), spark.sparkContext.statusTracker()
+    earlier = set(jobs.getJobIdsForGroup())
+    views = views_to_test(sources)
+    for model in VIEW_MODELS:
+        tested = views[model.name].select(*{check.column for check in model.checks})
+        assert "Window" not in physical_plan(tested)
+    assert set(jobs.getJobIdsForGroup()) <= earlier
