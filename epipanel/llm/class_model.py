@@ -3,9 +3,10 @@
 A token's probability is that of its class after the class before, times its own within its class.
 Tokens are the words, with A to Z in lower case, and one end per text.
 
-Every word of the corpus is counted and keeps a probability of its own. The frequent words are
-clustered (:mod:`epipanel.llm.exchange`) and, being of bounded number, are sent to every task. The
-rare ones share one class and stay in a table, which scoring joins.
+Every word of the corpus is counted and keeps a probability of its own. All that occur more than
+once are clustered (:mod:`epipanel.llm.exchange`). Those seen once share a class, from which the
+model learns where unknown words stand. A bounded number of frequent words are sent to every task;
+the others, called rare, stay in a table that is joined. That split does not affect the result.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from epipanel.llm.arrays import binary_array, list_array, offsets_of
 from epipanel.llm.exchange import BigramCounts
+from epipanel.llm.packing import pack, unpack
 from epipanel.llm.saved import load_arrays, save_arrays
 from epipanel.llm.tables import by_place, in_fold, read_table, spread
 from epipanel.llm.texts import Words, text_bytes, text_slices
@@ -29,17 +31,22 @@ from epipanel.llm.workspace import Workspace
 from epipanel.operators.skew import salted_join
 
 CLASSES = 64
-CLUSTERED_WORDS = 2**18
+FREQUENT_WORDS = 2**18
 SWEEPS = 3
 SMOOTHING = 0.1
 
 # No word is empty or a space, so these can stand for the end and for any rare word.
 _MARKS = b"", b" "
 _RARE = _MARKS.index(b" ")
-_LONGEST_CLUSTERED_WORD = 64
+_LONGEST_FREQUENT_WORD = 64
 _SLICE_BYTES = 2**22
+# The class of a rare word until it has been looked up.
+_PENDING = -1
+# Spark's increasing ids count the rows of a partition in their low bits.
+_ROW_BITS = 33
 _PARTIAL_SCORES = (
-    "struct<tokens: bigint, known: bigint, base: double, model: double, rare: array<binary>>"
+    "struct<tokens: bigint, known: bigint, base: double, model: double,"
+    " rare: array<binary>, before: array<int>, after: array<int>>"
 )
 
 
@@ -62,7 +69,10 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model. ``frequent`` lists the two marks and then the clustered words."""
+    """A trained model. ``frequent`` lists the two marks and then the frequent words.
+
+    ``rare`` has the ``word``, ``count`` and ``class`` of the ``rare_words`` others.
+    """
 
     frequent: pa.Array
     counts: np.ndarray
@@ -81,6 +91,11 @@ class ClassModel:
         """The number of distinct tokens in the training texts."""
         return int(np.count_nonzero(np.delete(self.counts, _RARE))) + self.rare_words
 
+    @property
+    def seen_once(self) -> int:
+        """The number of words that occur just once in the training texts."""
+        return int(self.transitions[_RARE].sum())
+
     def save(self, path: str) -> None:
         """Write the model, with its table of rare words, to a new folder."""
         self.rare.write.parquet(f"{path}/rare")
@@ -105,83 +120,156 @@ class ClassModel:
         return cls(frequent, rare=rare, rare_words=rare_words, **arrays)
 
 
+def _numbered_words(work: Workspace, words: DataFrame) -> DataFrame:
+    """Add a ``number`` that goes on from the marks by falling count, with overlong words last."""
+    ordered = words.orderBy(F.length("word") > _LONGEST_FREQUENT_WORD, F.desc("count"), "word")
+    ordered = work.store(ordered.withColumn("id", F.monotonically_increasing_id()), "ordered")
+    ordered = ordered.withColumn("part", F.shiftright("id", _ROW_BITS))
+    first = F.sum("count").over(Window.orderBy("part")) - F.col("count") + len(_MARKS)
+    firsts = ordered.groupBy("part").count().select("part", first.alias("first"))
+    number = (F.col("first") + F.col("id") % 2**_ROW_BITS).alias("number")
+    numbered = ordered.join(F.broadcast(firsts), "part").select("word", "count", number)
+    return work.store(numbered, "numbered")
+
+
+def _count_bigrams(
+    work: Workspace, texts: DataFrame, frequent: pa.Array, rare: DataFrame, tokens: int
+) -> BigramCounts:
+    """Count by a word's place in ``frequent``, or else by its ``number`` in ``rare``, if any."""
+    first_rare = len(frequent)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, _ in (part for batch in batches for part in _token_slices(batch["text"])):
+            codes = _numbers(words, frequent).copy()
+            is_rare = codes == _RARE
+            others = words.filter(is_rare).dictionary_encode()
+            codes[is_rare] = first_rare + others.indices.to_numpy()
+            listed = list_array(others.dictionary, [len(others.dictionary)])
+            yield pa.record_batch({"codes": [pack(codes)], "rare": listed})
+
+    def bigrams_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for packet, size, found in zip(batch["codes"], batch["n_rare"], batch["found"]):
+            number_of = np.append(np.arange(first_rare), np.full(size.as_py(), _RARE))
+            if found.is_valid:
+                place, number = (field.to_numpy() for field in found.values.flatten())
+                number_of[first_rare + place] = number
+            numbers = number_of[unpack(packet.as_py())[0]]
+            yield np.roll(numbers, 1), numbers
+
+    slices = texts.mapInArrow(encode, "codes binary, rare array<binary>")
+    slices = work.store(slices.withColumn("slice", F.monotonically_increasing_id()), "slices")
+    asked = slices.select("slice", F.posexplode("rare").alias("place", "word"))
+    answers = salted_join(asked, rare.select("word", "number"), "word").groupBy("slice")
+    answers = answers.agg(F.collect_list(F.struct("place", "number")).alias("found"))
+    coded = slices.select("slice", "codes", F.size("rare").alias("n_rare"))
+    coded = coded.join(answers, "slice", "left")
+    bigrams = BigramCounts(work, coded, bigrams_of, first_rare + rare.count(), tokens)
+    work.release(slices)
+    return bigrams
+
+
 def train_class_model(
     docs: DataFrame,
     classes: int = CLASSES,
-    clustered_words: int = CLUSTERED_WORDS,
+    frequent_words: int = FREQUENT_WORDS,
     sweeps: int = SWEEPS,
 ) -> ClassModel:
     """Learn from every ``text``. A null one is empty, and a repeated row counts each time.
 
-    Up to ``clustered_words`` of the most frequent words are clustered, if they occur twice and have
-    at most 64 bytes. Words of equal count are all in or all out. Without rows, no word is known.
+    Every word that occurs twice is clustered. Up to ``frequent_words`` of at most 64 bytes are held
+    in memory, which saves work and changes no score. Without rows, no word is known.
     """
     if classes <= len(_MARKS):
         raise ValueError("The end and the rare words have a class each, and the others need one.")
     work, texts = Workspace(docs.sparkSession), spread(docs).select("text")
     counted = texts.mapInArrow(_count_tokens, "word binary, count bigint").groupBy("word")
     words = work.store(counted.agg(F.sum("count").alias("count")), "words")
-
-    fits = F.length("word").between(1, _LONGEST_CLUSTERED_WORD) & (F.col("count") > 1)
-    levels = words.where(fits).groupBy("count").agg(F.count("*").alias("words"))
-    levels = levels.orderBy(F.desc("count")).limit(clustered_words)
-    levels = levels.withColumn("words", F.sum("words").over(Window.orderBy(F.desc("count"))))
-    least = levels.where(F.col("words") <= clustered_words).agg(F.min("count")).first()[0]
-    is_end, is_frequent = F.length("word") == 0, fits & (F.col("count") >= (least or math.inf))
-    top = work.fetch(words.where(is_frequent))
-    top = top.sort_by([("count", "descending"), ("word", "ascending")])
-    ends, others, rare_words = (
-        words.where(~is_frequent)
-        .agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count_if(~is_end))
+    is_end, number = F.length("word") == 0, F.col("number")
+    repeated = _numbered_words(work, words.where(~is_end & (F.col("count") > 1)))
+
+    fits = F.length("word") <= _LONGEST_FREQUENT_WORD
+    is_frequent = fits & (number < len(_MARKS) + frequent_words)
+    top, others = work.fetch(repeated.where(is_frequent)), repeated.where(~is_frequent)
+    top = top.sort_by("number")
+    ends, tokens, distinct = (
+        words.agg(F.sum(F.when(is_end, F.col("count"))), F.sum("count"), F.count_if(~is_end))
         .fillna(0)
         .first()
     )
     frequent = pa.concat_arrays([pa.array(_MARKS), *top["word"].chunks])
-    counts = np.append([ends, others - ends], top["count"].to_numpy())
+    counts = top["count"].to_numpy()
+    counts = np.append([ends, tokens - ends - counts.sum()], counts)
+
+    bigrams = _count_bigrams(work, texts, frequent, others, tokens)
+    clustered, transitions = bigrams.cluster(classes, len(_MARKS), sweeps)
+    of_top = work.fetch(clustered.where(number.between(len(_MARKS), len(frequent) - 1)))
+    class_of = np.append(np.arange(len(_MARKS)), of_top.sort_by("number")["class"].to_numpy())
+    once = words.where(~is_end & (F.col("count") == 1)).withColumn("class", F.lit(_RARE))
+    rare = others.join(clustered, "number").drop("number").unionByName(once)
+    rare = work.finish(rare, "rare-words")
+    return ClassModel(frequent, counts, class_of, transitions, rare, distinct - len(top))
 
-    def bigrams_of(batch: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for tokens, _ in _token_slices(batch):
-            numbers = _numbers(tokens, frequent)
-            yield np.roll(numbers, 1), numbers
 
-    bigrams = BigramCounts(work, texts, bigrams_of, len(frequent), int(counts.sum()))
-    class_of, transitions = bigrams.cluster(classes, len(_MARKS), sweeps)
-    rare = work.finish(words.where(~is_frequent & ~is_end), "rare-words")
-    return ClassModel(frequent, counts, class_of, transitions, rare, rare_words)
+def _log_steps(model: ClassModel) -> np.ndarray:
+    """For two classes, the log10 probability that a word of count 1 in the second comes next."""
+    smoothed, sizes = model.transitions + SMOOTHING, np.maximum(model.transitions.sum(axis=1), 1)
+    sizes[_RARE] = 2 * model.seen_once + 1
+    return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True) / sizes)
 
 
 def _partial_scores(model: ClassModel):
-    """A function for the column of a text's scores, but for the counts of its rare words."""
+    """A function for the column of a text's scores, but for all that depends on its rare words.
+
+    These are listed, with the classes ``before`` and ``after`` each.
+    """
     frequent, class_of, is_word = model.frequent, model.class_of, np.ones(len(model.counts), bool)
     is_word[_RARE] = False
-    smoothed = model.transitions + SMOOTHING
-    log_transition = np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
-    weights = np.maximum(model.counts, 1)
-    log_emission = np.log10(weights / np.bincount(class_of, weights)[class_of])
-    log_emission[_RARE] = -math.log10(model.counts[_RARE] + model.rare_words + 1)
+    class_of = np.where(is_word, class_of, _PENDING).astype(np.int32)
+    log_step, log_weight = _log_steps(model), is_word * np.log10(np.maximum(model.counts, 1))
     is_known, log_count = is_word & (model.counts > 0), is_word * np.log10(model.counts + SMOOTHING)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for tokens, sizes in (part for texts in batches for part in _token_slices(texts)):
             numbers, heads = _numbers(tokens, frequent), offsets_of(sizes)[:-1]
             classes, is_rare = class_of[numbers], numbers == _RARE
-            log_model = log_transition[np.roll(classes, 1), classes] + log_emission[numbers]
-            terms = is_known[numbers], log_count[numbers], log_model
-            sums = [np.add.reduceat(term, heads) for term in terms]
-            rare = list_array(tokens.filter(is_rare), np.add.reduceat(is_rare, heads))
+            before, after = np.roll(classes, 1), np.roll(classes, -1)
+            steps = np.where(is_rare | (before == _PENDING), 0, log_step[before, classes])
+            terms = is_known[numbers], log_count[numbers], steps + log_weight[numbers], is_rare
+            *sums, n_rare = (np.add.reduceat(term, heads) for term in terms)
+            pending = tokens.filter(is_rare), before[is_rare], after[is_rare]
             yield pa.StructArray.from_arrays(
-                [sizes, *sums, rare], ["tokens", "known", "base", "model", "rare"]
+                [sizes, *sums, *(list_array(values, n_rare) for values in pending)],
+                ["tokens", "known", "base", "model", "rare", "before", "after"],
             )
 
     return F.arrow_udf(score, _PARTIAL_SCORES)
 
 
+def _rare_steps(model: ClassModel):
+    """A function for the column of a text's summed steps to and from its rare words."""
+    log_step = _log_steps(model)
+
+    def score(before: pa.Array, after: pa.Array, found: pa.Array) -> pa.Array:
+        sizes, known = (lists.value_lengths().fill_null(0).to_numpy() for lists in (before, found))
+        before, after = before.flatten().to_numpy(), after.flatten().to_numpy()
+        place, own = (field.to_numpy() for field in found.flatten().flatten())
+        classes = np.full(len(before), _RARE)
+        classes[np.repeat(offsets_of(sizes)[:-1], known) + place] = own
+        steps = log_step[np.where(before == _PENDING, np.roll(classes, 1), before), classes]
+        # A step between two rare words counts with the second.
+        steps += np.where(after == _PENDING, 0, log_step[classes, after])
+        texts = np.repeat(np.arange(len(sizes)), sizes)
+        return pa.array(np.bincount(texts, steps, len(sizes)), pa.float64())
+
+    return F.arrow_udf(score, "double")
+
+
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """Replace ``text`` by its scores, which also replace other columns of their names.
 
     ``score`` is the log10 probability under the model, and ``perplexity`` follows from it. Class
-    transitions are smoothed by ``SMOOTHING``. All unknown words are one more member of the rare
-    class, as likely as a first sighting of a rare word was (Witten-Bell). ``base_score`` is the
+    transitions are smoothed by ``SMOOTHING``. All unknown words are one more member of the class of
+    words seen once, as likely as a first sighting there was (Witten-Bell). ``base_score`` is the
     log10 probability under smoothed single-token counts, to compare with. ``n_known`` of the
     ``n_tokens`` occurred in training. Each row is scored on its own; a null text is only its end.
     """
@@ -191,17 +279,20 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         *others, "scores.*", "size(scores.rare) AS n_rare", "monotonically_increasing_id() AS row"
     )
     partial = Workspace(docs.sparkSession).store(partial, "scores")
-    found = salted_join(partial.select("row", F.explode("rare").alias("word")), model.rare, "word")
+    asked = partial.select("row", F.posexplode("rare").alias("place", "word"))
+    found = salted_join(asked, model.rare, "word")
     sums = found.groupBy("row").agg(
+        F.collect_list(F.struct("place", "class")).alias("found"),
         F.count("*").alias("rare_known"),
         F.sum(F.log10(F.col("count") + SMOOTHING)).alias("rare_base"),
         F.sum(F.log10("count")).alias("rare_model"),
     )
-    joined = partial.join(sums, "row", "left").fillna(0, sums.columns[1:])
+    joined = partial.join(sums, "row", "left").fillna(0, sums.columns[2:])
 
     tokens, unknown = F.col("tokens"), F.col("n_rare") - F.col("rare_known")
     base = F.col("base") + F.col("rare_base") + unknown * math.log10(SMOOTHING)
-    score = F.col("model") + F.col("rare_model") + unknown * math.log10(model.rare_words + 1)
+    score = F.col("model") + F.col("rare_model") + unknown * math.log10(model.seen_once + 1)
+    score += _rare_steps(model)("before", "after", "found")
     added = {
         "n_tokens": tokens,
         "n_known": F.col("known") + F.col("rare_known"),

@@ -6,6 +6,8 @@ once, against the class counts of the step before.
 
 The bigram counts lie in square tiles, by the remainders of the two words' numbers, so the contexts
 of a frequent word are spread over many. A band is the tiles in one row and the same column.
+Within its band, a word is known by its place, the quotient of its number. The classes lie in a
+table with one row for each band, so no machine has to hold those of all words.
 """
 
 from __future__ import annotations
@@ -22,12 +24,15 @@ from epipanel.llm.arrays import bounded_slices, run_heads
 from epipanel.llm.packing import PACKETS, address, pack, unpack
 from epipanel.llm.texts import text_slices
 from epipanel.llm.workspace import Workspace
+from epipanel.operators.sizing import broadcast_if_small
 
 _PARTS = 3
 _MIN_BANDS = 12
 _BIGRAMS_PER_TILE = 2**18
+_WORDS_PER_BAND = 2**16
 _PACKET_BYTES_AT_ONCE = 2**21
 _CONTEXTS_AT_ONCE = 2**10
+_BAND_CLASSES = "band bigint, classes binary"
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -37,6 +42,19 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             yield unpack(*batch["packet"][part].to_pylist())
 
 
+def _rows(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list]:
+    """The values of ``columns``, copied out of their batches one row at a time."""
+    for batch in batches:
+        for row in zip(*(batch[name] for name in columns)):
+            yield [value.as_py() for value in row]
+
+
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each tile's row and column, its entries, and the classes in the bands of the two."""
+    for row, column, packet, *classes in _rows(batches, "row", "column", "packet", "left", "right"):
+        yield row, column, unpack(packet), *(unpack(side)[0] for side in classes)
+
+
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
@@ -98,97 +116,119 @@ class BigramCounts:
         self,
         work: Workspace,
         texts: DataFrame,
-        bigrams_of: Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]],
+        bigrams_of: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]],
         words: int,
         tokens: int,
     ):
         self._work, self._words = work, words
-        bands = _PARTS * math.ceil(max(math.sqrt(tokens / _BIGRAMS_PER_TILE), _MIN_BANDS) / _PARTS)
+        needed = max(math.sqrt(tokens / _BIGRAMS_PER_TILE), words / _WORDS_PER_BAND, _MIN_BANDS)
+        bands = _PARTS * math.ceil(needed / _PARTS)
         self._bands, side = bands, words // bands + 1
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            place, band = np.divmod(np.arange(words), bands)
-            as_left, as_right = (band * bands * side + place) * side, band * side * side + place
-            for left, right in (pairs for batch in batches for pairs in bigrams_of(batch[0])):
-                keys, counts = np.unique(as_left[left] + as_right[right], return_counts=True)
-                row, column, left, right = np.unravel_index(keys, (bands, bands, side, side))
-                yield address([left * bands + row, right * bands + column, counts], row, column)
+            shape = bands, bands, side, side
+            for pairs in (pairs for batch in batches for pairs in bigrams_of(batch)):
+                (left, row), (right, column) = (np.divmod(numbers, bands) for numbers in pairs)
+                keys = np.ravel_multi_index((row, column, left, right), shape)
+                keys, counts = np.unique(keys, return_counts=True)
+                row, column, left, right = np.unravel_index(keys, shape)
+                yield address([left, right, counts], row, column)
 
         def add_up(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = totals = np.empty(0, np.int64)
             for left, right, counts in _entries(batches):
-                keys, same = np.unique(np.append(keys, left * words + right), return_inverse=True)
+                keys, same = np.unique(np.append(keys, left * side + right), return_inverse=True)
                 totals = np.bincount(same, np.append(totals, counts)).astype(np.int64)
-            yield address([*np.divmod(keys, words), totals], *(part.as_py() for part in tile))
+            yield address([*np.divmod(keys, side), totals], *(part.as_py() for part in tile))
 
         partial_counts = texts.mapInArrow(count, PACKETS).groupBy("block", "owner")
         tiles = partial_counts.applyInArrow(add_up, PACKETS).toDF("row", "column", "packet")
         self._tiles = work.store(tiles, "bigrams")
 
-    def transitions(self, class_of: np.ndarray, classes: int) -> np.ndarray:
-        """How often each class is followed by each other."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros(classes**2)
-            for left, right, counts in _entries(batches):
-                pairs = class_of[left] * classes + class_of[right]
-                totals += np.bincount(pairs, counts, classes**2)
-            yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
-
-        cells = self._tiles.mapInArrow(count, "cell bigint, count double").groupBy("cell")
-        found, totals = self._work.fetch(cells.sum("count")), np.zeros(classes**2)
-        totals[found[0].to_numpy()] = found[1].to_numpy()
-        return totals.reshape(classes, classes)
-
-    def cluster(self, classes: int, fixed: int, sweeps: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's class, and the :meth:`transitions`, after ``sweeps`` over all words.
+    def cluster(self, classes: int, fixed: int, sweeps: int) -> tuple[DataFrame, np.ndarray]:
+        """The ``class`` of each word's ``number``, and the class bigram counts, after ``sweeps``.
 
-        Words must be numbered by falling frequency, after the ``fixed`` ones that stay alone in
-        their classes. A step whose moves together lower the likelihood is undone.
+        Words are first dealt to the classes in turn, so they should be numbered by falling
+        frequency, after the ``fixed`` ones that stay alone in their classes. A step whose moves
+        together lower the likelihood is undone. A word that never occurs may have no row.
         """
+        work, words, bands = self._work, self._words, self._bands
 
         def likelihood(counts: np.ndarray) -> float:
             return _x_log_x(counts).sum() - 2 * _x_log_x(counts.sum(axis=1)).sum()
 
-        words = np.arange(self._words)
-        class_of = np.where(words < fixed, words, fixed + (words - fixed) % (classes - fixed))
-        transitions = self.transitions(class_of, classes)
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for (band,) in _rows(batches, "id"):
+                own = np.arange(band, words, bands)
+                dealt = np.where(own < fixed, own, fixed + (own - fixed) % (classes - fixed))
+                yield pa.record_batch({"band": [band], "classes": [pack(dealt)]})
+
+        def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for band, packet in _rows(batches, "band", "classes"):
+                own = np.arange(band, words, bands)
+                yield pa.record_batch({"number": own, "class": unpack(packet)[0]})
+
+        class_of = work.store(work.spark.range(bands).mapInArrow(deal, _BAND_CLASSES), "classes")
+        transitions = self._transitions(class_of, classes)
         for step in range(sweeps * _PARTS):
             moved = self._exchange(class_of, transitions, fixed, step % _PARTS)
-            if (moved != class_of).any():
-                counts = self.transitions(moved, classes)
-                if likelihood(counts) > likelihood(transitions):
-                    class_of, transitions = moved, counts
-        return class_of, transitions
+            counts = self._transitions(moved, classes)
+            if likelihood(counts) > likelihood(transitions):
+                work.release(class_of)
+                class_of, transitions = moved, counts
+            else:
+                work.release(moved)
+        return class_of.mapInArrow(by_word, "number bigint, class bigint"), transitions
+
+    def _with_classes(self, class_of: DataFrame) -> DataFrame:
+        """The tiles, with the classes in the bands of their ``left`` and ``right`` words."""
+        left = broadcast_if_small(class_of.toDF("row", "left"))
+        right = broadcast_if_small(class_of.toDF("column", "right"))
+        return self._tiles.join(left, "row").join(right, "column")
+
+    def _transitions(self, class_of: DataFrame, classes: int) -> np.ndarray:
+        """How often each class is followed by each other."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(classes**2)
+            for _, _, (left, right, counts), of_left, of_right in _tiles(batches):
+                totals += np.bincount(of_left[left] * classes + of_right[right], counts, classes**2)
+            yield pa.record_batch({"cell": np.flatnonzero(totals), "count": totals[totals > 0]})
+
+        cells = self._with_classes(class_of).mapInArrow(count, "cell bigint, count double")
+        found, totals = self._work.fetch(cells.groupBy("cell").sum("count")), np.zeros(classes**2)
+        totals[found[0].to_numpy()] = found[1].to_numpy()
+        return totals.reshape(classes, classes)
 
     def _exchange(
-        self, class_of: np.ndarray, transitions: np.ndarray, fixed: int, part: int
-    ) -> np.ndarray:
-        """The classes after the words of one ``part`` have each made their best move."""
-        bands, classes = self._bands, len(transitions)
+        self, class_of: DataFrame, transitions: np.ndarray, fixed: int, part: int
+    ) -> DataFrame:
+        """The stored classes after the words of one ``part`` have each made their best move."""
+        words, bands, classes = self._words, self._bands, len(transitions)
 
         def move(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             band = key[0].as_py()
-            words = np.arange(band, len(class_of), bands)
-            line = np.full(len(class_of), len(words) * (classes + 1))
-            line[words] = np.arange(len(words)) * (classes + 1)
-            # A spare line takes the words of other bands, and a spare class the word itself.
-            before, after = contexts = np.zeros((2, len(words) + 1, classes + 1))
-            for left, right, counts in _entries(batches):
-                for side, word, other in zip(contexts, (right, left), (left, right)):
-                    cells = line[word] + np.where(left == right, classes, class_of[other])
-                    side += np.bincount(cells, counts, side.size).reshape(side.shape)
-            chosen = class_of[words]
-            for some in bounded_slices(np.count_nonzero(after[:-1], axis=1) + 1, _CONTEXTS_AT_ONCE):
+            own = np.arange(band, words, bands)
+            # A spare class takes the word itself.
+            before, after = np.zeros((2, len(own), classes + 1), np.int64)
+            for row, column, (left, right, counts), of_left, of_right in _tiles(batches):
+                current = of_left if row == band else of_right
+                is_twice = (left == right) & (row == column)
+                sides = (column, before, right, of_left[left]), (row, after, left, of_right[right])
+                for owner, side, word, other in sides:
+                    if owner == band:
+                        cells = word * (classes + 1) + np.where(is_twice, classes, other)
+                        np.add.at(side.reshape(-1), cells, counts)
+            chosen = np.empty_like(own)
+            for some in bounded_slices(np.count_nonzero(after, axis=1) + 1, _CONTEXTS_AT_ONCE):
                 neighbours = before[some, :-1], after[some, :-1], after[some, -1]
-                gains = class_gains(transitions, chosen[some], *neighbours)
+                gains = class_gains(transitions, current[some], *neighbours)
                 chosen[some] = fixed + gains[:, fixed:].argmax(axis=1)
-            yield pa.record_batch({"packet": [pack(words[words >= fixed], chosen[words >= fixed])]})
-
-        band = F.explode(F.array_distinct(F.array("row", "column"))).alias("band")
-        tiles = self._tiles.select(band, "packet").where(F.col("band") % _PARTS == part)
-        moved = class_of.copy()
-        moves = self._work.fetch(tiles.groupBy("band").applyInArrow(move, "packet binary"))
-        for words, chosen in _entries(moves.to_batches()):
-            moved[words] = chosen
-        return moved
+            chosen = np.where(own < fixed, own, chosen)
+            yield pa.record_batch({"band": [band], "classes": [pack(chosen)]})
+
+        band = F.explode(F.array_distinct(F.array("row", "column")))
+        in_part = F.col("band") % _PARTS == part
+        tiles = self._with_classes(class_of).withColumn("band", band).where(in_part)
+        moved = tiles.groupBy("band").applyInArrow(move, _BAND_CLASSES)
+        return self._work.store(moved.union(class_of.where(~in_part)), "classes")

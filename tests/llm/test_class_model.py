@@ -11,7 +11,7 @@ import pytest
 from epipanel.llm.class_model import class_model_scores, score_texts, train_class_model
 from epipanel.llm.exchange import class_gains
 from epipanel.llm.tables import read_table
-from tests.llm.corpora import documents, words_of
+from tests.llm.corpora import documents, prose, words_of
 from tests.support import values
 
 # A made-up language in which these kinds of words always follow each other.
@@ -33,6 +33,13 @@ def base_figures(text, counts):
     return len(own), sum(map(bool, own)), sum(math.log10((c + 0.1) / total) for c in own)
 
 
+def classes_of(model):
+    """The class of every token that a model knows."""
+    pairs = [*zip(model.frequent.to_pylist(), model.class_of)]
+    pairs += model.rare.select("word", "class").collect()
+    return {word.decode(): own for word, own in pairs}
+
+
 def test_gains_are_the_changes_of_the_likelihood():
     random_numbers = np.random.default_rng(0)
     text, class_of = random_numbers.integers(12, size=300), random_numbers.integers(4, size=12)
@@ -55,18 +62,20 @@ def test_gains_are_the_changes_of_the_likelihood():
 def test_exchange_finds_the_kinds_of_words_and_scores_follow_the_model(spark):
     texts = [*(sentences(seed, 20) for seed in range(40)), "once É " + "x" * 99, "x" * 99, None]
     model = train_class_model(documents(spark, texts), classes=5)
-    class_of = dict(zip((word.decode() for word in model.frequent.to_pylist()), model.class_of))
+    class_of = classes_of(model)
+    assert class_of["x" * 99] > 1 and class_of["once"] == class_of["É"] == 1
     assert sorted(sorted({class_of[word] for word in kind}) for kind in KINDS) == [[2], [3], [4]]
 
     stream = [token for text in texts for token in tokens_of(text)]
     counts, classes = Counter(stream), [class_of.get(token, 1) for token in stream]
     sizes, pairs = Counter(classes), Counter(zip([0, *classes], classes))
-    sizes[1] += 4
+    # Unknown words weigh one more than the two words that are seen once.
+    sizes[1] += 3
 
     def score(text):
         path = [0, *(class_of.get(token, 1) for token in tokens_of(text))]
         steps = [(pairs[a, b] + 0.1) / (classes.count(a) + 0.5) for a, b in zip(path, path[1:])]
-        words = [(counts[word] or 4) / sizes[own] for word, own in zip(tokens_of(text), path[1:])]
+        words = [(counts[word] or 3) / sizes[own] for word, own in zip(tokens_of(text), path[1:])]
         return sum(map(math.log10, steps + words))
 
     asked = [None, "", "THE0 new once once é É " + "x" * 99, sentences(99, 50), sentences(99, 50)]
@@ -77,6 +86,25 @@ def test_exchange_finds_the_kinds_of_words_and_scores_follow_the_model(spark):
         assert found[n] == pytest.approx((*base_figures(text, counts), score(text)))
 
 
+def test_words_in_the_table_are_clustered_and_scored_like_those_in_memory(spark, tiny_tasks):
+    texts = [f"{sentences(seed, 20)} {prose(seed, 30)}" for seed in range(20)]
+    few, whole = (train_class_model(documents(spark, texts), 8, held, 1) for held in (4, 1000))
+    docs = documents(spark, [*texts[:2], None, "cat1", "new cat1 ran2 new new the0", prose(99, 80)])
+    found, expected = (values(score_texts(docs, m), "score", by="doc_id") for m in (few, whole))
+    assert found == pytest.approx(expected, rel=1e-12)
+    assert score_texts(documents(spark, [None]), few).first().score == pytest.approx(expected[2])
+
+    class_of = classes_of(few)
+    stream = [token for text in texts for token in tokens_of(text)]
+    repeated = {word for word, count in Counter(stream).items() if word and count > 1}
+    assert {word for word, own in class_of.items() if own > 1} == repeated
+    assert len(few.frequent) == 6 and class_of == classes_of(whole)
+
+    path, pairs = [class_of[token] for token in stream], np.zeros((8, 8))
+    np.add.at(pairs, (np.roll(path, 1), path), 1)
+    assert few.transitions.tolist() == pairs.tolist()
+
+
 def test_a_model_of_no_texts_knows_nothing(spark):
     model = train_class_model(documents(spark, []), sweeps=1)
     (row,) = score_texts(documents(spark, ["a " * 200_000]), model).collect()
