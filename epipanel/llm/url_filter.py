@@ -38,14 +38,17 @@ _ALIAS_TAGS = {
 _COMMENTS_AND_SCRIPTS = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z))"
 
 
+def _addresses(tag: str, address: str) -> Column:
+    """The address in every such tag of ``markup``; empty for a tag that has none."""
+    tags = F.regexp_extract_all("markup", F.lit(tag), 0)
+    return F.transform(tags, lambda one: F.regexp_extract(one, address, 1))
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """The ``url`` and the ``target`` of each canonical link and meta refresh in ``html``."""
-    links = [
-        F.regexp_extract(F.regexp_extract("markup", tag, 0), address, 1)
-        for tag, address in _ALIAS_TAGS.items()
-    ]
+    links = F.concat(*(_addresses(tag, address) for tag, address in _ALIAS_TAGS.items()))
     markup = pages.withColumn("markup", F.regexp_replace("html", _COMMENTS_AND_SCRIPTS, ""))
-    found = markup.select("url", F.explode(F.array(*links)).alias("link")).where("link != ''")
+    found = markup.select("url", F.explode(links).alias("link")).where("link != ''")
     link = F.replace("link", F.lit("&amp;"), F.lit("&"))
     resolved = with_column_once(found, "target", resolve_link(F.col("url"), link))
     return resolved.select("url", with_plain_path(F.col("target")).alias("target"))

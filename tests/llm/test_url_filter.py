@@ -88,6 +88,19 @@ def test_links_are_found_and_resolved_as_a_browser_would(spark):
     assert values(found, "target") == sorted(expected)
 
 
+def test_a_block_reaches_a_page_through_any_of_its_tags(spark):
+    link, refresh = '<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="{}">'
+    blocked = [f"http://example.com/de/{n}" for n in range(3)]
+    pages = {
+        "http://a.example/": link.format("/a") + link.format(blocked[0]),
+        "http://b.example/": refresh.format("30") + refresh.format(f"0; url={blocked[1]}"),
+        "http://c.example/": refresh.format("9; url=/c") + refresh.format(f"0; url={blocked[2]}"),
+    }
+    found = alias_links(spark.createDataFrame(list(pages.items()), "url string, html string"))
+    assert values(found, "target") == ["http://a.example/a", "http://c.example/c", *blocked]
+    assert [row.verdict for row in judged(spark, pages, found.collect())] == ["block"] * 3
+
+
 def test_spellings_of_one_page_have_one_canonical_form(spark):
     forms = {
         "HTTPS://WWW.A.example:443/x/../Y?b=2&utm_medium=m&a=1#top": "a.example/Y?a=1&b=2",
