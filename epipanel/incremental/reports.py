@@ -20,6 +20,7 @@ from epipanel.ingest.country_feed import (
 )
 from epipanel.ingest.state_feed import screen_state_responses, state_quarantine, state_table
 from epipanel.operators.frames import months_of
+from epipanel.operators.matching import possible_matches
 from epipanel.operators.ranking import with_row_numbers
 from epipanel.operators.sizing import on_all_cores
 from epipanel.operators.versions import last_rows
@@ -65,7 +66,7 @@ def revised_rows(stored: DataFrame, revisions: DataFrame, last_id: int) -> DataF
     An updated day keeps the id of its latest stored row, and its time too if no value changes.
     """
     values = F.struct(*(name for name in COUNTRY_COLUMNS if name not in REPORT_KEY))
-    latest = last_rows(stored, REPORT_KEY, ["id"])
+    latest = last_rows(possible_matches(stored, revisions, REPORT_KEY), REPORT_KEY, ["id"])
     old = latest.select(*REPORT_KEY, "id", "created_at", values.alias("old"))
     stamp = F.when(values.eqNullSafe(F.col("old")), F.col("created_at"))
     return (
@@ -81,11 +82,21 @@ def revised_rows(stored: DataFrame, revisions: DataFrame, last_id: int) -> DataF
     )
 
 
+def _possible_repeats(rows: DataFrame, entity: str, day: str) -> DataFrame:
+    """At least the rows of every block of eight days in which an entity has more rows than days."""
+    placed = rows.withColumn("_block", F.shiftright(F.unix_date(day), 3))
+    days = F.expr(f"bit_count(bit_or(shiftleft(1L, unix_date({day}) & 7)))")
+    blocks = placed.groupBy(entity, "_block").agg(F.count("*").eqNullSafe(days).alias("_single"))
+    return possible_matches(placed, blocks.where("NOT _single"), [entity, "_block"]).drop("_block")
+
+
 def drop_repeated_days(table: Table) -> None:
     """Keep only the latest row of each day that has several. No other row is written."""
     stored = table.read()
-    repeated = stored.groupBy(*table.key).agg(F.max("id").alias("id"), F.count("*").alias("rows"))
-    table.upsert(stored.join(repeated.where("rows > 1").select("id"), "id", "left_semi"))
+    days = _possible_repeats(stored, *table.key).groupBy(*table.key)
+    repeated = days.agg(F.max("id").alias("id"), F.count("*").alias("rows"))
+    latest = materialize_if_large(repeated.where("rows > 1").select("id"), "repeated-days")
+    table.upsert(possible_matches(stored, latest, ["id"]).join(latest, "id", "left_semi"))
 
 
 def incremental_append_by_date(
@@ -136,7 +147,7 @@ def upsert_feed_revisions(
     def start_copy() -> None:
         if not table.exists():
             source = read_country_reports(spark, source_dir)
-            copy_source(table, last_rows(source, REPORT_KEY, ["id"]))
+            copy_source(table, last_rows(source, REPORT_KEY, ["id"]), gather=True)
 
     revisions = last_rows(accepted_lines(on_all_cores(lines, "line_id")), REPORT_KEY, ["line_id"])
     revisions, *_ = in_parallel(

@@ -76,8 +76,8 @@ def serve_operational_tables(
     tables = {"global_epidemiology": countries, "us_state_tracking": states}
     in_parallel(
         spark,
-        partial(copy_source, countries, read_country_reports(spark, source_dir)),
-        partial(copy_source, states, read_state_reports(spark, source_dir)),
+        partial(copy_source, countries, read_country_reports(spark, source_dir), gather=True),
+        partial(copy_source, states, read_state_reports(spark, source_dir), gather=True),
         partial(warehouse.publish, DESCRIPTIONS, _descriptions(spark, tables)),
     )
     offer_operational(warehouse)

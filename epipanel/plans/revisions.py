@@ -78,8 +78,9 @@ def propagate_revisions_to_marts(
     if len(old) < len(MART_MODELS):
         old = _rebuild_marts(warehouse)
 
+    # The merge repeats no day, and before it the table has fewer changes to resolve.
+    drop_repeated_days(countries)
     loads = upsert_feed_revisions, incremental_append_states
     in_parallel(spark, *(partial(load, spark, source_dir, warehouse) for load in loads))
-    drop_repeated_days(countries)
     offer_operational(warehouse)
     return moved_figures(old, _rebuild_marts(warehouse))
